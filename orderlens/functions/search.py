@@ -1,0 +1,16 @@
+"""Binary search as a column expression."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_up_to(limits: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` ascending ``limits`` are at or below ``value``, in log(size) steps."""
+    strides = F.array(*(F.lit(1 << power) for power in reversed(range(max(size, 1).bit_length()))))
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(limits, found + stride - 1) <= value, found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)

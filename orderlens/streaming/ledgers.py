@@ -1,0 +1,128 @@
+"""Tables that a stream updates by appending, so that a batch writes in proportion to its own size.
+
+Spark's streaming aggregates can add a row to a total, but cannot take back what an earlier version of
+the row added. A ledger can: it shows the keys that a batch touches as they were before, with ``sign``
+-1, and as they are after, with ``sign`` +1. Summing anything over these signed rows gives its change.
+
+A lookup scans the ledger's files within the range of the touched keys. Spark broadcasts those keys
+when they are few enough, and then only the matching rows are shuffled.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.feeds.validation import valid_rows
+from orderlens.feeds.versions import LATEST, Pick, version
+from orderlens.model import Table, Tables
+from orderlens.operators.frames import stack
+from orderlens.sources.releases import Draft, Release
+
+SIGN = "sign"
+MAX_PARTS = 32
+
+
+class Ledger(ABC):
+    """Appended parts that ``fold`` into one row per key. They are rewritten as one every ``MAX_PARTS`` batches."""
+
+    def __init__(self, name: str, keys: Sequence[str]):
+        self.name = name
+        self.keys = list(keys)
+
+    @abstractmethod
+    def fold(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """Reduce rows to one per key, and per value of the further columns."""
+
+    def read(self, release: Release, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; only those that agree with a row of ``matching``, if that is given."""
+        parts = release.read(self.name)
+        return self.fold(parts if matching is None else look_up(parts, matching))
+
+    def add(self, draft: Draft, rows: DataFrame) -> Entry:
+        """Append a batch's rows."""
+        if self.name in draft and len(draft.paths(self.name)) >= MAX_PARTS:
+            draft.replace(self.name, self.read(draft).orderBy(self.keys))
+        earlier = draft.read(self.name) if self.name in draft else None
+        return Entry(self, earlier, draft.append(self.name, self.fold(rows)))
+
+
+@dataclass(frozen=True)
+class Entry:
+    """The rows that one batch ``added`` to a ledger, and the ledger's ``earlier`` parts, if any."""
+
+    ledger: Ledger
+    earlier: DataFrame | None
+    added: DataFrame
+
+    def changes(self, touched: DataFrame | None = None) -> DataFrame:
+        """Signed rows from before and after the batch, for the added keys or a superset of them."""
+        sides = [self.added.withColumn(SIGN, F.lit(1))]
+        if self.earlier is not None:
+            known = look_up(self.earlier, self.added.select(self.ledger.keys) if touched is None else touched)
+            sides.append(known.withColumn(SIGN, F.explode(F.lit([-1, 1]))))
+        return self.ledger.fold(stack(sides), SIGN)
+
+
+class Versions(Ledger):
+    """The winning version of each row of a table."""
+
+    def __init__(self, table: Table, pick: Pick = LATEST):
+        super().__init__(f"{table.name}_versions", [table.key])
+        self._table = table
+        self._pick = pick
+
+    def fold(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        winners = rows.groupBy(*self.keys, *also_by).agg(self._pick(version(self._table)).alias("winner"))
+        return winners.select(*self.keys, *also_by, "winner.*")
+
+    def receive(self, draft: Draft, batch: Tables, shop: Tables | None = None) -> Entry:
+        """Add a batch's valid rows. The first batch also brings in the stored rows of ``shop``, if given.
+
+        Their ``changed_at`` is null, which makes them older than any feed row.
+        """
+        rows = [valid_rows(self._table, batch[self._table])]
+        if shop and self.name not in draft:
+            rows.append(shop[self._table])
+        return self.add(draft, stack(rows))
+
+
+class Totals(Ledger):
+    """Sums per key. A key whose sums are all back at zero has no row."""
+
+    def __init__(self, name: str, keys: Sequence[str], **figure_types: str):
+        super().__init__(name, keys)
+        self._figure_types = figure_types
+
+    def fold(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        sums = [F.sum(figure).cast(kind).alias(figure) for figure, kind in self._figure_types.items()]
+        any_left = F.array_contains(F.array(*(F.col(figure) != 0 for figure in self._figure_types)), True)
+        return rows.groupBy(*self.keys, *also_by).agg(*sums).where(any_left)
+
+
+class Results:
+    """A large result table in which a batch replaces the rows of a few keys."""
+
+    def __init__(self, name: str, columns: Sequence[str]):
+        self._rows = Totals(name, columns, sign="long")
+
+    def read(self, release: Release, matching: DataFrame | None = None) -> DataFrame:
+        return self._rows.read(release, matching).drop(SIGN)
+
+    def restate(self, draft: Draft, touched: DataFrame, rows: DataFrame) -> None:
+        """Take back the rows of the ``touched`` keys, and put ``rows`` in their place."""
+        signed = [rows.withColumn(SIGN, F.lit(1))]
+        if self._rows.name in draft:
+            signed.append(self._rows.read(draft, touched).withColumn(SIGN, -F.col(SIGN)))
+        self._rows.add(draft, stack(signed))
+
+
+def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys``. Files outside the first key's range are skipped."""
+    leading = keys.columns[0]
+    in_range = F.col(leading).between(keys.agg(F.min(leading)).scalar(), keys.agg(F.max(leading)).scalar())
+    return rows.where(in_range).join(keys.distinct(), keys.columns, "semi")
