@@ -1 +1 @@
-"""Column expressions for money, dates, searches and repeatable random draws."""
+"""Column expressions for money, dates and repeatable random draws."""

@@ -24,7 +24,7 @@ class Draws:
 
     def bits(self, purpose: str) -> Column:
         """A uniform 64-bit integer."""
-        return F.xxhash64(F.lit(f"{self._seed}:{purpose}"), *self._key)
+        return F.xxhash64(F.xxhash64(F.lit(f"{self._seed}:{purpose}")), *self._key)
 
     def uniform(self, purpose: str, low: Column | float = 0.0, high: Column | float = 1.0) -> Column:
         """A double from ``low`` up to, but not including, ``high``."""
@@ -34,18 +34,6 @@ class Draws:
         """A whole number from ``low`` to ``high``, both included."""
         return F.pmod(self.bits(purpose), F.lit(high - low + 1)) + low
 
-    def distinct_integers(self, purpose: str, high: int, count: Column, most: int) -> Column:
-        """An array of ``count`` different numbers from 1 to ``high``, where ``count`` never exceeds ``most``.
-
-        This is Floyd's algorithm: every subset is equally likely, and no draw has to be repeated.
-        """
-        picks: list[Column] = []
-        for step in range(most):
-            ceiling = high - count + step + 1
-            pick = self.integer(f"{purpose} {step}", 1, ceiling)
-            picks.append(F.when(pick.isin(*picks), ceiling).otherwise(pick) if picks else pick)
-        return F.slice(F.array(*picks), 1, count.cast("int"))
-
     def one_of(self, purpose: str, options: Sequence[str]) -> Column:
         """One of the options, all equally likely."""
         return F.get(F.lit(list(options)), self.integer(purpose, 0, len(options) - 1).cast("int"))

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from orderlens.functions.search import count_up_to
+from orderlens.operators.search import with_bucket
 
 ROWS_PER_RANGE = 250_000
-MIN_RANGES = 128
+MIN_RANGES = 100
 MAX_RANGES = 65_536
 
 RANGE = "_range"
@@ -85,7 +85,7 @@ def scan(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
     several times but shuffled once, so pass a stored or materialized table.
     """
     ranges = _Ranges(rows, [*group_by, *order_by])
-    ranged = rows.withColumn(RANGE, ranges.of_row())
+    ranged = ranges.rows
 
     # Only a range's first and last group can go on in another range: at most 2 * MAX_RANGES rows.
     summaries = (
@@ -114,7 +114,7 @@ def rows_at(
     which of them a row is, from 0. Only the ranges that hold a wanted place are sorted. Meant for
     groups that are few by nature, such as months: one row per group and place is broadcast.
     """
-    ranged = rows.withColumn(RANGE, _Ranges(rows, [*group_by, *order_by]).of_row())
+    ranged = _Ranges(rows, [*group_by, *order_by]).rows
     group = Window.partitionBy(*group_by)
     sizes = ranged.groupBy(RANGE, *group_by).count()
     wanted = (
@@ -139,20 +139,17 @@ def rows_at(
 
 
 class _Ranges:
-    """Cuts through a sort order, taken from a sample of at most ``MAX_RANGES`` rows."""
+    """Rows with their range between cuts through the sort order, which are at most ``MAX_RANGES`` sampled rows."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self._key = F.struct(*columns)
+        key = F.struct(*columns)
         keys = rows.select(*columns)
         total = keys.count()
         wanted = min(max(total // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES // 2)
-        sample = keys.sample(wanted / max(total, wanted), seed=1).select(F.to_json(self._key, JSON_OPTIONS))
+        sample = keys.sample(wanted / max(total, wanted), seed=1).select(F.to_json(key, JSON_OPTIONS))
         cuts = [row[0] for row in sample.collect()][:MAX_RANGES]
-        self._count = len(cuts)
         self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), JSON_OPTIONS))
-
-    def of_row(self) -> Column:
-        return count_up_to(self._cuts, self._count, self._key)
+        self.rows = with_bucket(rows, RANGE, key, self._cuts, len(cuts))
 
     def touches_cut(self, group_by: Sequence[str]) -> Column:
         """Whether the cut at either end of the row's range goes through the row's group."""

@@ -18,10 +18,10 @@ CURRENT = "monthly_revenue"
 BASELINE = "monthly_revenue_baseline"
 
 
-def build_monthly_revenue(shop: Tables, output_dir: str) -> None:
+def build_monthly_revenue(shop: Tables, output_dir: str) -> DataFrame:
     """Publish the monthly table of the stored data, and keep it as the baseline of later refreshes."""
     with publish(shop.orders.sparkSession, output_dir) as draft:
-        draft.replace(CURRENT, draft.replace(BASELINE, _months(shop)))
+        return draft.replace(CURRENT, draft.replace(BASELINE, _months(shop))).orderBy("month")
 
 
 def refresh_monthly_revenue(shop: Tables, feeds: Tables, output_dir: str) -> DataFrame:

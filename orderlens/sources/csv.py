@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.model import Table, schema_of
 
-# RFC 4180 quoting, with none of the trimming that Spark does by default.
+# RFC 4180 quoting, with none of the trimming that Spark does by default. Unless the quote is named in
+# both escape options, the parser takes NUL for an escape character and drops it.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -14,6 +15,7 @@ DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.functions.dates import strict_date
 from orderlens.model import TABLES, Table, Tables, schema_of
 from orderlens.operators.frames import concurrently
 from orderlens.sources.files import Location
@@ -37,8 +38,17 @@ def read_feeds(spark: SparkSession, folder: str, verify: Iterable[Table] = ()) -
 
 
 def published_tables(release: Release) -> Tables:
-    """The shop's tables in a release, without any column that only serves their layout."""
-    return Tables(lambda table: release.read(table.name).select(table.columns))
+    """The shop's tables in a release, with just their declared columns and types.
+
+    A load may have stored dates as the text that it was offered. Text that is no date reads as null.
+    """
+
+    def typed(table: Table) -> DataFrame:
+        rows = release.read(table.name).select(table.columns)
+        as_text = [column for column, kind in rows.dtypes if column in table.date_columns and kind == "string"]
+        return rows.withColumns({column: strict_date(column) for column in as_text})
+
+    return Tables(typed)
 
 
 def write_tables(tables: Tables, folder: str) -> Tables:

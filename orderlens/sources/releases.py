@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -64,10 +65,13 @@ class Draft(Release):
         tables, notes = deepcopy(previous.tables), dict(previous.notes)
         super().__init__(previous.spark, previous.root, previous.number + 1, tables, notes)
         self._folder = f"{self.number:08d}-{uuid4().hex[:8]}"
+        self._writes: Counter[str] = Counter()
 
     def new_path(self, name: str, schema: StructType) -> str:
         """Point the table at a new folder, for the caller to write."""
-        self.tables[name] = {"schema": schema.jsonValue(), "folders": [f"{self._folder}/{name}"]}
+        self._writes[name] += 1
+        folder = name if self._writes[name] == 1 else f"{name}-{self._writes[name]}"
+        self.tables[name] = {"schema": schema.jsonValue(), "folders": [f"{self._folder}/{folder}"]}
         return self.paths(name)[0]
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

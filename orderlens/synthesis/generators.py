@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.draws import DEFAULT_SEED, Draws
-from orderlens.functions.search import count_up_to
+from orderlens.functions.money import CENT
 from orderlens.model import CUSTOMERS, ORDER_ITEMS, PRICE
 from orderlens.operators.ordered import scan, sum_before
+from orderlens.operators.search import with_bucket
 from orderlens.sources.scratch import materialize
 from orderlens.synthesis import profile
 from orderlens.synthesis.calendar import sample_calendar
@@ -90,21 +91,19 @@ def sample_orders(customers: DataFrame, calendar: DataFrame | None = None, seed:
         .where(F.col("signup_day") < days.length)
     )
 
-    def order_day(order_no: Column) -> Column:
+    def point_in_time(order_no: Column) -> Column:
         before_signup = F.zeroifnull(F.get(cumulative, F.col("signup_day") - 1))
-        point = Draws(seed, "customer_id", order_no).uniform("order date", before_signup, days.total_weight)
-        return F.least(count_up_to(cumulative, days.length, point), F.lit(days.length - 1))
+        return Draws(seed, "customer_id", order_no).uniform("order date", before_signup, days.total_weight)
 
-    order_days = F.sort_array(F.transform(F.sequence(F.lit(1), "order_count"), order_day))
-    return (
-        scan(buyers, ["customer_id"], first_id=sum_before(F.col("order_count"), start=1))
-        .select("customer_id", "first_id", F.posexplode(order_days).alias("order_no", "day"))
-        .select(
-            (F.col("first_id") + F.col("order_no")).alias("order_id"),
-            "customer_id",
-            F.date_add(F.lit(days.first), F.col("day")).alias("order_date"),
-            Draws(seed, "customer_id", "order_no").weighted("status", profile.STATUS_WEIGHTS).alias("status"),
-        )
+    points = F.sort_array(F.transform(F.sequence(F.lit(1), "order_count"), point_in_time))
+    orders = scan(buyers, ["customer_id"], first_id=sum_before(F.col("order_count"), start=1)).select(
+        "customer_id", "first_id", F.posexplode(points).alias("order_no", "point")
+    )
+    return with_bucket(orders, "day", F.col("point"), cumulative, days.length).select(
+        (F.col("first_id") + F.col("order_no")).alias("order_id"),
+        "customer_id",
+        F.date_add(F.lit(days.first), F.least("day", F.lit(days.length - 1))).alias("order_date"),
+        Draws(seed, "customer_id", "order_no").weighted("status", profile.STATUS_WEIGHTS).alias("status"),
     )
 
 
@@ -114,28 +113,41 @@ def sample_order_items(orders: DataFrame, products: DataFrame, seed: int = DEFAU
     An order draws positions in the catalog, so the work per order does not grow with the catalog.
     """
     catalog_size = products.count()
-    order_draws = Draws(seed, "order_id")
-    line_count = F.least(order_draws.integer("lines", *profile.LINES_PER_ORDER), F.lit(catalog_size))
-    sized = orders.select("order_id", line_count.alias("line_count"))
-    chosen = order_draws.distinct_integers("product", catalog_size, F.col("line_count"), max(profile.LINES_PER_ORDER))
-
-    line_draws = Draws(seed, "order_id", "line_no")
-    price = F.col("unit_price") * line_draws.uniform("price", *profile.PRICE_FACTOR)
+    line_count = F.least(Draws(seed, "order_id").integer("lines", *profile.LINES_PER_ORDER), F.lit(catalog_size))
+    numbered = scan(
+        orders.select("order_id", line_count.alias("line_count")),
+        ["order_id"],
+        first_id=sum_before(F.col("line_count"), start=1),
+    )
+    draws = Draws(seed, "order_id", "line_no")
+    cents = F.rint(F.col("unit_price") * 100 * draws.uniform("price", *profile.PRICE_FACTOR)).cast("long")
     return (
-        scan(sized, ["order_id"], first_id=sum_before(F.col("line_count"), start=1))
-        .select("order_id", "first_id", F.posexplode(chosen).alias("line_no", "position"))
+        _draw_positions(numbered, catalog_size, seed)
         .join(with_dense_ids(products.select("product_id", "unit_price"), ["product_id"], "position"), "position")
         .withColumns(
             {
                 "order_item_id": F.col("first_id") + F.col("line_no"),
-                "quantity": line_draws.integer("quantity", *profile.QUANTITY).cast("int"),
-                "unit_price": price.cast(PRICE),
+                "quantity": draws.integer("quantity", *profile.QUANTITY).cast("int"),
+                "unit_price": (cents * CENT).cast(PRICE),
             }
         )
         .select(ORDER_ITEMS.columns)
     )
 
 
+def _draw_positions(orders: DataFrame, catalog_size: int, seed: int) -> DataFrame:
+    """``line_count`` rows per order, with different positions from 1 to ``catalog_size``.
+
+    This is Floyd's algorithm: every subset is equally likely, and no draw has to be repeated.
+    """
+    picks = [f"pick_{step}" for step in range(max(profile.LINES_PER_ORDER))]
+    for step, name in enumerate(picks):
+        highest = catalog_size - F.col("line_count") + step + 1
+        pick = Draws(seed, "order_id").integer(name, 1, highest)
+        orders = orders.withColumn(name, F.when(pick.isin(*map(F.col, picks[:step])), highest).otherwise(pick))
+    return orders.select("*", F.posexplode(F.array(*picks)).alias("line_no", "position")).where("line_no < line_count")
+
+
 def starter_places(spark: SparkSession) -> DataFrame:
     """A few invented cities and states, for a first data set when there is none to take them from."""
     pairs = [(city, profile.STATES[no % len(profile.STATES)]) for no, city in enumerate(profile.CITIES)]

@@ -19,11 +19,15 @@ def duckdb_result(data_dir, statement):
     return pa.table(connection.sql(statement))
 
 
+def duckdb_rows(data_dir, statement):
+    return _tuples(duckdb_result(data_dir, statement))
+
+
 def assert_same_table(actual, expected, ordered=False):
     """Columns and rows must be equal, except that doubles may differ in their last bits."""
     actual = actual.toArrow()
     assert actual.column_names == expected.column_names
-    got, wanted = ([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected))
+    got, wanted = _tuples(actual), _tuples(expected)
     if not ordered:
         got, wanted = sorted(got, key=_sort_key), sorted(wanted, key=_sort_key)
     for one, other in zip(got, wanted):
@@ -53,6 +57,10 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _tuples(table):
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _same_value(one, other):
     if isinstance(one, float) and isinstance(other, float):
         return isclose(one, other, rel_tol=1e-12, abs_tol=1e-9)

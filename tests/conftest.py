@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from orderlens import build_session
+from orderlens import build_session, read_shop
+from tests.shops import awkward_shop, worked_example, write_data
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,23 @@ def small_data(data_root):
 @pytest.fixture(scope="session")
 def medium_data(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_data(tmp_path_factory.mktemp("awkward"), **awkward_shop(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def example_data(tmp_path_factory):
+    return write_data(tmp_path_factory.mktemp("example"), **worked_example())
+
+
+@pytest.fixture
+def example(spark, example_data):
+    return read_shop(spark, example_data)
