@@ -6,13 +6,13 @@ from fractions import Fraction
 from functools import cached_property
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import ratio
 from orderlens.measures import completed_orders
 from orderlens.model import Tables
+from orderlens.operators.itemsets import frequent_sets
 from orderlens.operators.pairs import frequent_pairs
 from orderlens.sources.scratch import materialize
 
@@ -54,27 +54,11 @@ def product_pair_affinity(shop: Tables, min_baskets: int = 3) -> DataFrame:
 
 
 def frequent_product_sets(shop: Tables, min_baskets: int = 5, min_support: Fraction = Fraction(1, 2000)) -> DataFrame:
-    """All sets of products, of any size, in at least ``min_baskets`` and the share ``min_support`` of baskets.
-
-    Rare products are dropped before baskets become arrays. At most the mean basket size / ``min_support``
-    products are frequent, so that bounds the array of even the largest order. FP-growth then mines the
-    sets without enumerating a basket's subsets.
-    """
+    """All sets of products, of any size, in at least ``min_baskets`` and the share ``min_support`` of baskets."""
     baskets = Baskets(shop)
-    needed = max(min_baskets, ceil(baskets.count * min_support))
-    frequent = baskets.members.join(baskets.per_product.where(F.col("count") >= needed), "item", "semi")
-    transactions = materialize(frequent.groupBy("basket").agg(F.collect_list("item").alias("items")), "transactions")
-
-    # Half a basket below the limit, so that Spark's rounding up lands on it exactly.
-    share = (needed - 0.5) / max(transactions.count(), needed)
-    tasks = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        FPGrowth(minSupport=share, numPartitions=tasks)
-        .fit(transactions)
-        .freqItemsets.select(
-            F.sort_array("items").alias("product_ids"),
-            F.size("items").cast("long").alias("set_size"),
-            F.col("freq").alias("baskets"),
-            ratio("freq", F.lit(baskets.count)).alias("support"),
-        )
+    return frequent_sets(baskets.members, max(min_baskets, ceil(baskets.count * min_support))).select(
+        F.col("items").alias("product_ids"),
+        F.size("items").cast("long").alias("set_size"),
+        "baskets",
+        ratio("baskets", F.lit(baskets.count)).alias("support"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.baskets.affinity import Baskets
 from orderlens.model import Tables
-from orderlens.operators.frames import join_summary
+from orderlens.operators.frames import skew_join
 from orderlens.operators.graph import connected_components, page_rank
 from orderlens.operators.pairs import frequent_pairs
 from orderlens.sources.scratch import materialize
@@ -25,7 +25,7 @@ def product_groups(shop: Tables, min_baskets: int = 3, min_confidence_pct: int =
     linked = materialize(connected_components(links), "components")
     groups = linked.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("products"))
     return baskets.per_product.join(
-        join_summary(linked, groups, "component"), F.col("item") == F.col("node"), "left"
+        skew_join(linked, groups, "component"), F.col("item") == F.col("node"), "left"
     ).select(
         F.col("item").alias("product_id"),
         F.coalesce("smallest", "item").alias("group_id"),

@@ -10,7 +10,8 @@ placed AS (
     FROM shop_orders GROUP BY 1
 ),
 gaps AS (
-    SELECT customer_id, order_date, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT customer_id, order_date,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM shop_orders WHERE status = 'completed'
 ),
 spans AS (

@@ -12,7 +12,8 @@ versions AS (
 ),
 moves AS (
     FROM versions
-    QUALIFY [city, state] IS DISTINCT FROM lag([city, state]) OVER (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST)
+    QUALIFY [city, state] IS DISTINCT FROM
+            lag([city, state]) OVER (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST)
 )
 SELECT customer_id, row_number() OVER in_time AS period_no, city, state,
        changed_at AS valid_from, lead(changed_at) OVER in_time AS valid_to

@@ -1,34 +1,42 @@
 """Whether a buyer will order again, and how much they will spend.
 
-Both models learn by looking back: they describe the buyers as they were one horizon before the cutoff,
-fit what those buyers went on to do up to the cutoff, and apply the fit to the buyers as they are at it.
+Both models learn by looking back: they describe the buyers as they were on earlier days, fit what those
+buyers went on to do, and apply the fit to the buyers as they are at the cutoff. One of the earlier days is
+the latest whose outcome is known; the other is a year back, which brings in the coming season.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import money_as_double
+from orderlens.functions.money import TOTAL, money_as_double, ratio
 from orderlens.measures import completed_orders, sold_orders
 from orderlens.model import Tables
 from orderlens.models.fitting import cutoff_date, fit_count, fit_probability
+from orderlens.operators.frames import stack
 from orderlens.sources.scratch import materialize
 
+YEAR_DAYS = 364
+
 # A customer's pace and order value are blended with this many quiet days and typical orders.
 PRIOR_DAYS = 60
 PRIOR_ORDERS = 3
 
+# What a day sells beyond this multiple of the median day is a one-off, and does not count towards a pace.
+ONE_OFF_FACTOR = 3
+# Nor does the value of a bulk order beyond this multiple of the mean count towards an order value.
+BULK_FACTOR = 20
+
 
 def repurchase_model(shop: Tables, horizon_days: int = 90, holdout_days: int = 90) -> DataFrame:
     """Each known buyer's ``probability`` of completing another order within the horizon after the cutoff."""
     cutoff = cutoff_date(shop, holdout_days)
-    days = _order_days(shop, completed_orders(shop).withColumn("amount", F.lit(0)))
+    days = _order_days(shop, completed_orders(shop).withColumn("amount", F.lit(0)), cutoff)
     repurchased = F.col("future_orders") > 0
-    examples = _buyers_at(days, cutoff - timedelta(days=horizon_days), horizon_days)
-    probability = fit_probability(examples, _loyalty_features(), repurchased)
+    probability = fit_probability(_examples(days, cutoff, horizon_days), _loyalty_features(), repurchased)
     return _buyers_at(days, cutoff, horizon_days).select(
         "customer_id", F.round(probability, 6).alias("probability"), repurchased.alias("repurchased")
     )
@@ -40,25 +48,56 @@ def customer_value_model(shop: Tables, horizon_days: int = 180, holdout_days: in
     The regression scales a customer's own pace, so it also suits an account with a large share of all orders.
     """
     cutoff = cutoff_date(shop, holdout_days)
-    days = _order_days(shop, sold_orders(shop))
-    examples = _buyers_at(days, cutoff - timedelta(days=horizon_days), horizon_days)
-    at_own_pace = F.col("orders") * horizon_days / (F.col("age") + PRIOR_DAYS)
-    orders = fit_count(examples, _loyalty_features(), F.col("future_orders"), at_own_pace)
-
-    typical = days.where(F.col("order_date") <= cutoff).agg(F.sum("amount").cast("double") / F.sum("orders")).scalar()
-    order_value = (F.col("spend").cast("double") + typical * PRIOR_ORDERS) / (F.col("orders") + PRIOR_ORDERS)
-    report = _buyers_at(days, cutoff, horizon_days).select(
+    days = _order_days(shop, sold_orders(shop), cutoff)
+    at_own_pace = F.col("regular_orders") * horizon_days / (F.col("age") + PRIOR_DAYS)
+    orders = fit_count(_examples(days, cutoff, horizon_days), _loyalty_features(), F.col("future_orders"), at_own_pace)
+
+    buyers = _buyers_at(days, cutoff, horizon_days).join(_order_values(days, cutoff), "customer_id")
+    report = buyers.select(
         "customer_id",
         F.col("spend").alias("past_spend"),
-        F.round(orders * F.greatest(order_value, F.lit(0)), 2).alias("predicted_spend"),
+        F.round(orders * F.col("order_value"), 2).alias("predicted_spend"),
         F.col("future_spend").alias("actual_spend"),
     )
     return money_as_double(report)
 
 
-def _order_days(shop: Tables, orders: DataFrame) -> DataFrame:
-    days = orders.groupBy("customer_id", "order_date").agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
-    return materialize(days.join(shop.customers, "customer_id", "semi"), "order-days")
+def _order_values(days: DataFrame, cutoff: date) -> DataFrame:
+    """What each customer's next order is likely to be worth, never less than nothing."""
+    past = days.where(F.col("order_date") <= cutoff)
+    mean_value = ratio(F.sum("amount"), F.sum("orders"))
+    usual_most = (past.agg(mean_value).scalar() * BULK_FACTOR * F.col("orders")).cast(TOTAL)
+    trimmed = past.withColumn("amount", F.least("amount", usual_most))
+    blended = (F.col("amount") + trimmed.agg(mean_value).scalar() * PRIOR_ORDERS) / (F.col("orders") + PRIOR_ORDERS)
+    return (
+        trimmed.groupBy("customer_id")
+        .agg(F.sum("amount").alias("amount"), F.sum("orders").alias("orders"))
+        .select("customer_id", F.greatest(blended, F.lit(0)).alias("order_value"))
+    )
+
+
+def _order_days(shop: Tables, orders: DataFrame, cutoff: date) -> DataFrame:
+    """Orders and amount per known customer and day; ``regular_orders`` leaves out the one-off share."""
+    usual_most = F.median("count").over(Window.partitionBy()) * ONE_OFF_FACTOR
+    calendar = (
+        shop.orders.where(F.col("order_date") <= cutoff)
+        .groupBy("order_date")
+        .count()
+        .select("order_date", (usual_most / F.col("count")).alias("regular_share"))
+    )
+    days = (
+        orders.groupBy("customer_id", "order_date")
+        .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+        .join(shop.customers, "customer_id", "semi")
+        .join(F.broadcast(calendar), "order_date", "left")
+        .withColumn("regular_orders", F.col("orders") * F.least("regular_share", F.lit(1.0)))
+    )
+    return materialize(days, "order-days")
+
+
+def _examples(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    days_back = sorted({horizon_days, max(horizon_days, YEAR_DAYS)})
+    return stack(_buyers_at(days, cutoff - timedelta(days=back), horizon_days) for back in days_back)
 
 
 def _buyers_at(days: DataFrame, today: date, horizon_days: int) -> DataFrame:
@@ -76,9 +115,9 @@ def _buyers_at(days: DataFrame, today: date, horizon_days: int) -> DataFrame:
             F.min(F.when(past, days_ago)).alias("recency"),
             F.max(days_ago).alias("age"),
             F.count_if(past).alias("visits"),
-            total("orders", past).alias("orders"),
+            total("regular_orders", past).alias("regular_orders"),
             total("amount", past).alias("spend"),
-            total("orders", ~past).alias("future_orders"),
+            total("regular_orders", ~past).alias("future_orders"),
             total("amount", ~past).alias("future_spend"),
         )
         .where(F.col("visits") > 0)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.measures import priced_lines
 from orderlens.model import COMPLETED, RETURNED, Tables
 from orderlens.models.fitting import cutoff_date, fit_probability
-from orderlens.operators.frames import join_summary
+from orderlens.operators.frames import skew_join
 from orderlens.sources.scratch import materialize
 
 # A return rate is blended with this many orders at the overall rate, so a thin record says little.
@@ -25,17 +27,15 @@ def return_risk_model(shop: Tables, holdout_days: int = 90) -> DataFrame:
     orders = materialize(_delivered_orders(shop), "delivered")
     overall = orders.where(known).agg((F.count_if(returned) + 1) / (F.count("*") + 2)).first()[0]
 
-    def lift(trait: str) -> Column:
+    def with_lift(rows: DataFrame, trait: str) -> DataFrame:
+        """Replace a trait by the log of its return rate relative to the overall one."""
+        past = orders.where(known).groupBy(trait).agg(F.count("*").alias("past"), F.count_if(returned).alias("returns"))
         others, their_returns = F.col("past") - known.cast("int"), F.col("returns") - (known & returned).cast("int")
         rate = (their_returns + overall * PRIOR_ORDERS[trait]) / (others + PRIOR_ORDERS[trait])
-        return F.zeroifnull(F.log(rate / overall))
-
-    described = orders
-    for trait in PRIOR_ORDERS:
-        record = orders.where(known).groupBy(trait).agg(F.count("*").alias("past"), F.count_if(returned).alias("returns"))
-        described = join_summary(described, record, trait, "left").withColumn(trait, lift(trait)).drop("past", "returns")
-    described = materialize(described, "return-features")
+        lift = F.zeroifnull(F.log(rate / overall))
+        return skew_join(rows, past, trait, "left").withColumn(trait, lift).select(rows.columns)
 
+    described = materialize(reduce(with_lift, PRIOR_ORDERS, orders), "return-features")
     probability = fit_probability(described.where(known), [F.col(trait) for trait in PRIOR_ORDERS], returned)
     return described.where(~known).select("order_id", F.round(probability, 6).alias("probability"), returned)
 

@@ -20,14 +20,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate over the numeric ``key``, where one key may hold many of the rows.
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on an integer ``key`` that Spark can always split, however many ``rows`` share a key.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle,
-    and an aggregate that is already partitioned by the key gets none. Recomputing the key makes
-    Spark shuffle the summary, which is the smaller side, once more.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing above
+    relies on the join's partitioning. A join next to an aggregate over the same key fails that test. Joining
+    on the key's complement gives the same rows, and a partitioning that no other step shares.
     """
-    return rows.join(summary.withColumn(key, F.col(key) + 0), key, how)
+    rows, lookup = (side.withColumn("_complement", F.bitwise_not(key)) for side in (rows, lookup))
+    return rows.join(lookup.drop(key), "_complement", how).drop("_complement")
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

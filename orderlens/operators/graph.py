@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import join_summary, stack
+from orderlens.operators.frames import skew_join, stack
 from orderlens.sources.scratch import materialize
 
 STEPS_PER_WRITE = 4
@@ -32,12 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        lots = [F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("id")) for end in ("node", "neighbour")]
-        merged = materialize(both_ways(links).groupBy("node").agg(F.min(F.least(*lots)).id.alias("component")), "merges")
-        merges.append(merged)
-        ends = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b").where("new_a != new_b")
-        contracted = ends.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        links = materialize(contracted.distinct(), "links")
+        merges.append(materialize(_merge_targets(links, step), "merges"))
+        links = materialize(_contracted(links, merges[-1]), "links")
         if links.isEmpty():
             break
 
@@ -48,6 +44,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_targets(links: DataFrame, step: int) -> DataFrame:
+    def lot(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id"))
+
+    return both_ways(links).groupBy("node").agg(F.min(F.least(lot("node"), lot("neighbour"))).id.alias("component"))
+
+
+def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
+    ends = links.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b").where("new_a != new_b")
+    return ends.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Every linked ``node`` with its number of ``neighbours`` and its PageRank ``score`` under the links' ``weight``.
 
@@ -60,25 +68,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")), "nodes"
     )
     # A weightless loop carries a node's own state through a step, so that a step reads the state only once.
-    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
-    paths = stack([edges, loops])
-
-    def step(state: DataFrame, momentum: float) -> DataFrame:
-        def own(column: str):
-            return F.max(F.when(F.col("node") == F.col("neighbour"), F.col(column)))
-
-        target = 1 - damping + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-        return (
-            join_summary(paths, state, "node")
-            .groupBy("neighbour")
-            .agg(
-                own("strength").alias("strength"),
-                (own("last_score") + momentum * (target - own("last_score"))).alias("score"),
-                own("score").alias("last_score"),
-                F.abs(target - own("score")).alias("last_residual"),
-            )
-            .withColumnRenamed("neighbour", "node")
-        )
+    paths = stack([edges, nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))])
 
     # Residuals of at most c * strength leave errors of at most c * strength / (1 - damping).
     error_bound = F.max(F.col("last_residual") / F.col("strength")) / (1 - damping)
@@ -88,11 +78,32 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     momenta = _chebyshev_momenta(damping)
     while True:
         for momentum in islice(momenta, STEPS_PER_WRITE):
-            state = step(state, momentum)
+            state = _rank_step(paths, state, damping, momentum)
         state = materialize(state, "scores")
         node_count, done = state.agg(F.count("*"), converged).first()
         if done or not node_count:
-            return nodes.join(state, "node").select("node", "neighbours", (F.col("last_score") / node_count).alias("score"))
+            break
+    return nodes.join(state, "node").select("node", "neighbours", (F.col("last_score") / node_count).alias("score"))
+
+
+def _rank_step(paths: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
+    """Pass the scores, scaled to a mean of 1, along the paths once."""
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("node") == F.col("neighbour"), F.col(column)))
+
+    target = 1 - damping + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    return (
+        skew_join(paths, state, "node")
+        .groupBy("neighbour")
+        .agg(
+            own("strength").alias("strength"),
+            (own("last_score") + momentum * (target - own("last_score"))).alias("score"),
+            own("score").alias("last_score"),
+            F.abs(target - own("score")).alias("last_residual"),
+        )
+        .withColumnRenamed("neighbour", "node")
+    )
 
 
 def _chebyshev_momenta(spectral_radius: float) -> Iterator[float]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import month_label, month_of
 from orderlens.measures import catalog, order_totals, priced_lines
 from orderlens.model import Tables
-from orderlens.operators.frames import join_summary
+from orderlens.operators.frames import skew_join
 from orderlens.sources.releases import publish_table
 
 ORDER_LINES = "order_lines"
@@ -29,7 +29,7 @@ def order_lines(shop: Tables) -> DataFrame:
         .join(shop.orders.join(customers, "customer_id", "left"), "order_id", "left")
     )
     lines = priced_lines(shop).join(catalog(shop), "product_id", "left")
-    return join_summary(lines, orders, "order_id").select(
+    return skew_join(lines, orders, "order_id").select(
         "order_item_id",
         "order_id",
         "product_id",

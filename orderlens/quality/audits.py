@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import money_as_double
 from orderlens.measures import catalog, priced_lines
 from orderlens.model import Tables
+from orderlens.operators.frames import skew_join
 from orderlens.sources.scratch import materialize
 
 FINGERPRINTS = ("fingerprint_low", "fingerprint_high")
@@ -81,7 +82,7 @@ def _line_profiles(shop: Tables) -> DataFrame:
 
 
 def _catalogued_lines(shop: Tables) -> DataFrame:
-    lines = priced_lines(shop).join(catalog(shop), "product_id", "left")
+    lines = skew_join(priced_lines(shop), catalog(shop), "product_id", "left")
     return lines.withColumn("known_product", F.col("list_price").isNotNull())
 
 

@@ -1,7 +1,4 @@
-"""Revenue by product category. Category names are compared exactly, case and spaces included.
-
-Sales are summed per product before they meet the catalog, so a best seller is one row in the join.
-"""
+"""Revenue by product category. Category names are compared exactly, case and spaces included."""
 
 from __future__ import annotations
 
@@ -14,14 +11,10 @@ from orderlens.measures import catalog, order_span, product_totals, sales
 from orderlens.model import Tables
 
 
-def _category_revenue(shop: Tables, **periods: Column) -> DataFrame:
+def _category_revenue(shop: Tables, period: Column) -> DataFrame:
     """Revenue per category and period. Sales of unknown products have a null category."""
-    return (
-        product_totals(shop, **periods)
-        .join(shop.products, "product_id", "left")
-        .groupBy("category", *periods)
-        .agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
-    )
+    categorised = sales(shop).join(catalog(shop), "product_id", "left")
+    return categorised.groupBy("category", period).agg(F.sum("amount").cast(TOTAL).alias("revenue"))
 
 
 def category_share(shop: Tables) -> DataFrame:
@@ -29,10 +22,13 @@ def category_share(shop: Tables) -> DataFrame:
 
     Sales of unknown products count in the total but in no category, so shares may add up to less than 100.
     """
-    shares = _category_revenue(shop).select(
-        "category",
-        F.col("revenue").alias("category_revenue"),
-        percent("revenue", F.sum("revenue").over(Window.partitionBy())).alias("pct_of_total_revenue"),
+    total = F.sum("category_revenue").over(Window.partitionBy())
+    shares = (
+        product_totals(shop)
+        .join(shop.products, "product_id", "left")
+        .groupBy("category")
+        .agg(F.sum("revenue").alias("category_revenue"))
+        .withColumn("pct_of_total_revenue", percent("category_revenue", total))
     )
     return money_as_double(shares.dropna(subset="category").orderBy(F.desc("category_revenue"), "category"))
 
@@ -48,7 +44,7 @@ def category_growth(shop: Tables) -> DataFrame:
     def growth_on(base: Column) -> Column:
         return percent(F.col("revenue") - base, base)
 
-    growth = _category_revenue(shop, month=month_of("order_date")).select(
+    growth = _category_revenue(shop, month_of("order_date").alias("month")).select(
         "category",
         "month",
         "revenue",
@@ -65,7 +61,7 @@ def daily_revenue_outliers(shop: Tables, baseline_days: int = 28, z_limit: float
     ``z_score`` compares a day with the ``baseline_days`` before it. It is null until that many days have
     passed, and while they are all equal.
     """
-    daily = _category_revenue(shop, sales_date=F.col("order_date")).dropna(subset="category")
+    daily = _category_revenue(shop, F.col("order_date").alias("sales_date")).dropna(subset="category")
     in_time = Window.partitionBy("category").orderBy("sales_date")
     span = order_span(shop).select(F.struct("*")).scalar()
 

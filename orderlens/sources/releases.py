@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
@@ -53,8 +53,9 @@ class Release:
             raise FileNotFoundError(f"no table {name} has been published in {self.root}")
         return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        paths = self.paths(name)
+    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
+        """The table, or some of the parts that were appended to make it."""
+        paths = self.paths(name)[parts]
         return self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"])).parquet(*paths)
 
 
@@ -86,6 +87,12 @@ class Draft(Release):
         self.tables[name]["folders"][:0] = earlier
         return written
 
+    def compact(self, name: str, parts: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the table's newest ``parts`` as one."""
+        merged = merge(self.read(name, slice(-parts, None)))
+        del self.tables[name]["folders"][-parts:]
+        self.append(name, merged)
+
     def commit(self) -> None:
         """Make the draft current. Fails if another writer published in the meantime."""
         root = Location(self.spark, self.root)

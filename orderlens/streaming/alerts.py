@@ -37,11 +37,11 @@ def start_orders_missing_lines(
         .groupBy("order_id")
         .agg(F.min("placed_at").alias("placed_at"), F.min("line_at").alias("first_line_at"))
     )
-    too_late = F.col("first_line_at").isNull() | (seconds_between("placed_at", "first_line_at") > within.total_seconds())
+    wait = seconds_between("placed_at", "first_line_at")
 
     def apply(draft: Draft, updated: DataFrame) -> None:
         judged = draft.replace("judged_orders", updated.dropna(subset="placed_at"))
-        late = judged.where(too_late)
+        late = judged.where(wait.isNull() | (wait > within.total_seconds()))
         stored = look_up(shop.orders, late.select("order_id"))
         FLAGGED_ORDERS.restate(draft, judged.select("order_id"), late.join(stored, "order_id", "anti"))
 
@@ -66,8 +66,8 @@ def start_order_bursts(stream: FeedStream, shop: Tables, gap_minutes: int = 30)
         orders = Versions(ORDERS, FIRST).receive(draft, batch, shop).changes().dropna(subset="changed_at")
         effects = {"slot": F.floor(F.unix_seconds("changed_at") / gap), "orders": F.col(SIGN)}
         touched = ORDER_TIMES.add(draft, orders.withColumns(effects)).added.select("slot", "customer_id")
-        times = ORDER_TIMES.read(draft, touched).withColumns(dict.fromkeys(["started_at", "ended_at"], F.col("changed_at")))
-        SLOTS.restate(draft, touched, _spans(times, "slot"))
+        instant = {"started_at": F.col("changed_at"), "ended_at": F.col("changed_at")}
+        SLOTS.restate(draft, touched, _spans(ORDER_TIMES.read(draft, touched).withColumns(instant), "slot"))
 
         customers = touched.select("customer_id")
         in_time = Window.partitionBy("customer_id").orderBy("slot")

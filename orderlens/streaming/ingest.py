@@ -10,11 +10,11 @@ from orderlens.feeds.validation import quarantine_name, rejected_rows, valid_row
 from orderlens.model import ORDERS, Tables
 from orderlens.operators.frames import stack
 from orderlens.sources.releases import Draft, Release
-from orderlens.streaming.ledgers import look_up
+from orderlens.streaming.ledgers import Ledger
 from orderlens.streaming.runner import FeedStream
 
-ACCEPTED = "accepted_orders"
-QUARANTINE = quarantine_name(ORDERS)
+ACCEPTED = Ledger("accepted_orders", ["record_id"])
+QUARANTINE = Ledger(quarantine_name(ORDERS), ["record_id"])
 
 
 def start_order_ingest(stream: FeedStream) -> StreamingQuery:
@@ -25,18 +25,18 @@ def start_order_ingest(stream: FeedStream) -> StreamingQuery:
 
     def apply(draft: Draft, batch: Tables) -> None:
         records = draft.replace("arrived", batch.orders.distinct())
-        if ACCEPTED in draft:
-            stored = stack(draft.read(name).select("record_id") for name in (ACCEPTED, QUARANTINE))
-            copies = look_up(stored, records.select("record_id"))
+        if ACCEPTED.name in draft:
+            ids = records.select("record_id")
+            copies = stack(table.read(draft, ids).select("record_id") for table in (ACCEPTED, QUARANTINE))
             records = draft.replace("unseen", records.join(copies, "record_id", "anti"))
-        draft.append(ACCEPTED, valid_rows(ORDERS, records))
-        draft.append(QUARANTINE, rejected_rows(ORDERS, records))
+        ACCEPTED.add(draft, valid_rows(ORDERS, records))
+        QUARANTINE.add(draft, rejected_rows(ORDERS, records))
 
     return stream.follow([ORDERS], apply)
 
 
 def read_order_ingest(tables: Release) -> DataFrame:
     """Every record with its ``outcome``: 'accepted' or its reason for rejection. Only accepted ones have a date."""
-    accepted = tables.read(ACCEPTED).withColumn("reason", F.lit("accepted"))
-    records = stack([accepted, tables.read(QUARANTINE).drop("order_date")])
+    accepted = ACCEPTED.read(tables).withColumn("reason", F.lit("accepted"))
+    records = stack([accepted, QUARANTINE.read(tables).drop("order_date")])
     return records.select("record_id", *ORDERS.columns, F.col("reason").alias("outcome"))

@@ -10,7 +10,6 @@ when they are few enough, and then only the matching rows are shuffled.
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,31 +23,45 @@ from orderlens.operators.frames import stack
 from orderlens.sources.releases import Draft, Release
 
 SIGN = "sign"
-MAX_PARTS = 32
+MERGE_EVERY = 8
 
 
-class Ledger(ABC):
-    """Appended parts that ``fold`` into one row per key. They are rewritten as one every ``MAX_PARTS`` batches."""
+class Ledger:
+    """A table of appended parts, one per batch. Subclasses ``fold`` the parts into one row per key."""
 
     def __init__(self, name: str, keys: Sequence[str]):
         self.name = name
         self.keys = list(keys)
 
-    @abstractmethod
     def fold(self, rows: DataFrame, *also_by: str) -> DataFrame:
-        """Reduce rows to one per key, and per value of the further columns."""
+        """Combine the rows of a key, apart for each value of the further columns. A plain ledger keeps them all."""
+        return rows
 
     def read(self, release: Release, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that agree with a row of ``matching``, if that is given."""
-        parts = release.read(self.name)
-        return self.fold(parts if matching is None else look_up(parts, matching))
+        rows = release.read(self.name) if matching is None else look_up(release.read(self.name), matching)
+        return self.fold(rows) if len(release.paths(self.name)) > 1 else rows
 
     def add(self, draft: Draft, rows: DataFrame) -> Entry:
-        """Append a batch's rows."""
-        if self.name in draft and len(draft.paths(self.name)) >= MAX_PARTS:
-            draft.replace(self.name, self.read(draft).orderBy(self.keys))
+        """Append a batch's rows, and merge recent parts if that is due."""
         earlier = draft.read(self.name) if self.name in draft else None
-        return Entry(self, earlier, draft.append(self.name, self.fold(rows)))
+        added = draft.append(self.name, self.fold(rows))
+        if (parts := parts_to_merge(draft.number)) > 1:
+            draft.compact(self.name, parts, lambda merged: self.fold(merged).orderBy(self.keys))
+        return Entry(self, earlier, added)
+
+
+def parts_to_merge(batches: int) -> int:
+    """How many of the newest parts become one after so many batches.
+
+    Parts merge the way digits carry in base ``MERGE_EVERY``. Both the number of parts and the number of times
+    that a row is rewritten then grow only with the logarithm of the batches.
+    """
+    parts = 1
+    while batches % MERGE_EVERY == 0:
+        batches //= MERGE_EVERY
+        parts += MERGE_EVERY - 1
+    return parts
 
 
 @dataclass(frozen=True)
@@ -61,11 +74,11 @@ class Entry:
 
     def changes(self, touched: DataFrame | None = None) -> DataFrame:
         """Signed rows from before and after the batch, for the added keys or a superset of them."""
-        sides = [self.added.withColumn(SIGN, F.lit(1))]
-        if self.earlier is not None:
-            known = look_up(self.earlier, self.added.select(self.ledger.keys) if touched is None else touched)
-            sides.append(known.withColumn(SIGN, F.explode(F.lit([-1, 1]))))
-        return self.ledger.fold(stack(sides), SIGN)
+        added = self.added.withColumn(SIGN, F.lit(1))
+        if self.earlier is None:
+            return added
+        known = look_up(self.earlier, self.added.select(self.ledger.keys) if touched is None else touched)
+        return self.ledger.fold(stack([added, known.withColumn(SIGN, F.explode(F.lit([-1, 1])))]), SIGN)
 
 
 class Versions(Ledger):

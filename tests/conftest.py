@@ -11,7 +11,9 @@ from tests.shops import awkward_shop, worked_example, write_data
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)

@@ -11,6 +11,7 @@ import pytest
 from orderlens.baskets import queries
 from orderlens.operators import pairs, similarity
 from orderlens.operators.graph import connected_components, page_rank
+from orderlens.operators.itemsets import frequent_sets
 from orderlens.sources.scratch import materialize
 from tests.compare import duckdb_rows, rows, sorted_rows
 
@@ -44,6 +45,20 @@ def test_huge_baskets_add_to_the_counts_without_being_expanded(spark):
     assert rows(pairs.frequent_pairs(members, 3)) == [(5, 6, 4)]
 
 
+def test_frequent_sets_equal_counting_every_subset(spark):
+    baskets = random_sets(4, 60, [2, 4, 9], items=12)
+    subsets = [subset for items in baskets.values() for n in range(1, 10) for subset in combinations(sorted(items), n)]
+    everything = {-1: range(20_000)}
+    expected = sorted((list(subset), count + 1) for subset, count in Counter(subsets).items() if count + 1 >= 3)
+    assert max(len(subset) for subset, _ in expected) >= 5
+    assert sorted_rows(frequent_sets(members_of(spark, baskets | everything, "basket"), 3)) == expected
+
+
+def test_frequent_sets_with_a_basket_of_thousands_of_frequent_items(spark):
+    baskets = {no: {no // 2} for no in range(10_000)} | {-1: range(5000)}
+    assert sorted_rows(frequent_sets(members_of(spark, baskets, "basket"), 3)) == [([item], 3) for item in range(5000)]
+
+
 def test_components_follow_long_chains(spark):
     chain, star, pair = range(600), range(1000, 1200), [-5, -4]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), tuple(pair)]
@@ -58,7 +73,8 @@ def assert_is_page_rank(result, links):
     weights = np.zeros((len(nodes), len(nodes)))
     for a, b, weight in links:
         weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes)))
+    restart = np.full(len(nodes), 0.15 / len(nodes))
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), restart)
     found_nodes, neighbours, scores = zip(*sorted_rows(result))
     assert list(found_nodes) == nodes and list(neighbours) == list((weights > 0).sum(0))
     assert scores == pytest.approx(exact, rel=0.001) and sum(scores) == pytest.approx(1)

@@ -51,13 +51,14 @@ def test_a_load_replaces_the_one_before_and_quarantines_rows_unchanged(spark, aw
     assert [loaded[table].dtypes for table in TABLES] == [list(table.types.items()) for table in TABLES]
     assert rows(loaded.orders) == [(7, 1, date(2026, 1, 5), "returned")] and loaded.customers.isEmpty()
     quarantine = current_release(spark, output).read("order_feed_quarantine").orderBy("record_id").toArrow()
-    reasons = ["bad_date", "null_value", "bad_status"]
-    assert [tuple(row.values()) for row in quarantine.to_pylist()] == [(*row, why) for row, why in zip(feed[2:], reasons)]
+    rejected = [(*row, reason) for row, reason in zip(feed[2:], ["bad_date", "null_value", "bad_status"])]
+    assert [tuple(row.values()) for row in quarantine.to_pylist()] == rejected
 
 
 def test_a_refused_load_changes_nothing(spark, example, awkward_data, tmp_path):
     dirty = read_feeds(spark, awkward_data)
-    assert {(row.accepted, row.rows_after) for row in load.replace_tables(dirty, str(tmp_path)).collect()} == {(False, 0)}
+    refused = load.replace_tables(dirty, str(tmp_path))
+    assert {(row.accepted, row.rows_after) for row in refused.collect()} == {(False, 0)}
     load.replace_tables(example, str(tmp_path))
     load.replace_tables(example.replacing(orders=dirty.orders), str(tmp_path))
     assert content(read_shop(spark, str(tmp_path))) == content(example)
@@ -136,12 +137,12 @@ def test_a_missing_data_set_is_no_empty_dashboard(spark, tmp_path):
         reporting.refresh_dashboard(spark, f"{tmp_path}/nowhere", f"{tmp_path}/output")
 
 
-def test_clustered_lookups_find_the_same_rows_in_fewer_files(spark, awkward_data, tmp_path):
+def test_clustered_lookups_find_the_same_rows(spark, awkward_data, tmp_path):
     shop = read_shop(spark, awkward_data)
     stored = layout.write_clustered_tables(shop, str(tmp_path))
-    first_day, last_day = date(2024, 3, 15), date(2024, 9, 15)
+    days = date(2024, 3, 15), date(2024, 9, 15)
     lookups = [
-        (stored.orders_between(first_day, last_day), shop.orders.where(F.col("order_date").between(first_day, last_day))),
+        (stored.orders_between(*days), shop.orders.where(F.col("order_date").between(*days))),
         (stored.orders_of_customer(1), shop.orders.where("customer_id = 1")),
         (stored.lines_of_order(2), shop.order_items.where("order_id = 2")),
         (stored.lines_of_product(2), shop.order_items.where("product_id = 2")),

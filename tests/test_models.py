@@ -113,7 +113,8 @@ def test_forecast_beats_the_recent_mean(spark, medium_data):
     assert days.groupby("category").size().to_dict() == {category: 28 for category, _, day, _ in history if day <= 0}
     actual = {(category, order_date): units for category, order_date, _, units in history}
     assert list(days.actual_units) == [actual.get(key, 0) for key in zip(days.category, days.forecast_date)]
-    recent_mean = [sum(row[3] for row in history if row[0] == name and -28 < row[2] <= 0) / 28 for name in days.category]
+    recent = [(category, units) for category, _, day, units in history if -28 < day <= 0]
+    recent_mean = [sum(units for category, units in recent if category == name) / 28 for name in days.category]
     assert abs(days.forecast_units - days.actual_units).sum() < abs(recent_mean - days.actual_units).sum()
 
 

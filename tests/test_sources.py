@@ -67,7 +67,7 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     types = ORDERS.feed_types | {"order_id": "string"}
     del types["status"]
     write_rows(tmp_path / "order_feed.parquet", types, [])
-    with pytest.raises(SchemaError, match="order_id must be bigint but is string; status must be string but is missing"):
+    with pytest.raises(SchemaError, match="order_id must be bigint but is string; status .* is missing"):
         read_feeds(spark, str(tmp_path), verify=[ORDERS])
 
 

@@ -48,7 +48,7 @@ class Job:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_deliveries_with_a_restart_and_a_compaction(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(ledgers, "MAX_PARTS", 2)
+    monkeypatch.setattr(ledgers, "MERGE_EVERY", 2)
     data = awkward_shop(seed=2)
     job = Job(spark, tmp_path, name, data, files_per_batch=1)
     for parts in ([0], [1, 2]):
@@ -115,6 +115,16 @@ def test_a_running_job_lifts_the_flag_when_a_timely_line_arrives_late(spark, tmp
         query.stop()
 
 
+def test_parts_stay_few_and_are_seldom_rewritten():
+    parts, rewritten = [], 0
+    for batch in range(1, 4096):
+        parts.append(1)
+        if (merged := ledgers.parts_to_merge(batch)) > 1:
+            parts[-merged:] = [sum(parts[-merged:])]
+            rewritten += parts[-1]
+    assert parts == [size for size in (512, 64, 8, 1) for _ in range(7)] and rewritten < 3 * 4096
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_feed"):
         Job(spark, tmp_path, "order_ingest").start()
