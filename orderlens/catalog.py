@@ -23,7 +23,7 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def reference_sql(query: Query) -> str | None:
+def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that lies beside a query and states its result, if it has one."""
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / f"{query.__name__}.sql"

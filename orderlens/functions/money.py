@@ -25,11 +25,12 @@ def line_amount() -> Column:
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """The quotient to two decimals, exact halves away from zero; null for a zero denominator.
 
-    Dividing first and rounding afterwards would round twice, so this uses integer division.
+    Dividing first and rounding afterwards would round twice, so the remainder is taken off beforehand.
     """
     divisor = F.nullifzero(F.abs(denominator))
-    hundredths = F.call_function("div", F.abs(numerator) * 200 + divisor, divisor * 2)
-    return hundredths * F.when((numerator < 0) == (denominator < 0), CENT).otherwise(-CENT)
+    half_up = F.abs(numerator) * 200 + divisor
+    magnitude = ((half_up - half_up % (divisor * 2)) / (divisor * 200)).cast(TOTAL)
+    return F.when((numerator < 0) == (denominator < 0), magnitude).otherwise(-magnitude)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

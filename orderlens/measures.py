@@ -30,7 +30,7 @@ def priced_lines(shop: Tables) -> DataFrame:
 
 def sales(shop: Tables) -> DataFrame:
     """One row per sale: the line, its ``amount``, and its order's customer and date."""
-    return priced_lines(shop).join(completed_orders(shop), "order_id")
+    return shop.order_items.join(completed_orders(shop), "order_id").withColumn("amount", line_amount())
 
 
 def order_totals(shop: Tables) -> DataFrame:

@@ -12,6 +12,7 @@ from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.functions.money import money_as_double
 from orderlens.model import Tables
 from orderlens.operators.frames import concurrently
+from orderlens.sources.scratch import materialize
 
 
 def rfm_clusters(shop: Tables, k: int = 5, restarts: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -38,17 +39,13 @@ def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
 def _fit_centres(rows: DataFrame, point: list[Column], k: int, restarts: int, seed: int) -> list[list[float]]:
     """Fit on the distinct points, weighted, so that many equal buyers cannot crowd out the starting centres."""
     distinct = rows.groupBy(F.array(*point).alias("point")).count()
-    points = distinct.select(array_to_vector("point").alias("features"), "count").persist()
+    points = materialize(distinct.select(array_to_vector("point").alias("features"), "count"), "points")
+    few = points.take(k + 1)
+    if len(few) <= k:
+        return [row.features.toArray().tolist() for row in few]
 
     def fit(restart: int) -> KMeansModel:
         return KMeans(k=k, weightCol="count", seed=seed + restart, maxIter=30, tol=0.01).fit(points)
 
-    try:
-        few = points.take(k + 1)
-        if len(few) <= k:
-            return [row.features.toArray().tolist() for row in few]
-        models = concurrently(rows.sparkSession, fit, range(restarts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        return [centre.tolist() for centre in best.clusterCenters()]
-    finally:
-        points.unpersist()
+    best = min(concurrently(rows.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.measures import order_span
 from orderlens.model import Tables
+from orderlens.sources.scratch import materialize
 
 # With fewer examples of either outcome than this, a regression would fit noise.
 MIN_OUTCOMES = 10
@@ -41,19 +42,17 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str, offset: Column) -> Column:
     """The fitted linear predictor without the offset. It is a plain expression, so scoring needs no UDF."""
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    training = examples.select(vector.alias("features"), label.alias("label"), offset.alias("offset")).persist()
-    try:
-        totals = training.agg(
-            F.count_if(F.col("label") > 0).alias("positive"),
-            F.count_if(F.col("label") == 0).alias("negative"),
-            F.zeroifnull(F.sum("label")).alias("events"),
-            F.zeroifnull(F.sum(F.exp("offset"))).alias("exposure"),
-        ).first()
-        if min(totals.positive, totals.negative) < MIN_OUTCOMES:
-            against = totals.negative if family == "binomial" else totals.exposure
-            return F.log(F.lit((totals.events + 1) / (against + 1)))
-        model = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=RIDGE).fit(training)
-    finally:
-        training.unpersist()
+    columns = [vector.alias("features"), label.alias("label"), offset.alias("offset")]
+    training = materialize(examples.select(columns), "training")
+    totals = training.agg(
+        F.count_if(F.col("label") > 0).alias("positive"),
+        F.count_if(F.col("label") == 0).alias("negative"),
+        F.zeroifnull(F.sum("label")).alias("events"),
+        F.zeroifnull(F.sum(F.exp("offset"))).alias("exposure"),
+    ).first()
+    if min(totals.positive, totals.negative) < MIN_OUTCOMES:
+        against = totals.negative if family == "binomial" else totals.exposure
+        return F.log(F.lit((totals.events + 1) / (against + 1)))
+    model = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=RIDGE).fit(training)
     terms = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

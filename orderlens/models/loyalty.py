@@ -34,7 +34,7 @@ BULK_FACTOR = 20
 def repurchase_model(shop: Tables, horizon_days: int = 90, holdout_days: int = 90) -> DataFrame:
     """Each known buyer's ``probability`` of completing another order within the horizon after the cutoff."""
     cutoff = cutoff_date(shop, holdout_days)
-    days = _order_days(shop, completed_orders(shop).withColumn("amount", F.lit(0)), cutoff)
+    days = _order_days(shop, completed_orders(shop), cutoff)
     repurchased = F.col("future_orders") > 0
     probability = fit_probability(_examples(days, cutoff, horizon_days), _loyalty_features(), repurchased)
     return _buyers_at(days, cutoff, horizon_days).select(
@@ -48,36 +48,35 @@ def customer_value_model(shop: Tables, horizon_days: int = 180, holdout_days: in
     The regression scales a customer's own pace, so it also suits an account with a large share of all orders.
     """
     cutoff = cutoff_date(shop, holdout_days)
-    days = _order_days(shop, sold_orders(shop), cutoff)
-    at_own_pace = F.col("regular_orders") * horizon_days / (F.col("age") + PRIOR_DAYS)
+    sold = materialize(sold_orders(shop).select("customer_id", "order_date", "amount"), "sold-orders")
+    days = _order_days(shop, sold, cutoff)
+    at_own_pace = F.col("orders") * horizon_days / (F.col("age") + PRIOR_DAYS)
     orders = fit_count(_examples(days, cutoff, horizon_days), _loyalty_features(), F.col("future_orders"), at_own_pace)
+    buyers = _buyers_at(days, cutoff, horizon_days).join(_spending(sold, cutoff), "customer_id")
+    predicted = F.round(orders * F.col("order_value"), 2).alias("predicted_spend")
+    return money_as_double(buyers.select("customer_id", "past_spend", predicted, "actual_spend"))
 
-    buyers = _buyers_at(days, cutoff, horizon_days).join(_order_values(days, cutoff), "customer_id")
-    report = buyers.select(
-        "customer_id",
-        F.col("spend").alias("past_spend"),
-        F.round(orders * F.col("order_value"), 2).alias("predicted_spend"),
-        F.col("future_spend").alias("actual_spend"),
-    )
-    return money_as_double(report)
 
+def _spending(sold: DataFrame, cutoff: date) -> DataFrame:
+    """Each customer's spend up to and after the cutoff, and what their next order is likely to be worth."""
+    past, amount = F.col("order_date") <= cutoff, F.col("amount")
 
-def _order_values(days: DataFrame, cutoff: date) -> DataFrame:
-    """What each customer's next order is likely to be worth, never less than nothing."""
-    past = days.where(F.col("order_date") <= cutoff)
-    mean_value = ratio(F.sum("amount"), F.sum("orders"))
-    usual_most = (past.agg(mean_value).scalar() * BULK_FACTOR * F.col("orders")).cast(TOTAL)
-    trimmed = past.withColumn("amount", F.least("amount", usual_most))
-    blended = (F.col("amount") + trimmed.agg(mean_value).scalar() * PRIOR_ORDERS) / (F.col("orders") + PRIOR_ORDERS)
-    return (
-        trimmed.groupBy("customer_id")
-        .agg(F.sum("amount").alias("amount"), F.sum("orders").alias("orders"))
-        .select("customer_id", F.greatest(blended, F.lit(0)).alias("order_value"))
+    def mean(value: Column) -> Column:
+        return sold.where(past).agg(F.avg(value).cast(TOTAL)).scalar()
+
+    trimmed = F.greatest(F.least(amount, mean(F.abs(amount)) * BULK_FACTOR), F.lit(0))
+    totals = sold.groupBy("customer_id").agg(
+        F.sum(F.when(past, amount)).alias("past_spend"),
+        F.sum(F.when(past, 0).otherwise(amount)).alias("actual_spend"),
+        F.sum(F.when(past, trimmed)).alias("trimmed_spend"),
+        F.count_if(past).alias("past_orders"),
     )
+    blended = ratio(F.col("trimmed_spend") + mean(trimmed) * PRIOR_ORDERS, F.col("past_orders") + PRIOR_ORDERS)
+    return totals.withColumn("order_value", blended)
 
 
 def _order_days(shop: Tables, orders: DataFrame, cutoff: date) -> DataFrame:
-    """Orders and amount per known customer and day; ``regular_orders`` leaves out the one-off share."""
+    """The orders per known customer and day, less the day's one-off share."""
     usual_most = F.median("count").over(Window.partitionBy()) * ONE_OFF_FACTOR
     calendar = (
         shop.orders.where(F.col("order_date") <= cutoff)
@@ -87,10 +86,10 @@ def _order_days(shop: Tables, orders: DataFrame, cutoff: date) -> DataFrame:
     )
     days = (
         orders.groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("orders"))
         .join(shop.customers, "customer_id", "semi")
         .join(F.broadcast(calendar), "order_date", "left")
-        .withColumn("regular_orders", F.col("orders") * F.least("regular_share", F.lit(1.0)))
+        .withColumn("orders", F.col("orders") * F.least("regular_share", F.lit(1.0)))
     )
     return materialize(days, "order-days")
 
@@ -104,10 +103,6 @@ def _buyers_at(days: DataFrame, today: date, horizon_days: int) -> DataFrame:
     """The customers who had ordered by ``today``: their history, and what they did in the horizon after it."""
     days_ago = F.datediff(F.lit(today), "order_date")
     past = days_ago >= 0
-
-    def total(figure: str, period: Column) -> Column:
-        return F.sum(F.when(period, F.col(figure)).otherwise(0))
-
     return (
         days.where(days_ago >= -horizon_days)
         .groupBy("customer_id")
@@ -115,10 +110,8 @@ def _buyers_at(days: DataFrame, today: date, horizon_days: int) -> DataFrame:
             F.min(F.when(past, days_ago)).alias("recency"),
             F.max(days_ago).alias("age"),
             F.count_if(past).alias("visits"),
-            total("regular_orders", past).alias("regular_orders"),
-            total("amount", past).alias("spend"),
-            total("regular_orders", ~past).alias("future_orders"),
-            total("amount", ~past).alias("future_spend"),
+            F.sum(F.when(past, F.col("orders"))).alias("orders"),
+            F.sum(F.when(past, 0).otherwise(F.col("orders"))).alias("future_orders"),
         )
         .where(F.col("visits") > 0)
     )

@@ -9,7 +9,7 @@ from orderlens.operators.frames import stack
 from orderlens.sources.scratch import materialize
 
 WIDE_BASKET = 32
-BLOCK_SIZE = 512
+BLOCK_SIZE = 128
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, wide_basket: int = WIDE_BASKET) -> DataFrame:

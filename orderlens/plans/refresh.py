@@ -29,6 +29,7 @@ def refresh_monthly_revenue(shop: Tables, feeds: Tables, output_dir: str) -> Dat
 
     Only the touched orders are summed: what they added to a month is taken out, and what they add now
     is put in. The difference is applied to the baseline, so a repeated refresh does not count it twice.
+    ``shop`` must be the data that the baseline was built from.
     """
     before, after = _touched_orders(shop, feeds)
     taken_out = _months(before).withColumns({"revenue": -F.col("revenue"), "orders": -F.col("orders")})

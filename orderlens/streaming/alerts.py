@@ -45,7 +45,7 @@ def start_orders_missing_lines(
         stored = look_up(shop.orders, late.select("order_id"))
         FLAGGED_ORDERS.restate(draft, judged.select("order_id"), late.join(stored, "order_id", "anti"))
 
-    return stream.start(times, apply)
+    return stream.start(f"orders without a line within {within}", times, apply)
 
 
 def read_orders_missing_lines(tables: Release) -> DataFrame:
@@ -75,7 +75,7 @@ def start_order_bursts(stream: FeedStream, shop: Tables, gap_minutes: int = 30)
         slots = SLOTS.read(draft, customers).withColumn("run", F.count_if(pause >= gap).over(in_time))
         BURSTS.restate(draft, customers, _spans(slots, "run").where(F.col("orders") > 1))
 
-    return stream.follow([ORDERS], apply)
+    return stream.follow(f"bursts with gaps under {gap_minutes} minutes", [ORDERS], apply)
 
 
 def read_order_bursts(tables: Release) -> DataFrame:

@@ -46,7 +46,7 @@ def start_customer_activity(stream: FeedStream, shop: Tables) -> StreamingQuery:
         )
         ACTIVITY.restate(draft, touched, activity.withColumn("is_repeat", orders > 1))
 
-    return stream.follow([ORDERS], apply)
+    return stream.follow("customer activity", [ORDERS], apply)
 
 
 def read_customer_activity(tables: Release) -> DataFrame:
@@ -74,7 +74,7 @@ def start_cohort_retention(stream: FeedStream, shop: Tables) -> StreamingQuery:
         COHORT_ACTIVITY.add(draft, active.withColumn("active_customers", sign))
         draft.replace("cohort_retention", retention_report(COHORT_ACTIVITY.read(draft), COHORT_SIZES.read(draft)))
 
-    return stream.follow([CUSTOMERS, ORDERS], apply)
+    return stream.follow("cohort retention", [CUSTOMERS, ORDERS], apply)
 
 
 def read_cohort_retention(tables: Release) -> DataFrame:

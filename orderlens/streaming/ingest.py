@@ -32,7 +32,7 @@ def start_order_ingest(stream: FeedStream) -> StreamingQuery:
         ACCEPTED.add(draft, valid_rows(ORDERS, records))
         QUARANTINE.add(draft, rejected_rows(ORDERS, records))
 
-    return stream.follow([ORDERS], apply)
+    return stream.follow("order ingest", [ORDERS], apply)
 
 
 def read_order_ingest(tables: Release) -> DataFrame:

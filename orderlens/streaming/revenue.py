@@ -34,7 +34,7 @@ def start_status_breakdown(stream: FeedStream, shop: Tables) -> StreamingQuery:
         STATUS_COUNTS.add(draft, orders.withColumnRenamed(SIGN, "order_count"))
         draft.replace("status_breakdown", with_status_shares(STATUS_COUNTS.read(draft)))
 
-    return stream.follow([ORDERS], apply)
+    return stream.follow("status breakdown", [ORDERS], apply)
 
 
 def read_status_breakdown(tables: Release) -> DataFrame:
@@ -58,7 +58,7 @@ def start_monthly_revenue(stream: FeedStream) -> StreamingQuery:
         MONTHS.add(draft, sold.withColumns(effects))
         draft.replace("monthly_revenue", money_as_double(MONTHS.read(draft)).withColumn("month", month_label("month")))
 
-    return stream.follow([ORDERS, ORDER_ITEMS], apply)
+    return stream.follow("monthly revenue", [ORDERS, ORDER_ITEMS], apply)
 
 
 def read_monthly_revenue(tables: Release) -> DataFrame:
@@ -92,7 +92,7 @@ def start_trending_products(stream: FeedStream, shop: Tables, days: int = 7, n:
         )
         TRENDING.restate(draft, periods, best.join(shop.products, "product_id", "left"))
 
-    return stream.follow([ORDER_ITEMS], apply)
+    return stream.follow(f"top {n} products over {days} days", [ORDER_ITEMS], apply)
 
 
 def read_trending_products(tables: Release) -> DataFrame:

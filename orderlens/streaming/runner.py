@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.model import Table, Tables, schema_of
 from orderlens.operators.frames import stack
 from orderlens.sources.files import Location
-from orderlens.sources.parquet import feed_path
+from orderlens.sources.parquet import feed_path, verify_schema
 from orderlens.sources.releases import Draft, Release, current_release
 
 # Spark skips files that are a week older than the newest one, unless told otherwise.
@@ -24,7 +24,8 @@ class FeedStream:
     """Where one streaming job reads and writes, and at what pace.
 
     With ``every``, such as "5 minutes", the job runs until it is stopped. Without, it catches up with
-    the files that are there and ends. Either way it resumes where it left off.
+    the files that are there and ends. Either way it resumes where it left off. Its tables first appear
+    with the first feed file.
     """
 
     spark: SparkSession
@@ -36,32 +37,36 @@ class FeedStream:
     def rows(self, table: Table) -> DataFrame:
         """A feed as a streaming DataFrame, whether it is a folder of files or a single one."""
         path = feed_path(self.feed_dir, table)
-        if not Location(self.spark, path).exists():
-            raise FileNotFoundError(f"missing feed: {path}")
+        feed = Location(self.spark, path)
+        awaits_first_file = feed.exists() and all(name.startswith(("_", ".")) for name in feed.names())
+        if not awaits_first_file:
+            verify_schema(self.spark, path, table.feed_types)
         reader = self.spark.readStream.schema(schema_of(table.feed_types))
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=KEEP_OLD_FILES)
         # The file source takes a single file only when it is named by a pattern.
         folder, name = path.rsplit("/", 1)
         return reader.parquet(f"{folder}/{{{name}}}")
 
-    def follow(self, tables: Sequence[Table], apply: Callable[[Draft, Tables], None]) -> StreamingQuery:
+    def follow(self, job: str, tables: Sequence[Table], apply: Callable[[Draft, Tables], None]) -> StreamingQuery:
         """Call ``apply`` with each micro-batch of the tables' feeds, which advance under one checkpoint."""
 
         def split(draft: Draft, batch: DataFrame) -> None:
             apply(draft, Tables(lambda table: batch.dropna(subset=table.name).select(f"{table.name}.*")))
 
-        return self.start(stack(self.rows(table).select(F.struct("*").alias(table.name)) for table in tables), split)
+        feeds = stack(self.rows(table).select(F.struct("*").alias(table.name)) for table in tables)
+        return self.start(job, feeds, split)
 
-    def start(self, rows: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
+    def start(self, job: str, rows: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
         """Publish what ``apply`` writes for each micro-batch of new or updated rows as one release.
 
         The release records the batch's id. After a stop Spark offers its last batch again: if that was
         published it is skipped, and if not, nothing of it is visible and it is simply redone.
+        ``job`` names the job and its parameters, so that one never continues the state of another.
         """
         checkpoint = Location(self.spark, f"{self.output_dir}/_checkpoint")
         latest = self.tables()
-        if latest.number and not checkpoint.exists():
-            raise FileExistsError(f"{self.output_dir} holds tables but no checkpoint; use a new output folder")
+        if latest.number and not (checkpoint.exists() and latest.notes.get("job") == job):
+            raise FileExistsError(f"{self.output_dir} holds tables but no checkpoint of '{job}'; use a new folder")
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             nonlocal latest
@@ -71,7 +76,7 @@ class FeedStream:
                 return
             draft = Draft(latest)
             apply(draft, batch)
-            draft.notes["batch_id"] = batch_id
+            draft.notes.update(job=job, batch_id=batch_id)
             draft.commit()
             latest = draft
 

@@ -12,10 +12,14 @@ from orderlens.model import TABLES
 
 def duckdb_result(data_dir, statement):
     connection = duckdb.connect()
-    for name in (name for table in TABLES for name in (table.stored_name, table.feed_name)):
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for table in TABLES:
+        # DuckDB multiplies narrow decimals in 64 bits, which the largest lines overflow.
+        wide_price = "REPLACE (unit_price::DECIMAL(20, 2) AS unit_price)" if "unit_price" in table.types else ""
+        for name in (table.stored_name, table.feed_name):
+            path = Path(data_dir) / f"{name}.parquet"
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS SELECT * {wide_price} FROM '{files}'")
     return pa.table(connection.sql(statement))
 
 

@@ -2,14 +2,14 @@
 
 import pytest
 
-from orderlens.catalog import all_queries, reference_sql
+from orderlens.catalog import all_queries, equivalent_sql
 from tests.compare import assert_same_table, duckdb_result, settings
 
-QUERIES = [query for query in all_queries().values() if reference_sql(query)]
+QUERIES = [query for query in all_queries().values() if equivalent_sql(query)]
 
 
 def check(spark, query, data_dir):
-    statement = reference_sql(query)
+    statement = equivalent_sql(query)
     sorts_its_result = "ORDER BY" in statement.rpartition(")")[2]
     assert_same_table(query(spark, data_dir), duckdb_result(data_dir, statement), ordered=sorts_its_result)
 

@@ -16,7 +16,7 @@ from tests.shops import BAD_DATES
 
 def test_percent_rounds_exact_halves_away_from_zero(spark):
     amounts = [Decimal(text) for text in ("0", "0.01", "-0.01", "41", "-41", "159.85", "1000", "4000", "-4000", "9e14")]
-    pairs = [(part, whole) for part in amounts for whole in amounts if abs(part) < 10**9 or abs(whole) > 1]
+    pairs = [(part, whole) for part in amounts for whole in amounts]
     pairs.append((Decimal("49999999999.99"), Decimal("1e15")))
 
     def by_hand(part, whole):

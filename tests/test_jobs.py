@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import read_feeds, read_shop
-from orderlens.catalog import all_queries, reference_sql
+from orderlens.catalog import all_queries, equivalent_sql
 from orderlens.customers.cohorts import matrix_cells
 from orderlens.model import TABLES
 from orderlens.plans import exchange, layout, load, marts, merge, refresh, reporting
@@ -17,7 +17,7 @@ from tests.shops import make_shop, record, worked_example, write_data
 
 
 def expected(data_dir, name):
-    return duckdb_result(data_dir, reference_sql(all_queries()[name]))
+    return duckdb_result(data_dir, equivalent_sql(all_queries()[name]))
 
 
 def content(shop):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlens import read_shop
-from orderlens.catalog import all_queries, reference_sql
+from orderlens.catalog import all_queries, equivalent_sql
 from orderlens.cli import STREAMS
 from orderlens.model import ORDER_ITEMS, ORDERS, TABLES
-from orderlens.sources.releases import Draft, publish_table
+from orderlens.sources.parquet import SchemaError
+from orderlens.sources.releases import Draft, publish
 from orderlens.streaming import ledgers
 from orderlens.streaming.runner import FeedStream
 from tests.compare import assert_same_table, duckdb_result
@@ -42,7 +43,7 @@ class Job:
         return sorted(tuple(row.values()) for row in self.result().toArrow().to_pylist())
 
     def assert_equals_batch_answer(self):
-        statement = reference_sql(all_queries()[f"stream_{self.name}"])
+        statement = equivalent_sql(all_queries()[f"stream_{self.name}"])
         assert_same_table(self.result(), duckdb_result(self.data_dir, statement))
 
 
@@ -130,9 +131,33 @@ def test_a_missing_feed_is_an_error(spark, tmp_path):
         Job(spark, tmp_path, "order_ingest").start()
 
 
+def test_a_feed_without_a_column_is_an_error(spark, tmp_path):
+    job = Job(spark, tmp_path, "order_ingest")
+    write_rows(f"{job.data_dir}/order_feed.parquet/1.parquet", {"record_id": "bigint"}, [(1,)])
+    with pytest.raises(SchemaError, match="order_id"):
+        job.start()
+
+
+def test_a_job_can_start_before_the_first_file(spark, tmp_path):
+    job = Job(spark, tmp_path, "order_ingest")
+    Path(job.data_dir, "order_feed.parquet").mkdir()
+    job.start().awaitTermination()
+    job.deliver(ORDERS, [record(1, 0, 7, 1, "", "completed")])
+    assert job.catch_up() == [(1, 7, 1, None, "completed", "bad_date")]
+
+
 def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):
     job = Job(spark, tmp_path, "order_ingest")
     job.deliver(ORDERS, [])
-    publish_table(spark.range(1), job.stream.output_dir, "earlier")
+    with publish(spark, job.stream.output_dir) as draft:
+        draft.notes.update(job="order ingest", batch_id=0)
     with pytest.raises(FileExistsError, match="no checkpoint"):
         job.start()
+
+
+def test_one_job_does_not_continue_the_tables_of_another(spark, tmp_path):
+    job = Job(spark, tmp_path, "status_breakdown")
+    job.deliver(ORDERS, [])
+    job.catch_up()
+    with pytest.raises(FileExistsError, match="customer activity"):
+        Job(spark, tmp_path, "customer_activity").start()
