@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import stack
+from orderlens.operators.frames import skew_join, stack
 from orderlens.operators.pairs import frequent_pairs
 from orderlens.sources.scratch import materialize
 
@@ -34,6 +34,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
         "frequent-pairs",
     )
 
+    members = materialize(_distinct_baskets(members), "distinct-baskets")
     levels = [singles.select(F.array("item").alias("items"), "baskets"), pairs]
     for size in count(3):
         candidates = materialize(_extended(levels[-1], pairs, size), "candidates")
@@ -42,6 +43,19 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
         levels.append(materialize(_counted(candidates, members, size).where(F.col("baskets") >= min_baskets), "sets"))
 
 
+def _distinct_baskets(members: DataFrame) -> DataFrame:
+    """The baskets of three items or more, with equal ones, by a 128-bit hash, as one that has several ``copies``."""
+    content = [F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in "xy")]
+    kinds = (
+        members.groupBy("basket")
+        .agg(*content)
+        .where(F.col("size") >= 3)
+        .groupBy("size", "x", "y")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    )
+    return skew_join(members, kinds.select("basket", "copies"), "basket")
+
+
 def _extended(sets: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """Sets with one more item, which is frequent both with their last item and with the rest of them."""
     items = F.col("items")
@@ -60,4 +74,4 @@ def _counted(candidates: DataFrame, members: DataFrame, size: int) -> DataFrame:
     holding = candidates.withColumn("item", F.col("items")[0]).join(members, "item")
     for position in range(1, size):
         holding = holding.withColumn("item", F.col("items")[position]).join(members, ["basket", "item"], "semi")
-    return holding.groupBy("items").agg(F.count("*").alias("baskets"))
+    return holding.groupBy("items").agg(F.sum("copies").alias("baskets"))

@@ -16,16 +16,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from orderlens.operators.search import with_bucket
+from orderlens.operators.search import MAX_LIMITS, Limits
 
 ROWS_PER_RANGE = 250_000
 MIN_RANGES = 100
-MAX_RANGES = 65_536
+# Half the hard bound, which leaves the size of a random sample ample room.
+MAX_RANGES = MAX_LIMITS // 2
 
 RANGE = "_range"
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -84,12 +83,13 @@ def scan(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
     ``order_by`` must tell a group's rows apart, and group keys must not be null. The rows are read
     several times but shuffled once, so pass a stored or materialized table.
     """
-    ranges = _Ranges(rows, [*group_by, *order_by])
-    ranged = ranges.rows
+    sort_order = [*group_by, *order_by]
+    cuts = _cuts(rows, sort_order)
+    ranged = cuts.with_bucket(rows, RANGE, sort_order)
 
-    # Only a range's first and last group can go on in another range: at most 2 * MAX_RANGES rows.
+    # Only a range's first and last group can go on in another range: a bounded number of rows to broadcast.
     summaries = (
-        ranged.where(ranges.touches_cut(group_by))
+        ranged.where(_is_cut(group_by, cuts))
         .groupBy(RANGE, *group_by)
         .agg(*(spec.summarise(spec.value, F.struct(*order_by)).alias(name) for name, spec in columns.items()))
     )
@@ -114,7 +114,8 @@ def rows_at(
     which of them a row is, from 0. Only the ranges that hold a wanted place are sorted. Meant for
     groups that are few by nature, such as months: one row per group and place is broadcast.
     """
-    ranged = _Ranges(rows, [*group_by, *order_by]).rows
+    sort_order = [*group_by, *order_by]
+    ranged = _cuts(rows, sort_order).with_bucket(rows, RANGE, sort_order)
     group = Window.partitionBy(*group_by)
     sizes = ranged.groupBy(RANGE, *group_by).count()
     wanted = (
@@ -138,25 +139,19 @@ def rows_at(
     )
 
 
-class _Ranges:
-    """Rows with their range between cuts through the sort order, which are at most ``MAX_RANGES`` sampled rows."""
+def _cuts(rows: DataFrame, columns: Sequence[str]) -> Limits:
+    """Sampled points of the sort order: about one per ``ROWS_PER_RANGE`` rows."""
+    total = rows.count()
+    wanted = min(max(total // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
+    return Limits(rows.select(*columns).sample(wanted / max(total, wanted), seed=1))
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        key = F.struct(*columns)
-        keys = rows.select(*columns)
-        total = keys.count()
-        wanted = min(max(total // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES // 2)
-        sample = keys.sample(wanted / max(total, wanted), seed=1).select(F.to_json(key, JSON_OPTIONS))
-        cuts = [row[0] for row in sample.collect()][:MAX_RANGES]
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), JSON_OPTIONS))
-        self.rows = with_bucket(rows, RANGE, key, self._cuts, len(cuts))
 
-    def touches_cut(self, group_by: Sequence[str]) -> Column:
-        """Whether the cut at either end of the row's range goes through the row's group."""
+def _is_cut(group_by: Sequence[str], cuts: Limits) -> Column:
+    """Whether the cut at either end of the row's range goes through the row's group."""
 
-        def through_group(cut: Column) -> Column:
-            return F.struct(*(cut[name].alias(name) for name in group_by)) == F.struct(*group_by)
+    def through_group(cut: Column) -> Column:
+        return F.struct(*(cut[name].alias(name) for name in group_by)) == F.struct(*group_by)
 
-        if not group_by:
-            return F.lit(True)
-        return through_group(F.get(self._cuts, F.col(RANGE) - 1)) | through_group(F.get(self._cuts, RANGE))
+    if not group_by:
+        return F.lit(True)
+    return through_group(F.get(cuts.array(), F.col(RANGE) - 1)) | through_group(F.get(cuts.array(), RANGE))

@@ -1,20 +1,47 @@
-"""Binary search in a constant array, inside generated code."""
+"""Binary search among constants, inside generated code."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+MAX_LIMITS = 65_535
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def with_bucket(rows: DataFrame, name: str, value: Column, limits: Column, size: int) -> DataFrame:
-    """Add a column ``name``: how many of the ``size`` ascending ``limits`` are at or below ``value``.
+class Limits:
+    """A few rows in ascending order, fetched once to become constants of later plans.
 
-    Each halving is a projection of its own, since a higher-order function would be interpreted row by row.
+    They travel as JSON, which is one call into the JVM for a whole array of any column types.
     """
-    found = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for power in reversed(range(size.bit_length())):
-        further = found + (1 << power)
-        rows = rows.withColumn(name, F.when(F.try_element_at(limits, further) <= value, further).otherwise(found))
-    # A filter that was pushed through the steps would double in size at each. None passes a generator.
-    return rows.withColumn(name, F.explode(F.array(found)))
+
+    def __init__(self, rows: DataFrame):
+        ascending = rows.orderBy(rows.columns).select(F.to_json(F.struct("*"), JSON_OPTIONS))
+        self._texts = [row[0] for row in ascending.take(MAX_LIMITS + 1)]
+        self._schema = rows.schema
+        if len(self._texts) > MAX_LIMITS:
+            raise ValueError(f"more than {MAX_LIMITS} limits")
+
+    def array(self) -> Column:
+        """The limits as an array of structs."""
+        return self._constant(self._texts)
+
+    def with_bucket(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+        """Add a column ``name``: how many of the limits are at or below the row's ``columns``.
+
+        Each halving is a projection of its own, since a higher-order function would be interpreted row by row.
+        It looks at one level of the search tree, and appends one binary digit to the answer.
+        """
+        path = F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for height in reversed(range(len(self._texts).bit_length())):
+            level = self._constant(self._texts[2**height - 1 :: 2 ** (height + 1)])
+            rows = rows.withColumn(name, path * 2 + F.when(F.get(level, path) <= F.struct(*columns), 1).otherwise(0))
+        # A filter that was pushed through the steps would double in size at each. None passes a generator.
+        return rows.withColumn(name, F.explode(F.array(path)))
+
+    def _constant(self, texts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(self._schema), JSON_OPTIONS)

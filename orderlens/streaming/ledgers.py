@@ -137,5 +137,5 @@ class Results:
 def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys``. Files outside the first key's range are skipped."""
     leading = keys.columns[0]
-    in_range = F.col(leading).between(keys.agg(F.min(leading)).scalar(), keys.agg(F.max(leading)).scalar())
-    return rows.where(in_range).join(keys.distinct(), keys.columns, "semi")
+    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+    return rows.where(F.col(leading).between(lowest, highest)).join(keys.distinct(), keys.columns, "semi")

@@ -16,7 +16,7 @@ from orderlens.functions.draws import DEFAULT_SEED, Draws
 from orderlens.functions.money import CENT
 from orderlens.model import CUSTOMERS, ORDER_ITEMS, PRICE
 from orderlens.operators.ordered import scan, sum_before
-from orderlens.operators.search import with_bucket
+from orderlens.operators.search import Limits
 from orderlens.sources.scratch import materialize
 from orderlens.synthesis import profile
 from orderlens.synthesis.calendar import sample_calendar
@@ -70,9 +70,8 @@ def sample_orders(customers: DataFrame, calendar: DataFrame | None = None, seed:
         F.min("calendar_date").alias("first"),
         F.count("*").alias("length"),
         F.max("cumulative_weight").alias("total_weight"),
-        F.to_json(F.sort_array(F.collect_list("cumulative_weight"))).alias("cumulative_weights"),
     ).first()
-    cumulative = F.from_json(F.lit(days.cumulative_weights), "array<double>")
+    cumulative = Limits(calendar.select("cumulative_weight"))
 
     draws = Draws(seed, "customer_id")
     order_count = F.coalesce(
@@ -92,14 +91,14 @@ def sample_orders(customers: DataFrame, calendar: DataFrame | None = None, seed:
     )
 
     def point_in_time(order_no: Column) -> Column:
-        before_signup = F.zeroifnull(F.get(cumulative, F.col("signup_day") - 1))
+        before_signup = F.zeroifnull(F.get(cumulative.array(), F.col("signup_day") - 1).cumulative_weight)
         return Draws(seed, "customer_id", order_no).uniform("order date", before_signup, days.total_weight)
 
     points = F.sort_array(F.transform(F.sequence(F.lit(1), "order_count"), point_in_time))
     orders = scan(buyers, ["customer_id"], first_id=sum_before(F.col("order_count"), start=1)).select(
         "customer_id", "first_id", F.posexplode(points).alias("order_no", "point")
     )
-    return with_bucket(orders, "day", F.col("point"), cumulative, days.length).select(
+    return cumulative.with_bucket(orders, "day", ["point"]).select(
         (F.col("first_id") + F.col("order_no")).alias("order_id"),
         "customer_id",
         F.date_add(F.lit(days.first), F.least("day", F.lit(days.length - 1))).alias("order_date"),

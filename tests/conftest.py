@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from orderlens import build_session, read_shop
-from tests.shops import awkward_shop, worked_example, write_data
+from tests.shops import awkward_shop, patterned_shop, worked_example, write_data
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,11 @@ def awkward_data(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("awkward"), **awkward_shop(seed=1))
 
 
+@pytest.fixture(scope="session")
+def patterned_data(tmp_path_factory):
+    return write_data(tmp_path_factory.mktemp("patterned"), **patterned_shop(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("empty"))

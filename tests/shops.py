@@ -161,3 +161,30 @@ def _awkward_feed(chance, table, keys, stored, values):
     feed += chance.choices(feed, k=len(feed) // 5) + [feed[0]] * (len(feed) // 2)
     chance.shuffle(feed)
     return feed
+
+
+def patterned_shop(seed):
+    """Two years of orders with habits for a model to find, and some odd rows among them.
+
+    Each customer orders at their own pace until they lapse, from one family of products, and buys more at
+    weekends. One category is returned far more often than the others.
+    """
+    chance = random.Random(seed)
+    opening = date(2024, 1, 1)
+    customers, orders, lines = [], [], []
+    for customer in range(400):
+        day, family, usual_gap = chance.randrange(700), chance.randrange(6), chance.choice([20, 40, 80])
+        last_day = min(day + chance.expovariate(1 / 200), 730)
+        customers.append((customer, "Ana", "Alton", chance.choice(ODD_TEXTS), opening + timedelta(days=day)))
+        while day <= last_day:
+            order_date = opening + timedelta(days=day)
+            quantity = 4 if order_date.weekday() >= 5 else 1
+            for product in chance.sample(range(8 * family, 8 * family + 8), 2):
+                lines.append((len(lines), len(orders), product, quantity, "9.00"))
+            returned = chance.random() < (0.5 if family == 0 else 0.03)
+            orders.append((len(orders), customer, order_date, "returned" if returned else "completed"))
+            day += round(chance.expovariate(1 / usual_gap))
+    orders += [(-1, -1, opening, "completed"), (-2, 0, opening + timedelta(days=730), "completed")]
+    lines += [(-1, -1, 0, 1, "9.00"), (-2, 0, -1, -3, "0.00"), (-3, -9, 0, 1, "9.00"), (-4, 1, 0, -1, "900.00")]
+    products = [(product, "Mug", ODD_TEXTS[product // 16], "10.00") for product in range(48)]
+    return {"customers": customers, "products": products, "orders": orders, "order_items": lines}

@@ -16,6 +16,11 @@ from orderlens.sources.scratch import materialize
 from tests.compare import duckdb_rows, rows, sorted_rows
 
 
+@pytest.fixture(params=["small_data", "awkward_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 def table(spark, content, schema):
     return materialize(spark.createDataFrame(content, schema), "input")
 
@@ -85,9 +90,9 @@ def test_page_rank_on_shapes_that_converge_slowly(spark):
     assert_is_page_rank(page_rank(table(spark, links, "a long, b long, weight long")), links)
 
 
-def test_product_centrality_is_the_page_rank_of_frequent_pairs(spark, small_data):
-    links = [row[:3] for row in rows(queries.product_pair_affinity(spark, small_data))]
-    assert_is_page_rank(queries.product_centrality(spark, small_data), links)
+def test_product_centrality_is_the_page_rank_of_frequent_pairs(spark, data):
+    links = [row[:3] for row in rows(queries.product_pair_affinity(spark, data))]
+    assert_is_page_rank(queries.product_centrality(spark, data), links)
 
 
 def assert_matches_everyone(result, sets, threshold):
@@ -112,11 +117,11 @@ def test_every_similar_set_is_found_when_groups_are_crowded(spark, monkeypatch,
     assert_matches_everyone(found, {no: items for no, items in sets.items() if len(items) >= 4}, threshold)
 
 
-def test_every_customer_with_a_lookalike_gets_one(spark, small_data):
+def test_every_customer_with_a_lookalike_gets_one(spark, data):
     purchases = """
         SELECT customer_id, list(DISTINCT product_id) AS products
         FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
         WHERE status = 'completed' GROUP BY 1 HAVING len(products) >= 4
     """
-    sets = {customer: set(products) for customer, products in duckdb_rows(small_data, purchases)}
-    assert_matches_everyone(queries.lookalike_customers(spark, small_data), sets, Fraction(1, 2))
+    sets = {customer: set(products) for customer, products in duckdb_rows(data, purchases)}
+    assert_matches_everyone(queries.lookalike_customers(spark, data), sets, Fraction(1, 2))

@@ -89,7 +89,7 @@ def test_a_repeated_refresh_does_not_count_twice(spark, awkward_data, tmp_path):
     assert_same_table(again, expected(awkward_data, "refresh_monthly_revenue"))
 
 
-@pytest.mark.parametrize("data", ["small_data", "empty_data"])
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_each_written_report_equals_that_report_alone(spark, request, example_data, tmp_path, data):
     folder = request.getfixturevalue(data)
     earlier = reporting.write_reports(spark, example_data, str(tmp_path), ["status_breakdown"])
@@ -109,7 +109,7 @@ def test_an_unknown_report_is_refused(spark, example_data, tmp_path):
         reporting.write_reports(spark, example_data, str(tmp_path), ["weekly_revenue"])
 
 
-@pytest.mark.parametrize("data", ["small_data", "empty_data"])
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_dashboard_tables_and_their_series(spark, request, tmp_path, data):
     folder = request.getfixturevalue(data)
     points = sorted_rows(reporting.refresh_dashboard(spark, folder, str(tmp_path)))

@@ -15,6 +15,11 @@ from tests.shops import make_shop
 LATEST = "(SELECT max(order_date) FROM shop_orders)"
 
 
+@pytest.fixture(params=["medium_data", "patterned_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 def area_under_curve(scores, outcomes):
     positives = outcomes.sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
@@ -24,42 +29,42 @@ def log_loss(probabilities, outcomes):
     return -np.log(np.where(outcomes, probabilities, 1 - probabilities)).mean()
 
 
-def test_repurchase_model_beats_any_constant_and_keeps_up_with_recency(spark, medium_data):
+def test_repurchase_model_beats_any_constant_and_keeps_up_with_recency(spark, data):
     history = f"""
         SELECT customer_id, max(order_date) FILTER (order_date <= {LATEST} - 90) AS last_day,
                max(order_date) > {LATEST} - 90
         FROM shop_orders JOIN shop_customers USING (customer_id) WHERE status = 'completed'
         GROUP BY 1 HAVING last_day IS NOT NULL ORDER BY 1
     """
-    ids, last_days, repurchased = map(list, zip(*duckdb_rows(medium_data, history)))
-    buyers = queries.repurchase_model(spark, medium_data).orderBy("customer_id").toPandas().assign(last_day=last_days)
+    ids, last_days, repurchased = map(list, zip(*duckdb_rows(data, history)))
+    buyers = queries.repurchase_model(spark, data).orderBy("customer_id").toPandas().assign(last_day=last_days)
     assert list(buyers.customer_id) == ids and list(buyers.repurchased) == repurchased
     assert ((buyers.probability - buyers.repurchased) ** 2).mean() < np.var(repurchased)
     by_recency = area_under_curve(buyers.last_day, buyers.repurchased)
     assert area_under_curve(buyers.probability, buyers.repurchased) >= by_recency - 0.01
 
 
-def test_value_model_finds_better_customers_than_past_spend_does(spark, medium_data):
+def test_value_model_finds_better_customers_than_past_spend_does(spark, data):
     spend = f"""
         SELECT customer_id, (sum(quantity * unit_price) FILTER (order_date <= {LATEST} - 180))::DOUBLE AS past,
                sum(if(order_date > {LATEST} - 180, quantity * unit_price, 0))::DOUBLE
         FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
         WHERE status = 'completed' GROUP BY 1 HAVING past IS NOT NULL ORDER BY 1
     """
-    result = queries.customer_value_model(spark, medium_data)
-    assert sorted_rows(result.drop("predicted_spend")) == duckdb_rows(medium_data, spend)
+    result = queries.customer_value_model(spark, data)
+    assert sorted_rows(result.drop("predicted_spend")) == duckdb_rows(data, spend)
     buyers = result.orderBy("customer_id").toPandas()
     assert 0.5 < buyers.predicted_spend.sum() / buyers.actual_spend.sum() < 2
     predicted, past = (buyers.nlargest(len(buyers) // 10, by) for by in ("predicted_spend", "past_spend"))
     assert predicted.actual_spend.sum() > past.actual_spend.sum()
 
 
-def test_return_risk_beats_the_overall_rate(spark, medium_data):
+def test_return_risk_beats_the_overall_rate(spark, data):
     delivered = "SELECT order_id, status = 'returned' FROM shop_orders WHERE status <> 'cancelled'"
-    result = queries.return_risk_model(spark, medium_data)
-    held_out = duckdb_rows(medium_data, f"{delivered} AND order_date > {LATEST} - 90 ORDER BY 1")
+    result = queries.return_risk_model(spark, data)
+    held_out = duckdb_rows(data, f"{delivered} AND order_date > {LATEST} - 90 ORDER BY 1")
     assert sorted_rows(result.drop("probability")) == held_out
-    overall = np.mean([row[1] for row in duckdb_rows(medium_data, f"{delivered} AND order_date <= {LATEST} - 90")])
+    overall = np.mean([row[1] for row in duckdb_rows(data, f"{delivered} AND order_date <= {LATEST} - 90")])
     orders = result.toPandas()
     assert log_loss(orders.probability, orders.was_returned) < log_loss(overall, orders.was_returned)
 
@@ -87,8 +92,8 @@ def checked_recommendations(spark, data_dir):
     return offers, purchases, catalog
 
 
-def test_recommendations_beat_the_most_popular_products(spark, medium_data):
-    offers, purchases, catalog = checked_recommendations(spark, medium_data)
+def test_recommendations_beat_the_most_popular_products(spark, data):
+    offers, purchases, catalog = checked_recommendations(spark, data)
     popular = sorted(catalog, key=lambda product: (-sum(product in owned for owned, _ in purchases.values()), product))
     hits = baseline = 0
     for customer, (owned, ever) in purchases.items():
@@ -103,13 +108,13 @@ def test_a_customer_who_owns_most_of_the_catalog_gets_what_is_left(spark, awkwar
     assert min(map(len, offers.values())) < 5
 
 
-def test_forecast_beats_the_recent_mean(spark, medium_data):
+def test_forecast_beats_the_recent_mean(spark, data):
     demand = f"""
         SELECT category, order_date, order_date - ({LATEST} - 28), sum(quantity)::BIGINT
         FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id) GROUP BY ALL
     """
-    history = duckdb_rows(medium_data, demand)
-    days = queries.category_demand_forecast(spark, medium_data).toPandas()
+    history = duckdb_rows(data, demand)
+    days = queries.category_demand_forecast(spark, data).toPandas()
     assert days.groupby("category").size().to_dict() == {category: 28 for category, _, day, _ in history if day <= 0}
     actual = {(category, order_date): units for category, order_date, _, units in history}
     assert list(days.actual_units) == [actual.get(key, 0) for key in zip(days.category, days.forecast_date)]
@@ -157,9 +162,9 @@ def test_returns_after_the_cutoff_change_no_return_risk(spark, small_data):
     assert risks[0] == risks[1]
 
 
-@pytest.mark.parametrize("data", ["awkward_data", "example_data", "empty_data"])
-def test_predictions_stay_in_range_on_scant_history(spark, request, data):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize("scant", ["awkward_data", "example_data", "empty_data"])
+def test_predictions_stay_in_range_on_scant_history(spark, request, scant):
+    folder = request.getfixturevalue(scant)
     for query in (queries.repurchase_model, queries.return_risk_model):
         assert all(0 < row.probability < 1 for row in query(spark, folder).collect())
     assert all(0 <= row.predicted_spend < 1e6 for row in queries.customer_value_model(spark, folder).collect())
@@ -179,8 +184,8 @@ def lloyd(points, seed):
         labels, centres = nearest, np.array([points[nearest == label].mean(0) for label in set(nearest)])
 
 
-def test_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(spark, medium_data):
-    buyers = queries.rfm_clusters(spark, medium_data).toPandas()
+def test_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(spark, data):
+    buyers = queries.rfm_clusters(spark, data).toPandas()
     points = np.column_stack([buyers.recency_days, np.log(buyers.frequency), np.log1p(buyers.monetary.clip(lower=0))])
     points = (points - points.mean(0)) / points.std(0)
     assert set(buyers.cluster_no) == {1, 2, 3, 4, 5}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import ordered
 from orderlens.operators.ordered import following, max_before, place, previous, rows_at, scan, sum_before
-from orderlens.operators.search import with_bucket
+from orderlens.operators.search import MAX_LIMITS, Limits
 from orderlens.operators.tiles import with_tiles
 from tests.compare import rows, sorted_rows
 
@@ -44,7 +44,7 @@ def test_scan_equals_plain_windows(spark, count, group_by):
 
 def test_scan_with_as_many_ranges_as_the_largest_tables_get(spark, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 1)
-    frame = spark.range(ordered.MAX_RANGES).withColumn("key", F.col("id") >= 1000)
+    frame = spark.range(2 * ordered.MAX_RANGES).withColumn("key", F.col("id") >= 1000)
     numbered = scan(frame, ["id"], ["key"], place=place())
     assert numbered.where("place != id + 1 - if(key, 1000, 0)").isEmpty()
 
@@ -67,7 +67,12 @@ def test_tiles_equal_ntile_under_heavy_ties(spark, count, tiles):
     assert sorted_rows(with_tiles(frame, tiles, "id", **measures)) == sorted_rows(expected)
 
 
-@pytest.mark.parametrize("limits", [[], [3], [2, 2, 5], [0, 1, 4, 7]])
+@pytest.mark.parametrize("limits", [[], [3], [2, 2, 5], [7, 1, 4, 0]])
 def test_bucket_counts_the_limits_reached(spark, limits):
-    buckets = with_bucket(spark.range(-1, 9), "bucket", F.col("id"), F.lit(limits).cast("array<long>"), len(limits))
+    buckets = Limits(spark.createDataFrame(limits, "long")).with_bucket(spark.range(-1, 9), "bucket", ["id"])
     assert rows(buckets) == [(value, sum(limit <= value for limit in limits)) for value in range(-1, 9)]
+
+
+def test_too_many_limits_are_refused(spark):
+    with pytest.raises(ValueError, match="limits"):
+        Limits(spark.range(MAX_LIMITS + 1))

@@ -12,6 +12,7 @@ from orderlens.measures import sold_orders
 from orderlens.operators.frames import skew_join
 from orderlens.operators.ordered import place, scan
 from orderlens.plans.layout import write_clustered_tables
+from orderlens.streaming.ledgers import look_up
 from tests.compare import rows, settings
 
 AS_IF_LARGE = {
@@ -79,6 +80,11 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(half_on_one_key, pl
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_state_lookup_skips_files_outside_the_range_of_its_keys(spark, example, plan_of):
+    plan = plan_of(look_up(example.orders, spark.range(103, 106).toDF("order_id")))
+    assert "GreaterThanOrEqual(order_id,103), LessThanOrEqual(order_id,105)" in plan
+
+
 def test_tables_bucketed_by_order_are_joined_without_a_shuffle(spark, example, tmp_path, plan_of, as_if_large):
     for name in ("orders", "order_items"):
         getattr(example, name).write.bucketBy(4, "order_id").saveAsTable(f"bucketed_{name}", path=f"{tmp_path}/{name}")

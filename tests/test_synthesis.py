@@ -17,9 +17,14 @@ from orderlens.synthesis import datasets, generators, profile, queries
 from tests.compare import duckdb_rows, rows, sorted_rows
 
 
-@pytest.fixture(scope="module")
-def shop(spark, medium_data):
-    return read_shop(spark, medium_data)
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def shop(spark, data):
+    return read_shop(spark, data)
 
 
 def assert_distributed(values, weights):
@@ -38,31 +43,36 @@ def reshuffled(frame):
     return frame.repartition(5, F.xxhash64(frame.columns[0])).sortWithinPartitions(F.desc(frame.columns[0]))
 
 
-def test_buyer_classes_follow_their_weights_whoever_else_is_there(spark, shop, medium_data):
-    classes = dict(rows(queries.weighted_choice(spark, medium_data)))
+def test_buyer_classes_follow_their_weights_whoever_else_is_there(spark, shop, data):
+    classes = dict(rows(queries.weighted_choice(spark, data)))
     assert_distributed(classes.values(), {"one_time": 55, "light": 25, "regular": 15, "power": 5})
-    some = reshuffled(shop.customers.where("signup_date > '2025-06-01'").select("customer_id"))
+    some = reshuffled(shop.customers.where("signup_date > '2024-06-01'").select("customer_id"))
     again = generators.weighted_choice(some, "customer_id", "buyer_class", profile.BUYER_CLASS_WEIGHTS)
     assert set(rows(again)) < set(classes.items())
 
 
-def test_sample_customers(spark, shop, medium_data):
-    customers = sorted_rows(queries.synth_customers(spark, medium_data))
+def test_sample_customers(spark, shop, data):
+    customers = sorted_rows(queries.synth_customers(spark, data))
     ids, names, cities, states, signups = zip(*customers)
     assert list(ids) == list(range(1, shop.customers.count() + 1))
     first_names, last_names = zip(*(name.split(" ") for name in names))
-    assert (len(set(first_names)), len(set(last_names))) == (20, 15)
     assert_uniform(first_names, profile.FIRST_NAMES)
     assert_uniform(last_names, profile.LAST_NAMES)
     assert_uniform(zip(cities, states), rows(shop.customers.select("city", "state")))
     assert_uniform(signups, pd.date_range("2024-01-01", "2025-12-01").date)
-    assert (min(signups), max(signups)) == (date(2024, 1, 1), date(2025, 12, 1))
     assert sorted_rows(generators.synth_customers(reshuffled(shop.customers), len(ids))) == customers
     assert sorted_rows(generators.synth_customers(shop.customers, len(ids), seed=7)) != customers
 
 
-def test_sample_orders(spark, shop, medium_data):
-    drawn = sorted_rows(queries.sample_orders(spark, medium_data))
+def test_many_sample_customers_use_every_name_and_signup_day(spark):
+    _, names, _, _, signups = zip(*rows(generators.synth_customers(generators.starter_places(spark), 20_000)))
+    first_names, last_names = zip(*(name.split(" ") for name in names))
+    assert (len(set(first_names)), len(set(last_names))) == (20, 15)
+    assert set(signups) == set(pd.date_range("2024-01-01", "2025-12-01").date)
+
+
+def test_sample_orders(spark, shop, data):
+    drawn = sorted_rows(queries.sample_orders(spark, data))
     ids, customers, days, statuses = zip(*drawn)
     signups = dict(rows(shop.customers.select("customer_id", "signup_date")))
     assert list(ids) == list(range(1, len(ids) + 1)) and set(customers) == set(signups)
@@ -89,8 +99,8 @@ def test_sample_orders_of_signups_at_and_beyond_the_calendar(spark):
     assert date(2024, 1, 1) <= early[1] < date(2024, 3, 1) and last_day == (date(2025, 12, 31),) * 3
 
 
-def test_sample_lines(spark, shop, medium_data):
-    drawn = sorted_rows(queries.sample_order_items(spark, medium_data))
+def test_sample_lines(spark, shop, data):
+    drawn = sorted_rows(queries.sample_order_items(spark, data))
     ids, orders, products, quantities, prices = zip(*drawn)
     list_prices = dict(rows(shop.products.select("product_id", "unit_price")))
     assert list(ids) == list(range(1, len(ids) + 1)) and list(orders) == sorted(orders)
@@ -99,7 +109,8 @@ def test_sample_lines(spark, shop, medium_data):
     assert_uniform(quantities, [1, 2, 3])
     assert_uniform(products, list_prices)
     for product, price in zip(products, prices):
-        assert round(list_prices[product] * Decimal("0.85"), 2) <= price <= list_prices[product]
+        lowest, highest = sorted([round(list_prices[product] * Decimal("0.85"), 2), list_prices[product]])
+        assert lowest <= price <= highest
     assert sorted_rows(generators.sample_order_items(reshuffled(shop.orders), reshuffled(shop.products))) == drawn
 
 
@@ -111,10 +122,10 @@ def test_orders_get_no_more_lines_than_there_are_products(spark, shop, catalog_s
     assert_distributed(Counter(order for order, _ in pairs).values(), line_counts)
 
 
-def test_sample_dataset_is_valid_and_numbered_from_one(spark, small_data):
-    report = {row[0]: row[1:] for row in rows(queries.sample_dataset_build(spark, small_data))}
-    [(customers,)] = duckdb_rows(small_data, "SELECT count(*) FROM shop_customers")
-    [catalog] = duckdb_rows(small_data, "SELECT count(*), min(product_id), max(product_id), 0 FROM shop_products")
+def test_sample_dataset_is_valid_and_numbered_from_one(spark, data):
+    report = {row[0]: row[1:] for row in rows(queries.sample_dataset_build(spark, data))}
+    [(customers,)] = duckdb_rows(data, "SELECT count(*) FROM shop_customers")
+    [catalog] = duckdb_rows(data, "SELECT count(*), min(product_id), max(product_id), 0 FROM shop_products")
     orders, lines = report["orders"][0], report["order_items"][0]
     sizes = {"customers": customers, "orders": orders, "order_items": lines}
     assert report == {"products": catalog} | {name: (size, 1, size, 0) for name, size in sizes.items()}
@@ -128,10 +139,10 @@ def test_an_invalid_sample_dataset_is_not_written(spark, example, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_extract_holds_a_tenth_of_each_state_with_all_their_rows(spark, shop, medium_data, tmp_path):
+def test_extract_holds_a_tenth_of_each_state_with_all_their_rows(spark, shop, data, tmp_path):
     listing = rows(datasets.extract_customer_sample(shop, str(tmp_path)))
     everyone = duckdb_rows(
-        medium_data,
+        data,
         """
         SELECT customer_id, state, count(DISTINCT order_id), count(order_item_id),
                coalesce(sum(quantity * unit_price), 0)::DOUBLE
