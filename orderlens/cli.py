@@ -16,24 +16,12 @@ from orderlens.quality.constraints import ConstraintError, violations_per_table
 from orderlens.session import build_session
 from orderlens.sources.parquet import read_feeds, read_shop
 from orderlens.sources.releases import current_release, publish_table, superseded_folders
-from orderlens.streaming import alerts, customers, ingest, revenue
+from orderlens.streaming.jobs import STREAMS
 from orderlens.streaming.runner import FeedStream
 from orderlens.synthesis import datasets
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 
-# How each streaming job starts, how its table is read, and whether it builds on the stored tables.
-STREAMS = {
-    "order_ingest": (ingest.start_order_ingest, ingest.read_order_ingest, False),
-    "status_breakdown": (revenue.start_status_breakdown, revenue.read_status_breakdown, True),
-    "monthly_revenue": (revenue.start_monthly_revenue, revenue.read_monthly_revenue, False),
-    "trending_products": (revenue.start_trending_products, revenue.read_trending_products, True),
-    "customer_activity": (customers.start_customer_activity, customers.read_customer_activity, True),
-    "cohort_retention": (customers.start_cohort_retention, customers.read_cohort_retention, True),
-    "orders_missing_lines": (alerts.start_orders_missing_lines, alerts.read_orders_missing_lines, True),
-    "order_bursts": (alerts.start_order_bursts, alerts.read_order_bursts, True),
-}
-
 FOLDERS = {
     "data": "folder of the stored tables",
     "feeds": "folder of the feeds",
@@ -44,7 +32,8 @@ FOLDERS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    result = options.run(build_session(options.master), options)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    result = options.run(spark, options)
     if result is not None:
         result.show(options.rows, truncate=60)
 
@@ -52,6 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="orderlens", description="Order analytics for a web shop, as Spark jobs.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names, or a local one")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     parser.add_argument("--rows", type=int, default=40, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -193,11 +183,9 @@ def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a table current from the feeds."""
-    start, read, uses_stored = STREAMS[options.name]
-    stream = FeedStream(spark, options.feeds, options.output, options.every)
-    stored = [read_shop(spark, options.data or options.feeds)] if uses_stored else []
-    start(stream, *stored).awaitTermination()
-    return read(stream.tables())
+    job, stream = STREAMS[options.name], FeedStream(spark, options.feeds, options.output, options.every)
+    job.start(stream, options.data or options.feeds).awaitTermination()
+    return job.read(stream.tables())
 
 
 def _tables(spark: SparkSession, options: Namespace) -> None:

@@ -77,6 +77,25 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
     return matrix.select("cohort_month", F.inline(typed_cells))
 
 
+def retention_by_age(shop: Tables) -> DataFrame:
+    """One retention curve for all cohorts: the share of customers who are active so many months after signup.
+
+    Each age counts only the cohorts that have reached it, so young cohorts do not drag the curve down.
+    """
+    return (
+        _cohort_months(shop)
+        .join(cohort_activity(shop).withColumnRenamed("order_month", "month"), ["cohort_month", "month"], "left")
+        .groupBy("months_since_signup")
+        .agg(
+            F.count("*").alias("cohorts"),
+            F.sum("cohort_size").alias("customers"),
+            F.sum(F.zeroifnull("active_customers")).alias("active_customers"),
+        )
+        .withColumn("pct_active", percent("active_customers", "customers"))
+        .orderBy("months_since_signup")
+    )
+
+
 def cohort_lifetime_value(shop: Tables) -> DataFrame:
     """Cumulative revenue per signed-up customer, by cohort and every month from signup to the latest order."""
     revenue = (
@@ -87,19 +106,14 @@ def cohort_lifetime_value(shop: Tables) -> DataFrame:
         .groupBy("cohort_month", "month")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    cohort_months = (
-        cohort_sizes(shop)
-        .withColumn("last_month", month_of(latest_order_date(shop)))
-        .where(F.col("cohort_month") <= F.col("last_month"))
-        .withColumn("month", F.explode(F.sequence("cohort_month", "last_month")))
-    )
     value = (
-        cohort_months.join(revenue, ["cohort_month", "month"], "left")
+        _cohort_months(shop)
+        .join(revenue, ["cohort_month", "month"], "left")
         .withColumn("revenue", F.zeroifnull("revenue"))
         .withColumn("cumulative_revenue", F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("month")))
         .select(
             month_label("cohort_month"),
-            (F.col("month") - F.col("cohort_month")).cast("long").alias("months_since_signup"),
+            "months_since_signup",
             "cohort_size",
             "revenue",
             "cumulative_revenue",
@@ -107,3 +121,14 @@ def cohort_lifetime_value(shop: Tables) -> DataFrame:
         )
     )
     return money_as_double(value)
+
+
+def _cohort_months(shop: Tables) -> DataFrame:
+    """Every cohort with each ``month`` from its own to that of the latest order."""
+    return (
+        cohort_sizes(shop)
+        .withColumn("last_month", month_of(latest_order_date(shop)))
+        .where(F.col("cohort_month") <= F.col("last_month"))
+        .withColumn("month", F.explode(F.sequence("cohort_month", "last_month")))
+        .withColumn("months_since_signup", (F.col("month") - F.col("cohort_month")).cast("long"))
+    )

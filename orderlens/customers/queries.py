@@ -87,6 +87,11 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.matrix_cells(publish_table(matrix, scratch_folder(spark, "cohorts"), "cohort_matrix"))
 
 
+def retention_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active share of all customers by months since signup."""
+    return cohorts.retention_by_age(read_shop(spark, data_dir))
+
+
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue per customer of each signup cohort."""
     return cohorts.cohort_lifetime_value(read_shop(spark, data_dir))

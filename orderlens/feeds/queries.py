@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.feeds import delivery, history
+from orderlens.feeds import attribution, delivery, history
 from orderlens.sources.parquet import read_feeds, read_shop
 from orderlens.sources.releases import publish_table
 from orderlens.sources.scratch import scratch_folder
@@ -29,3 +29,8 @@ def list_price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between order statuses per month."""
     return history.order_status_changes(read_shop(spark, data_dir), read_feeds(spark, data_dir))
+
+
+def revenue_by_state_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the state that customers lived in when they ordered, against the one they live in now."""
+    return attribution.revenue_by_state_at_sale(read_shop(spark, data_dir), read_feeds(spark, data_dir))

@@ -29,7 +29,10 @@ def priced_lines(shop: Tables) -> DataFrame:
 
 
 def sales(shop: Tables) -> DataFrame:
-    """One row per sale: the line, its ``amount``, and its order's customer and date."""
+    """One row per sale: the line, its ``amount``, and its order's customer and date.
+
+    Both sides go from their files straight into the join, so adaptive execution can split a huge order.
+    """
     return shop.order_items.join(completed_orders(shop), "order_id").withColumn("amount", line_amount())
 
 

@@ -19,7 +19,9 @@ class Limits:
     """
 
     def __init__(self, rows: DataFrame):
-        ascending = rows.orderBy(rows.columns).select(F.to_json(F.struct("*"), JSON_OPTIONS))
+        texts = rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("text"))
+        # Sorted as they will be read back, in case JSON alters a value, as it does with malformed text.
+        ascending = texts.orderBy(F.from_json("text", rows.schema, JSON_OPTIONS))
         self._texts = [row[0] for row in ascending.take(MAX_LIMITS + 1)]
         self._schema = rows.schema
         if len(self._texts) > MAX_LIMITS:

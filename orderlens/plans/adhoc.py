@@ -8,14 +8,14 @@ from orderlens.model import TABLES
 from orderlens.sources.parquet import read_shop
 
 ORDERS_BY_STATE_CATEGORY_AND_STATUS = """
-SELECT state, category, status,
-       count(DISTINCT order_id) AS orders,
-       sum(quantity) AS units,
-       CAST(sum(quantity * order_items.unit_price) AS DOUBLE) AS amount,
-       max(order_date) AS last_order_date
-FROM order_items
-JOIN (SELECT order_id, order_date, status, state FROM orders JOIN customers USING (customer_id)) USING (order_id)
-JOIN products USING (product_id)
+WITH order_categories AS (
+    SELECT order_id, category, sum(quantity) AS units, sum(quantity * order_items.unit_price) AS amount
+    FROM order_items JOIN products USING (product_id)
+    GROUP BY order_id, category
+)
+SELECT state, category, status, count(*) AS orders, sum(units) AS units,
+       CAST(sum(amount) AS DOUBLE) AS amount, max(order_date) AS last_order_date
+FROM order_categories JOIN orders USING (order_id) JOIN customers USING (customer_id)
 GROUP BY state, category, status
 """
 

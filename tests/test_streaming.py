@@ -5,13 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderlens import read_shop
 from orderlens.catalog import all_queries, equivalent_sql
-from orderlens.cli import STREAMS
 from orderlens.model import ORDER_ITEMS, ORDERS, TABLES
 from orderlens.sources.parquet import SchemaError
 from orderlens.sources.releases import Draft, publish
 from orderlens.streaming import ledgers
+from orderlens.streaming.jobs import STREAMS
 from orderlens.streaming.runner import FeedStream
 from tests.compare import assert_same_table, duckdb_result
 from tests.shops import awkward_shop, minute, record, write_rows
@@ -32,11 +31,10 @@ class Job:
         write_rows(f"{self.data_dir}/{table.feed_name}.parquet/{self.deliveries}.parquet", table.feed_types, records)
 
     def start(self):
-        start, _, uses_stored = STREAMS[self.name]
-        return start(self.stream, *[read_shop(self.stream.spark, self.data_dir)] * uses_stored)
+        return STREAMS[self.name].start(self.stream, self.data_dir)
 
     def result(self):
-        return STREAMS[self.name][1](self.stream.tables())
+        return STREAMS[self.name].read(self.stream.tables())
 
     def catch_up(self):
         self.start().awaitTermination()
