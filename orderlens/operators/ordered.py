@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.search import MAX_LIMITS, Limits
 
-ROWS_PER_RANGE = 250_000
-MIN_RANGES = 100
+ROWS_PER_RANGE = 1_000_000
+RANGES_PER_CORE = 2
+SAMPLES_PER_RANGE = 32
 # Half the hard bound, which leaves the size of a random sample ample room.
 MAX_RANGES = MAX_LIMITS // 2
+# Narrow ranges leave little to sort when only a few places are wanted.
+MIN_SELECTION_RANGES = 100
 
 RANGE = "_range"
 
@@ -84,7 +87,7 @@ def scan(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
     several times but shuffled once, so pass a stored or materialized table.
     """
     sort_order = [*group_by, *order_by]
-    cuts = _cuts(rows, sort_order)
+    cuts = _cuts(rows, sort_order, RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     ranged = cuts.with_bucket(rows, RANGE, sort_order)
 
     # Only a range's first and last group can go on in another range: a bounded number of rows to broadcast.
@@ -102,7 +105,8 @@ def scan(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
     results = [
         spec.combine(spec.over(spec.value, within), F.col(f"_far_{name}")).alias(name) for name, spec in columns.items()
     ]
-    return ranged.join(F.broadcast(carried), [RANGE, *group_by], "left").select(*rows.columns, *results)
+    one_task_each = ranged.repartitionById(len(cuts) + 1, RANGE)
+    return one_task_each.join(F.broadcast(carried), [RANGE, *group_by], "left").select(*rows.columns, *results)
 
 
 def rows_at(
@@ -115,7 +119,7 @@ def rows_at(
     groups that are few by nature, such as months: one row per group and place is broadcast.
     """
     sort_order = [*group_by, *order_by]
-    ranged = _cuts(rows, sort_order).with_bucket(rows, RANGE, sort_order)
+    ranged = _cuts(rows, sort_order, MIN_SELECTION_RANGES).with_bucket(rows, RANGE, sort_order)
     group = Window.partitionBy(*group_by)
     sizes = ranged.groupBy(RANGE, *group_by).count()
     wanted = (
@@ -139,11 +143,15 @@ def rows_at(
     )
 
 
-def _cuts(rows: DataFrame, columns: Sequence[str]) -> Limits:
-    """Sampled points of the sort order: about one per ``ROWS_PER_RANGE`` rows."""
+def _cuts(rows: DataFrame, columns: Sequence[str], min_ranges: int) -> Limits:
+    """Evenly spaced points of the sort order, from a sample of at most about a million rows."""
     total = rows.count()
-    wanted = min(max(total // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
-    return Limits(rows.select(*columns).sample(wanted / max(total, wanted), seed=1))
+    samples = SAMPLES_PER_RANGE * min(max(total // ROWS_PER_RANGE, min_ranges), MAX_RANGES)
+    spacing = max(SAMPLES_PER_RANGE * min(total, samples) // samples, 1)
+    sample = rows.select(*columns).sample(samples / max(total, samples), seed=1)
+    ascending = F.sort_array(F.collect_list(F.struct(*columns)))
+    spaced = F.filter(ascending, lambda _, index: (index + 1) % spacing == 0)
+    return Limits(sample.agg(spaced.alias("cuts")).select(F.inline("cuts")))
 
 
 def _is_cut(group_by: Sequence[str], cuts: Limits) -> Column:

@@ -27,6 +27,9 @@ class Limits:
         if len(self._texts) > MAX_LIMITS:
             raise ValueError(f"more than {MAX_LIMITS} limits")
 
+    def __len__(self) -> int:
+        return len(self._texts)
+
     def array(self) -> Column:
         """The limits as an array of structs."""
         return self._constant(self._texts)

@@ -26,7 +26,8 @@ def skewed_rows(spark, count):
 
 
 @pytest.mark.parametrize("count, group_by", [(0, []), (1, ["key"]), (60, ["key"]), (3000, []), (3000, ["key"])])
-def test_scan_equals_plain_windows(spark, count, group_by):
+def test_scan_equals_plain_windows(spark, monkeypatch, count, group_by):
+    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", count // 100 + 1)
     frame, value, row_id = skewed_rows(spark, count), F.col("value"), F.col("id")
     window = Window.partitionBy(*group_by).orderBy("time", "id")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -42,11 +43,11 @@ def test_scan_equals_plain_windows(spark, count, group_by):
     assert sorted_rows(scan(frame, ["time", "id"], group_by, **columns)) == sorted_rows(expected)
 
 
-def test_scan_with_as_many_ranges_as_the_largest_tables_get(spark, monkeypatch):
+def test_as_many_ranges_as_the_largest_tables_get(spark, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 1)
     frame = spark.range(2 * ordered.MAX_RANGES).withColumn("key", F.col("id") >= 1000)
-    numbered = scan(frame, ["id"], ["key"], place=place())
-    assert numbered.where("place != id + 1 - if(key, 1000, 0)").isEmpty()
+    numbered = scan(frame, ["id"], ["key"], place=place()).coalesce(64)
+    assert numbered.where("place = id + 1 - if(key, 1000, 0)").count() == 2 * ordered.MAX_RANGES
 
 
 def test_rows_at_finds_first_middle_and_last_of_each_group(spark):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from orderlens import Tables, read_shop
 from orderlens.catalog import all_queries
 from orderlens.measures import sold_orders
+from orderlens.operators import ordered
 from orderlens.operators.frames import skew_join
-from orderlens.operators.ordered import place, scan
 from orderlens.plans.layout import write_clustered_tables
 from orderlens.streaming.ledgers import look_up
 from tests.compare import rows, settings
@@ -68,10 +68,12 @@ def test_buyers_are_scored_without_a_window(spark, small_data, plan_of):
     assert "Window" not in plan_of(all_queries()["rfm_segment_counts"](spark, small_data))
 
 
-def test_a_hot_group_is_numbered_by_many_tasks(half_on_one_key, as_if_large):
-    numbered = scan(half_on_one_key, ["id"], ["key"], place=place()).withColumn("task", F.spark_partition_id())
-    tasks = rows(numbered.groupBy("task").agg(F.count("*"), F.max("place")))
-    assert max(last for _, _, last in tasks) == 50_000 and max(size for _, size, _ in tasks) < 25_000
+def test_a_hot_group_is_numbered_by_even_tasks_after_one_shuffle(half_on_one_key, plan_of, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 5000)
+    numbered = ordered.scan(half_on_one_key, ["id"], ["key"], place=ordered.place())
+    assert len(re.findall(r"\) Exchange\nInput .*\bid#", plan_of(numbered))) == 1
+    tasks = rows(numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place")))
+    assert max(last for _, _, last in tasks) == 50_000 and max(size for _, size, _ in tasks) < 10_000
 
 
 def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(half_on_one_key, plan_of, as_if_large):
