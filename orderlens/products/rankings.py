@@ -97,7 +97,9 @@ def approx_best_sellers(shop: Tables, min_share: float = 0.005) -> DataFrame:
     product. A second pass counts just those candidates and drops the false ones.
     """
     lines = shop.order_items
-    candidates = lines.freqItems(["product_id"], min_share / 2).first()[0]
+    # One task merges the summaries of all others, so their number should follow the cluster, not the data.
+    tasks = 4 * lines.sparkSession.sparkContext.defaultParallelism
+    candidates = lines.coalesce(tasks).freqItems(["product_id"], min_share / 2).first()[0]
     candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
     return (
         lines.groupBy(candidate.alias("product_id"))
