@@ -1,5 +1,6 @@
 """Statistical models of customers, orders and demand.
 
 A predictive job learns only from orders up to a cutoff, ``holdout_days`` before the latest order, and
-reports what really happened afterwards beside its prediction. With ``holdout_days=0`` it predicts the future.
+reports what really happened afterwards beside its prediction. With ``holdout_days=0`` the models of customers
+and demand predict the real future.
 """

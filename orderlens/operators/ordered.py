@@ -147,6 +147,7 @@ def _cuts(rows: DataFrame, columns: Sequence[str], min_ranges: int) -> Limits:
     """Evenly spaced points of the sort order, from a sample of at most about a million rows."""
     total = rows.count()
     samples = SAMPLES_PER_RANGE * min(max(total // ROWS_PER_RANGE, min_ranges), MAX_RANGES)
+    # A table that is smaller than the sample is taken whole, and cut at closer intervals.
     spacing = max(SAMPLES_PER_RANGE * min(total, samples) // samples, 1)
     sample = rows.select(*columns).sample(samples / max(total, samples), seed=1)
     ascending = F.sort_array(F.collect_list(F.struct(*columns)))

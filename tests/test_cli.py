@@ -24,6 +24,15 @@ def test_from_nothing_to_reports(spark, tmp_path, capsys):
     assert "20 in the catalog" in printed and published.paths("status_breakdown")[0] in printed
 
 
+@pytest.mark.parametrize(
+    "command, table",
+    [("dashboard", "chart_series"), ("mart", "order_lines"), ("cluster", "orders"), ("extract", "customers")],
+)
+def test_a_job_publishes_its_table(spark, example_data, tmp_path, command, table):
+    main([command, example_data, str(tmp_path)])
+    assert not current_release(spark, str(tmp_path)).read(table).isEmpty()
+
+
 def test_a_refused_replacement_fails_the_command(spark, tmp_path):
     data = worked_example()
     data["orders"].append((114, 1, "2024-06-01", "pending"))

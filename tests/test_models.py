@@ -153,6 +153,14 @@ def test_orders_after_the_cutoff_change_no_prediction(spark, small_data, model,
     assert sorted_rows(model(without_future).drop(outcome)) == sorted_rows(model(shop).drop(outcome))
 
 
+def test_without_a_holdout_models_predict_the_future(spark, patterned_data):
+    shop = read_shop(spark, patterned_data)
+    days = forecast.category_demand_forecast(shop, holdout_days=0).toPandas()
+    assert days.forecast_date.min() == cutoff_date(shop, -1) and days.forecast_units.sum() > 0
+    buyers = loyalty.repurchase_model(shop, holdout_days=0).toPandas()
+    assert buyers.probability.max() > 0.5 and not buyers.repurchased.any()
+
+
 def test_returns_after_the_cutoff_change_no_return_risk(spark, small_data):
     shop = read_shop(spark, small_data)
     held_out = F.col("order_date") > cutoff_date(shop, 90)
