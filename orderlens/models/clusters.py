@@ -14,6 +14,10 @@ from orderlens.model import Tables
 from orderlens.operators.frames import concurrently
 from orderlens.sources.scratch import materialize
 
+# A run has converged when no centre moves by more than this many standard deviations. Only that ends it.
+TOLERANCE = 0.01
+UNLIMITED = 2**31 - 1
+
 
 def rfm_clusters(shop: Tables, k: int = 5, restarts: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every buyer's measures and their k-means cluster, numbered from 1 by descending spend.
@@ -45,7 +49,7 @@ def _fit_centres(rows: DataFrame, point: list[Column], k: int, restarts: int, se
         return [row.features.toArray().tolist() for row in few]
 
     def fit(restart: int) -> KMeansModel:
-        return KMeans(k=k, weightCol="count", seed=seed + restart, maxIter=30, tol=0.01).fit(points)
+        return KMeans(k=k, weightCol="count", seed=seed + restart, maxIter=UNLIMITED, tol=TOLERANCE).fit(points)
 
     best = min(concurrently(rows.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

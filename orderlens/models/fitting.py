@@ -1,4 +1,4 @@
-"""What the predictive models share: the cutoff, and a regression that copes with scant history."""
+"""What the predictive models share: the cutoff, and one regularised regression for any amount of history."""
 
 from __future__ import annotations
 
@@ -7,15 +7,14 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.measures import order_span
 from orderlens.model import Tables
+from orderlens.operators.frames import stack
 from orderlens.sources.scratch import materialize
 
-# With fewer examples of either outcome than this, a regression would fit noise.
-MIN_OUTCOMES = 10
 RIDGE = 1e-4
 
 
@@ -24,35 +23,44 @@ def cutoff_date(shop: Tables, holdout_days: int) -> date:
     return (order_span(shop).first().last_day or date.today()) - timedelta(days=holdout_days)
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """A logistic regression of a boolean outcome, as an expression strictly between 0 and 1."""
-    log_odds = _fit(examples, features, outcome.cast("double"), "binomial", F.lit(0.0))
+def fit_probability(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, exposure: Column | float = 1.0
+) -> Column:
+    """A logistic regression of a boolean outcome whose odds grow with ``exposure``, strictly between 0 and 1."""
+    log_odds = _fit(examples, features, "binomial", label=outcome, offset=F.log(F.lit(exposure)), weight=F.lit(1))
     return 1 / (1 + F.exp(-clamp(log_odds, -12, 12)))
 
 
-def fit_count(examples: DataFrame, features: Sequence[Column], outcome: Column, exposure: Column) -> Column:
-    """A Poisson regression of a count that is proportional to ``exposure``, as an expression."""
-    return exposure * F.exp(clamp(_fit(examples, features, outcome.cast("double"), "poisson", F.log(exposure)), -12, 3))
+def fit_count(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, exposure: Column, weight: Column
+) -> Column:
+    """A weighted Poisson regression of a count that is proportional to ``exposure``."""
+    return F.exp(_fit(examples, features, "poisson", label=outcome, offset=F.log(exposure), weight=weight))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str, offset: Column) -> Column:
-    """The fitted linear predictor without the offset. It is a plain expression, so scoring needs no UDF."""
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    columns = [vector.alias("features"), label.alias("label"), offset.alias("offset")]
-    training = materialize(examples.select(columns), "training")
-    totals = training.agg(
-        F.count_if(F.col("label") > 0).alias("positive"),
-        F.count_if(F.col("label") == 0).alias("negative"),
-        F.zeroifnull(F.sum("label")).alias("events"),
-        F.zeroifnull(F.sum(F.exp("offset"))).alias("exposure"),
-    ).first()
-    if min(totals.positive, totals.negative) < MIN_OUTCOMES:
-        against = totals.negative if family == "binomial" else totals.exposure
-        return F.log(F.lit((totals.events + 1) / (against + 1)))
-    model = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=RIDGE).fit(training)
-    terms = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+def _fit(examples: DataFrame, features: Sequence[Column], family: str, **roles: Column) -> Column:
+    """The fitted linear predictor, offset included. It is a plain expression, so scoring needs no UDF."""
+    features = [feature.cast("double") for feature in features]
+    observed = examples.select(
+        F.array(*features).alias("features"), *(column.cast("double").alias(role) for role, column in roles.items())
+    )
+    training = stack([observed, _imagined_examples(examples.sparkSession, len(features))])
+    regression = GeneralizedLinearRegression(family=family, offsetCol="offset", weightCol="weight", regParam=RIDGE)
+    model = regression.fit(materialize(training.withColumn("features", array_to_vector("features")), "training"))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, roles["offset"] + model.intercept)
+
+
+def _imagined_examples(spark: SparkSession, dimensions: int) -> DataFrame:
+    """Both outcomes at the origin and at one step along each feature.
+
+    They act as a prior that draws the weights towards zero. The fit is then unique and finite even without any
+    real example or with a single outcome, and a long history outweighs them.
+    """
+    step = F.array(*((F.col("id") == axis).cast("double") for axis in range(dimensions)))
+    points = spark.range(0, dimensions + 1, numPartitions=1).select(step.alias("features"))
+    return points.selectExpr("features", "explode(array(0D, 1D)) AS label", "0D AS offset", "1D AS weight")

@@ -12,7 +12,6 @@ from orderlens.sources.scratch import materialize
 
 PERIOD_DAYS = 28
 PERIODS_PER_YEAR = 13
-WEEKDAY_HISTORY_DAYS = 26 * 7
 
 # The part of the latest growth, and of last year's step into the coming period, that is expected to recur.
 TREND_DAMPING = 0.2
@@ -21,26 +20,38 @@ SEASON_DAMPING = 0.3
 PRIOR_UNITS = 3
 
 
-def category_demand_forecast(shop: Tables, holdout_days: int = PERIOD_DAYS) -> DataFrame:
+def category_demand_forecast(
+    shop: Tables, holdout_days: int = PERIOD_DAYS, spike_fence: float = 1.5, max_growth: float = 2.0
+) -> DataFrame:
     """The units that each category will have ordered, in any status, on each of the 28 days after the cutoff.
 
-    The forecast is level x trend x season x weekday. Levels are means over periods of four weeks in which
-    spikes, from campaigns and bulk orders, are trimmed. Once lines are summed per category and day, every
-    group below is at most a year of days.
+    The forecast is level x trend x season x weekday. Levels are means over periods of four weeks. The trend is the
+    latest step between periods, and the season is the mean step into the coming period in all earlier years. The
+    weekday pattern comes from all weeks. Once lines are summed per category and day, no group outgrows the calendar.
+
+    Two parameters keep campaigns and bulk orders from being projected; ``math.inf`` turns either off. A day counts
+    up to ``spike_fence`` interquartile ranges above its period's upper quartile, and a step up to a factor of
+    ``max_growth`` either way.
     """
     cutoff = F.lit(cutoff_date(shop, holdout_days))
     series = materialize(_daily_series(shop, cutoff), "demand")
     series = series.join(F.broadcast(_weekday_factors(series)), "weekday", "left").fillna(1.0, "weekday_factor")
 
-    def level(periods_ago: int) -> Column:
-        return F.max(F.when(F.col("periods_ago") == periods_ago, F.col("level")))
+    level, periods_ago = F.col("level"), F.col("periods_ago")
+    earlier = F.lead(level).over(Window.partitionBy("category").orderBy(periods_ago))
+    growth = clamp((level + PRIOR_UNITS) / (earlier + PRIOR_UNITS), 1 / max_growth, max_growth)
 
-    def step(later: int, earlier: int) -> Column:
-        growth = (level(later) + PRIOR_UNITS) / (level(earlier) + PRIOR_UNITS)
-        return F.when(level(earlier) > 0, clamp(growth, 0.5, 2.0)).otherwise(1.0)
+    def mean_step(chosen: Column) -> Column:
+        return F.zeroifnull(F.avg(F.when(chosen, F.col("step"))))
 
-    trend, season = step(0, 1) ** TREND_DAMPING, step(PERIODS_PER_YEAR - 1, PERIODS_PER_YEAR) ** SEASON_DAMPING
-    outlook = _period_levels(series).groupBy("category").agg((level(0) * trend * season).alias("outlook"))
+    trend = mean_step(periods_ago == 0) * TREND_DAMPING
+    season = mean_step((periods_ago + 1) % PERIODS_PER_YEAR == 0) * SEASON_DAMPING
+    outlook = (
+        _period_levels(series, spike_fence)
+        .withColumn("step", F.when(earlier > 0, F.log(growth)))
+        .groupBy("category")
+        .agg((F.min_by(level, periods_ago) * F.exp(trend + season)).alias("outlook"))
+    )
     return (
         series.where(F.col("day") > 0)
         .join(outlook, "category", "left")
@@ -54,7 +65,7 @@ def category_demand_forecast(shop: Tables, holdout_days: int = PERIOD_DAYS) -> D
 
 
 def _daily_series(shop: Tables, cutoff: Column) -> DataFrame:
-    """Units per ``day`` from the cutoff, zeros included, for the categories that had been ordered by then."""
+    """Units per ``day`` from the cutoff, zeros included, from each category's first order, if that was by then."""
     demand = materialize(
         shop.order_items.join(shop.orders, "order_id")
         .join(shop.products.select("product_id", "category"), "product_id")
@@ -62,12 +73,11 @@ def _daily_series(shop: Tables, cutoff: Column) -> DataFrame:
         .agg(F.sum("quantity").alias("units")),
         "category-days",
     )
-    first_day = 1 - (PERIODS_PER_YEAR + 1) * PERIOD_DAYS
     return (
         demand.where(F.col("day") <= 0)
-        .select("category")
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(PERIOD_DAYS))))
+        .groupBy("category")
+        .agg((F.floor(-F.min("day") / PERIOD_DAYS) + 1).cast("int").alias("periods"))
+        .select("category", F.explode(F.sequence(1 - F.col("periods") * PERIOD_DAYS, F.lit(PERIOD_DAYS))).alias("day"))
         .join(demand, ["category", "day"], "left")
         .fillna(0, "units")
         .withColumn("weekday", F.pmod("day", F.lit(7)))
@@ -75,10 +85,10 @@ def _daily_series(shop: Tables, cutoff: Column) -> DataFrame:
 
 
 def _weekday_factors(series: DataFrame) -> DataFrame:
-    """Each weekday's median share of a recent week, over all categories together, scaled to a mean of 1."""
+    """Each weekday's median share of a week, over all categories together, scaled to a mean of 1."""
     week = Window.partitionBy(F.floor(-F.col("day") / 7))
     return (
-        series.where(F.col("day").between(1 - WEEKDAY_HISTORY_DAYS, 0))
+        series.where(F.col("day") <= 0)
         .groupBy("day", "weekday")
         .agg(F.sum(F.greatest("units", F.lit(0))).alias("units"))
         .withColumn("share", ratio("units", F.avg("units").over(week)))
@@ -88,14 +98,14 @@ def _weekday_factors(series: DataFrame) -> DataFrame:
     )
 
 
-def _period_levels(series: DataFrame) -> DataFrame:
-    """Mean daily demand per category and past period, net of the weekday and capped at Tukey's upper fence."""
+def _period_levels(series: DataFrame, spike_fence: float) -> DataFrame:
+    """Mean daily demand per category and past period, net of the weekday and of spikes."""
     quartiles = F.percentile("adjusted", [0.25, 0.75]).over(Window.partitionBy("category", "periods_ago"))
     return (
         series.where((F.col("day") <= 0) & (F.col("weekday_factor") > 0))
         .withColumn("adjusted", F.greatest("units", F.lit(0)) / F.col("weekday_factor"))
         .withColumn("periods_ago", F.floor(-F.col("day") / PERIOD_DAYS))
-        .withColumn("fence", quartiles[1] + 1.5 * (quartiles[1] - quartiles[0]))
+        .withColumn("fence", quartiles[1] + spike_fence * (quartiles[1] - quartiles[0]))
         .groupBy("category", "periods_ago")
         .agg(F.avg(F.least("adjusted", "fence")).alias("level"))
     )

@@ -1,13 +1,14 @@
 """Whether a buyer will order again, and how much they will spend.
 
 Both models learn by looking back: they describe the buyers as they were on earlier days, fit what those
-buyers went on to do, and apply the fit to the buyers as they are at the cutoff. One of the earlier days is
-the latest whose outcome is known; the other is a year back, which brings in the coming season.
+buyers went on to do, and apply the fit to the buyers as they are at the cutoff. The earlier days are spread
+evenly over all orders before the cutoff. Where the cutoff leaves only part of a horizon to observe, that part
+is the example's exposure, so a history shorter than the horizon trains the same model as a long one.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,55 +17,62 @@ from orderlens.functions.money import TOTAL, money_as_double, ratio
 from orderlens.measures import completed_orders, sold_orders
 from orderlens.model import Tables
 from orderlens.models.fitting import cutoff_date, fit_count, fit_probability
-from orderlens.operators.frames import stack
 from orderlens.sources.scratch import materialize
 
-YEAR_DAYS = 364
+SNAPSHOTS = 12
 
 # A customer's pace and order value are blended with this many quiet days and typical orders.
 PRIOR_DAYS = 60
 PRIOR_ORDERS = 3
 
-# What a day sells beyond this multiple of the median day is a one-off, and does not count towards a pace.
-ONE_OFF_FACTOR = 3
-# Nor does the value of a bulk order beyond this multiple of the mean count towards an order value.
-BULK_FACTOR = 20
-
 
 def repurchase_model(shop: Tables, horizon_days: int = 90, holdout_days: int = 90) -> DataFrame:
     """Each known buyer's ``probability`` of completing another order within the horizon after the cutoff."""
     cutoff = cutoff_date(shop, holdout_days)
-    days = _order_days(shop, completed_orders(shop), cutoff)
+    days = materialize(_order_days(shop, completed_orders(shop), cutoff), "order-days")
     repurchased = F.col("future_orders") > 0
-    probability = fit_probability(_examples(days, cutoff, horizon_days), _loyalty_features(), repurchased)
-    return _buyers_at(days, cutoff, horizon_days).select(
+    probability = fit_probability(_examples(days, horizon_days), _loyalty_features(), repurchased, F.col("observed"))
+    return _buyers_at_cutoff(days, horizon_days).select(
         "customer_id", F.round(probability, 6).alias("probability"), repurchased.alias("repurchased")
     )
 
 
-def customer_value_model(shop: Tables, horizon_days: int = 180, holdout_days: int = 180) -> DataFrame:
+def customer_value_model(
+    shop: Tables,
+    horizon_days: int = 180,
+    holdout_days: int = 180,
+    peak_factor: float = 1.5,
+    bulk_factor: float = 20.0,
+    max_influence: float = 50.0,
+) -> DataFrame:
     """Each known buyer's ``predicted_spend`` over the horizon: their expected orders times their order value.
 
     The regression scales a customer's own pace, so it also suits an account with a large share of all orders.
+    Three parameters keep one-offs from being projected into the future; ``math.inf`` turns any of them off:
+
+    - What a day sells beyond ``peak_factor`` times the median day does not count towards a pace.
+    - What an order is worth beyond ``bulk_factor`` times the mean does not count towards an order value.
+    - In the fit, an account weighs no more than one with ``max_influence`` orders.
     """
     cutoff = cutoff_date(shop, holdout_days)
     sold = materialize(sold_orders(shop).select("customer_id", "order_date", "amount"), "sold-orders")
-    days = _order_days(shop, sold, cutoff)
-    at_own_pace = F.col("orders") * horizon_days / (F.col("age") + PRIOR_DAYS)
-    orders = fit_count(_examples(days, cutoff, horizon_days), _loyalty_features(), F.col("future_orders"), at_own_pace)
-    buyers = _buyers_at(days, cutoff, horizon_days).join(_spending(sold, cutoff), "customer_id")
+    days = materialize(_without_peaks(_order_days(shop, sold, cutoff), shop, cutoff, peak_factor), "order-days")
+    at_own_pace = F.col("orders") * horizon_days * F.col("observed") / (F.col("age") + PRIOR_DAYS)
+    weight = F.least(max_influence / (F.col("orders") + F.col("future_orders")), F.lit(1.0))
+    orders = fit_count(_examples(days, horizon_days), _loyalty_features(), F.col("future_orders"), at_own_pace, weight)
+    buyers = _buyers_at_cutoff(days, horizon_days).join(_spending(sold, cutoff, bulk_factor), "customer_id")
     predicted = F.round(orders * F.col("order_value"), 2).alias("predicted_spend")
     return money_as_double(buyers.select("customer_id", "past_spend", predicted, "actual_spend"))
 
 
-def _spending(sold: DataFrame, cutoff: date) -> DataFrame:
+def _spending(sold: DataFrame, cutoff: date, bulk_factor: float) -> DataFrame:
     """Each customer's spend up to and after the cutoff, and what their next order is likely to be worth."""
     past, amount = F.col("order_date") <= cutoff, F.col("amount")
 
     def mean(value: Column) -> Column:
         return sold.where(past).agg(F.avg(value).cast(TOTAL)).scalar()
 
-    trimmed = F.greatest(F.least(amount, mean(F.abs(amount)) * BULK_FACTOR), F.lit(0))
+    trimmed = F.greatest(F.least(amount, mean(F.abs(amount)) * bulk_factor), F.lit(0)).cast(TOTAL)
     totals = sold.groupBy("customer_id").agg(
         F.sum(F.when(past, amount)).alias("past_spend"),
         F.sum(F.when(past, 0).otherwise(amount)).alias("actual_spend"),
@@ -76,36 +84,44 @@ def _spending(sold: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _order_days(shop: Tables, orders: DataFrame, cutoff: date) -> DataFrame:
-    """The orders per known customer and day, less the day's one-off share."""
-    usual_most = F.median("count").over(Window.partitionBy()) * ONE_OFF_FACTOR
-    calendar = (
-        shop.orders.where(F.col("order_date") <= cutoff)
-        .groupBy("order_date")
-        .count()
-        .select("order_date", (usual_most / F.col("count")).alias("regular_share"))
-    )
-    days = (
-        orders.groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("orders"))
-        .join(shop.customers, "customer_id", "semi")
-        .join(F.broadcast(calendar), "order_date", "left")
-        .withColumn("orders", F.col("orders") * F.least("regular_share", F.lit(1.0)))
-    )
-    return materialize(days, "order-days")
+    """The ``orders`` per known customer and ``day``, which counts from 0 at the cutoff."""
+    per_day = orders.groupBy("customer_id", _day(cutoff)).agg(F.count("*").alias("orders"))
+    return per_day.join(shop.customers, "customer_id", "semi")
+
+
+def _without_peaks(days: DataFrame, shop: Tables, cutoff: date, peak_factor: float) -> DataFrame:
+    usual_most = F.median("count").over(Window.partitionBy()) * peak_factor
+    calendar = shop.orders.groupBy(_day(cutoff)).count().where("day <= 0")
+    shares = calendar.select("day", (usual_most / F.col("count")).alias("regular_share"))
+    regular = F.col("orders") * F.least("regular_share", F.lit(1.0))
+    return days.join(F.broadcast(shares), "day", "left").withColumn("orders", regular).drop("regular_share")
+
+
+def _day(cutoff: date) -> Column:
+    return F.datediff("order_date", F.lit(cutoff)).alias("day")
+
+
+def _examples(days: DataFrame, horizon_days: int) -> DataFrame:
+    """The buyers on the days that lie in the middle of equal shares of the history."""
+    share_so_far = F.sum("count").over(Window.orderBy("day")) / F.sum("count").over(Window.partitionBy())
+    calendar = days.where("day < 0").groupBy("day").count().withColumn("share", F.round(share_so_far * SNAPSHOTS))
+    snapshots = [row[1] for row in calendar.where("share > 0").groupBy("share").min("day").collect()]
+    observed = F.least(-F.col("today") / horizon_days, F.lit(1.0))
+    return _buyers_at(days.where("day <= 0"), snapshots, horizon_days).withColumn("observed", observed)
 
 
-def _examples(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    days_back = sorted({horizon_days, max(horizon_days, YEAR_DAYS)})
-    return stack(_buyers_at(days, cutoff - timedelta(days=back), horizon_days) for back in days_back)
+def _buyers_at_cutoff(days: DataFrame, horizon_days: int) -> DataFrame:
+    return _buyers_at(days, [0], horizon_days).withColumn("observed", F.lit(1.0))
 
 
-def _buyers_at(days: DataFrame, today: date, horizon_days: int) -> DataFrame:
-    """The customers who had ordered by ``today``: their history, and what they did in the horizon after it."""
-    days_ago = F.datediff(F.lit(today), "order_date")
+def _buyers_at(days: DataFrame, snapshots: list[int], horizon_days: int) -> DataFrame:
+    """Per snapshot ``today``, the customers who had ordered by then: their history, and their orders in the horizon."""
+    days_ago = F.col("today") - F.col("day")
     past = days_ago >= 0
     return (
-        days.where(days_ago >= -horizon_days)
-        .groupBy("customer_id")
+        days.withColumn("today", F.explode(F.lit(snapshots).cast("array<int>")))
+        .where(days_ago >= -horizon_days)
+        .groupBy("customer_id", "today")
         .agg(
             F.min(F.when(past, days_ago)).alias("recency"),
             F.max(days_ago).alias("age"),
@@ -123,7 +139,6 @@ def _loyalty_features() -> list[Column]:
     came_back = (F.col("visits") > 1).cast("double")
     usual_gap = (F.col("age") - F.col("recency") + PRIOR_DAYS) / F.col("visits")
     return [
-        quarters_silent,
         F.log1p(quarters_silent),
         came_back,
         came_back * F.log1p(quarters_silent),

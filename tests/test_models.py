@@ -1,6 +1,7 @@
 """Models are judged on held-out orders against simple baselines, and must not learn from those orders."""
 
 from datetime import date, timedelta
+from math import inf
 
 import numpy as np
 import pytest
@@ -59,6 +60,44 @@ def test_value_model_finds_better_customers_than_past_spend_does(spark, data):
     assert predicted.actual_spend.sum() > past.actual_spend.sum()
 
 
+@pytest.mark.parametrize(
+    "first_day, last_day",
+    [
+        ("2025-07-10", "2025-12-31"),
+        ("2025-06-01", "2025-12-31"),
+        ("2023-01-01", "2024-09-30"),
+        ("2023-01-01", "2024-12-31"),
+        ("2023-01-01", "2025-06-30"),
+        ("2023-01-01", "2025-12-31"),
+    ],
+    ids=["6 months", "7 months", "9 months", "12 months", "18 months", "24 months"],
+)
+def test_loyalty_models_hold_on_short_and_long_histories(spark, data_root, first_day, last_day):
+    shop = read_shop(spark, str(data_root / "sf0.1"))
+    shop = shop.replacing(orders=shop.orders.where(F.col("order_date").between(first_day, last_day)))
+    past = shop.orders.where((F.col("status") == "completed") & (F.col("order_date") <= cutoff_date(shop, 90)))
+    last_days = past.groupBy("customer_id").agg(F.max("order_date").alias("last_day"))
+    buyers = loyalty.repurchase_model(shop).join(last_days, "customer_id").toPandas()
+    assert len(buyers) >= 3000 and ((buyers.probability - buyers.repurchased) ** 2).mean() < np.var(buyers.repurchased)
+    by_recency = area_under_curve(buyers.last_day, buyers.repurchased)
+    assert area_under_curve(buyers.probability, buyers.repurchased) >= by_recency - 0.01
+
+    # Half a year is held out, so the shortest history leaves this model no buyers.
+    if cutoff_date(shop, 180) > date.fromisoformat(first_day):
+        buyers = loyalty.customer_value_model(shop).orderBy("customer_id").toPandas()
+        assert len(buyers) >= 3000 and 0.5 < buyers.predicted_spend.sum() / buyers.actual_spend.sum() < 2
+        predicted, past = (buyers.nlargest(len(buyers) // 10, by) for by in ("predicted_spend", "past_spend"))
+        assert predicted.actual_spend.sum() > past.actual_spend.sum()
+
+
+def test_trimming_can_be_turned_off(spark, small_data):
+    shop = read_shop(spark, small_data)
+    spend = loyalty.customer_value_model(shop, peak_factor=inf, bulk_factor=inf, max_influence=inf)
+    units = forecast.category_demand_forecast(shop, spike_fence=inf, max_growth=inf)
+    for predictions in (spend.toPandas().predicted_spend, units.toPandas().forecast_units):
+        assert np.isfinite(predictions).all() and predictions.min() >= 0 and predictions.sum() > 0
+
+
 def test_return_risk_beats_the_overall_rate(spark, data):
     delivered = "SELECT order_id, status = 'returned' FROM shop_orders WHERE status <> 'cancelled'"
     result = queries.return_risk_model(spark, data)
