@@ -29,6 +29,10 @@ class Table:
     def stored_name(self) -> str:
         return f"shop_{self.name}"
 
+    @property
+    def stamps_name(self) -> str:
+        return f"{self.name}_stamps"
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)
@@ -86,11 +90,15 @@ class Tables:
     """One DataFrame per table: the stored shop, or its four feeds.
 
     A table is opened on first use and then kept, so a job needs only the tables that it reads
-    and sees the same files throughout.
+    and sees the same files throughout. Where feeds have been merged into a table, its ``stamps`` hold the
+    ``changed_at`` and ``record_id`` of each row that came from them.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(
+        self, open_table: Callable[[Table], DataFrame], stamps: Callable[[Table], DataFrame | None] = lambda _: None
+    ):
         self._open_table = cache(open_table)
+        self.stamps = cache(stamps)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Tables:
@@ -99,7 +107,10 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same bundle with some tables swapped, such as the orders up to a date."""
-        return Tables(lambda table: frames[table.name] if table.name in frames else self[table])
+        return Tables(
+            lambda table: frames[table.name] if table.name in frames else self[table],
+            lambda table: None if table.name in frames else self.stamps(table),
+        )
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)

@@ -35,7 +35,7 @@ def export_csv(shop: Tables, output_dir: str) -> None:
 def reload_csv(spark: SparkSession, folder: str) -> Tables:
     """The tables that ``export_csv`` published, typed by their declared schemas."""
     release = current_release(spark, folder)
-    return Tables(lambda table: read_csv(spark, table, release.paths(_csv_name(table))[0]))
+    return Tables(lambda table: read_csv(spark, table, release.path(_csv_name(table))))
 
 
 def customer_digest(shop: Tables) -> DataFrame:

@@ -12,7 +12,8 @@ class Location:
         self._spark = spark
         self.path = str(path)
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = self._path.getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
@@ -40,15 +41,50 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: Location) -> None:
-        """Rename this file, so that it appears whole or not at all; an existing target is an error."""
-        self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(target.path)
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def parquet_columns(self) -> list[str]:
+        """The column names in the footer of the first data file here, read without a Spark job; none without a file."""
+        files = self._files.listFiles(self._path, True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                parquet = self._spark._jvm.org.apache.parquet.hadoop
+                file = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(status, self._settings))
+                try:
+                    return [field.getName() for field in file.getFileMetaData().getSchema().getFields().toArray()]
+                finally:
+                    file.close()
+        return []
+
+
+class OwnFolder(Location):
+    """A folder that this object has made itself. The library removes nothing else."""
 
-    def create_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._path)
+        self.create_folder()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+class OwnFile(Location):
+    """A file that this object has made itself, by way of ``staging``, so that it appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str, text: str, staging: OwnFolder):
+        super().__init__(spark, path)
+        staged = staging / self._path.getName()
+        staged.create(text)
+        self._files.mkdirs(self._path.getParent())
+        if self.exists() or not self._files.rename(staged._path, self._path):
+            raise FileExistsError(self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, False)

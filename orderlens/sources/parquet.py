@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.functions.dates import strict_date
 from orderlens.model import TABLES, Table, Tables, schema_of
 from orderlens.operators.frames import concurrently
 from orderlens.sources.files import Location
-from orderlens.sources.releases import Release, current_release, publish
+from orderlens.sources.releases import Draft, Release, current_release, publish
 
 
 class SchemaError(ValueError):
@@ -20,10 +20,11 @@ class SchemaError(ValueError):
 def read_shop(spark: SparkSession, folder: str, verify: Iterable[Table] = ()) -> Tables:
     """The stored tables: those that a job published in ``folder``, or its ``shop_<table>.parquet``.
 
-    Tables named in ``verify`` are checked against their schema now, before any work is done.
+    A table that lacks a column is refused when it is first opened. Those named in ``verify`` are checked now,
+    before any work is done, and for their types too.
     """
     release = current_release(spark, folder)
-    if any(table.name in release for table in TABLES):
+    if _holds_shop(release):
         return published_tables(release)
     for table in verify:
         verify_schema(spark, f"{folder}/{table.stored_name}.parquet", table.types)
@@ -38,36 +39,50 @@ def read_feeds(spark: SparkSession, folder: str, verify: Iterable[Table] = ()) -
 
 
 def published_tables(release: Release) -> Tables:
-    """The shop's tables in a release, with just their declared columns and types.
-
-    A load may have stored dates as the text that it was offered. Text that is no date reads as null.
-    """
-
-    def typed(table: Table) -> DataFrame:
-        rows = release.read(table.name).select(table.columns)
-        as_text = [column for column, kind in rows.dtypes if column in table.date_columns and kind == "string"]
-        return rows.withColumns({column: strict_date(column) for column in as_text})
-
-    return Tables(typed)
+    """The shop's tables in a release, with just their declared columns."""
+    return Tables(
+        lambda table: release.read(table.name).select(table.columns),
+        lambda table: release.read(table.stamps_name) if table.stamps_name in release else None,
+    )
 
 
 def write_tables(tables: Tables, folder: str) -> Tables:
     """Replace the four tables in ``folder`` as one unit, and return them as written."""
-    spark = tables.orders.sparkSession
-    with publish(spark, folder) as draft:
-        concurrently(spark, lambda table: draft.replace(table.name, tables[table].select(table.columns)), TABLES)
+    with publish(tables.orders.sparkSession, folder) as draft:
+        store_tables(draft, tables)
     return published_tables(draft)
 
 
+def store_tables(draft: Draft, tables: Tables) -> None:
+    """Put the four tables into a draft under their declared types, with the stamps that they have."""
+
+    def store(table: Table) -> None:
+        draft.replace(table.name, tables[table].select([F.col(name).cast(kind) for name, kind in table.types.items()]))
+        draft.drop(table.stamps_name)
+        if (stamps := tables.stamps(table)) is not None:
+            draft.replace(table.stamps_name, stamps)
+
+    concurrently(draft.spark, store, TABLES)
+
+
+def stored_path(spark: SparkSession, folder: str, table: Table) -> str:
+    """Where ``read_shop`` finds a table."""
+    release = current_release(spark, folder)
+    return release.path(table.name) if _holds_shop(release) else f"{folder}/{table.stored_name}.parquet"
+
+
 def feed_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.feed_name}.parquet"
 
 
+def read_as_found(spark: SparkSession, path: str, every_file: bool = True) -> DataFrame:
+    """A table under the schema of its files, or of just one of them, instead of a declared one."""
+    return spark.read.parquet(_existing(spark, path).path, mergeSchema=every_file)
+
+
 def verify_schema(spark: SparkSession, path: str, types: dict[str, str]) -> None:
     """Fail clearly on a missing table or column, which a declared schema would read as nulls."""
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"missing table: {path}")
-    found = dict(spark.read.parquet(path).dtypes)
+    found = dict(read_as_found(spark, path, every_file=False).dtypes)
     problems = [
         f"{column} must be {kind} but is {found.get(column, 'missing')}"
         for column, kind in types.items()
@@ -78,4 +93,19 @@ def verify_schema(spark: SparkSession, path: str, types: dict[str, str]) -> None
 
 
 def _read(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    # A wrong type fails the scan by itself. A column that the footer lacks may still be a partition column.
+    in_footer = _existing(spark, path).parquet_columns()
+    if in_footer and not set(types) <= set(in_footer):
+        verify_schema(spark, path, types)
     return spark.read.schema(schema_of(types)).parquet(path)
+
+
+def _existing(spark: SparkSession, path: str) -> Location:
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"missing table: {path}")
+    return location
+
+
+def _holds_shop(release: Release) -> bool:
+    return any(table.name in release for table in TABLES)

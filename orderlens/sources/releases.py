@@ -9,32 +9,30 @@ tables current at once::
         00000002-9f1c2a7e/orders/       plain Parquet
         00000001-03bd55c4/orders/       superseded
 
-Nothing that an earlier run wrote is changed or removed. ``superseded_folders`` tells a retention
-policy what it may drop. An output folder takes one writer at a time.
+A ``Publisher`` frees the releases that it has itself superseded. Nothing that an earlier run wrote is changed or
+removed; ``superseded_folders`` tells a retention policy what it may drop. An output folder takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens.sources.files import Location
+from orderlens.sources.files import Location, OwnFile, OwnFolder
 
 MANIFESTS = "_releases"
-MANIFEST_NAME = re.compile(r"\d{8}\.json")
+MANIFEST_NAME = re.compile(r"(\d{8})\.json")
 DATA_FOLDER_NAME = re.compile(r"(\d{8})-[0-9a-f]{8}")
 
 
-@dataclass
+@dataclass(eq=False)
 class Release:
     """The tables of an output folder as one run left them. Number 0 is the state before any run."""
 
@@ -47,74 +45,110 @@ class Release:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str) -> list[str]:
-        """The Parquet folders that hold the table."""
+    def path(self, name: str) -> str:
+        """The Parquet folder that holds the table."""
         if name not in self:
             raise FileNotFoundError(f"no table {name} has been published in {self.root}")
-        return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
+        return f"{self.root}/{self.tables[name]['folder']}"
 
-    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
-        """The table, or some of the parts that were appended to make it."""
-        paths = self.paths(name)[parts]
-        return self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"])).parquet(*paths)
+    def read(self, name: str) -> DataFrame:
+        path = self.path(name)
+        return self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"])).parquet(path)
+
+    def folders(self) -> set[str]:
+        """The entries of the output folder that hold the tables."""
+        return {table["folder"].split("/")[0] for table in self.tables.values()}
 
 
 class Draft(Release):
     """The next release. It starts with the tables of ``previous``, and only its writer can see it."""
 
     def __init__(self, previous: Release):
-        tables, notes = deepcopy(previous.tables), dict(previous.notes)
+        tables, notes = dict(previous.tables), dict(previous.notes)
         super().__init__(previous.spark, previous.root, previous.number + 1, tables, notes)
-        self._folder = f"{self.number:08d}-{uuid4().hex[:8]}"
-        self._writes: Counter[str] = Counter()
+        self.own_folder = f"{self.number:08d}-{uuid4().hex[:8]}"
+        self.manifest: OwnFile | None = None
+        self._data = OwnFolder(self.spark, f"{self.root}/{self.own_folder}")
 
     def new_path(self, name: str, schema: StructType) -> str:
         """Point the table at a new folder, for the caller to write."""
-        self._writes[name] += 1
-        folder = name if self._writes[name] == 1 else f"{name}-{self._writes[name]}"
-        self.tables[name] = {"schema": schema.jsonValue(), "folders": [f"{self._folder}/{folder}"]}
-        return self.paths(name)[0]
+        self.tables[name] = {"schema": schema.jsonValue(), "folder": f"{self.own_folder}/{name}"}
+        return self.path(name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
         rows.write.parquet(self.new_path(name, rows.schema), partitionBy=list(partition_by) or None)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add these rows to the table, and return only them, as written."""
-        earlier = self.tables[name]["folders"] if name in self else []
-        written = self.replace(name, rows)
-        self.tables[name]["folders"][:0] = earlier
-        return written
+    def attach(self, name: str, schema: StructType) -> None:
+        """List a table that a stream keeps appending to, in the subfolder of that name."""
+        self.tables[name] = {"schema": schema.jsonValue(), "folder": name}
+        Location(self.spark, self.path(name)).create_folder()
 
-    def compact(self, name: str, parts: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the table's newest ``parts`` as one."""
-        merged = merge(self.read(name, slice(-parts, None)))
-        del self.tables[name]["folders"][-parts:]
-        self.append(name, merged)
+    def drop(self, name: str) -> None:
+        self.tables.pop(name, None)
 
     def commit(self) -> None:
         """Make the draft current. Fails if another writer published in the meantime."""
-        root = Location(self.spark, self.root)
-        manifest = root / f"{self._folder}/manifest.json"
-        manifest.create(json.dumps({"number": self.number, "tables": self.tables, "notes": self.notes}))
-        manifest.move_to(root / f"{MANIFESTS}/{self.number:08d}.json")
+        content = json.dumps({"number": self.number, "tables": self.tables, "notes": self.notes})
+        self.manifest = OwnFile(self.spark, _manifest_path(self.root, self.number), content, staging=self._data)
+
+    def withdraw(self) -> None:
+        """Remove what this draft wrote: first its manifest, so that no reader finds a release without its files."""
+        if self.manifest:
+            self.manifest.remove()
+        self._data.remove()
+
+
+class Publisher:
+    """Publishes one release after another, and frees its own earlier ones beyond the newest ``keep``."""
+
+    def __init__(self, spark: SparkSession, root: str, keep: int):
+        if keep < 1:
+            raise ValueError("at least one release must be kept")
+        self._spark, self._root, self._keep = spark, root, keep
+        self._published: list[Draft] = []
+
+    @contextmanager
+    def publish(self) -> Iterator[Draft]:
+        with publish(self._spark, self._root) as draft:
+            yield draft
+        self._published.append(draft)
+        # Read back, so that nothing is freed before its successor is there for every reader.
+        kept = [current_release(self._spark, self._root), *self._published[-self._keep :]]
+        needed = set().union(*(release.folders() for release in kept))
+        for earlier in self._published[: -self._keep]:
+            if earlier.own_folder not in needed:
+                earlier.withdraw()
+                self._published.remove(earlier)
+
+
+def release_numbers(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the releases in an output folder, ascending."""
+    manifests = map(MANIFEST_NAME.fullmatch, Location(spark, f"{root}/{MANIFESTS}").names())
+    return [int(match[1]) for match in manifests if match]
+
+
+def read_release(spark: SparkSession, root: str, number: int) -> Release:
+    content = json.loads(Location(spark, _manifest_path(root, number)).read_text()) if number else {}
+    return Release(spark, str(root), **content)
 
 
 def current_release(spark: SparkSession, root: str) -> Release:
     """The latest complete release in an output folder."""
-    manifests = Location(spark, f"{root}/{MANIFESTS}")
-    names = [name for name in manifests.names() if MANIFEST_NAME.fullmatch(name)]
-    content = json.loads((manifests / names[-1]).read_text()) if names else {}
-    return Release(spark, str(root), **content)
+    return read_release(spark, root, max(release_numbers(spark, root), default=0))
 
 
 @contextmanager
 def publish(spark: SparkSession, root: str) -> Iterator[Draft]:
-    """Give a draft to write to, and make it current if the block ends without an error."""
+    """Give a draft to write to. It becomes current if the block ends without an error, and is removed if not."""
     draft = Draft(current_release(spark, root))
-    yield draft
-    draft.commit()
+    try:
+        yield draft
+        draft.commit()
+    finally:
+        if not draft.manifest:
+            draft.withdraw()
 
 
 def publish_table(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -124,8 +158,12 @@ def publish_table(rows: DataFrame, root: str, name: str, partition_by: Sequence[
 
 
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders of earlier and of stopped runs that the current release does not need."""
+    """The folders of earlier and of killed runs that the current release does not need."""
     release = current_release(spark, root)
-    needed = {folder.split("/")[0] for table in release.tables.values() for folder in table["folders"]}
+    needed = release.folders()
     found = filter(None, map(DATA_FOLDER_NAME.fullmatch, Location(spark, root).names()))
     return [f"{root}/{match[0]}" for match in found if match[0] not in needed and int(match[1]) <= release.number]
+
+
+def _manifest_path(root: str, number: int) -> str:
+    return f"{root}/{MANIFESTS}/{number:08d}.json"

@@ -5,15 +5,17 @@ from __future__ import annotations
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources.files import Location
+from orderlens.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +33,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     shared = shared_folder(spark)
     with _own_folders_lock:
         if shared not in _own_folders:
-            own = Location(spark, shared) / f"orderlens-{uuid4().hex}"
-            own.create_temporary_folder()
+            own = OwnFolder(spark, f"{shared}/orderlens-{uuid4().hex}")
+            own.remove_at_exit()
             _own_folders[shared] = own.path
     return f"{_own_folders[shared]}/{label}-{uuid4().hex[:12]}"
 
@@ -42,6 +44,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and it gives Spark the table's true size for planning later joins.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(rows.sparkSession, scratch_folder(rows.sparkSession, label))
+    rows.write.parquet(folder.path, mode="append")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()

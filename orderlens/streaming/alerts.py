@@ -1,58 +1,49 @@
-"""Watching new orders for missing lines and for bursts. Orders that are already stored are ignored."""
+"""Watching new orders for missing lines and for bursts.
+
+Orders that are already stored are ignored. They enter the state once, so that no batch has to search their table.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.feeds.validation import valid_rows
-from orderlens.feeds.versions import FIRST
 from orderlens.functions.dates import seconds_between
-from orderlens.model import ORDER_ITEMS, ORDERS, Tables
+from orderlens.model import ORDER_ITEMS, ORDERS
 from orderlens.operators.frames import stack
-from orderlens.sources.releases import Draft, Release
-from orderlens.streaming.ledgers import SIGN, Results, Totals, Versions, look_up
 from orderlens.streaming.runner import FeedStream
+from orderlens.streaming.state import array_sum, changes_of, current_rows, derived_changes, version_changes
 
-FLAGGED_ORDERS = Results("orders_missing_lines", ["order_id", "placed_at", "first_line_at"])
-ORDER_TIMES = Totals("order_times", ["slot", "customer_id", "changed_at"], orders="long")
-SLOTS = Results("order_slots", ["customer_id", "slot", "started_at", "ended_at", "orders"])
-BURSTS = Results("order_bursts", ["customer_id", "started_at", "ended_at", "orders"])
+# Few customers order within one slot, so many more than usual can share a state row.
+CUSTOMERS_PER_SLOT_ROW = 1 << 16
 
 
-def start_orders_missing_lines(
-    stream: FeedStream, shop: Tables, within: timedelta = timedelta(hours=1)
-) -> StreamingQuery:
+def start_orders_missing_lines(stream: FeedStream, within: timedelta = timedelta(hours=1)) -> None:
     """Flag orders that got no line ``within`` some time of being placed; a late-arriving line lifts the flag.
 
-    Both times are minima, which never have to be taken back, so Spark's state store keeps them.
+    Both times are minima, which never have to be taken back, so a streaming aggregate keeps them. An order is
+    written when it is late, or when it changes after it was first judged. Writing it twice does no harm.
     """
-    placed = valid_rows(ORDERS, stream.rows(ORDERS)).select("order_id", F.col("changed_at").alias("placed_at"))
-    lines = valid_rows(ORDER_ITEMS, stream.rows(ORDER_ITEMS)).select("order_id", F.col("changed_at").alias("line_at"))
-    times = (
-        stack([placed, lines])
-        .groupBy("order_id")
-        .agg(F.min("placed_at").alias("placed_at"), F.min("line_at").alias("first_line_at"))
-    )
-    wait = seconds_between("placed_at", "first_line_at")
-
-    def apply(draft: Draft, updated: DataFrame) -> None:
-        judged = draft.replace("judged_orders", updated.dropna(subset="placed_at"))
-        late = judged.where(wait.isNull() | (wait > within.total_seconds()))
-        stored = look_up(shop.orders, late.select("order_id"))
-        FLAGGED_ORDERS.restate(draft, judged.select("order_id"), late.join(stored, "order_id", "anti"))
-
-    return stream.start(f"orders without a line within {within}", times, apply)
+    stream.claim(f"orders without a line within {within}")
+    events = [
+        stream.versions(ORDERS).selectExpr("order_id", "changed_at AS placed_at", "current_timestamp() AS judged_at"),
+        stream.versions(ORDER_ITEMS).selectExpr("order_id", "changed_at AS first_line_at"),
+        stream.stored(ORDERS).selectExpr("order_id", "true AS stored"),
+    ]
+    due_at = F.timestamp_micros(F.unix_micros("placed_at") + within // timedelta(microseconds=1))
+    orders = _minima(stack(events)).withColumn("due_at", due_at)
+    judged_before = F.col("judged_at") != F.current_timestamp()
+    stream.append_updates("orders_missing_lines", orders.where(_is_late() | judged_before))
 
 
-def read_orders_missing_lines(tables: Release) -> DataFrame:
-    return FLAGGED_ORDERS.read(tables)
+def read_orders_missing_lines(stream: FeedStream) -> DataFrame:
+    late = _minima(stream.tables().read("orders_missing_lines")).where(_is_late())
+    return late.select("order_id", "placed_at", "first_line_at")
 
 
-def start_order_bursts(stream: FeedStream, shop: Tables, gap_minutes: int = 30) -> StreamingQuery:
+def start_order_bursts(stream: FeedStream, gap_minutes: int = 30) -> None:
     """Find runs of two or more orders of a customer, each less than ``gap_minutes`` after the one before.
 
     An order counts at its first version. Time is cut into slots as long as the gap, so that all orders in
@@ -61,28 +52,55 @@ def start_order_bursts(stream: FeedStream, shop: Tables, gap_minutes: int = 30)
     """
     gap = gap_minutes * 60
 
-    def apply(draft: Draft, batch: Tables) -> None:
-        # A stored order is its own first version, and has no time.
-        orders = Versions(ORDERS, FIRST).receive(draft, batch, shop).changes().dropna(subset="changed_at")
-        effects = {"slot": F.floor(F.unix_seconds("changed_at") / gap), "orders": F.col(SIGN)}
-        touched = ORDER_TIMES.add(draft, orders.withColumns(effects)).added.select("slot", "customer_id")
-        instant = {"started_at": F.col("changed_at"), "ended_at": F.col("changed_at")}
-        SLOTS.restate(draft, touched, _spans(ORDER_TIMES.read(draft, touched).withColumns(instant), "slot"))
+    def slot(instants: Column) -> Column:
+        span = _span(F.array_min(instants["changed_at"]), F.array_max(instants["changed_at"]), instants)
+        return F.filter(F.array(span), lambda filled: filled["orders"] > 0)
 
-        customers = touched.select("customer_id")
-        in_time = Window.partitionBy("customer_id").orderBy("slot")
-        pause = seconds_between(F.lag("ended_at").over(in_time), "started_at")
-        slots = SLOTS.read(draft, customers).withColumn("run", F.count_if(pause >= gap).over(in_time))
-        BURSTS.restate(draft, customers, _spans(slots, "run").where(F.col("orders") > 1))
+    def bursts(slots: Column) -> Column:
+        runs = F.flatten(F.transform(F.array(F.sort_array(slots)), lambda in_time: _runs(in_time, gap)))
+        return F.filter(runs, lambda run: run["orders"] > 1)
 
-    return stream.follow(f"bursts with gaps under {gap_minutes} minutes", [ORDERS], apply)
+    stream.claim(f"bursts with gaps under {gap_minutes} minutes")
+    # A stored order is its own first version, and needs nothing but its id.
+    versions = stack([stream.versions(ORDERS), stream.stored(ORDERS).select("order_id")])
+    firsts = changes_of(ORDERS, version_changes({ORDERS: versions}, min)).dropna(subset="changed_at")
+    effects = stream.append("new_orders", firsts).withColumns(
+        {"slot": F.floor(F.unix_seconds("changed_at") / gap), "orders": F.lit(1)}
+    )
+    slots = derived_changes(effects, ["slot", "customer_id"], ["changed_at"], ["orders"], slot, CUSTOMERS_PER_SLOT_ROW)
+    slots = stream.append("order_slots", slots)
+    runs = derived_changes(slots, ["customer_id"], ["started_at", "ended_at"], ["orders"], bursts)
+    stream.append("order_bursts", runs)
 
 
-def read_order_bursts(tables: Release) -> DataFrame:
-    return BURSTS.read(tables)
+def read_order_bursts(stream: FeedStream) -> DataFrame:
+    return current_rows(stream.tables().read("order_bursts"))
 
 
-def _spans(parts: DataFrame, by: str) -> DataFrame:
-    return parts.groupBy("customer_id", by).agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("orders").alias("orders")
-    )
+def _minima(events: DataFrame) -> DataFrame:
+    return events.groupBy("order_id").agg(*(F.min(name).alias(name) for name in events.drop("order_id").columns))
+
+
+def _is_late() -> Column:
+    in_time = F.coalesce(F.col("first_line_at") <= F.col("due_at"), F.lit(False))
+    return F.col("placed_at").isNotNull() & F.col("stored").isNull() & ~in_time
+
+
+def _runs(slots: Column, gap: int) -> Column:
+    """Join an ascending array of slots wherever the pause between two is under ``gap`` seconds."""
+
+    def first_of_run(slot: Column, place: Column) -> Column:
+        pause = seconds_between(F.get(slots, place - 1)["ended_at"], slot["started_at"])
+        return F.when(pause.isNull() | (pause >= gap), place)
+
+    def run(first: Column, end: Column) -> Column:
+        end = F.coalesce(end, F.size(slots))
+        return _span(slots[first]["started_at"], slots[end - 1]["ended_at"], F.slice(slots, first + 1, end - first))
+
+    firsts = F.array_compact(F.transform(slots, first_of_run))
+    return F.zip_with(firsts, F.slice(firsts, 2, F.size(slots)), run)
+
+
+def _span(start: Column, end: Column, parts: Column) -> Column:
+    orders = array_sum(parts["orders"]).cast("long")
+    return F.struct(start.alias("started_at"), end.alias("ended_at"), orders.alias("orders"))

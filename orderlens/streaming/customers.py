@@ -2,80 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.customers.cohorts import retention_report
 from orderlens.functions.dates import month_of
 from orderlens.measures import is_completed
-from orderlens.model import CUSTOMERS, ORDERS, Tables
+from orderlens.model import CUSTOMERS, ORDERS
 from orderlens.operators.frames import stack
-from orderlens.sources.releases import Draft, Release
-from orderlens.streaming.ledgers import SIGN, Results, Totals, Versions
 from orderlens.streaming.runner import FeedStream
+from orderlens.streaming.state import SIGN, array_sum, changes_of, current_rows, derived_changes, version_changes
 
-CUSTOMER_DAYS = Totals("customer_days", ["customer_id", "completed_on"], orders="long")
-ACTIVITY = Results(
-    "customer_activity", ["customer_id", "orders", "completed_orders", "last_completed_date", "is_repeat"]
-)
-CUSTOMER_MONTHS = Totals("customer_months", ["customer_id", "order_month"], orders="long")
-COHORT_SIZES = Totals("cohort_sizes", ["cohort_month"], cohort_size="long")
-COHORT_ACTIVITY = Totals("cohort_activity", ["cohort_month", "order_month"], active_customers="long")
 
-
-def start_customer_activity(stream: FeedStream, shop: Tables) -> StreamingQuery:
+def start_customer_activity(stream: FeedStream) -> None:
     """Keep each customer's order counts, repeat flag and last completed order date.
 
     Completed orders are counted per day, so when the last one is undone the date falls back to the one before.
     """
-    completed_on, orders = F.col("completed_on"), F.col("orders")
-
-    def apply(draft: Draft, batch: Tables) -> None:
-        changes = Versions(ORDERS).receive(draft, batch, shop).changes()
-        effects = {"completed_on": F.when(is_completed(), F.col("order_date")), "orders": F.col(SIGN)}
-        touched = CUSTOMER_DAYS.add(draft, changes.withColumns(effects)).added.select("customer_id")
-        activity = (
-            CUSTOMER_DAYS.read(draft, touched)
-            .groupBy("customer_id")
-            .agg(
-                F.sum(orders).alias("orders"),
-                F.sum(F.when(completed_on.isNotNull(), orders).otherwise(0)).alias("completed_orders"),
-                F.max(completed_on).alias("last_completed_date"),
-            )
+
+    def activity(days: Column) -> Column:
+        summary = F.struct(
+            array_sum(days["orders"]).cast("long").alias("orders"),
+            array_sum(days["completed"]).cast("long").alias("completed_orders"),
+            F.array_max(days["completed_on"]).alias("last_completed_date"),
         )
-        ACTIVITY.restate(draft, touched, activity.withColumn("is_repeat", orders > 1))
+        return F.filter(F.array(summary), lambda customer: customer["orders"] > 0)
 
-    return stream.follow("customer activity", [ORDERS], apply)
+    stream.claim("customer activity")
+    changes = stream.append("version_changes", version_changes({ORDERS: stream.versions(ORDERS, with_stored=True)}))
+    effects = changes_of(ORDERS, changes).withColumns(
+        {
+            "completed_on": F.when(is_completed(), F.col("order_date")),
+            "orders": F.lit(1),
+            "completed": is_completed().cast("int"),
+        }
+    )
+    customers = derived_changes(effects, ["customer_id"], ["completed_on"], ["orders", "completed"], activity)
+    stream.append("customer_activity", customers.withColumn("is_repeat", F.col("orders") > 1))
 
 
-def read_customer_activity(tables: Release) -> DataFrame:
-    return ACTIVITY.read(tables)
+def read_customer_activity(stream: FeedStream) -> DataFrame:
+    return current_rows(stream.tables().read("customer_activity"))
 
 
-def start_cohort_retention(stream: FeedStream, shop: Tables) -> StreamingQuery:
+def start_cohort_retention(stream: FeedStream) -> None:
     """Keep cohort retention while customers sign up or move to another cohort, and orders arrive or change.
 
-    Active months are kept for unknown customers too, and start to count when the account arrives.
+    Active months are kept for unknown customers too, and start to count when the account arrives. The cell
+    without an order month is the size of the cohort.
     """
-    sign = F.col(SIGN)
-
-    def apply(draft: Draft, batch: Tables) -> None:
-        customers = Versions(CUSTOMERS).receive(draft, batch, shop)
-        orders = Versions(ORDERS).receive(draft, batch, shop).changes().where(is_completed())
-        months = CUSTOMER_MONTHS.add(draft, orders.withColumns({"order_month": month_of("order_date"), "orders": sign}))
-        touched = stack(entry.added.select("customer_id") for entry in (customers, months))
-        members = draft.replace(
-            "touched_members",
-            customers.changes(touched).select("customer_id", SIGN, month_of("signup_date").alias("cohort_month")),
-        )
-        active = members.join(months.changes(touched), ["customer_id", SIGN]).where("order_month >= cohort_month")
-        COHORT_SIZES.add(draft, members.withColumn("cohort_size", sign))
-        COHORT_ACTIVITY.add(draft, active.withColumn("active_customers", sign))
-        draft.replace("cohort_retention", retention_report(COHORT_ACTIVITY.read(draft), COHORT_SIZES.read(draft)))
-
-    return stream.follow("cohort retention", [CUSTOMERS, ORDERS], apply)
-
-
-def read_cohort_retention(tables: Release) -> DataFrame:
-    return tables.read("cohort_retention").orderBy("cohort_month", "order_month")
+    months = ["cohort_month", "order_month"]
+
+    def cells(totals: Column) -> Column:
+        cohort = F.array_max(totals["cohort_month"]).alias("cohort_month")
+        paired = F.transform(totals["order_month"], lambda month: F.struct(cohort, month.alias("order_month")))
+        return F.filter(paired, lambda cell: F.coalesce(cell.order_month, cell.cohort_month) >= cell.cohort_month)
+
+    def report(counts: DataFrame) -> DataFrame:
+        sizes = counts.where("order_month IS NULL").selectExpr("cohort_month", "active_customers AS cohort_size")
+        return retention_report(counts.where("order_month IS NOT NULL AND active_customers > 0"), sizes)
+
+    stream.claim("cohort retention")
+    versions = {table: stream.versions(table, with_stored=True) for table in (CUSTOMERS, ORDERS)}
+    changes = stream.append("version_changes", version_changes(versions))
+    effects = [
+        changes_of(CUSTOMERS, changes).withColumn("cohort_month", month_of("signup_date")),
+        changes_of(ORDERS, changes).where(is_completed()).withColumn("order_month", month_of("order_date")),
+    ]
+    members = derived_changes(stack(effects).withColumn("rows", F.lit(1)), ["customer_id"], months, ["rows"], cells)
+    stream.publish("cohort_retention", members.groupBy(months).agg(F.sum(SIGN).alias("active_customers")), report)
+
+
+def read_cohort_retention(stream: FeedStream) -> DataFrame:
+    return stream.tables().read("cohort_retention").orderBy("cohort_month", "order_month")

@@ -4,39 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.feeds.validation import quarantine_name, rejected_rows, valid_rows
-from orderlens.model import ORDERS, Tables
+from orderlens.model import ORDERS
 from orderlens.operators.frames import stack
-from orderlens.sources.releases import Draft, Release
-from orderlens.streaming.ledgers import Ledger
 from orderlens.streaming.runner import FeedStream
 
-ACCEPTED = Ledger("accepted_orders", ["record_id"])
-QUARANTINE = Ledger(quarantine_name(ORDERS), ["record_id"])
+ACCEPTED = "accepted_orders"
+QUARANTINE = quarantine_name(ORDERS)
 
 
-def start_order_ingest(stream: FeedStream) -> StreamingQuery:
+def start_order_ingest(stream: FeedStream) -> None:
     """Append valid records, typed, to one table and the others, unchanged and with a reason, to a quarantine.
 
-    The two tables are themselves the memory of what has been seen, so a copy is recognised however late it is.
+    The state store remembers every record id, so a copy is recognised however late it is.
     """
+    stream.claim("order ingest")
+    for name, chosen in ((ACCEPTED, valid_rows), (QUARANTINE, rejected_rows)):
+        stream.append(name, chosen(ORDERS, stream.feed(ORDERS)).dropDuplicates(["record_id"]))
 
-    def apply(draft: Draft, batch: Tables) -> None:
-        records = draft.replace("arrived", batch.orders.distinct())
-        if ACCEPTED.name in draft:
-            ids = records.select("record_id")
-            copies = stack(table.read(draft, ids).select("record_id") for table in (ACCEPTED, QUARANTINE))
-            records = draft.replace("unseen", records.join(copies, "record_id", "anti"))
-        ACCEPTED.add(draft, valid_rows(ORDERS, records))
-        QUARANTINE.add(draft, rejected_rows(ORDERS, records))
 
-    return stream.follow("order ingest", [ORDERS], apply)
-
-
-def read_order_ingest(tables: Release) -> DataFrame:
+def read_order_ingest(stream: FeedStream) -> DataFrame:
     """Every record with its ``outcome``: 'accepted' or its reason for rejection. Only accepted ones have a date."""
-    accepted = ACCEPTED.read(tables).withColumn("reason", F.lit("accepted"))
-    records = stack([accepted, QUARANTINE.read(tables).drop("order_date")])
+    tables = stream.tables()
+    accepted = tables.read(ACCEPTED).withColumn("reason", F.lit("accepted"))
+    records = stack([accepted, tables.read(QUARANTINE).drop("order_date")])
     return records.select("record_id", *ORDERS.columns, F.col("reason").alias("outcome"))

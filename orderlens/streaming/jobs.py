@@ -3,35 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.sources.parquet import read_shop
-from orderlens.sources.releases import Release
 from orderlens.streaming import alerts, customers, ingest, revenue
 from orderlens.streaming.runner import FeedStream
 
 
-@dataclass(frozen=True)
-class StreamJob:
+class StreamJob(NamedTuple):
     """The function that starts a job, and the one that reads the table it keeps."""
 
-    starter: Callable[..., StreamingQuery]
-    read: Callable[[Release], DataFrame]
-    uses_stored_tables: bool = True
+    start: Callable[[FeedStream], None]
+    read: Callable[[FeedStream], DataFrame]
 
-    def start(self, stream: FeedStream, stored_dir: str) -> StreamingQuery:
-        if self.uses_stored_tables:
-            return self.starter(stream, read_shop(stream.spark, stored_dir))
-        return self.starter(stream)
+    def run(self, stream: FeedStream) -> DataFrame:
+        """Run the job until it ends, and return its table."""
+        self.start(stream)
+        stream.wait()
+        return self.read(stream)
 
 
 STREAMS = {
-    "order_ingest": StreamJob(ingest.start_order_ingest, ingest.read_order_ingest, uses_stored_tables=False),
+    "order_ingest": StreamJob(ingest.start_order_ingest, ingest.read_order_ingest),
     "status_breakdown": StreamJob(revenue.start_status_breakdown, revenue.read_status_breakdown),
-    "monthly_revenue": StreamJob(revenue.start_monthly_revenue, revenue.read_monthly_revenue, uses_stored_tables=False),
+    "monthly_revenue": StreamJob(revenue.start_monthly_revenue, revenue.read_monthly_revenue),
     "trending_products": StreamJob(revenue.start_trending_products, revenue.read_trending_products),
     "customer_activity": StreamJob(customers.start_customer_activity, customers.read_customer_activity),
     "cohort_retention": StreamJob(customers.start_cohort_retention, customers.read_cohort_retention),

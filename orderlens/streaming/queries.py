@@ -2,68 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.model import Tables
-from orderlens.sources.parquet import read_shop
-from orderlens.sources.releases import Release
 from orderlens.sources.scratch import scratch_folder
-from orderlens.streaming import alerts, customers, ingest, revenue
+from orderlens.streaming.jobs import STREAMS
 from orderlens.streaming.runner import FeedStream
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order record once, accepted or quarantined."""
-    tables = _catch_up(spark, data_dir, ingest.start_order_ingest)
-    return ingest.read_order_ingest(tables)
+    return _catch_up(spark, data_dir, "order_ingest")
 
 
 def stream_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per current status."""
-    tables = _catch_up(spark, data_dir, revenue.start_status_breakdown, read_shop(spark, data_dir))
-    return revenue.read_status_breakdown(tables)
+    return _catch_up(spark, data_dir, "status_breakdown")
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue of the orders and lines in the feeds."""
-    tables = _catch_up(spark, data_dir, revenue.start_monthly_revenue)
-    return revenue.read_monthly_revenue(tables)
+    return _catch_up(spark, data_dir, "monthly_revenue")
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most ordered products of every seven days."""
-    tables = _catch_up(spark, data_dir, revenue.start_trending_products, read_shop(spark, data_dir))
-    return revenue.read_trending_products(tables)
+    return _catch_up(spark, data_dir, "trending_products")
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current order counts and last completed order."""
-    tables = _catch_up(spark, data_dir, customers.start_customer_activity, read_shop(spark, data_dir))
-    return customers.read_customer_activity(tables)
+    return _catch_up(spark, data_dir, "customer_activity")
 
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort retention after all signups and orders."""
-    tables = _catch_up(spark, data_dir, customers.start_cohort_retention, read_shop(spark, data_dir))
-    return customers.read_cohort_retention(tables)
+    return _catch_up(spark, data_dir, "cohort_retention")
 
 
 def stream_orders_missing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders that got no line within an hour."""
-    tables = _catch_up(spark, data_dir, alerts.start_orders_missing_lines, read_shop(spark, data_dir))
-    return alerts.read_orders_missing_lines(tables)
+    return _catch_up(spark, data_dir, "orders_missing_lines")
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of orders that one customer placed in quick succession."""
-    tables = _catch_up(spark, data_dir, alerts.start_order_bursts, read_shop(spark, data_dir))
-    return alerts.read_order_bursts(tables)
+    return _catch_up(spark, data_dir, "order_bursts")
 
 
-def _catch_up(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *stored: Tables) -> Release:
-    stream = FeedStream(spark, data_dir, scratch_folder(spark, "stream"))
-    start(stream, *stored).awaitTermination()
-    return stream.tables()
+def _catch_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return STREAMS[job].run(FeedStream(spark, data_dir, scratch_folder(spark, "stream")))

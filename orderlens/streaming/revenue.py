@@ -2,98 +2,102 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.feeds.versions import FIRST
 from orderlens.functions.dates import month_label, month_of, utc_day
-from orderlens.functions.money import TOTAL, line_amount, money_as_double
+from orderlens.functions.money import CENT, line_amount, money_as_double
 from orderlens.measures import is_completed
-from orderlens.model import ORDER_ITEMS, ORDERS, Tables
+from orderlens.model import ORDER_ITEMS, ORDERS
 from orderlens.operators.frames import stack
 from orderlens.revenue.statuses import with_status_shares
-from orderlens.sources.releases import Draft, Release
-from orderlens.streaming.ledgers import SIGN, Results, Totals, Versions
+from orderlens.sources.parquet import read_shop
 from orderlens.streaming.runner import FeedStream
+from orderlens.streaming.state import SIGN, array_sum, changes_of, current_rows, derived_changes, version_changes
 
-STATUS_COUNTS = Totals("status_counts", ["status"], order_count="long")
-ORDER_TOTALS = Totals("order_totals", ["order_id"], amount=TOTAL, line_count="long")
-MONTHS = Totals("months", ["month"], revenue=TOTAL, orders="long")
-PRODUCT_DAYS = Totals("product_days", ["day", "product_id"], units="long", amount=TOTAL, line_count="long")
-TRENDING = Results(
-    "trending_products", ["period_start", "rank_in_period", "product_id", "product_name", "units", "amount"]
-)
 
-
-def start_status_breakdown(stream: FeedStream, shop: Tables) -> StreamingQuery:
+def start_status_breakdown(stream: FeedStream) -> None:
     """Count the stored and incoming orders under their current status, moving an order when that changes."""
+    stream.claim("status breakdown")
+    orders = changes_of(ORDERS, version_changes({ORDERS: stream.versions(ORDERS, with_stored=True)}))
+    counts = orders.groupBy("status").agg(F.sum(SIGN).alias("order_count"))
+    stream.publish("status_breakdown", counts, lambda batch: with_status_shares(batch.where("order_count > 0")))
 
-    def apply(draft: Draft, batch: Tables) -> None:
-        orders = Versions(ORDERS).receive(draft, batch, shop).changes()
-        STATUS_COUNTS.add(draft, orders.withColumnRenamed(SIGN, "order_count"))
-        draft.replace("status_breakdown", with_status_shares(STATUS_COUNTS.read(draft)))
-
-    return stream.follow("status breakdown", [ORDERS], apply)
 
+def read_status_breakdown(stream: FeedStream) -> DataFrame:
+    return stream.tables().read("status_breakdown").orderBy(F.desc("order_count"), "status")
 
-def read_status_breakdown(tables: Release) -> DataFrame:
-    return tables.read("status_breakdown").orderBy(F.desc("order_count"), "status")
 
-
-def start_monthly_revenue(stream: FeedStream) -> StreamingQuery:
+def start_monthly_revenue(stream: FeedStream) -> None:
     """Sum the sales in the order and line feeds per month, taking back what is cancelled or corrected.
 
     Lines are totalled per order id whether or not the order has come, so the two may arrive in any order.
     """
-    sign = F.col(SIGN)
 
-    def apply(draft: Draft, batch: Tables) -> None:
-        orders = Versions(ORDERS).receive(draft, batch)
-        lines = Versions(ORDER_ITEMS).receive(draft, batch).changes()
-        totals = ORDER_TOTALS.add(draft, lines.withColumns({"amount": sign * line_amount(), "line_count": sign}))
-        touched = stack(entry.added.select("order_id") for entry in (orders, totals))
-        sold = orders.changes(touched).where(is_completed()).join(totals.changes(touched), ["order_id", SIGN])
-        effects = {"month": month_of("order_date"), "revenue": sign * F.col("amount"), "orders": sign}
-        MONTHS.add(draft, sold.withColumns(effects))
-        draft.replace("monthly_revenue", money_as_double(MONTHS.read(draft)).withColumn("month", month_label("month")))
+    def sale(totals: Column) -> Column:
+        sold = F.struct(F.array_max(totals["month"]).alias("month"), array_sum(totals["cents"]).alias("cents"))
+        return F.filter(F.array(sold), lambda order: order["month"].isNotNull() & (array_sum(totals["lines"]) > 0))
+
+    def report(months: DataFrame) -> DataFrame:
+        revenue = (F.col("cents") * CENT).alias("revenue")
+        return money_as_double(months.where("orders > 0").select(month_label("month"), revenue, "orders"))
 
-    return stream.follow("monthly revenue", [ORDERS, ORDER_ITEMS], apply)
+    stream.claim("monthly revenue")
+    versions = {table: stream.versions(table) for table in (ORDERS, ORDER_ITEMS)}
+    changes = stream.append("version_changes", version_changes(versions))
+    completed = changes_of(ORDERS, changes).where(is_completed())
+    effects = [
+        completed.withColumns({"month": month_of("order_date"), "orders": F.lit(1)}),
+        changes_of(ORDER_ITEMS, changes).withColumns({"cents": line_amount() * 100, "lines": F.lit(1)}),
+    ]
+    sales = derived_changes(stack(effects), ["order_id"], ["month"], ["orders", "cents", "lines"], sale)
+    months = sales.groupBy("month").agg(F.sum(F.col(SIGN) * F.col("cents")).alias("cents"), F.sum(SIGN).alias("orders"))
+    stream.publish("monthly_revenue", months, report)
 
 
-def read_monthly_revenue(tables: Release) -> DataFrame:
-    return tables.read("monthly_revenue").orderBy("month")
+def read_monthly_revenue(stream: FeedStream) -> DataFrame:
+    return stream.tables().read("monthly_revenue").orderBy("month")
 
 
-def start_trending_products(stream: FeedStream, shop: Tables, days: int = 7, n: int = 10) -> StreamingQuery:
+def start_trending_products(stream: FeedStream, days: int = 7, n: int = 10, shards: int = 16) -> None:
     """Rank the ``n`` most ordered products in every period of ``days`` UTC days; a new one starts each day.
 
-    A line counts once, in its first version. A batch ranks again only the periods that it touches.
+    A line counts once, in its first version. A period's products are dealt over ``shards`` state rows, whose
+    leaders then meet in one. Allow a shard for every hundred thousand products that sell in a period.
     """
-    sign, day, start = F.col(SIGN), F.col("day"), F.col("period_start")
-    period_of_day = F.explode(F.sequence(day - (days - 1), day)).alias("period_start")
-    rank = F.row_number().over(Window.partitionBy(start).orderBy(F.desc("units"), "product_id"))
-
-    def apply(draft: Draft, batch: Tables) -> None:
-        lines = Versions(ORDER_ITEMS, FIRST).receive(draft, batch).changes()
-        effects = {"units": sign.cast("long") * F.col("quantity"), "amount": sign * line_amount(), "line_count": sign}
-        changed = PRODUCT_DAYS.add(draft, lines.withColumns({"day": utc_day("changed_at"), **effects})).added
-        periods = draft.replace("touched_periods", changed.select(day).distinct().select(period_of_day).distinct())
-        their_days = periods.select(F.explode(F.sequence(start, start + (days - 1))).alias("day"))
-        best = (
-            PRODUCT_DAYS.read(draft, their_days)
-            .select(period_of_day, "product_id", "units", "amount")
-            .join(periods, "period_start", "semi")
-            .groupBy(start, "product_id")
-            .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= n)
-            .withColumn("rank_in_period", F.col("rank").cast("long"))
-        )
-        TRENDING.restate(draft, periods, best.join(shop.products, "product_id", "left"))
-
-    return stream.follow(f"top {n} products over {days} days", [ORDER_ITEMS], apply)
-
-
-def read_trending_products(tables: Release) -> DataFrame:
-    return money_as_double(TRENDING.read(tables))
+    figures = ["units", "cents", "lines"]
+
+    def leaders(totals: Column) -> Column:
+        keyed = F.transform(totals, lambda row: F.struct(-row["units"], row["product_id"], row.alias("row")))
+        return F.slice(F.sort_array(keyed), 1, n)["row"]
+
+    def ranked(totals: Column) -> Column:
+        return F.transform(leaders(totals), lambda row, place: row.withField("rank_in_period", place + 1))
+
+    stream.claim(f"top {n} products over {days} days in {shards} shards")
+    changes = stream.append("version_changes", version_changes({ORDER_ITEMS: stream.versions(ORDER_ITEMS)}, min))
+    day = F.unix_date(utc_day("changed_at"))
+    effects = (
+        changes_of(ORDER_ITEMS, changes)
+        .withColumns({"units": F.col("quantity"), "cents": line_amount() * 100, "lines": F.lit(1)})
+        .withColumn("shard", F.pmod(F.xxhash64("product_id"), F.lit(shards)))
+        .withColumn("period", F.explode(F.sequence(day - (days - 1), day)))
+    )
+    shard_leaders = derived_changes(effects, ["period", "shard"], ["product_id"], figures, leaders, ids_per_row=1)
+    finalists = stream.append("shard_leaders", shard_leaders)
+    ranking = derived_changes(finalists, ["period"], ["product_id"], figures, ranked, ids_per_row=1)
+    stream.append("trending_products", ranking)
+
+
+def read_trending_products(stream: FeedStream) -> DataFrame:
+    """The ranking, under the products' present names."""
+    products = read_shop(stream.spark, stream.stored_dir).products
+    ranking = current_rows(stream.tables().read("trending_products")).join(products, "product_id", "left")
+    return ranking.select(
+        F.date_from_unix_date("period").alias("period_start"),
+        F.col("rank_in_period").cast("long"),
+        "product_id",
+        "product_name",
+        F.col("units").cast("long"),
+        (F.col("cents") * CENT).cast("double").alias("amount"),
+    )

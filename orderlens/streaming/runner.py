@@ -1,89 +1,141 @@
-"""Reading the feeds' files as a stream, and applying each micro-batch exactly once."""
+"""The sources and sinks of a streaming job, which is a chain of queries that each have a checkpoint."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlens.model import Table, Tables, schema_of
+from orderlens.feeds.validation import valid_rows
+from orderlens.model import Table, schema_of
 from orderlens.operators.frames import stack
+from orderlens.session import session_settings
 from orderlens.sources.files import Location
-from orderlens.sources.parquet import feed_path, verify_schema
-from orderlens.sources.releases import Draft, Release, current_release
+from orderlens.sources.parquet import feed_path, stored_path, verify_schema
+from orderlens.sources.releases import Publisher, Release, current_release
 
 # Spark skips files that are a week older than the newest one, unless told otherwise.
 KEEP_OLD_FILES = "36500d"
+# Spark warns against an aggregate after custom state because a watermark could drop rows. There is none here.
+CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
-@dataclass(frozen=True)
 class FeedStream:
     """Where one streaming job reads and writes, and at what pace.
 
-    With ``every``, such as "5 minutes", the job runs until it is stopped. Without, it catches up with
-    the files that are there and ends. Either way it resumes where it left off. Its tables first appear
-    with the first feed file.
+    With ``every``, such as "5 minutes", the job's queries run side by side until they are stopped. Without, each
+    in turn catches up with the files that are there, and ends. Either way they resume where they left off.
+    Of the releases that it publishes while it runs, a job frees all but the newest ``keep``.
     """
 
-    spark: SparkSession
-    feed_dir: str
-    output_dir: str
-    every: str | None = None
-    files_per_batch: int = 1000
-
-    def rows(self, table: Table) -> DataFrame:
-        """A feed as a streaming DataFrame, whether it is a folder of files or a single one."""
-        path = feed_path(self.feed_dir, table)
-        feed = Location(self.spark, path)
-        awaits_first_file = feed.exists() and all(name.startswith(("_", ".")) for name in feed.names())
-        if not awaits_first_file:
-            verify_schema(self.spark, path, table.feed_types)
-        reader = self.spark.readStream.schema(schema_of(table.feed_types))
-        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=KEEP_OLD_FILES)
-        # The file source takes a single file only when it is named by a pattern.
-        folder, name = path.rsplit("/", 1)
-        return reader.parquet(f"{folder}/{{{name}}}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed_dir: str,
+        output_dir: str,
+        stored_dir: str | None = None,
+        every: str | None = None,
+        files_per_batch: int = 1000,
+        keep: int = 10,
+    ):
+        self.spark, self.feed_dir, self.output_dir = spark, feed_dir, output_dir
+        self.stored_dir = stored_dir or feed_dir
+        self.queries: list[StreamingQuery] = []
+        self._every, self._files_per_batch = every, files_per_batch
+        self._publisher = Publisher(spark, output_dir, keep)
+        self._checkpoints = Location(spark, f"{output_dir}/_checkpoints")
+        self._job = ""
+        self._has_input = False
+
+    def claim(self, job: str) -> None:
+        """Name the job and its parameters, so that it never continues the state of another."""
+        latest = self.tables()
+        if latest.number and not (self._checkpoints.exists() and latest.notes.get("job") == job):
+            raise FileExistsError(f"{self.output_dir} holds tables but no checkpoint of '{job}'; use a new folder")
+        self._job = job
 
-    def follow(self, job: str, tables: Sequence[Table], apply: Callable[[Draft, Tables], None]) -> StreamingQuery:
-        """Call ``apply`` with each micro-batch of the tables' feeds, which advance under one checkpoint."""
+    def feed(self, table: Table) -> DataFrame:
+        """A feed's raw rows, whether it is a folder of files or a single one."""
+        return self._files(feed_path(self.feed_dir, table), table.feed_types, maxFilesPerTrigger=self._files_per_batch)
 
-        def split(draft: Draft, batch: DataFrame) -> None:
-            apply(draft, Tables(lambda table: batch.dropna(subset=table.name).select(f"{table.name}.*")))
+    def stored(self, table: Table) -> DataFrame:
+        """A stored table as a stream. It arrives whole in the first batch, feed or no feed, and is not read again."""
+        return self._files(stored_path(self.spark, self.stored_dir, table), table.types, recursiveFileLookup=True)
 
-        feeds = stack(self.rows(table).select(F.struct("*").alias(table.name)) for table in tables)
-        return self.start(job, feeds, split)
+    def versions(self, table: Table, with_stored: bool = False) -> DataFrame:
+        """A feed's valid rows, and optionally the stored ones, which have no ``changed_at``."""
+        incoming = valid_rows(table, self.feed(table))
+        return stack([incoming, self.stored(table)]) if with_stored else incoming
 
-    def start(self, job: str, rows: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
-        """Publish what ``apply`` writes for each micro-batch of new or updated rows as one release.
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append the rows to a table exactly once, and return that table as a stream for the next query."""
+        path = f"{self.output_dir}/{name}"
+        self._start(name, rows.writeStream.format("parquet").option("path", path), rows)
+        return self.spark.readStream.schema(rows.schema).option("maxFileAge", KEEP_OLD_FILES).parquet(path)
 
-        The release records the batch's id. After a stop Spark offers its last batch again: if that was
-        published it is skipped, and if not, nothing of it is visible and it is simply redone.
-        ``job`` names the job and its parameters, so that one never continues the state of another.
-        """
-        checkpoint = Location(self.spark, f"{self.output_dir}/_checkpoint")
-        latest = self.tables()
-        if latest.number and not (checkpoint.exists() and latest.notes.get("job") == job):
-            raise FileExistsError(f"{self.output_dir} holds tables but no checkpoint of '{job}'; use a new folder")
+    def append_updates(self, name: str, rows: DataFrame) -> None:
+        """Append each updated row of an aggregate to a table. After a stop, a row may be appended twice."""
+
+        def write(batch: DataFrame, _: int) -> None:
+            batch.write.parquet(f"{self.output_dir}/{name}", mode="append")
 
-        def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            nonlocal latest
-            if batch_id == latest.notes.get("batch_id"):
-                # Spark's own state advances only when the batch is computed.
-                batch.write.format("noop").mode("append").save()
-                return
-            draft = Draft(latest)
-            apply(draft, batch)
-            draft.notes.update(job=job, batch_id=batch_id)
-            draft.commit()
-            latest = draft
-
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=checkpoint.path)
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(write), rows)
+
+    def publish(self, name: str, totals: DataFrame, report: Callable[[DataFrame], DataFrame]) -> None:
+        """After every batch, replace a table by the ``report`` of a small aggregate."""
+
+        def replace(batch: DataFrame, _: int) -> None:
+            with self._publisher.publish() as draft:
+                draft.notes["job"] = self._job
+                # Stored first: the state advances when the batch is computed, which must happen once and in full.
+                draft.replace(name, report(draft.replace(f"{name}_totals", batch)))
+
+        if not self._has_input and name not in self.tables():
+            self._checkpoints.create_folder()
+            replace(self.spark.createDataFrame([], totals.schema), -1)
+        self._start(name, totals.writeStream.outputMode("complete").foreachBatch(replace))
 
     def tables(self) -> Release:
-        """The job's tables after its last complete batch."""
+        """The job's tables as they are now."""
         return current_release(self.spark, self.output_dir)
+
+    def catch_up(self) -> None:
+        """Wait until all files that have arrived have passed through the running queries."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def wait(self) -> None:
+        """Wait until a query ends, raising its error if it failed, and stop the others."""
+        try:
+            while not any(query.awaitTermination(1) for query in self.queries):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def _files(self, path: str, types: dict[str, str], **options: int) -> DataFrame:
+        location = Location(self.spark, path)
+        awaits_first_file = location.exists() and all(name.startswith(("_", ".")) for name in location.names())
+        if not awaits_first_file:
+            verify_schema(self.spark, path, types)
+            self._has_input = True
+        reader = self.spark.readStream.schema(schema_of(types)).options(maxFileAge=KEEP_OLD_FILES, **options)
+        # The file source takes a single file only when it is named by a pattern.
+        folder, name = path.rsplit("/", 1)
+        return reader.parquet(f"{folder}/{{{name}}}")
+
+    def _start(self, name: str, writer: DataStreamWriter, appended: DataFrame | None = None) -> None:
+        if appended is not None and name not in self.tables():
+            self._checkpoints.create_folder()
+            with self._publisher.publish() as draft:
+                draft.notes["job"] = self._job
+                draft.attach(name, appended.schema)
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        with session_settings(self.spark, CHAINED_STATE):
+            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=(self._checkpoints / name).path))
+        if not self._every:
+            self.queries[-1].awaitTermination()

@@ -1,6 +1,5 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
-from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
@@ -48,19 +47,6 @@ def sorted_rows(frame):
     return sorted(rows(frame), key=lambda row: [(value is not None, value) for value in row])
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -3,7 +3,8 @@
 import pytest
 
 from orderlens.catalog import all_queries, equivalent_sql
-from tests.compare import assert_same_table, duckdb_result, settings
+from orderlens.session import session_settings
+from tests.compare import assert_same_table, duckdb_result
 
 QUERIES = [query for query in all_queries().values() if equivalent_sql(query)]
 
@@ -16,7 +17,7 @@ def check(spark, query, data_dir):
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_on_awkward_rows_in_another_time_zone(spark, awkward_data, query):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         check(spark, query, awkward_data)
 
 

@@ -21,7 +21,7 @@ def test_from_nothing_to_reports(spark, tmp_path, capsys):
     main(["sql", data, "SELECT concat(count(*), ' in the catalog') AS size FROM products"])
     main(["tables", reports])
     printed = capsys.readouterr().out
-    assert "20 in the catalog" in printed and published.paths("status_breakdown")[0] in printed
+    assert "20 in the catalog" in printed and published.path("status_breakdown") in printed
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import month_label, month_of, strict_date, utc_day
 from orderlens.functions.draws import Draws
 from orderlens.functions.money import line_amount, percent
-from tests.compare import rows, settings
+from orderlens.session import session_settings
+from tests.compare import rows
 from tests.shops import BAD_DATES
 
 
@@ -52,7 +53,7 @@ def test_months_count_across_years_and_keep_null(spark):
 
 def test_utc_day_ignores_the_session_time_zone(spark):
     instants = spark.range(-1, 1).select(F.timestamp_micros("id").alias("instant"))
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert rows(instants.select(utc_day("instant"))) == [(date(1969, 12, 31),), (date(1970, 1, 1),)]
 
 

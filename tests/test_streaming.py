@@ -1,5 +1,6 @@
 """Streams must reach the batch answer whatever the arrival order, and survive a stop at any point."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from orderlens.catalog import all_queries, equivalent_sql
 from orderlens.model import ORDER_ITEMS, ORDERS, TABLES
+from orderlens.session import session_settings
 from orderlens.sources.parquet import SchemaError
 from orderlens.sources.releases import Draft, publish
-from orderlens.streaming import ledgers
 from orderlens.streaming.jobs import STREAMS
 from orderlens.streaming.runner import FeedStream
 from tests.compare import assert_same_table, duckdb_result
-from tests.shops import awkward_shop, minute, record, write_rows
+from tests.shops import awkward_shop, minute, record, worked_example, write_rows
 
 
 class Job:
@@ -21,23 +22,27 @@ class Job:
 
     def __init__(self, spark, folder, name, stored=None, **options):
         self.name, self.data_dir = name, f"{folder}/data"
-        self.stream = FeedStream(spark, self.data_dir, f"{folder}/output", **options)
+        self.new_stream = partial(FeedStream, spark, self.data_dir, f"{folder}/output", **options)
+        self.stream = self.new_stream()
         self.deliveries = 0
         for table in TABLES:
             write_rows(f"{self.data_dir}/{table.stored_name}.parquet", table.types, (stored or {}).get(table.name, []))
 
     def deliver(self, table, records):
         self.deliveries += 1
-        write_rows(f"{self.data_dir}/{table.feed_name}.parquet/{self.deliveries}.parquet", table.feed_types, records)
+        hidden = Path(self.data_dir, f"{table.feed_name}.parquet", "_arriving")
+        write_rows(hidden, table.feed_types, records)
+        hidden.rename(hidden.with_name(f"{self.deliveries}.parquet"))
 
     def start(self):
-        return STREAMS[self.name].start(self.stream, self.data_dir)
+        self.stream = self.new_stream()
+        STREAMS[self.name].start(self.stream)
 
     def result(self):
-        return STREAMS[self.name].read(self.stream.tables())
+        return STREAMS[self.name].read(self.stream)
 
     def catch_up(self):
-        self.start().awaitTermination()
+        self.start()
         return sorted(tuple(row.values()) for row in self.result().toArrow().to_pylist())
 
     def assert_equals_batch_answer(self):
@@ -45,24 +50,37 @@ class Job:
         assert_same_table(self.result(), duckdb_result(self.data_dir, statement))
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
+def rows_read_from_files(spark, queries):
+    """The input rows of all Spark jobs that the streaming queries started."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = [tracker.getJobInfo(job) for query in queries for job in tracker.getJobIdsForGroup(query.runId)]
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_with_a_restart_and_a_compaction(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(ledgers, "MERGE_EVERY", 2)
+def test_shuffled_deliveries_with_a_restart(spark, tmp_path, name):
     data = awkward_shop(seed=2)
     job = Job(spark, tmp_path, name, data, files_per_batch=1)
     for parts in ([0], [1, 2]):
         for part in parts:
             for table in TABLES:
                 job.deliver(table, data[table.feed_name][part::3])
-        job.start().awaitTermination()
+        job.start()
         job.assert_equals_batch_answer()
-    assert job.stream.tables().number == 3
+    assert job.stream.queries[0].lastProgress.batchId == 2
 
 
-@pytest.mark.parametrize("name", ["status_breakdown", "orders_missing_lines"])
-def test_stops_just_before_and_just_after_publishing(spark, tmp_path, monkeypatch, name):
+def test_stops_just_before_and_just_after_publishing(spark, tmp_path, monkeypatch):
     data = awkward_shop(seed=3)
-    job = Job(spark, tmp_path, name, data)
+    job = Job(spark, tmp_path, "status_breakdown", data)
     commit = Draft.commit
 
     def stop_before(draft):
@@ -77,10 +95,61 @@ def test_stops_just_before_and_just_after_publishing(spark, tmp_path, monkeypatc
             job.deliver(table, data[table.feed_name][part::2])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
             patch.setattr(Draft, "commit", stop)
-            job.start().awaitTermination()
-    job.start().awaitTermination()
+            job.start()
+    job.start()
     job.assert_equals_batch_answer()
-    assert job.stream.tables().number == 2
+
+
+@pytest.mark.parametrize("name", ["order_ingest", "customer_activity", "orders_missing_lines"])
+def test_a_batch_that_was_written_but_not_recorded_does_not_count_twice(spark, tmp_path, name):
+    data = awkward_shop(seed=3)
+    job = Job(spark, tmp_path, name, data)
+    for part in range(2):
+        for table in (ORDERS, ORDER_ITEMS):
+            job.deliver(table, data[table.feed_name][part::2])
+        job.start()
+        for commit_record in list(tmp_path.glob(f"output/_checkpoints/*/commits/*{part}*")):
+            commit_record.unlink()
+    job.assert_equals_batch_answer()
+
+
+@pytest.mark.parametrize("name", ["status_breakdown", "customer_activity", "orders_missing_lines"])
+def test_a_batch_with_an_old_and_a_new_order_reads_no_more_for_a_larger_table(spark, tmp_path, name):
+    def work(stored_orders):
+        stored = {"orders": [(no, no, "2024-01-01", "completed") for no in range(stored_orders)]}
+        job = Job(spark, tmp_path / str(stored_orders), name, stored)
+        for table in (ORDERS, ORDER_ITEMS):
+            job.deliver(table, [])
+        job.start()
+        job.deliver(ORDERS, [record(no, 0, no, no, "2026-01-31", "returned") for no in (0, 10**9)])
+        job.start()
+        batches = [batch for query in job.stream.queries for batch in query.recentProgress]
+        state_rows = sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators)
+        return rows_read_from_files(spark, job.stream.queries), state_rows
+
+    assert (0, 0) < work(20_000) == work(100) < (20, 0)
+
+
+def test_the_stored_state_is_published_before_the_first_feed_file(spark, tmp_path):
+    job = Job(spark, tmp_path, "status_breakdown", worked_example())
+    Path(job.data_dir, "order_feed.parquet").mkdir()
+    assert job.catch_up() == [("cancelled", 1, 7.69), ("completed", 11, 84.62), ("returned", 1, 7.69)]
+
+
+def test_a_running_job_frees_the_releases_that_it_has_superseded(spark, tmp_path):
+    job = Job(spark, tmp_path, "monthly_revenue", every="100 milliseconds", keep=1)
+    for table in (ORDERS, ORDER_ITEMS):
+        Path(job.data_dir, f"{table.feed_name}.parquet").mkdir()
+    job.start()
+    try:
+        assert job.result().collect() == []
+        job.deliver(ORDER_ITEMS, [record(1, 0, 1, 7, 9, 2, "1.25")])
+        job.deliver(ORDERS, [record(1, 0, 7, 1, "2026-01-31", "completed")])
+        job.stream.catch_up()
+    finally:
+        job.stream.stop()
+    assert job.result().collect() == [("2026-01", 2.5, 1)]
+    assert len(list(tmp_path.glob("output/0*"))) == len(list(tmp_path.glob("output/_releases/*.json"))) == 1
 
 
 def test_a_late_order_joins_two_runs_and_an_earlier_version_splits_them_again(spark, tmp_path):
@@ -101,27 +170,16 @@ def test_a_running_job_lifts_the_flag_when_a_timely_line_arrives_late(spark, tmp
     job = Job(spark, tmp_path, "orders_missing_lines", every="100 milliseconds")
     job.deliver(ORDERS, [record(no, 0, no, 1, "2026-01-31", "cancelled") for no in (1, 2)])
     job.deliver(ORDER_ITEMS, [])
-    query = job.start()
+    job.start()
     try:
-        query.processAllAvailable()
+        job.stream.catch_up()
         assert {row.order_id for row in job.result().collect()} == {1, 2}
         lines = [record(1, 60, 1, 1, 9, 1, "1.00"), record(2, 61, 2, 2, 9, 1, "1.00")]
-        write_rows(tmp_path / "lines.parquet", ORDER_ITEMS.feed_types, lines)
-        Path(job.data_dir, "order_item_feed.parquet", "lines.parquet").hardlink_to(tmp_path / "lines.parquet")
-        query.processAllAvailable()
+        job.deliver(ORDER_ITEMS, lines)
+        job.stream.catch_up()
         assert {row.order_id for row in job.result().collect()} == {2}
     finally:
-        query.stop()
-
-
-def test_parts_stay_few_and_are_seldom_rewritten():
-    parts, rewritten = [], 0
-    for batch in range(1, 4096):
-        parts.append(1)
-        if (merged := ledgers.parts_to_merge(batch)) > 1:
-            parts[-merged:] = [sum(parts[-merged:])]
-            rewritten += parts[-1]
-    assert parts == [size for size in (512, 64, 8, 1) for _ in range(7)] and rewritten < 3 * 4096
+        job.stream.stop()
 
 
 def test_a_missing_feed_is_an_error(spark, tmp_path):
@@ -139,7 +197,7 @@ def test_a_feed_without_a_column_is_an_error(spark, tmp_path):
 def test_a_job_can_start_before_the_first_file(spark, tmp_path):
     job = Job(spark, tmp_path, "order_ingest")
     Path(job.data_dir, "order_feed.parquet").mkdir()
-    job.start().awaitTermination()
+    job.start()
     job.deliver(ORDERS, [record(1, 0, 7, 1, "", "completed")])
     assert job.catch_up() == [(1, 7, 1, None, "completed", "bad_date")]
 
@@ -148,7 +206,7 @@ def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):
     job = Job(spark, tmp_path, "order_ingest")
     job.deliver(ORDERS, [])
     with publish(spark, job.stream.output_dir) as draft:
-        draft.notes.update(job="order ingest", batch_id=0)
+        draft.notes.update(job="order ingest")
     with pytest.raises(FileExistsError, match="no checkpoint"):
         job.start()
 
