@@ -1,72 +1,115 @@
-"""A stored monthly revenue table that is restated from the feeds instead of being rebuilt."""
+"""A stored monthly revenue table that is restated from each delivery instead of being rebuilt.
+
+Beside the table, its release holds the feed versions that it reflects and the stored tables do not yet, and a
+checksum of all the rows behind it. Deliveries may then come in any order, be replayed, and be merged into the
+stored tables at any time after their refresh.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.feeds.versions import upsert, winning_versions
+from orderlens.feeds.versions import STAMP, best_versions, is_newer, upsert, winning_versions, with_merged_stamp
 from orderlens.functions.dates import month_label
 from orderlens.functions.money import TOTAL, money_as_double
-from orderlens.model import ORDER_ITEMS, ORDERS, Tables
+from orderlens.model import ORDER_ITEMS, ORDERS, Table, Tables
 from orderlens.operators.frames import concurrently, stack
 from orderlens.revenue.monthly import monthly_totals
 from orderlens.sources.releases import publish
 from orderlens.sources.scratch import materialize
 
 CURRENT = "monthly_revenue"
-BASELINE = "monthly_revenue_baseline"
+CHECKSUM = "monthly_revenue_checksum"
+SOURCES = (ORDERS, ORDER_ITEMS)
+
+
+class OutOfStepError(RuntimeError):
+    """The stored tables hold changes that the monthly table has not seen."""
 
 
 def build_monthly_revenue(shop: Tables, output_dir: str) -> DataFrame:
-    """Publish the monthly table of the stored data, and keep it as the baseline of later refreshes."""
+    """Publish the monthly table of the stored data."""
     with publish(shop.orders.sparkSession, output_dir) as draft:
-        return draft.replace(CURRENT, draft.replace(BASELINE, _months(shop))).orderBy("month")
+        for table in SOURCES:
+            draft.drop(_unmerged_name(table))
+        draft.notes[CHECKSUM] = _checksum(shop)
+        return draft.replace(CURRENT, _months(shop)).orderBy("month")
 
 
 def refresh_monthly_revenue(shop: Tables, feeds: Tables, output_dir: str) -> DataFrame:
-    """Restate the months that the feeds touch, and list every month before and after.
+    """Restate the months that the feeds touch, and list every month as ``shop`` has it and as it is now.
 
-    Only the touched orders are summed: what they added to a month is taken out, and what they add now
-    is put in. The difference is applied to the baseline, so a repeated refresh does not count it twice.
-    ``shop`` must be the data that the baseline was built from.
+    Only the touched orders are summed: what they added to a month is taken out, and what they add now is put in.
+    Raises ``OutOfStepError``, and changes nothing, if ``shop`` has changed by anything but deliveries that were
+    refreshed here. The table must then be built again.
     """
-    before, after = _touched_orders(shop, feeds)
-    taken_out = _months(before).withColumns({"revenue": -F.col("revenue"), "orders": -F.col("orders")})
-    with publish(shop.orders.sparkSession, output_dir) as draft:
-        baseline = draft.read(BASELINE)
-        restated = draft.replace(
-            CURRENT,
-            stack([baseline, taken_out, _months(after)])
-            .groupBy("month")
-            .agg(F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum("orders").alias("orders"))
-            .where(F.col("orders") > 0),
-        )
-
-    comparison = baseline.toDF("month", "revenue_before", "orders_before").join(
-        restated.toDF("month", "revenue_after", "orders_after"), "month", "full"
-    )
-    comparison = comparison.withColumns({figure: F.zeroifnull(figure) for figure in comparison.columns[1:]})
-    changed = (F.col("revenue_before") != F.col("revenue_after")) | (F.col("orders_before") != F.col("orders_after"))
-    return money_as_double(comparison.withColumn("changed", changed)).orderBy("month")
+    spark = shop.orders.sparkSession
+    with publish(spark, output_dir) as draft:
+        published = draft.read(CURRENT)
+
+        def receive(table: Table) -> tuple[DataFrame, DataFrame]:
+            """The versions that are newer than the stored rows, without and with this delivery."""
+            name, offered = _unmerged_name(table), winning_versions(table, feeds[table])
+            earlier = _unmerged(table, shop, draft.read(name)) if name in draft else offered.limit(0)
+            return earlier, draft.replace(name, _unmerged(table, shop, best_versions(table, stack([earlier, offered]))))
+
+        earlier, latest = (dict(zip(SOURCES, side)) for side in zip(*concurrently(spark, receive, SOURCES)))
+        stored = _touched_orders(shop, latest[ORDERS], latest[ORDER_ITEMS])
+        reflected = Tables(lambda table: upsert(table, stored[table], earlier[table]))
+        updated = Tables(lambda table: upsert(table, stored[table], latest[table]))
+
+        whole, touched, was, now = concurrently(spark, _checksum, [shop, stored, reflected, updated])
+        if whole ^ touched ^ was != draft.notes.get(CHECKSUM):
+            raise OutOfStepError(f"{output_dir} does not reflect these stored tables; build the monthly table again")
+        draft.notes[CHECKSUM] = whole ^ touched ^ now
+
+        taken_out = _months(reflected).withColumns({"revenue": -F.col("revenue"), "orders": -F.col("orders")})
+        remainder = materialize(stack([published, taken_out]), "untouched-months")
+        restated = draft.replace(CURRENT, _added_up(remainder, _months(updated)))
+    return _comparison(_added_up(remainder, _months(stored)), restated)
+
 
+def _unmerged(table: Table, shop: Tables, versions: DataFrame) -> DataFrame:
+    return with_merged_stamp(table, shop, versions).where(is_newer()).select(*table.columns, *STAMP)
 
-def _touched_orders(shop: Tables, feeds: Tables) -> tuple[Tables, Tables]:
-    """The orders that change, or gain, lose or change a line, with their lines: as stored, and as updated."""
+
+def _touched_orders(shop: Tables, new_orders: DataFrame, new_lines: DataFrame) -> Tables:
+    """The stored orders that change, or gain, lose or change a line, with their stored lines."""
     spark = shop.orders.sparkSession
-    new_orders, new_lines = concurrently(
-        spark, lambda table: materialize(winning_versions(table, feeds[table]), "incoming"), [ORDERS, ORDER_ITEMS]
-    )
     replaced_lines = shop.order_items.join(new_lines, "order_item_id", "semi")
     touched = materialize(
         stack(rows.select("order_id") for rows in (new_orders, new_lines, replaced_lines)).distinct(), "touched"
     )
     orders, lines = concurrently(
-        spark, lambda table: materialize(shop[table].join(touched, "order_id", "semi"), "stored"), [ORDERS, ORDER_ITEMS]
+        spark, lambda table: materialize(shop[table].join(touched, "order_id", "semi"), "stored"), SOURCES
     )
-    updated = Tables.of(orders=upsert(ORDERS, orders, new_orders), order_items=upsert(ORDER_ITEMS, lines, new_lines))
-    return Tables.of(orders=orders, order_items=lines), updated
+    return Tables.of(orders=orders, order_items=lines)
+
+
+def _checksum(shop: Tables) -> int:
+    """The exclusive or of the hashes of all orders and lines, so that some rows' share can be swapped for others'."""
+    hashes = stack(shop[table].select(F.xxhash64(*table.columns).alias("hash")) for table in SOURCES)
+    return hashes.agg(F.bit_xor("hash")).first()[0] or 0
 
 
 def _months(shop: Tables) -> DataFrame:
     return monthly_totals(shop).withColumn("month", month_label("month"))
+
+
+def _added_up(*months: DataFrame) -> DataFrame:
+    figures = F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum("orders").alias("orders")
+    return stack(months).groupBy("month").agg(*figures).where(F.col("orders") > 0)
+
+
+def _comparison(before: DataFrame, after: DataFrame) -> DataFrame:
+    comparison = before.toDF("month", "revenue_before", "orders_before").join(
+        after.toDF("month", "revenue_after", "orders_after"), "month", "full"
+    )
+    comparison = comparison.withColumns({figure: F.zeroifnull(figure) for figure in comparison.columns[1:]})
+    changed = (F.col("revenue_before") != F.col("revenue_after")) | (F.col("orders_before") != F.col("orders_after"))
+    return money_as_double(comparison.withColumn("changed", changed)).orderBy("month")
+
+
+def _unmerged_name(table: Table) -> str:
+    return f"{CURRENT}_unmerged_{table.name}"
