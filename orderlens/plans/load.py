@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.feeds.validation import quarantine_name, rejected_rows
-from orderlens.feeds.versions import winning_versions
+from orderlens.feeds.versions import STAMP, winning_versions
 from orderlens.model import TABLES, Table, Tables
 from orderlens.operators.frames import concurrently, labelled, row_counts, stack
 from orderlens.quality.constraints import check_own_constraints, violations_per_table, with_known_parents
 from orderlens.sources.parquet import published_tables, read_feeds, write_tables
 from orderlens.sources.releases import current_release, publish
+from orderlens.sources.scratch import discard, materialize
 
 
 def load_dataset(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
@@ -25,7 +26,10 @@ def load_dataset(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFra
 
         def load(table: Table) -> None:
             draft.replace(quarantine_name(table), rejected_rows(table, feeds[table]))
-            draft.replace(table.name, winning_versions(table, feeds[table]).select(table.columns))
+            winners = materialize(winning_versions(table, feeds[table]), "winners")
+            draft.replace(table.name, winners.select(table.columns))
+            draft.replace(table.stamps_name, winners.select(table.key, *STAMP))
+            discard(winners)
 
         concurrently(spark, load, TABLES)
     loaded = published_tables(draft)
@@ -50,8 +54,9 @@ def load_dataset(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFra
 
 
 def replace_tables(offered: Tables, target_dir: str) -> DataFrame:
-    """Replace all four tables, or none if any row breaks a key, null or status constraint.
+    """Replace all four tables, or none if any row breaks a key, null, date or status constraint.
 
+    Dates may be offered as text, and are stored as dates.
     Returns per table the rows offered, their violations, the verdict, and the rows now in the target.
     """
     spark = offered.orders.sparkSession

@@ -23,7 +23,9 @@ WITH offers (attempt, table_name, rows_offered, violations) AS (
     UNION ALL
     SELECT 'feeds', 'customers', count(*),
            5 * count(*) - count(DISTINCT customer_id)
-           - count(customer_name) - count(city) - count(state) - count(signup_date)
+           - count(customer_name) - count(city) - count(state)
+           - count(*) FILTER (strftime(try_cast(signup_date AS DATE), '%Y-%m-%d') = signup_date
+                              AND signup_date LIKE '____-__-__' AND signup_date >= '0001')
     FROM customer_feed
     UNION ALL
     SELECT 'feeds', 'products', count(*),
@@ -33,8 +35,9 @@ WITH offers (attempt, table_name, rows_offered, violations) AS (
     UNION ALL
     SELECT 'feeds', 'orders', count(*),
            4 * count(*) - count(DISTINCT order_id)
-           - count(customer_id) - count(order_date) - count(status)
-           + count(*) FILTER (status NOT IN ('completed', 'cancelled', 'returned'))
+           - count(customer_id) - count(*) FILTER (status IN ('completed', 'cancelled', 'returned'))
+           - count(*) FILTER (strftime(try_cast(order_date AS DATE), '%Y-%m-%d') = order_date
+                              AND order_date LIKE '____-__-__' AND order_date >= '0001')
     FROM order_feed
     UNION ALL
     SELECT 'feeds', 'order_items', count(*),

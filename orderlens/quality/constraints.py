@@ -13,6 +13,7 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import strict_date
 from orderlens.model import ORDERS, STATUSES, TABLES, Table, Tables
 from orderlens.operators.frames import labelled, row_counts, stack
 
@@ -24,6 +25,7 @@ FEED_NAME: Naming = attrgetter("feed_name")
 PRIMARY_KEY = "primary_key"
 NOT_NULL = "not_null"
 STATUS_DOMAIN = "status_domain"
+VALID_DATE = "valid_date"
 FOREIGN_KEY = "foreign_key"
 
 
@@ -50,11 +52,12 @@ def check_status_domain(tables: Tables, name: Naming = PLAIN_NAME) -> DataFrame:
 
 
 def check_own_constraints(tables: Tables, name: Naming = PLAIN_NAME) -> DataFrame:
-    """The key, null and status checks together, in one pass over each table."""
-    return stack(
-        _findings(tables[table], name(table), _key_rules(table) | _null_rules(table) | _status_rules(table))
-        for table in TABLES
-    )
+    """The key, null and status checks, and one of any dates that are text, in one pass over each table."""
+
+    def rules(table: Table) -> dict[tuple[str, str], Column]:
+        return _key_rules(table) | _null_rules(table) | _status_rules(table) | _date_rules(table, tables[table])
+
+    return stack(_findings(tables[table], name(table), rules(table)) for table in TABLES)
 
 
 def check_foreign_keys(tables: Tables, name: Naming = PLAIN_NAME, also_known: Sequence[Tables] = ()) -> DataFrame:
@@ -109,6 +112,11 @@ def _status_rules(table: Table) -> dict[tuple[str, str], Column]:
     return {(STATUS_DOMAIN, "status"): F.count_if(~F.col("status").isin(*STATUSES))} if table is ORDERS else {}
 
 
+def _date_rules(table: Table, rows: DataFrame) -> dict[tuple[str, str], Column]:
+    as_text = [column for column, kind in rows.dtypes if column in table.date_columns and kind == "string"]
+    return {(VALID_DATE, column): F.count(column) - F.count(strict_date(column)) for column in as_text}
+
+
 def _findings(rows: DataFrame, table_name: str, rules: dict[tuple[str, str], Column]) -> DataFrame:
     """Evaluate one aggregate per rule and column in a single pass, and return a row for each."""
     findings = [

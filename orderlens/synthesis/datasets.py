@@ -38,17 +38,17 @@ def build_sample_dataset(
     if any(violations.values()):
         raise ConstraintError(violations)
     written = write_tables(sample, output_dir)
+    findings = validate(written).groupBy("table_name").agg(F.sum("violations").alias("violations"))
 
     def summary(table: Table) -> DataFrame:
         figures = written[table].agg(
             F.count("*").alias("row_count"),
             F.min(table.key).alias("min_id"),
             F.max(table.key).alias("max_id"),
-            F.lit(violations[table.name]).cast("long").alias("violations"),
         )
         return labelled(figures, table_name=table.name)
 
-    return stack(map(summary, TABLES))
+    return stack(map(summary, TABLES)).join(findings, "table_name")
 
 
 def sample_customers(customers: DataFrame, share: Decimal, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -74,6 +74,8 @@ def extract_customer_sample(
         orders = draft.replace("orders", _children_of(customers, shop.orders, "customer_id"))
         draft.replace("order_items", _children_of(orders, shop.order_items, "order_id"))
         draft.replace("products", shop.products)
+        for table in TABLES:
+            draft.drop(table.stamps_name)
 
     extract = published_tables(draft)
     totals = (

@@ -64,12 +64,14 @@ def test_a_refused_load_changes_nothing(spark, example, awkward_data, tmp_path):
     assert content(read_shop(spark, str(tmp_path))) == content(example)
 
 
-def test_odd_date_text_is_stored_as_offered_and_read_as_null(spark, tmp_path):
-    feed = [record(1, 0, 7, 1, "soon", "completed"), record(2, 0, 8, 1, "2026-01-05", "completed")]
+def test_odd_date_text_refuses_a_load_and_good_text_is_stored_as_dates(spark, tmp_path):
+    feed = [record(1, 0, 7, 1, "2026-1-5", "completed"), record(2, 0, 8, 1, "2026-01-05", "completed")]
     target = f"{tmp_path}/target"
-    load.replace_tables(read_feeds(spark, write_data(tmp_path / "feeds", order_feed=feed)), target)
-    assert sorted_rows(current_release(spark, target).read("orders"))[0] == (7, 1, "soon", "completed")
-    assert [row[2] for row in sorted_rows(read_shop(spark, target).orders)] == [None, date(2026, 1, 5)]
+    refused = load.replace_tables(read_feeds(spark, write_data(tmp_path / "odd", order_feed=feed)), target)
+    assert rows(refused.where("table_name = 'orders'")) == [("orders", 2, 1, False, 0)]
+    load.replace_tables(read_feeds(spark, write_data(tmp_path / "good", order_feed=feed[1:])), target)
+    in_files = spark.read.parquet(current_release(spark, target).path("orders"))
+    assert rows(in_files) == [(8, 1, date(2026, 1, 5), "completed")]
 
 
 def test_merging_the_same_feeds_into_their_own_result_changes_nothing(spark, awkward_data, tmp_path):
@@ -154,7 +156,7 @@ def test_clustered_lookups_find_the_same_rows(spark, awkward_data, tmp_path):
 def test_one_month_of_the_mart_can_be_read_alone(spark, example, tmp_path):
     for _ in range(2):
         assert marts.write_order_line_mart(example, str(tmp_path)).count() == 13
-    [folder] = current_release(spark, str(tmp_path)).paths(marts.ORDER_LINES)
+    folder = current_release(spark, str(tmp_path)).path(marts.ORDER_LINES)
     february = spark.read.parquet(f"{folder}/order_month=2024-02-01")
     assert sorted_rows(february.select("order_item_id")) == [(5,), (7,)]
 
