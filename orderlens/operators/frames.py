@@ -21,7 +21,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join on an integer ``key`` that Spark can always split, however many ``rows`` share a key.
+    """An inner, left or anti join on an integer ``key`` that Spark can split, however many ``rows`` share a key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing above
     relies on the join's partitioning. A join next to an aggregate over the same key fails that test. Joining

@@ -11,10 +11,11 @@ from itertools import count, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import skew_join, stack
-from orderlens.sources.scratch import materialize
+from orderlens.operators.frames import stack
+from orderlens.sources.scratch import discard, materialize
 
 STEPS_PER_WRITE = 4
+PATHS_PER_LANE = 100_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -33,7 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         merges.append(materialize(_merge_targets(links, step), "merges"))
-        links = materialize(_contracted(links, merges[-1]), "links")
+        links, contracted = materialize(_contracted(links, merges[-1]), "links"), links
+        if step:
+            discard(contracted)
         if links.isEmpty():
             break
 
@@ -62,41 +65,63 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     Scores add up to 1, and each is within the relative ``tolerance`` of the exact solution. An undirected
     graph has real eigenvalues, so Chebyshev acceleration applies; it needs about a quarter of the steps
     that plain power iteration can take.
+
+    The edges are shuffled and sorted once, a hub's over several lanes. After that only scores move.
     """
     edges = both_ways(links)
-    nodes = materialize(
-        edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")), "nodes"
-    )
+    nodes = edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    nodes = materialize(nodes.withColumn("lanes", F.ceil(F.col("neighbours") / PATHS_PER_LANE)), "nodes")
+    paths = laid_out_paths(edges, nodes).persist()
+    try:
+        paths.count()
+        node_count, state = _converge(paths, nodes, damping, tolerance)
+    finally:
+        paths.unpersist()
+    return nodes.join(state, "node").select("node", "neighbours", (F.col("last_score") / node_count).alias("score"))
+
+
+def laid_out_paths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges, partitioned and sorted for joins on ``node, lane``."""
     # A weightless loop carries a node's own state through a step, so that a step reads the state only once.
     paths = stack([edges, nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))])
+    hubs = materialize(nodes.where("lanes > 1").select("node", "lanes"), "hubs")
+    lane = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), "lanes"))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_lanes = paths.join(hubs, "node", "left").select(*paths.columns, lane.alias("lane"))
+    return in_lanes.repartition(partitions, "node", "lane").sortWithinPartitions("node", "lane")
+
 
+def _converge(paths: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> tuple[int, DataFrame]:
     # Residuals of at most c * strength leave errors of at most c * strength / (1 - damping).
     error_bound = F.max(F.col("last_residual") / F.col("strength")) / (1 - damping)
     converged = error_bound * (1 + tolerance) <= tolerance * F.min(F.col("last_score") / F.col("strength"))
 
-    state = nodes.select("node", "strength", F.lit(1.0).alias("score"), F.lit(1.0).alias("last_score"))
+    state = materialize(nodes.withColumns({"score": F.lit(1.0), "last_score": F.lit(1.0)}), "scores")
     momenta = _chebyshev_momenta(damping)
     while True:
+        stored = state
         for momentum in islice(momenta, STEPS_PER_WRITE):
-            state = _rank_step(paths, state, damping, momentum)
+            state = rank_step(paths, state, damping, momentum)
         state = materialize(state, "scores")
+        discard(stored)
         node_count, done = state.agg(F.count("*"), converged).first()
         if done or not node_count:
-            break
-    return nodes.join(state, "node").select("node", "neighbours", (F.col("last_score") / node_count).alias("score"))
+            return node_count, state
 
 
-def _rank_step(paths: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
+def rank_step(paths: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
     """Pass the scores, scaled to a mean of 1, along the paths once."""
 
     def own(column: str) -> Column:
         return F.max(F.when(F.col("node") == F.col("neighbour"), F.col(column)))
 
     target = 1 - damping + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    to_every_lane = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     return (
-        skew_join(paths, state, "node")
+        paths.join(to_every_lane.hint("merge"), ["node", "lane"])
         .groupBy("neighbour")
         .agg(
+            own("lanes").alias("lanes"),
             own("strength").alias("strength"),
             (own("last_score") + momentum * (target - own("last_score"))).alias("score"),
             own("score").alias("last_score"),

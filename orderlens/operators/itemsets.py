@@ -6,21 +6,20 @@ bulk order. Joins spill to disk and never hold a basket in one place.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.frames import skew_join, stack
 from orderlens.operators.pairs import frequent_pairs
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import discard, materialize
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of ``items``, ascending, that at least ``min_baskets`` baskets hold, with that number as ``baskets``.
 
     ``members`` is a stored or materialized table of distinct ``basket, item`` rows. While sets grow, their items
-    are kept rarest first: a best seller is then only ever looked up, and never has its baskets expanded.
+    are kept rarest first: a best seller is then only ever looked up, and never has its baskets expanded. The
+    baskets that hold a set are carried to the next level, which so needs one lookup however long its sets are.
     """
     per_item = members.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(per_item.where(F.col("baskets") >= min_baskets), "frequent-items")
@@ -36,11 +35,15 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
     members = materialize(_distinct_baskets(members), "distinct-baskets")
     levels = [singles.select(F.array("item").alias("items"), "baskets"), pairs]
-    for size in count(3):
-        candidates = materialize(_extended(levels[-1], pairs, size), "candidates")
-        if candidates.isEmpty():
-            return stack(levels).withColumn("items", F.sort_array("items"))
-        levels.append(materialize(_counted(candidates, members, size).where(F.col("baskets") >= min_baskets), "sets"))
+    candidates = materialize(_extended(pairs, pairs, 3), "candidates")
+    holders = materialize(_pair_holders(candidates.select("items").distinct(), members), "holders")
+    while not candidates.isEmpty():
+        holders, shorter = materialize(_also_holding(holders, candidates, members), "holders"), holders
+        discard(shorter, candidates)
+        counted = holders.groupBy("items").agg(F.sum("copies").alias("baskets"))
+        levels.append(materialize(counted.where(F.col("baskets") >= min_baskets), "sets"))
+        candidates = materialize(_extended(levels[-1], pairs, len(levels) + 1), "candidates")
+    return stack(levels).withColumn("items", F.sort_array("items"))
 
 
 def _distinct_baskets(members: DataFrame) -> DataFrame:
@@ -57,21 +60,26 @@ def _distinct_baskets(members: DataFrame) -> DataFrame:
 
 
 def _extended(sets: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """Sets with one more item, which is frequent both with their last item and with the rest of them."""
+    """Sets with a ``next`` item, which is frequent both with their last item and with the rest of them."""
     items = F.col("items")
     successors = pairs.select(items[0].alias("last"), items[1].alias("next"))
     rest_with_next = F.array_append(F.slice(items, 1, size - 2), F.col("next"))
     return (
         sets.join(successors, items[size - 2] == F.col("last"))
         .join(sets.select(items.alias("frequent")), rest_with_next == F.col("frequent"), "semi")
-        .select(F.array_append(items, F.col("next")).alias("items"))
+        .select("items", "next")
     )
 
 
-def _counted(candidates: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """Start from the baskets of a set's rarest item, and keep those that hold each of the others."""
-    members = members.join(candidates.select(F.explode("items").alias("item")), "item", "semi")
-    holding = candidates.withColumn("item", F.col("items")[0]).join(members, "item")
-    for position in range(1, size):
-        holding = holding.withColumn("item", F.col("items")[position]).join(members, ["basket", "item"], "semi")
-    return holding.groupBy("items").agg(F.sum("copies").alias("baskets"))
+def _pair_holders(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    singles = members.select(F.array("item").alias("items"), "basket", "copies")
+    return _also_holding(singles, pairs.selectExpr("slice(items, 1, 1) AS items", "items[1] AS next"), members)
+
+
+def _also_holding(holders: DataFrame, candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """From rows ``items, basket, copies``, those of the sets that are longer by a candidate's ``next`` item."""
+    return (
+        holders.join(candidates, "items")
+        .join(members.select("basket", F.col("item").alias("next")), ["basket", "next"], "semi")
+        .select(F.array_append("items", F.col("next")).alias("items"), "basket", "copies")
+    )

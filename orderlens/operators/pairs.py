@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.frames import stack
+from orderlens.operators.frames import skew_join, stack
 from orderlens.sources.scratch import materialize
 
 WIDE_BASKET = 32
@@ -24,19 +24,20 @@ def frequent_pairs(members: DataFrame, min_baskets: int, wide_basket: int = WIDE
     holds the whole catalog adds to the counts without ever being expanded.
     """
     widths = materialize(members.groupBy("basket").count().where(F.col("count") > wide_basket), "wide-baskets")
-    pairs = _pairs_in_narrow(members.join(widths, "basket", "anti"))
+    pairs = pairs_in_narrow(skew_join(members, widths, "basket", "anti"))
     if not widths.isEmpty():
-        wide = materialize(_with_aside_flag(members.join(widths, "basket"), min_baskets - 1), "wide-members")
-        found = materialize(_total(stack([pairs, _pairs_in_blocks(wide.where(~F.col("aside")))])), "pairs")
+        wide = materialize(_with_aside_flag(skew_join(members, widths, "basket"), min_baskets - 1), "wide-members")
+        found = materialize(pair_totals(stack([pairs, _pairs_in_blocks(wide.where(~F.col("aside")))])), "pairs")
         pairs = stack([found, _shared_aside(found, wide)])
-    return _total(pairs).where(F.col("baskets") >= min_baskets)
+    return pair_totals(pairs).where(F.col("baskets") >= min_baskets)
 
 
-def _total(pairs: DataFrame) -> DataFrame:
+def pair_totals(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
 
 
-def _pairs_in_narrow(members: DataFrame) -> DataFrame:
+def pairs_in_narrow(members: DataFrame) -> DataFrame:
+    """A row for each pair ``a < b`` of each basket. The caller must know that the baskets are small."""
     baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return baskets.select("items", F.posexplode("items").alias("smaller_items", "b")).select(
         F.explode(F.slice("items", 1, F.col("smaller_items"))).alias("a"), "b", F.lit(1).alias("baskets")

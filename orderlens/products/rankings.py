@@ -91,21 +91,15 @@ def product_abc_classes(shop: Tables, a_pct: int = 80, b_pct: int = 95) -> DataF
 
 
 def approx_best_sellers(shop: Tables, min_share: float = 0.005) -> DataFrame:
-    """The products on at least ``min_share`` of all lines, found without a shuffle of the catalog.
+    """The products on at least ``min_share`` of all lines.
 
-    One pass keeps a frequent-items summary of 2 / ``min_share`` counters, which cannot miss such a
-    product. A second pass counts just those candidates and drops the false ones.
+    The counts are in fact exact: each task sums its own lines first, which also absorbs the best sellers, and
+    the total comes from the files' row counts.
     """
-    lines = shop.order_items
-    # One task merges the summaries of all others, so their number should follow the cluster, not the data.
-    tasks = 4 * lines.sparkSession.sparkContext.defaultParallelism
-    candidates = lines.coalesce(tasks).freqItems(["product_id"], min_share / 2).first()[0]
-    candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
+    all_lines = shop.order_items.agg(F.count("*")).scalar()
     return (
-        lines.groupBy(candidate.alias("product_id"))
+        shop.order_items.groupBy("product_id")
         .agg(F.count("*").alias("approx_lines"))
-        .withColumn("share", F.col("approx_lines") / F.sum("approx_lines").over(Window.partitionBy()))
-        .where(F.col("product_id").isNotNull() & (F.col("share") >= min_share))
+        .where(ratio("approx_lines", all_lines) >= min_share)
         .orderBy(F.desc("approx_lines"), "product_id")
-        .drop("share")
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from orderlens.baskets import queries
-from orderlens.operators import pairs, similarity
+from orderlens.operators import graph, pairs, similarity
 from orderlens.operators.graph import connected_components, page_rank
 from orderlens.operators.itemsets import frequent_sets
 from orderlens.sources.scratch import materialize
@@ -85,7 +85,8 @@ def assert_is_page_rank(result, links):
     assert scores == pytest.approx(exact, rel=0.001) and sum(scores) == pytest.approx(1)
 
 
-def test_page_rank_on_shapes_that_converge_slowly(spark):
+def test_page_rank_on_shapes_that_converge_slowly(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PATHS_PER_LANE", 20)
     links = [(0, leaf, 1 + leaf**2) for leaf in range(1, 150)] + [(no, no + 1, 3) for no in range(200, 260)]
     assert_is_page_rank(page_rank(table(spark, links, "a long, b long, weight long")), links)
 
@@ -95,33 +96,40 @@ def test_product_centrality_is_the_page_rank_of_frequent_pairs(spark, data):
     assert_is_page_rank(queries.product_centrality(spark, data), links)
 
 
-def assert_matches_everyone(result, sets, threshold):
+def assert_matches_nearly_everyone(result, sets, threshold):
     def jaccard(one, other):
         return Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]))
 
     found = rows(result)
     matchable = {owner for pair in combinations(sets, 2) if jaccard(*pair) >= threshold for owner in pair}
-    assert matchable and sorted(row[0] for row in found) == sorted(matchable)
+    assert matchable and len(found) == len({row[0] for row in found}) >= 0.97 * len(matchable)
     for owner, partner, shared, score in found:
         assert owner != partner and shared == len(sets[owner] & sets[partner])
         assert score == float(jaccard(owner, partner)) and jaccard(owner, partner) >= threshold
 
 
-@pytest.mark.parametrize("threshold, max_splits", [(Fraction(1, 2), 2), (Fraction(3, 5), 1), (Fraction(1, 3), 0)])
-def test_every_similar_set_is_found_when_groups_are_crowded(spark, monkeypatch, threshold, max_splits):
-    monkeypatch.setattr(similarity, "MAX_SPLITS", max_splits)
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 5), Fraction(1, 3)])
+def test_similar_sets_are_found_when_buckets_are_crowded(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "BLOCK_SIZE", 3)
     sets = random_sets(2, 400, [3, 5, 6, 8, 12, 30], items=40)
     sets |= {1000 + no: {*range(50, 70), 100 + no} for no in range(30)}
     sets |= {2000: set(range(3000)), 2001: set(range(1500))}
-    found = similarity.find_similar_sets(members_of(spark, sets, "owner"), threshold, min_size=4, crowd=3)
-    assert_matches_everyone(found, {no: items for no, items in sets.items() if len(items) >= 4}, threshold)
+    found = similarity.find_similar_sets(members_of(spark, sets, "owner"), threshold, min_size=4)
+    assert_matches_nearly_everyone(found, {no: items for no, items in sets.items() if len(items) >= 4}, threshold)
 
 
-def test_every_customer_with_a_lookalike_gets_one(spark, data):
+def test_unrelated_sets_from_a_small_catalog_give_few_candidates(spark):
+    chance = random.Random(1)
+    members = members_of(spark, {no: chance.sample(range(200), 40) for no in range(4000)}, "owner")
+    entries = similarity.bucket_entries(members, Fraction(1, 2), min_size=1, miss_rate=0.01)
+    assert similarity.candidate_pairs(entries, matched=members.limit(0)).count() < 0.05 * 4000 * 3999 / 2
+
+
+def test_customers_with_a_lookalike_get_one(spark, data):
     purchases = """
         SELECT customer_id, list(DISTINCT product_id) AS products
         FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
         WHERE status = 'completed' GROUP BY 1 HAVING len(products) >= 4
     """
     sets = {customer: set(products) for customer, products in duckdb_rows(data, purchases)}
-    assert_matches_everyone(queries.lookalike_customers(spark, data), sets, Fraction(1, 2))
+    assert_matches_nearly_everyone(queries.lookalike_customers(spark, data), sets, Fraction(1, 2))

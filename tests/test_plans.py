@@ -11,9 +11,10 @@ from orderlens.catalog import all_queries
 from orderlens.measures import sold_orders
 from orderlens.operators import ordered
 from orderlens.operators.frames import skew_join
+from orderlens.operators.graph import both_ways, laid_out_paths, rank_step
 from orderlens.plans.layout import write_clustered_tables
-from orderlens.streaming.ledgers import look_up
-from tests.compare import rows, settings
+from orderlens.session import session_settings
+from tests.compare import rows
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,7 +37,7 @@ def plan_of(capsys):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -82,9 +83,19 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(half_on_one_key, pl
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_state_lookup_skips_files_outside_the_range_of_its_keys(spark, example, plan_of):
-    plan = plan_of(look_up(example.orders, spark.range(103, 106).toDF("order_id")))
-    assert "GreaterThanOrEqual(order_id,103), LessThanOrEqual(order_id,105)" in plan
+def test_page_rank_steps_do_not_shuffle_the_edges_again(spark, as_if_large):
+    edges = both_ways(spark.range(1, 500).selectExpr("0L AS a", "id AS b", "1L AS weight"))
+    nodes = spark.range(500).selectExpr("id AS node", "if(id = 0, 4L, 1L) AS lanes")
+    paths = laid_out_paths(edges, nodes).persist()
+    assert paths.where("node = 0").select("lane").distinct().count() == 4
+    state = nodes.withColumns(dict.fromkeys(["strength", "score", "last_score"], F.lit(1.0)))
+    plan = rank_step(paths, state, 0.85, 1.0)._jdf.queryExecution().executedPlan().toString()
+    paths.unpersist()
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
+def test_best_sellers_are_counted_by_all_tasks_of_the_scan(spark, small_data, plan_of):
+    assert "Coalesce" not in plan_of(all_queries()["approx_best_sellers"](spark, small_data))
 
 
 def test_tables_bucketed_by_order_are_joined_without_a_shuffle(spark, example, tmp_path, plan_of, as_if_large):
