@@ -45,12 +45,17 @@ def order_totals(shop: Tables) -> DataFrame:
     )
 
 
-def sold_orders(shop: Tables) -> DataFrame:
-    """One row per completed order that has lines, with its totals.
+def completed_totals(shop: Tables) -> DataFrame:
+    """One row per completed order with its totals, which are null if it has no lines.
 
     Lines are summed before they are shuffled, so the join is one to one however large an order is.
     """
-    return completed_orders(shop).join(order_totals(shop), "order_id")
+    return completed_orders(shop).join(order_totals(shop), "order_id", "left")
+
+
+def sold_orders(shop: Tables) -> DataFrame:
+    """The ``completed_totals`` of the orders that have lines."""
+    return completed_totals(shop).where(F.col("amount").isNotNull())
 
 
 def product_totals(shop: Tables, **periods: Column) -> DataFrame:
@@ -68,8 +73,7 @@ def customer_totals(shop: Tables) -> DataFrame:
     A completed order without lines can be the last order, but it is not a sold one.
     """
     return (
-        completed_orders(shop)
-        .join(order_totals(shop), "order_id", "left")
+        completed_totals(shop)
         .groupBy("customer_id")
         .agg(
             F.sum("amount").cast(TOTAL).alias("spend"),

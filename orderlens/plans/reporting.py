@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.customers import activity, cohorts, rfm, spend
 from orderlens.functions.money import TOTAL
-from orderlens.measures import customer_totals, product_totals
+from orderlens.measures import completed_totals, customer_totals, product_totals
 from orderlens.model import TABLES, Tables
 from orderlens.operators.frames import concurrently, stack
 from orderlens.products import rankings
@@ -70,8 +70,11 @@ def write_reports(spark: SparkSession, data_dir: str, output_dir: str, names: Se
     chosen = {name: report for name, report in STANDARD_REPORTS.items() if not names or name in names}
     shop = read_shop(spark, data_dir, verify=TABLES)
     uses = Counter(report.based_on for report in chosen.values() if report.based_on)
+    # Listed first, so that the cached monthly and customer totals are both built on it.
+    per_order = [completed_totals] if monthly.monthly_totals in uses and customer_totals in uses else []
+    aggregates = per_order + [aggregate for aggregate, count in uses.items() if count > 1]
 
-    with _shared([aggregate(shop) for aggregate, count in uses.items() if count > 1]):
+    with _shared([aggregate(shop) for aggregate in aggregates]):
         with publish(spark, output_dir) as draft:
             concurrently(spark, lambda name: draft.replace(name, chosen[name].build(shop)), chosen)
 
