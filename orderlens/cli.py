@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.catalog import all_queries
 from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.model import TABLES, Tables
-from orderlens.plans import adhoc, exchange, layout, load, marts, merge, refresh, reporting
+from orderlens.plans import adhoc, exchange, layout, load, marts, merge, refresh, reporting, rotation
 from orderlens.quality.constraints import ConstraintError, violations_per_table
 from orderlens.session import build_session
 from orderlens.sources.parquet import read_feeds, read_shop
@@ -68,6 +68,8 @@ def _parser() -> ArgumentParser:
 
     command("load", _load, "feeds", "output")
     command("merge", _merge, "data", "feeds", "output")
+    rotate = command("rotate", _rotate, "data", "feeds", "output")
+    rotate.add_argument("--keep", type=int, default=1, help="how many of this run's versions to keep")
     command("replace", _replace, "data", "output")
     command("export-csv", _export_csv, "data", "output")
     command("import-csv", _import_csv, "csv", "output")
@@ -148,6 +150,12 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     return merge.merge_feeds(spark, options.data, options.feeds, options.output)
 
 
+def _rotate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish a version of the data set for each month of the feeds, freeing the older ones."""
+    feeds = read_feeds(spark, options.feeds, verify=TABLES)
+    return rotation.rotate_dataset_versions(_shop(spark, options), feeds, options.output, options.keep)
+
+
 def _replace(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the four tables in the output, and fail if the new ones break a constraint."""
     return _accepted(load.replace_tables(_shop(spark, options), options.output))
@@ -183,16 +191,13 @@ def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a table current from the feeds."""
-    job, stream = STREAMS[options.name], FeedStream(spark, options.feeds, options.output, options.every)
-    job.start(stream, options.data or options.feeds).awaitTermination()
-    return job.read(stream.tables())
+    return STREAMS[options.name].run(FeedStream(spark, options.feeds, options.output, options.data, options.every))
 
 
 def _tables(spark: SparkSession, options: Namespace) -> None:
     """Print where the current tables of an output folder are, and which folders are superseded."""
     release = current_release(spark, options.output)
     for name in sorted(release.tables):
-        for path in release.paths(name):
-            print(name, path, sep="\t")
+        print(name, release.path(name), sep="\t")
     for path in superseded_folders(spark, options.output):
         print("(superseded)", path, sep="\t")

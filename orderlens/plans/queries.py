@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.money import money_as_double
 from orderlens.operators.frames import labelled, stack
-from orderlens.plans import adhoc, exchange, layout, load, marts, merge, refresh, reporting
+from orderlens.plans import adhoc, exchange, layout, load, marts, merge, refresh, reporting, rotation
 from orderlens.sources.parquet import read_feeds, read_shop
 from orderlens.sources.scratch import scratch_folder
 
@@ -40,6 +40,12 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_monthly_revenue(shop, read_feeds(spark, data_dir), output_dir)
 
 
+def rotate_dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the stored tables through the feeds month by month, keeping only the newest version."""
+    shop, feeds = read_shop(spark, data_dir), read_feeds(spark, data_dir)
+    return rotation.rotate_dataset_versions(shop, feeds, scratch_folder(spark, "versions"))
+
+
 def report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ten standard reports, and list their sizes and control totals."""
     return reporting.write_reports(spark, data_dir, scratch_folder(spark, "reports"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.products import losses, rankings
+from orderlens.products import losses, rankings, stock
 from orderlens.sources.parquet import read_shop
 
 
@@ -31,3 +31,8 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_loss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations and returns per product."""
     return losses.product_loss_rates(read_shop(spark, data_dir))
+
+
+def product_stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units of each product that would have covered 95% of its two-week periods."""
+    return stock.product_stock_targets(read_shop(spark, data_dir))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators.frames import stack
-from orderlens.quality import audits, constraints
+from orderlens.operators.frames import labelled, stack
+from orderlens.quality import audits, constraints, schemas
 from orderlens.quality.constraints import FEED_NAME, STORED_NAME
-from orderlens.sources.parquet import read_feeds, read_shop
+from orderlens.sources.parquet import feed_path, read_feeds, read_shop, stored_path
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([constraints.check_foreign_keys(shop, STORED_NAME), incoming])
 
 
+def check_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and types of the stored and incoming files, against the declared ones."""
+    data_sets = {"stored": partial(stored_path, spark, data_dir), "feeds": partial(feed_path, data_dir)}
+    return stack(labelled(schemas.check_schemas(spark, path_of), data_set=name) for name, path_of in data_sets.items())
+
+
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """All key, null, status and reference checks of the stored tables."""
     return constraints.validate(read_shop(spark, data_dir), STORED_NAME)

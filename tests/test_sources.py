@@ -5,29 +5,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import read_feeds, read_shop
-from orderlens.model import CUSTOMERS, ORDERS, TABLES
+from orderlens.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
+from orderlens.quality.queries import check_schemas
+from orderlens.quality.schemas import compare_columns
+from orderlens.revenue.queries import monthly_revenue
 from orderlens.sources.csv import read_csv, write_csv
 from orderlens.sources.parquet import SchemaError
 from orderlens.sources.releases import Draft, current_release, publish, publish_table, superseded_folders
-from orderlens.sources.scratch import materialize, shared_folder
+from orderlens.sources.scratch import discard, materialize, shared_folder
 from tests.compare import rows, sorted_rows
-from tests.shops import ODD_TEXTS, make_shop, write_rows
+from tests.shops import ODD_TEXTS, make_shop, write_data, write_rows
 
 
 def test_a_release_replaces_its_tables_and_keeps_the_others(spark, tmp_path):
     with publish(spark, str(tmp_path)) as draft:
-        for name in ("kept", "replaced", "extended"):
+        for name in ("kept", "replaced"):
             draft.replace(name, spark.range(1))
     with publish(spark, str(tmp_path)) as draft:
         draft.replace("replaced", spark.range(5, 6))
-        assert rows(draft.append("extended", spark.range(5, 6))) == [(5,)]
     release = current_release(spark, str(tmp_path))
     content = {name: sorted_rows(release.read(name)) for name in release.tables}
-    assert content == {"kept": [(0,)], "replaced": [(5,)], "extended": [(0,), (5,)]}
+    assert content == {"kept": [(0,)], "replaced": [(5,)]}
     assert superseded_folders(spark, str(tmp_path)) == []
 
 
-def test_a_stopped_run_leaves_the_earlier_release_current(spark, tmp_path):
+def test_a_stopped_run_leaves_the_earlier_release_current_and_no_copy(spark, tmp_path):
     publish_table(spark.range(1), str(tmp_path), "numbers")
     with pytest.raises(Exception, match="made-up outage"), publish(spark, str(tmp_path)) as draft:
         draft.replace("numbers", spark.range(2))
@@ -36,7 +38,7 @@ def test_a_stopped_run_leaves_the_earlier_release_current(spark, tmp_path):
 
     stale = {str(folder) for folder in tmp_path.glob("0*")}
     assert publish_table(spark.range(3), str(tmp_path), "numbers").count() == 3
-    assert len(stale) == 2 and set(superseded_folders(spark, str(tmp_path))) == stale
+    assert len(stale) == 1 and set(superseded_folders(spark, str(tmp_path))) == stale
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
@@ -52,6 +54,16 @@ def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_only_an_intermediate_table_can_be_discarded(spark, example):
+    table = materialize(spark.range(3), "numbers")
+    folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists()
+    discard(table)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        discard(example.orders)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -71,6 +83,34 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_feeds(spark, str(tmp_path), verify=[ORDERS])
 
 
+def test_a_plain_report_names_the_column_that_it_lacks(spark, tmp_path):
+    folder = write_data(tmp_path)
+    renamed = {name.replace("quantity", "qty"): kind for name, kind in ORDER_ITEMS.types.items()}
+    write_rows(tmp_path / "shop_order_items.parquet", renamed, [])
+    with pytest.raises(SchemaError, match="shop_order_items.*quantity"):
+        monthly_revenue(spark, folder)
+
+
+def test_values_that_the_declared_type_cannot_hold_are_counted(spark):
+    found = spark.createDataFrame(
+        [("1", [1], 1, 2**40, 0.125), ("1.5", None, 1, 3, 0.5), ("", [2], None, None, None)],
+        "order_item_id string, order_id array<int>, Product_ID long, quantity long, unit_price double",
+    )
+    assert rows(compare_columns(ORDER_ITEMS, found)) == [
+        ("order_item_id", "other_type", 3, 2),
+        ("order_id", "other_type", 2, 2),
+        ("product_id", "missing", 0, 0),
+        ("quantity", "other_type", 2, 1),
+        ("unit_price", "other_type", 2, 1),
+        ("Product_ID", "extra", 2, 0),
+    ]
+
+
+def test_the_schema_check_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="shop_customers"):
+        check_schemas(spark, str(tmp_path))
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     pieces = [*ODD_TEXTS, '"', '""', "\\", '\\"', ",", "\n", "\r", "\t", " ", "#", "\0", "\ufeff", "\u2028", "\uffff"]
     texts = [one + other for one in pieces for other in pieces] + ["long " * 50_000]
