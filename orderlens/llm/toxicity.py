@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning (2012, "Baselines and Bigrams"). A feature is an n-gram's ratio if the
-text holds it and 0 if not, so a few slurs weigh as much in a long document as in a short one.
+The method is that of Wang and Manning (2012, "Baselines and Bigrams"). A feature is an n-gram's ratio times one
+plus the logarithm of its count. The text's length is a feature of its own and divides nothing, so that a long
+clean text may use a doubtful word now and then, while a toxic passage is not diluted by what surrounds it.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from math import log, tanh
+from math import log, log1p, tanh
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,19 @@ from pyspark.sql.types import StructType
 
 from orderlens.llm.batches import HASH_MULTIPLIER, Batches, broadcast, each_text, numbers, run_bounds
 from orderlens.llm.documents import text_bytes
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import discard, materialize
 
 CHUNK_CHARACTERS = 1 << 18
 HASHES_PER_COUNT = 1 << 21
 FILTER_BITS = 20
+LENGTH_UNIT = 1000
 # The G statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The hashes of the chosen n-grams in ascending order, with the log-count ratio and the weight of each."""
+    """The ascending hashes of the chosen n-grams and their log-count ratios. The last weight is that of the length."""
 
     ngram_sizes: range
     ngrams: np.ndarray
@@ -42,17 +44,19 @@ class ToxicityModel:
 
     def score(self, text: bytes) -> float:
         """The probability that the text is toxic."""
-        found = self.features(text)
-        return (1 + tanh((self.intercept + self.ratios[found] @ self.weights[found]) / 2)) / 2
+        places, values = self.features(text)
+        return (1 + tanh((self.intercept + values @ self.weights[places]) / 2)) / 2
 
-    def features(self, text: bytes) -> np.ndarray:
-        """The ascending places of the model's n-grams that occur in the text."""
-        found = np.zeros(len(self.ngrams), bool)
+    def features(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The text as a sparse vector: ascending places and their values."""
+        found = []
         for hashes in ngram_hashes(text, self.ngram_sizes):
             hashes = hashes[self._filter[_filter_slots(hashes)]]
             places = np.searchsorted(self.ngrams[:-1], hashes)
-            found[places[self.ngrams[places] == hashes]] = True
-        return np.flatnonzero(found)
+            found.append(places[self.ngrams[places] == hashes])
+        places, counts = _tally(found)
+        values = self.ratios[places] * (1 + np.log(counts))
+        return np.append(places, len(self.ngrams)), np.append(values, log1p(len(text) / LENGTH_UNIT))
 
     @cached_property
     def _filter(self) -> np.ndarray:
@@ -91,14 +95,15 @@ def train_toxicity(
     chosen.sort()
     ngrams, ratios = np.array([row.ngram for row in chosen], np.int64), np.array([row.ratio for row in chosen], float)
     prior = log(toxic / (total - toxic + 0.5)) if toxic else -np.inf
-    model = ToxicityModel(ngram_sizes, ngrams, ratios, np.zeros(len(chosen)), prior)
-    if not chosen:
-        return model
-
-    # Standardising would undo the scaling by the ratios.
-    regression = LogisticRegression(regParam=penalty / total, standardization=False, tol=1e-5)
-    fitted = regression.fit(materialize(_feature_vectors(examples, model), "features"))
-    return replace(model, weights=fitted.coefficients.toArray(), intercept=fitted.intercept)
+    model = ToxicityModel(ngram_sizes, ngrams, ratios, np.zeros(len(chosen) + 1), prior)
+    if chosen:
+        vectors = materialize(_feature_vectors(examples, model), "features")
+        # Standardising would undo the scaling by the ratios.
+        fitted = LogisticRegression(regParam=penalty / total, standardization=False, tol=1e-5).fit(vectors)
+        model = replace(model, weights=fitted.coefficients.toArray(), intercept=fitted.intercept)
+        discard(vectors)
+    discard(examples)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -125,13 +130,13 @@ def ngram_hashes(text: bytes, sizes: range) -> Iterator[np.ndarray]:
         points = np.concatenate([tail, np.maximum(points, ord(" "))])
         blank = points == ord(" ")
         points = np.delete(points, np.flatnonzero(blank[1:] & blank[:-1]))
-        tail = points[-max(sizes) :]
 
         hashes, of_sizes = np.zeros(len(points) + 1, np.uint64), []
         for size in range(1, max(sizes) + 1):
             hashes = (hashes[:-1] + points[size - 1 :]) * HASH_MULTIPLIER
             if size in sizes:
-                of_sizes.append(hashes)
+                of_sizes.append(hashes[max(len(tail) - size + 1, 0) :])
+        tail = points[-max(sizes) :]
         yield np.concatenate(of_sizes).view(np.int64)
 
 
@@ -192,13 +197,13 @@ def _feature_vectors(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = broadcast(examples.sparkSession, model)
 
     def vectorise(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.features(text) for text in each_text(batch)]
+        for batch in filter(len, batches):
+            places, values = zip(*map(shared.value.features, each_text(batch)))
             sparse = {
                 "type": np.zeros(len(batch), np.int8),
-                "size": np.full(len(batch), len(shared.value.ngrams), np.int32),
-                "indices": pa.array(found, pa.list_(pa.int32())),
-                "values": pa.array([shared.value.ratios[places] for places in found], pa.list_(pa.float64())),
+                "size": np.full(len(batch), len(shared.value.weights), np.int32),
+                "indices": pa.array(places, pa.list_(pa.int32())),
+                "values": pa.array(values, pa.list_(pa.float64())),
             }
             yield pa.record_batch({"label": batch["label"], "features": pa.record_batch(sparse).to_struct_array()})
 
