@@ -12,13 +12,12 @@ about 3.5 times the text, so they are sorted in passes, each of which frees its
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Batches, numbers, run_bounds, whole_groups
@@ -27,12 +26,14 @@ from orderlens.llm.suffix_anchors import SUFFIXES, anchor_choices, anchored_suff
 from orderlens.llm.suffix_buckets import FINDINGS, findings, search_bucket
 from orderlens.operators.frames import stack
 from orderlens.operators.ordered import place, scan
+from orderlens.session import session_settings
 from orderlens.sources.scratch import materialize
 
 SAMPLES_PER_BUCKET = 64
 # Bounds the splitters that a pass broadcasts, to 29 MB with 100-byte windows. A larger corpus takes more passes.
 BUCKETS_PER_PASS = 1 << 18
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Has Spark drop a query's shuffle files when it ends, instead of at some later garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def find_repeated_spans(
@@ -58,7 +59,7 @@ def find_repeated_spans(
     passes = max(passes, ceil(buckets / BUCKETS_PER_PASS))
 
     splitters = materialize(_sample_splitters(texts, min_length, passes, bucket_size), "splitters")
-    with _shuffles_freed(docs.sparkSession):
+    with session_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         found = stack(
             materialize(_search_pass(texts, splitters, min_length, number, passes), "repeats")
             for number in range(passes)
@@ -151,14 +152,3 @@ def _without(text: Column, spans: Column) -> Column:
 
 def _as_rows(strings: np.ndarray) -> np.ndarray:
     return strings.view(np.uint8).reshape(len(strings), strings.itemsize)
-
-
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(FREE_SHUFFLE_FILES)
-    spark.conf.set(FREE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(FREE_SHUFFLE_FILES, before)

@@ -18,7 +18,7 @@ from orderlens.llm.packing import decompose, pack_sequences, write_buckets
 from orderlens.llm.queries import VOCABULARY
 from orderlens.llm.token_files import read_tokens, write_tokens
 from orderlens.llm.tokenizer import Encoder
-from tests.compare import settings
+from orderlens.session import session_settings
 from tests.llm.corpora import frame, odd_documents, prose, rank, stored_documents, with_clutter
 
 
@@ -45,7 +45,7 @@ def test_ids_do_not_depend_on_batches_or_remembered_words(monkeypatch, vocabular
     monkeypatch.setattr(tokenizer, "BATCH_BYTES", 500)
     monkeypatch.setattr(tokenizer, "MEMORY_BYTES", 3000)
     draw = random.Random(1)
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85 ́̌\x00aJΣİ1.'世", "'s", "word", "<|endoftext|>"]
+    parts = [*" \t\n\r\x0b\x0c\x1c\x85 ́̌\x00aJΣİ1.,!'世", "'s", "word", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(1500)]
     encoded = Encoder(vocabulary, 7).encode([pa.record_batch({"text": pa.array(texts).cast(pa.binary())})])
     assert [ids for _, lists in encoded for ids in lists.to_pylist()] == whole_text_ids(texts, 7, vocabulary)
@@ -53,7 +53,7 @@ def test_ids_do_not_depend_on_batches_or_remembered_words(monkeypatch, vocabular
 
 def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
     documents = odd_documents()
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_tokens(with_clutter(frame(spark, documents), "tokens"), Encoder(VOCABULARY, 1), str(tmp_path))
     stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
 
@@ -67,7 +67,7 @@ def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
 
 def test_stripes_are_read_in_parallel_and_bloom_filters_skip_rows(spark, tmp_path):
     docs = frame(spark, [(2 * number, prose(number, 10), "a") for number in range(20_000)])
-    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         write_tokens(docs, Encoder(VOCABULARY, 1), str(tmp_path), stripe_bytes=1 << 16)
     (file,) = (tmp_path / "documents").glob("*.orc")
     assert orc.ORCFile(file).nstripes > 2 and orc.ORCFile(file).row_index_stride == 1000
@@ -79,7 +79,7 @@ def test_stripes_are_read_in_parallel_and_bloom_filters_skip_rows(spark, tmp_pat
         return scan.metrics().apply("numOutputRows").value()
 
     assert 0 < rows_scanned(10_000) <= 1000 and rows_scanned(10_001) == 0
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
         assert read_tokens(spark, str(tmp_path)).selectExpr("spark_partition_id()").distinct().count() > 2
 
 
