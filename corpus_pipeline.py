@@ -15,7 +15,7 @@ from orderlens.llm.mixing import cycled_weights, mix_sources
 from orderlens.llm.queries import held_out, piece_manifest, read_table, training_sequences
 from orderlens.llm.simhash import drop_near_duplicates
 from orderlens.llm.toxicity import drop_toxic, train_toxicity
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import discard, materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences made from the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, spent = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        discard(*spent)
+        spent = [docs]
     return docs
