@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.ordered import rows_at
+# A bracket holds about four rows in this many.
+SKETCH_ACCURACY = 10_000
+# Above the logarithm of any 64-bit id.
+LOG_ID_LIMIT = 45
 
 
 def with_tiles(rows: DataFrame, tiles: int, tie_breaker: str, **measures: Column) -> DataFrame:
-    """Add one column per numeric measure that equals ``ntile(tiles)`` by it, ascending.
+    """Add one column per whole-number or decimal measure that equals ``ntile(tiles)`` by it, ascending.
 
-    Tiles differ in size by at most one, larger ones first, and the unique ``tie_breaker`` orders equal
-    values. Only the first row of each tile is searched for. Every row is then compared with those few,
-    so the table itself is never shuffled. It is read several times: pass a stored or materialized one.
+    Tiles differ in size by at most one, larger ones first, and the unique integer ``tie_breaker`` orders equal
+    values. Only the first row of each tile is searched for: one pass brackets it with a quantile sketch, and a
+    second sorts just the brackets. Every row is then compared with those few, so the table itself is never
+    shuffled. Pass a stored or materialized one.
     """
-    points = [F.struct(F.lit(no).alias("measure"), value.alias("value")) for no, value in enumerate(measures.values())]
-    long_form = rows.select(F.inline(F.array(*points)), F.col(tie_breaker).alias("tie"))
-
-    def tile_starts(size: Column) -> list[Column]:
-        smallest, larger_tiles = F.call_function("div", size, F.lit(tiles)), size % tiles
-        return [smallest * before + F.least(larger_tiles, F.lit(before)) + 1 for before in range(1, tiles)]
-
-    starts = rows_at(long_form, ["value", "tie"], ["measure"], tile_starts).collect()
+    size = rows.count()
+    smallest, larger_tiles = divmod(size, tiles)
+    places = [smallest * before + min(larger_tiles, before) + 1 for before in range(1, min(tiles, size))]
+    points = rows.select(F.posexplode(F.array(*measures.values())), tie_breaker).toDF("measure", "value", "tie")
+    starts = _points_at(points.withColumn("key", _sort_key(points)), places, size) if places else []
+    if len(starts) != len(places) * len(measures):
+        raise ValueError("measures must not be null, and the tie breaker must be unique")
 
     def tile(measure_no: int, value: Column) -> Column:
         reached = [
@@ -33,3 +36,27 @@ def with_tiles(rows: DataFrame, tiles: int, tie_breaker: str, **measures: Column
         return sum((flag.cast("long") for flag in reached), F.lit(1).cast("long"))
 
     return rows.withColumns({name: tile(no, value) for no, (name, value) in enumerate(measures.items())})
+
+
+def _sort_key(points: DataFrame) -> Column:
+    """A double that never falls along the order of ``value, tie``, so that a sketch can cut through equal values."""
+    scale = getattr(points.schema["value"].dataType, "scale", 0)
+    fraction = f"(signum(tie) * log1p(abs(double(tie))) + {LOG_ID_LIMIT}) / {2 * LOG_ID_LIMIT}"
+    return F.expr(f"double(value * {10**scale}) + {fraction}")
+
+
+def _points_at(points: DataFrame, places: list[int], size: int) -> list[Row]:
+    """For each measure, the points at the given places of its order."""
+    margin = 2 / SKETCH_ACCURACY + 2 / size
+    shares = [min(max(place / size + side * margin, 0.0), 1.0) for place in places for side in (-1, 1)]
+    sketches = points.groupBy("measure").agg(F.percentile_approx("key", shares, SKETCH_ACCURACY).alias("edges"))
+    entered = " + ".join(f"int(key >= edges[{2 * no}])" for no in range(len(places)))
+    passed = " + ".join(f"int(key > edges[{2 * no + 1}])" for no in range(len(places)))
+
+    # Between the brackets, points are only counted.
+    zones = points.join(F.broadcast(sketches), "measure").selectExpr(
+        "measure", f"{entered} + {passed} AS zone", f"if({entered} > {passed}, struct(value, tie), NULL) AS point"
+    )
+    place = F.sum("count").over(Window.partitionBy("measure").orderBy("zone", "point"))
+    placed = zones.groupBy(zones.columns).count().withColumn("place", place).where(F.col("place").isin(places))
+    return placed.where("point IS NOT NULL").select("measure", "point.*").collect()

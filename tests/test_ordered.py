@@ -77,3 +77,12 @@ def test_bucket_counts_the_limits_reached(spark, limits):
 def test_too_many_limits_are_refused(spark):
     with pytest.raises(ValueError, match="limits"):
         Limits(spark.range(MAX_LIMITS + 1))
+
+
+def test_tiles_cut_through_many_equal_values_and_extreme_ids(spark):
+    ids = F.when(F.col("id") % 2 == 0, F.xxhash64("id")).otherwise(F.col("id")).alias("key")
+    table = spark.range(0, 200_001, numPartitions=7).select(ids, (F.col("id") % 97 == 0).cast("int").alias("flag"))
+    measures = {"by_flag": F.col("flag"), "by_price": (F.col("key") % 1000 / 100).cast("decimal(12,2)")}
+    tiled = with_tiles(table, 4, "key", **measures)
+    wrong = [F.col(name) != F.ntile(4).over(Window.orderBy(value, "key")) for name, value in measures.items()]
+    assert tiled.select(F.greatest(*wrong).alias("wrong")).where("wrong").isEmpty()
