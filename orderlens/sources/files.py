@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._settings = spark._jsc.hadoopConfiguration()
         self._files = self._path.getFileSystem(self._settings)
 
@@ -46,17 +47,20 @@ class Location:
 
     def parquet_columns(self) -> list[str]:
         """The column names in the footer of the first data file here, read without a Spark job; none without a file."""
-        files = self._files.listFiles(self._path, True)
-        while files.hasNext():
-            status = files.next()
-            if not status.getPath().getName().startswith(("_", ".")):
-                parquet = self._spark._jvm.org.apache.parquet.hadoop
-                file = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(status, self._settings))
-                try:
-                    return [field.getName() for field in file.getFileMetaData().getSchema().getFields().toArray()]
-                finally:
-                    file.close()
-        return []
+        if self._files.isDirectory(self._path):
+            names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+            below = ((self / name).parquet_columns() for name in names if not name.startswith(("_", ".")))
+            return next(filter(None, below), [])
+        source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._settings)
+        options = self._java("org.apache.parquet.HadoopReadOptions").builder(self._settings).build()
+        file = self._java("org.apache.parquet.hadoop.ParquetFileReader")(source, options)
+        try:
+            return [field.getName() for field in file.getFileMetaData().getSchema().getFields().toArray()]
+        finally:
+            file.close()
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
 
 
 class OwnFolder(Location):
