@@ -79,6 +79,7 @@ ORDER_ITEMS = Table(
     parents=(ORDERS, PRODUCTS),
 )
 TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
+OUTLET_TABLES = (ORDERS, ORDER_ITEMS)
 
 
 def schema_of(types: dict[str, str]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from orderlens.model import COMPLETED, Tables
 
 # Bands of the discount on list value, each from its lower limit in percent. Anything less is full price.
 DISCOUNT_BANDS = {"2% to 10%": 2, "10% to 20%": 10, "20% or more": 20}
+WELCOME_BANDS = {"5% to 15%": 5, "15% to 25%": 15, "25% or more": 25}
+LARGE_ORDER = 100
 Z_95 = 1.96
 
 
@@ -39,18 +43,30 @@ def price_sensitivity(shop: Tables) -> DataFrame:
     )
 
 
-def discount_effect_on_repeat(shop: Tables, horizon_days: int = 90) -> DataFrame:
+def welcome_discount_effect(outlet: Tables) -> DataFrame:
+    """``discount_effect_on_repeat`` for a storefront that sets its offer by state, month and size of the order.
+
+    Since nothing else decides who gets which discount, matching on these three recovers its causal effect.
+    """
+    return discount_effect_on_repeat(outlet, limits=WELCOME_BANDS, traits=["state", "month", "is_large"])
+
+
+def discount_effect_on_repeat(
+    shop: Tables,
+    horizon_days: int = 90,
+    limits: Mapping[str, int] = DISCOUNT_BANDS,
+    traits: Sequence[str] = ("quarter", "state", "category", "value_band"),
+) -> DataFrame:
     """Per discount band of the first order, how much more often customers order again within the horizon.
 
     Discounts go with campaigns, categories and large baskets, and so does loyalty, which biases the
     ``raw_difference`` from full-price customers. ``effect`` is from coarsened exact matching: discounted
-    customers are compared only with full-price ones whose first order was in the same quarter, state, main
-    category and band of list value. Those without such peers count in ``customers`` but are not ``matched``.
-    It adjusts for these traits alone, and is no substitute for an experiment.
+    customers are compared only with full-price ones whose first order had the same ``traits``: by default its
+    quarter, state, main category and band of list value. Those without such peers count in ``customers`` but are
+    not ``matched``. It adjusts for these traits alone, and is no substitute for an experiment.
     """
-    traits = ["quarter", "state", "category", "value_band"]
     cells = (
-        _first_orders(shop, horizon_days)
+        _first_orders(shop, horizon_days, limits)
         .groupBy(*traits, "discount_band")
         .agg(F.count("*").alias("customers"), F.count_if("repeated").alias("repeaters"))
     )
@@ -86,10 +102,10 @@ def discount_effect_on_repeat(shop: Tables, horizon_days: int = 90) -> DataFrame
     }
     rounded = [F.round(figure, 6).alias(name) for name, figure in figures.items()]
     report = bands.select("discount_band", "customers", "matched", *rounded).where(~is_peer)
-    return report.orderBy(F.array_position(F.lit(list(DISCOUNT_BANDS)), F.col("discount_band")))
+    return report.orderBy(F.array_position(F.lit(list(limits)), F.col("discount_band")))
 
 
-def _first_orders(shop: Tables, horizon_days: int) -> DataFrame:
+def _first_orders(shop: Tables, horizon_days: int, limits: Mapping[str, int]) -> DataFrame:
     """Known customers whose first order was completed a full horizon ago: its traits, and whether another followed.
 
     Only a later day counts, so a double submission is not taken for loyalty.
@@ -115,15 +131,17 @@ def _first_orders(shop: Tables, horizon_days: int) -> DataFrame:
         .where("list_value > 0 AND paid > 0")
     )
     saved = (F.col("list_value") - F.col("paid")) * 100
-    bands = [F.when(saved >= F.col("list_value") * limit, band) for band, limit in reversed(DISCOUNT_BANDS.items())]
+    bands = [F.when(saved >= F.col("list_value") * limit, band) for band, limit in reversed(limits.items())]
     return (
         firsts.join(shop.customers, "customer_id")
         .join(values, "order_id")
         .select(
             F.trunc("order_date", "quarter").alias("quarter"),
+            F.trunc("order_date", "month").alias("month"),
             "state",
             "category",
             F.floor(F.log2("list_value") / 2).alias("value_band"),
+            (F.col("list_value") >= LARGE_ORDER).alias("is_large"),
             F.coalesce(*bands).alias("discount_band"),
             (F.datediff("next_day", "order_date") <= horizon_days).alias("repeated"),
         )

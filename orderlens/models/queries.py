@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.models import clusters, forecast, loyalty, pricing, recommendations, returns
-from orderlens.sources.parquet import read_shop
+from orderlens.sources.parquet import read_outlet, read_shop
 
 
 def repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,8 @@ def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_effect_on_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a discount on the first order does to the chance of a second."""
     return pricing.discount_effect_on_repeat(read_shop(spark, data_dir))
+
+
+def welcome_discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the outlet's welcome discounts do to the chance of a second order."""
+    return pricing.welcome_discount_effect(read_outlet(spark, data_dir))

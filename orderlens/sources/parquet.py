@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.model import TABLES, Table, Tables, schema_of
+from orderlens.model import OUTLET_TABLES, TABLES, Table, Tables, schema_of
 from orderlens.operators.frames import concurrently
 from orderlens.sources.files import Location
 from orderlens.sources.releases import Draft, Release, current_release, publish
@@ -38,6 +38,12 @@ def read_feeds(spark: SparkSession, folder: str, verify: Iterable[Table] = ()) -
     return Tables(lambda table: _read(spark, feed_path(folder, table), table.feed_types))
 
 
+def read_outlet(spark: SparkSession, folder: str) -> Tables:
+    """The outlet storefront: its own ``outlet_<table>.parquet`` of orders and lines, and the shop's other tables."""
+    own = {table.name: _read(spark, f"{folder}/outlet_{table.name}.parquet", table.types) for table in OUTLET_TABLES}
+    return read_shop(spark, folder).replacing(**own)
+
+
 def published_tables(release: Release) -> Tables:
     """The shop's tables in a release, with just their declared columns."""
     return Tables(

@@ -147,6 +147,21 @@ def test_a_customer_who_owns_most_of_the_catalog_gets_what_is_left(spark, awkwar
     assert min(map(len, offers.values())) < 5
 
 
+def test_votes_grow_with_the_width_of_bulk_orders_and_not_with_its_square(spark, tmp_path):
+    def votes(width):
+        shop = make_shop(
+            spark,
+            tmp_path / str(width),
+            products=[(no, "Mug", "Home", "1.00") for no in range(width)],
+            orders=[(no, no, "2024-02-01", "completed") for no in range(3)],
+            order_items=[(no, no // width, no % width, 1, "1.00") for no in range(3 * width)],
+        )
+        return shop.order_items.join(recommendations.purchase_rules(shop), "product_id").count()
+
+    narrow, wide = votes(1000), votes(2000)
+    assert 3000 < narrow < 30_000 and wide == pytest.approx(2 * narrow, rel=0.1)
+
+
 def test_forecast_beats_the_recent_mean(spark, data):
     demand = f"""
         SELECT category, order_date, order_date - ({LATEST} - 28), sum(quantity)::BIGINT
@@ -270,3 +285,9 @@ def test_discount_effect_is_recovered_despite_a_confounder(spark, tmp_path):
     assert band.discount_band == "10% to 20%" and band.matched == band.customers
     assert (band.raw_difference, band.effect) == (0.4, 0.1)
     assert 0.05 < band.effect_low < 0.1 < band.effect_high < 0.15
+
+
+def test_the_known_effect_of_welcome_discounts_is_recovered(spark, data_root):
+    bands = queries.welcome_discount_effect(spark, str(data_root / "sf0.1")).collect()
+    assert [band.effect for band in bands] == pytest.approx([0.03, 0.08, 0.14], abs=0.02)
+    assert all(band.raw_difference < band.effect - 0.03 for band in bands)
