@@ -65,7 +65,8 @@ def compare_tiles(tiled: DataFrame, comparer: Comparer) -> DataFrame:
     node_type = tiled.schema["node"].dataType.simpleString()
     # A tile is much work in few bytes, so its partitions are not left to be merged by size.
     partitions = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = tiled.repartition(partitions, "bucket", "tile").sortWithinPartitions("bucket", "tile", "side")
+    # Sorted by node too, so that a task that is run again picks the same roots.
+    in_order = tiled.repartition(partitions, "bucket", "tile").sortWithinPartitions("bucket", "tile", "side", "node")
     return in_order.mapInArrow(compare, f"node {node_type}, root {node_type}, weight long")
 
 

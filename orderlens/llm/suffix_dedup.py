@@ -58,6 +58,8 @@ def find_repeated_spans(
     buckets = 2 * corpus_bytes / (anchor_choices(min_length) + 1) / bucket_size
     passes = max(passes, ceil(buckets / BUCKETS_PER_PASS))
 
+    # Which suffixes a task combines depends on the order of its rows, and a task that is run again must agree.
+    texts = texts.sortWithinPartitions(*KEY)
     splitters = materialize(_sample_splitters(texts, min_length, passes, bucket_size), "splitters")
     with session_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         found = stack(
