@@ -2,19 +2,25 @@
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the last
 return the columns that they were given. Every result is stored as Parquet before the next stage reads it, so
-a lost executor never costs more than part of one stage.
+a lost executor never costs more than part of one stage. To run it::
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.line_dedup import drop_repeated_lines
 from orderlens.llm.mixing import cycled_weights, mix_sources
+from orderlens.llm.packing import write_buckets
 from orderlens.llm.queries import held_out, piece_manifest, read_table, training_sequences
 from orderlens.llm.simhash import drop_near_duplicates
 from orderlens.llm.toxicity import drop_toxic, train_toxicity
+from orderlens.session import build_session
 from orderlens.sources.scratch import discard, materialize
 
 
@@ -61,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*spent)
         spent = [docs]
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, with a subfolder for each length")
+    options = parser.parse_args()
+    write_buckets(run(build_session(), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
