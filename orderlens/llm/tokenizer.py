@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,25 @@ from orderlens.llm.documents import WHITESPACE
 BATCH_BYTES = 8 << 20
 CALL_BYTES = 1 << 17
 MEMORY_BYTES = 96 << 20
+WORDS_PER_TEXT = 64
 IDS = pa.list_(pa.int32())
-PROBE_WORDS = ["It's", "12", "naïve", "...", "́x", "世界", "end."]
+PUNCTUATION = ".,;:!?"
+PROBE_WORDS = ["It's", "12", "naïve", "...", "\u0301x", "世界", *(f"end{mark}" for mark in PUNCTUATION)]
+
+OTHER, SPACE, LETTER, MARK = range(4)
+BYTE_KINDS = bytes(
+    SPACE * (byte in WHITESPACE) + LETTER * (byte in ascii_letters) + MARK * (byte in PUNCTUATION)
+    for byte in map(chr, range(256))
+)
 
 
 class Encoder:
     """Encodes documents without special tokens, and closes each with ``end_id``.
 
     The file is read where the job starts, from ``folder`` or else from ``$TOKENIZER_DIR``, so executors need
-    no copy. If the tokenizer discards whitespace, a text's ids are those of its words in turn. Each worker then
-    remembers the ids of the words that it has met, in bounded memory, and asks the library only for new ones.
+    no copy. If the tokenizer discards whitespace and parts letters from punctuation, a text's ids are those of its
+    words in turn. Each worker then remembers the ids of the words that it has met, in bounded memory, and asks the
+    library only for new ones.
     """
 
     def __init__(self, file_name: str, end_id: int, folder: str | None = None):
@@ -38,7 +48,7 @@ class Encoder:
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
         """Batches with a binary, non-null ``text``, cut to a bounded size, each with the ids of its texts."""
         for batch in by_text_size(batches, BATCH_BYTES):
-            ids = self._by_word(batch["text"]) if self._discards_whitespace else self._directly(batch["text"])
+            ids = self._by_word(batch["text"]) if self._works_by_word else self._directly(batch["text"])
             bounds = ids.offsets.to_numpy()
             closed = np.insert(ids.values.to_numpy(), bounds[1:], self.end_id)
             yield batch, pa.ListArray.from_arrays(bounds + np.arange(len(bounds), dtype=np.int32), closed)
@@ -53,13 +63,20 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _discards_whitespace(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if self._tokenizer.pre_tokenizer is None or any(set(token.content) & set(WHITESPACE) for token in added):
+    def _works_by_word(self) -> bool:
+        added = pa.array([token.content for token in self._tokenizer.get_added_tokens_decoder().values()], pa.binary())
+        if self._tokenizer.pre_tokenizer is None or split_words(added).values != added:
             return False
-        spaced = [gap + gap.join(PROBE_WORDS) + gap for gap in [*WHITESPACE, WHITESPACE]]
-        apart = self._directly(pa.array(PROBE_WORDS, pa.binary())).values.to_pylist()
-        return all(ids == apart for ids in self._directly(pa.array(spaced, pa.binary())).to_pylist())
+        probes = pa.array([gap + gap.join(PROBE_WORDS) + gap for gap in [*WHITESPACE, WHITESPACE]], pa.binary())
+        return self._directly(probes).values == self._directly(split_words(probes).values).values
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether the vocabulary marks it as the end of a word."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        marked[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return marked
 
     def _directly(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], IDS)]
@@ -69,9 +86,16 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], IDS))
         return pa.concat_arrays(parts)
 
+    def _in_bulk(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words of letters. The library gets them as a few long texts, which halves its cost."""
+        groups = pa.ListArray.from_arrays([*range(0, len(words), WORDS_PER_TEXT), len(words)], words)
+        ids = self._directly(pc.binary_join(groups, b" ")).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._directly(words)
+
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts.view(pa.string()))
-        coded = words.values.view(pa.binary()).dictionary_encode()
+        words = split_words(texts)
+        coded = words.values.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
@@ -87,9 +111,26 @@ class Encoder:
         places = np.full(len(words), -1)
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new).view(pa.string()), r"^\pL+$"))
+        plain, mixed = new[is_plain], new[~is_plain]
+        places[np.append(plain, mixed)] = len(self._words) + np.arange(len(new))
         self._words, self._word_ids = (
-            pa.concat_arrays([self._words, words.take(new)]),
-            pa.concat_arrays([self._word_ids, self._directly(words.take(new))]),
+            pa.concat_arrays([self._words, words.take(plain), words.take(mixed)]),
+            pa.concat_arrays([self._word_ids, self._in_bulk(words.take(plain)), self._directly(words.take(mixed))]),
         )
         return self._word_ids.take(places)
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of binary texts. Punctuation after a letter is a word of its own, so that there are fewer kinds."""
+    data = b" " + b" ".join(texts.to_pylist())
+    kinds = np.frombuffer(data.translate(BYTE_KINDS) + bytes([SPACE]), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    parted = (before == LETTER) & (after == MARK)
+    starts = np.flatnonzero(parted | (before == SPACE) & (after != SPACE))
+    ends = np.flatnonzero(parted | (before != SPACE) & (after == SPACE))
+
+    buffers = [np.append(0, np.cumsum(ends - starts)).astype(np.int32), data.translate(None, WHITESPACE.encode())]
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
+    text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1))
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), words)
