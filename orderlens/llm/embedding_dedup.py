@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 from math import acos, ceil, cos, log, log1p, log2, pi
 
 import numpy as np
