@@ -1,5 +1,5 @@
 """Tables that are kept current from the feeds with Structured Streaming.
 
-A correction can arrive weeks late and must still count, so no job here uses a watermark. The result
-after any batch is what a batch job would compute from all rows received so far.
+A correction can arrive weeks late and must still count, so no job here uses a watermark. Once a job
+has caught up, its result is what a batch job would compute from all rows received so far.
 """
