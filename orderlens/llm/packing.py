@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Batches, broadcast
 from orderlens.llm.documents import text_bytes
-from orderlens.llm.tokenizer import Encoder
+from orderlens.llm.tokenizer import SMALL_BATCHES, Encoder
 from orderlens.operators.ordered import scan, sum_before
+from orderlens.session import session_settings
 from orderlens.sources.scratch import materialize
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -60,7 +61,8 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, max_length: int = 4096) ->
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-    pieces = materialize(texts.mapInArrow(cut, PIECES), "pieces")
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        pieces = materialize(texts.mapInArrow(cut, PIECES), "pieces")
     counts = materialize(pieces.groupBy("length", "task").count().withColumn("bucket", -F.col("length")), "buckets")
     first_ids = materialize(scan(counts, ["bucket", "task"], first_id=sum_before(F.col("count"))), "first-ids")
     sequence_id = (F.col("first_id") + F.col("number")).alias("sequence_id")

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Batches, broadcast
 from orderlens.llm.documents import KEY, keyed, text_bytes
-from orderlens.llm.tokenizer import Encoder
+from orderlens.llm.tokenizer import SMALL_BATCHES, Encoder
 from orderlens.operators.ordered import scan, sum_before
+from orderlens.session import session_settings
 from orderlens.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, tokens array<int>"
@@ -61,7 +62,8 @@ def write_tokens(
     }
     # Texts are smaller than their ids, so they are put in order first.
     ordered = keyed(docs, doc_id=F.col("doc_id").cast("long"), text=text_bytes()).orderBy(*KEY).drop(*KEY)
-    ordered.mapInArrow(encode_shard, DOCUMENTS).write.options(**orc_options).orc(f"{path}/documents")
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        ordered.mapInArrow(encode_shard, DOCUMENTS).write.options(**orc_options).orc(f"{path}/documents")
     _shard_index(docs.sparkSession, path).write.orc(f"{path}/shards")
 
 

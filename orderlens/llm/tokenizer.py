@@ -16,9 +16,11 @@ from tokenizers import Tokenizer
 from orderlens.llm.batches import Batches, by_text_size
 from orderlens.llm.documents import WHITESPACE
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
+# Larger batches would only wait, on both sides of the way from the JVM to Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 CALL_BYTES = 1 << 17
-MEMORY_BYTES = 96 << 20
+MEMORY_BYTES = 64 << 20
 WORDS_PER_TEXT = 64
 IDS = pa.list_(pa.int32())
 PUNCTUATION = ".,;:!?"
@@ -52,6 +54,7 @@ class Encoder:
             bounds = ids.offsets.to_numpy()
             closed = np.insert(ids.values.to_numpy(), bounds[1:], self.end_id)
             yield batch, pa.ListArray.from_arrays(bounds + np.arange(len(bounds), dtype=np.int32), closed)
+            pa.default_memory_pool().release_unused()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
