@@ -26,7 +26,7 @@ IDS = pa.list_(pa.int32())
 PUNCTUATION = ".,;:!?"
 PROBE_WORDS = ["It's", "12", "naïve", "...", "\u0301x", "世界", *(f"end{mark}" for mark in PUNCTUATION)]
 
-OTHER, SPACE, LETTER, MARK = range(4)
+SPACE, LETTER, MARK = 1, 2, 3
 BYTE_KINDS = bytes(
     SPACE * (byte in WHITESPACE) + LETTER * (byte in ascii_letters) + MARK * (byte in PUNCTUATION)
     for byte in map(chr, range(256))
@@ -115,6 +115,7 @@ class Encoder:
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         new = np.flatnonzero(places < 0)
         is_plain = np.asarray(pc.match_substring_regex(words.take(new).view(pa.string()), r"^\pL+$"))
+        is_plain = is_plain & self._ends_word.any()
         plain, mixed = new[is_plain], new[~is_plain]
         places[np.append(plain, mixed)] = len(self._words) + np.arange(len(new))
         self._words, self._word_ids = (
