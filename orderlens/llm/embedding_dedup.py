@@ -62,9 +62,10 @@ def find_similar_vectors(
     right at the threshold is missed with probability ``miss_rate``; closer pairs far more rarely. ``n_links``
     counts the rows linked directly, ``component_id`` is the smallest id that links lead to, and its row is kept.
 
-    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing. Neither do
-    vectors of different lengths. Repeated rows link with each other and are kept or not together. See
-    ``orderlens.llm`` for null ids, clashing names and empty tables.
+    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing. Neither do vectors
+    of different lengths. Repeated rows link with each other and are kept or not together. A null id leads a component
+    only if it has no other. Result columns replace input columns of the same name, all others pass through, and an
+    empty table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")

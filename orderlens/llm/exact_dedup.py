@@ -26,10 +26,11 @@ def sha256(content: Column) -> Column:
 def find_exact_duplicates(docs: DataFrame, ignore: str = WHITESPACE, digest: Digest = sha256) -> DataFrame:
     """Annotate documents with their group of equal texts: ``keep_id, group_size, kept, digest``.
 
-    Texts are equal if they are identical without the characters in ``ignore``. Of a group, the longest original
-    text stays, then the smallest id. Null, empty and blank texts form one group. Repeated rows each count
-    towards ``group_size``, and are ``kept`` or not together. See ``orderlens.llm`` for null ids, clashing names
-    and empty tables.
+    Texts are equal if they are identical without the characters in ``ignore``. Of a group, the longest original text
+    stays, then the smallest id. Null, empty and blank texts form one group. Repeated rows each count towards
+    ``group_size``, and are ``kept`` or not together. Texts of any length are compared whole, and a null id loses
+    every tie. Result columns replace input columns of the same name, all others pass through, and an empty table
+    gives no rows.
     """
     content = _without(ignore)
     groups = _equal_texts(docs, content, digest)

@@ -23,9 +23,10 @@ def find_repeated_lines(
     that then has ``min_length`` characters and occurs under ``min_documents`` ids is dropped everywhere, or with
     ``keep_first`` everywhere but under the smallest id.
 
-    Repeats under one id never count, so repeated rows take nothing from each other. A null or empty text is one
-    empty line and stays as it is; a text that loses all its lines becomes empty. See ``orderlens.llm`` for null
-    ids, clashing names and empty tables.
+    Repeats under one id never count, so repeated rows take nothing from each other. A null or empty text is one empty
+    line and stays as it is; a text that loses all its lines becomes empty. Texts and lines may have any length, and
+    null ids count as one id, the last. Result columns replace input columns of the same name, all others pass
+    through, and an empty table gives no rows.
     """
 
     def results(dropped: Column) -> dict[str, Column]:

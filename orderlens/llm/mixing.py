@@ -23,9 +23,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epoch
     fraction that is left, documents are drawn in a seeded order, so that a source's ``taken`` words are within
     half a document of its target, under any partitioning.
 
-    Null is a source like any other. A source without a positive weight, or without words, gets no copies. If
-    the caps add up to less than the budget, the mix stays short. Null and empty texts have size 0. Repeated
-    rows each count, and are drawn together. See ``orderlens.llm`` for null ids, clashing names and empty tables.
+    Null is a source like any other. A source without a positive weight, or without words, gets no copies. If the caps
+    add up to less than the budget, the mix stays short. Null and empty texts have size 0. Repeated rows each count,
+    and are drawn together. Texts of any length are counted and taken whole, and a null id is drawn like any other.
+    Result columns replace input columns of the same name, all others pass through, and an empty table gives no rows.
     """
     plan = _plan(docs, weights, budget, max_epochs, seed)
     return annotate(docs, _row_key(), plan, lambda fact: {name: fact[name] for name in PLAN_COLUMNS})
@@ -51,7 +52,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 def water_fill(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Add the ``target`` to a stored table with one ``weight`` and ``source_size`` per source.
 
-    The level is the number of words per unit of weight. Each round clamps the sources that overflow at the
+    The level is the number of words per unit of weight. Each step clamps the sources that overflow at the
     current level and raises the level for the rest, until no further source overflows.
     """
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)

@@ -32,9 +32,9 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, max_length: int = 4096) ->
     bucket by bucket from the longest, and within a bucket in the order of reading. Only each task's counts are
     shuffled to get them.
 
-    A null or empty text gives one sequence, the end id. Every row is packed, so a repeated row gives its
-    sequences again under new ids, as a mix of several epochs needs. A null ``doc_id`` stays null. Other columns
-    are ignored, and an empty table gives no rows.
+    Texts of any length are packed whole, and a null or empty one gives one sequence, the end id. Every row is
+    packed, so a repeated row gives its sequences again under new ids, as a mix of several epochs needs. A null
+    ``doc_id`` stays null. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")

@@ -33,9 +33,10 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Annotate documents with their ``fingerprint``, their group's smallest id as ``component_id``, and ``kept``.
 
-    Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that links connect.
-    Texts without words, null ones too, have the fingerprint 0 and link like any other. Repeated rows are ``kept``
-    or not together. See ``orderlens.llm`` for null ids, clashing names and empty tables.
+    Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that links connect. Texts
+    without words, null ones too, have the fingerprint 0 and link like any other. Repeated rows are ``kept`` or not
+    together. Texts of any length are hashed whole, and a null id leads a group only if it has no other. Result
+    columns replace input columns of the same name, all others pass through, and an empty table gives no rows.
     """
 
     def results(found: Column) -> dict[str, Column]:

@@ -49,7 +49,8 @@ def find_repeated_spans(
     that a task sorts at once, at about a kilobyte each. Neither changes the result.
 
     Null, empty and short texts lose nothing. Repeated rows take nothing from each other, and different texts under
-    one id are ordered by a hash. See ``orderlens.llm`` for null ids, clashing names and empty tables.
+    one id are ordered by a hash. Texts of any length are searched whole, and a null id comes last. Result columns
+    replace input columns of the same name, all others pass through, and an empty table gives no rows.
     """
     if min(min_length, passes, bucket_size) < 1:
         raise ValueError("min_length, passes and bucket_size must be positive")

@@ -33,9 +33,9 @@ def write_tokens(
 ) -> None:
     """Encode the documents and write their ids to the new folder ``path``, in ascending ``doc_id`` order.
 
-    A null or empty text gives the end id alone. Every row is written, so a repeated row is written repeatedly.
-    Null ids come last, and texts that share an id are ordered by a hash. Other columns are ignored, and an
-    empty table gives a folder that reads as empty.
+    Texts of any length are encoded whole, and a null or empty one gives the end id alone. Every row is written, so
+    a repeated row is written repeatedly. Null ids come last, and texts that share an id are ordered by a hash.
+    Other columns are ignored whatever their names, and an empty table gives a folder that reads as empty.
     """
     shared = broadcast(docs.sparkSession, encoder)
 

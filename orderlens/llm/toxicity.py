@@ -110,7 +110,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Annotate documents with a ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
     Only the text counts and nothing is shuffled, so null ids and repeated rows do not matter. Null and empty texts
-    get the score of the intercept alone. See ``orderlens.llm`` for clashing names and empty tables.
+    get the score of the intercept alone. Texts of any length are scored whole. Result columns replace input columns
+    of the same name, all others pass through, and an empty table gives no rows.
     """
     scored = docs.withColumn("score", _score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

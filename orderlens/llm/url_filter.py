@@ -77,11 +77,12 @@ class RuleTrie:
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) -> DataFrame:
     """Annotate rows that have a ``url`` with its ``host`` and ``path``, the deciding ``rule`` and the ``verdict``.
 
-    The host is everything between ``://`` and the path, with A-Z in lower case; query and fragment are ignored.
-    Of the rules that fit, the one with the longest host plus path decides, and in a tie a block wins. Without
-    one, ``rule`` is null and the verdict is ``default``. That includes null URLs and those without ``://``,
-    whose host and path are empty. Rows are judged singly and nothing is shuffled, so other nulls and repeated
-    rows do not matter. See ``orderlens.llm`` for clashing names and empty tables.
+    The host is everything between ``://`` and the path, with A-Z in lower case; query and fragment are ignored. Of
+    the rules that fit, the one with the longest host plus path decides, and in a tie a block wins. Without one,
+    ``rule`` is null and the verdict is ``default``. That includes null URLs and those without ``://``, whose host and
+    path are empty. Rows are judged singly and nothing is shuffled, so other nulls and repeated rows do not matter. A
+    URL may have any length. Result columns replace input columns of the same name, all others pass through, and an
+    empty table gives no rows.
     """
     match = spare_name(pages, "match")
     results = {"host": _host(), "path": _path(), "rule": F.col(match)["rule"], "verdict": F.col(match)["verdict"]}
