@@ -1,8 +1,9 @@
 """From raw documents to training sequences: filter, clean, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the last
-return the columns that they were given. Every result is stored as Parquet before the next stage reads it, so
-a lost executor never costs more than part of one stage. To run it::
+return the columns that they were given, whatever their names. All process texts of any length whole, and make an
+empty table of an empty one. Every result is stored as Parquet before the next stage reads it, so a lost executor
+never costs more than part of one stage. To run it::
 
     spark-submit corpus_pipeline.py DATA OUTPUT
 """
@@ -25,28 +26,43 @@ from orderlens.sources.scratch import discard, materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, finds toxic."""
+    """Drop the documents that a classifier, trained on the folder's labels, finds toxic.
+
+    Only the text is judged, a null one as empty, so repeated rows stay or go together. Without labels all stay.
+    """
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out())))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line in its first document only, and bring ``n_chars`` up to date."""
+    """Leave each shared line in its first document only, and bring ``n_chars`` up to date.
+
+    Every row stays, and null and empty texts are unchanged. Repeated rows lose the same lines; null ids come last.
+    """
     cleaned = drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar SimHash fingerprints."""
+    """Keep the first document of each group of similar SimHash fingerprints.
+
+    Null and blank texts form one group. Of a repeated row one stays, and a null id loses every tie.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to give the sources their weights. A repeat keeps its ``doc_id``."""
+    """Repeat or leave out documents to give the sources their weights. A repeat keeps its ``doc_id``.
+
+    Null is the last source, null and empty texts weigh nothing, and repeated rows are drawn together.
+    """
     return mix_sources(docs, cycled_weights(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences of power-of-two lengths, with their token ids."""
+    """Cut every row into sequences of power-of-two lengths, with their token ids.
+
+    A null or empty text is the end id alone. Repeated rows are packed again, and a null id stays null.
+    """
     return piece_manifest(training_sequences(docs))
 
 
