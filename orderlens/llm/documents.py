@@ -1,4 +1,4 @@
-"""What identifies a document, and how findings about documents get back onto their rows."""
+"""What identifies a document, and what counts as its text."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.joins import spare_name
+
 WHITESPACE = " \t\n\x0b\x0c\r"
 LAST_ID = 2**63 - 1
 KEY = ("doc", "variant")
@@ -39,22 +41,6 @@ def keyed(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(*named({**document_key(), **columns}))
 
 
-def annotate(
-    rows: DataFrame, keys: Mapping[str, Column], facts: DataFrame, results: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """Give each row the ``results`` computed from its fact, a struct that is null where there is none.
-
-    ``keys`` maps the key columns of ``facts`` to their values for a row. They are computed before the shuffle,
-    so a text travels only if the caller reads it. Adaptive execution splits a hot key if ``facts`` is stored.
-    """
-    fact = spare_name(rows, "fact")
-    own = {name: spare_name(rows, f"key_{name}") for name in keys}
-    joined = rows.withColumns({own[name]: key for name, key in keys.items()}).join(
-        facts.select(F.struct("*").alias(fact)), [F.col(own[name]) == F.col(fact)[name] for name in keys], "left"
-    )
-    return joined.withColumns(dict(results(F.col(fact)))).drop(fact, *own.values())
-
-
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One unchanged row of ``docs`` for each document key in ``chosen``."""
     own = {name: spare_name(docs, name) for name in KEY}
@@ -63,14 +49,6 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return tagged.join(wanted, wanted.columns, "left_semi").dropDuplicates(wanted.columns).drop(*wanted.columns)
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A column name like ``name`` that the rows do not use."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row even if the body reads it for every array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Batches
-from orderlens.llm.documents import annotate
+from orderlens.llm.joins import annotate, salted_join
 from orderlens.llm.linking import BLOCK_SIZE, Comparer, compare_tiles, tiles, with_leader
 from orderlens.operators.frames import stack
 from orderlens.sources.scratch import materialize
@@ -71,8 +71,7 @@ def find_similar_vectors(
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
     nodes = materialize(_distinct_vectors(vectors), "vectors")
     hashed = materialize(_hashed(nodes, Hyperplanes.sized_for(nodes.count(), threshold, miss_rate, seed)), "hashed")
-    members = hashed.select("node", F.posexplode("buckets").alias("table", "bucket"))
-    cliques = materialize(_cliques(hashed, members, threshold, block_size), "cliques")
+    cliques = materialize(_cliques(hashed, threshold, block_size), "cliques")
 
     # Buckets are laid out from ids alone. Vectors join them only for the last shuffle.
     payload = hashed.join(cliques.select("node", "clique"), "node", "left")
@@ -83,15 +82,17 @@ def find_similar_vectors(
     partners = links.groupBy("node").agg(F.sum("weight").alias("partners"))
     found = with_leader(nodes.drop("embedding"), links).join(partners, "node", "left")
 
-    def results(node: Column) -> dict[str, Column]:
-        component_id = F.coalesce(node["leader"], F.col("vec_id"))
+    def results(fact: Column) -> dict[str, Column]:
+        component_id = F.coalesce(fact["leader"], F.col("vec_id"))
         return {
-            "n_links": F.coalesce(node["weight"] - 1, F.lit(0)) + F.coalesce(node["partners"], F.lit(0)),
+            "n_links": F.coalesce(fact["weight"] - 1, F.lit(0)) + F.coalesce(fact["partners"], F.lit(0)),
             "component_id": component_id,
             "kept": component_id.eqNullSafe(F.col("vec_id")),
         }
 
-    return annotate(vectors, {"node": _node()}, materialize(found, "similar-vectors"), results)
+    # Rows without a direction get keys that match nothing, but do not all meet in one task as nulls would.
+    node = F.coalesce(_node(), F.spark_partition_id().cast("string").cast("binary"))
+    return annotate(vectors, {"node": node}, materialize(found, "similar-vectors"), results, size="weight")
 
 
 def _node() -> Column:
@@ -128,27 +129,31 @@ def _hashed(nodes: DataFrame, planes: Hyperplanes) -> DataFrame:
     return rows.mapInArrow(hash_batches, f"{rows.schema.toDDL()}, buckets array<long>")
 
 
-def _cliques(hashed: DataFrame, members: DataFrame, threshold: float, crowd: int) -> DataFrame:
+def _cliques(hashed: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """``node, weight, clique`` for the vectors close to the centre of those that share their most crowded bucket."""
+    members = hashed.select("node", F.explode("buckets").alias("bucket"))
     crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > crowd), "crowded")
-    homes = members.join(crowded, "bucket").groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("home"))
+    in_crowds = salted_join(members, crowded, ["bucket"], F.col("count"))
+    homes = in_crowds.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("home"))
     residents = hashed.join(homes, "node").select("node", "weight", "embedding", F.col("home.bucket").alias("clique"))
     residents = materialize(residents, "residents")
     centres = (
         residents.select("clique", F.posexplode("embedding").alias("axis", "number"))
         .groupBy("clique", "axis")
-        .agg(F.avg("number").alias("mean"))
-        .groupBy("clique")
+        .agg(F.avg("number").alias("mean"), F.count("*").alias("residents"))
+        .groupBy("clique", "residents")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
     )
     lengths = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
     close = F.try_divide(_dot("embedding", "centre"), lengths) >= cos(acos(threshold) / 2) + CLIQUE_MARGIN
-    return residents.join(materialize(centres, "centres"), "clique").where(close).select("node", "weight", "clique")
+    centred = salted_join(residents, materialize(centres, "centres"), ["clique"], F.col("residents"))
+    return centred.where(close).select("node", "weight", "clique")
 
 
 def _clique_links(cliques: DataFrame) -> DataFrame:
-    totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
-    joined = cliques.join(materialize(totals, "clique-totals"), "clique")
+    totals = cliques.groupBy("clique").agg(F.min("node"), F.sum("weight"), F.count("*"))
+    totals = materialize(totals.toDF("clique", "root", "total", "nodes"), "clique-totals")
+    joined = salted_join(cliques, totals, ["clique"], F.col("nodes"))
     return joined.select("node", "root", (F.col("total") - F.col("weight")).alias("weight"))
 
 
@@ -157,10 +162,11 @@ def _with_settled(hashed: DataFrame, cliques: DataFrame) -> DataFrame:
     members = hashed.join(cliques, "node", "left").select(
         "node", "clique", F.posexplode("buckets").alias("table", "bucket")
     )
-    in_cliques = members.where("clique IS NOT NULL").groupBy("bucket")
-    largest = materialize(in_cliques.agg(F.mode("clique", deterministic=True).alias("largest")), "largest-cliques")
+    in_cliques = members.where("clique IS NOT NULL").groupBy("bucket").agg(F.mode("clique"), F.count("*"))
+    largest = materialize(in_cliques.toDF("bucket", "largest", "nodes"), "largest-cliques")
+    members = salted_join(members, largest, ["bucket"], F.col("nodes"), "left")
     settled = F.coalesce(F.col("clique") == F.col("largest"), F.lit(False)).alias("settled")
-    return materialize(members.join(largest, "bucket", "left").select("bucket", "table", "node", settled), "members")
+    return materialize(members.select("bucket", "table", "node", settled), "members")
 
 
 def _comparer(threshold: float) -> Comparer:

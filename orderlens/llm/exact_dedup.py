@@ -13,7 +13,8 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.documents import WHITESPACE, annotate, document_key, named, one_row_each, spare_name, whole_text
+from orderlens.llm.documents import WHITESPACE, document_key, named, one_row_each, whole_text
+from orderlens.llm.joins import annotate, shuffle_partitions, spare_name
 from orderlens.sources.scratch import materialize
 
 Digest = Callable[[Column], Column]
@@ -39,9 +40,9 @@ def find_exact_duplicates(docs: DataFrame, ignore: str = WHITESPACE, digest: Dig
 
     # Combining has proved which digests stand for one content. Only rows with another digest need their text.
     keys = {"digest": digest(content)}
-    collisions = groups.where("collides").select("digest").distinct()
+    collisions = groups.where("collides").groupBy("digest").agg(F.sum("group_size").alias("rows"))
     if not collisions.isEmpty():
-        ranked = annotate(ranked, keys, collisions, lambda collision: {collides: collision.isNotNull()})
+        ranked = annotate(ranked, keys, collisions, lambda collision: {collides: collision.isNotNull()}, size="rows")
         keys["content"] = F.when(F.col(collides), content).otherwise("")
 
     def results(group: Column) -> dict[str, Column]:
@@ -52,7 +53,7 @@ def find_exact_duplicates(docs: DataFrame, ignore: str = WHITESPACE, digest: Dig
             "digest": group["digest"],
         }
 
-    return annotate(ranked, keys, groups, results).drop(own_rank, collides)
+    return annotate(ranked, keys, groups, results, size="group_size").drop(own_rank, collides)
 
 
 def drop_exact_duplicates(docs: DataFrame, ignore: str = WHITESPACE) -> DataFrame:
@@ -63,7 +64,7 @@ def drop_exact_duplicates(docs: DataFrame, ignore: str = WHITESPACE) -> DataFram
 def _equal_texts(docs: DataFrame, content: Column, digest: Digest) -> DataFrame:
     """A stored row per distinct content, with its ``best`` rank. The content is blanked unless its digest collides."""
     # With a text in every one of n tasks, the salted and the global stage each see it about √n times.
-    salts = isqrt(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    salts = isqrt(shuffle_partitions(docs)) + 1
     salted = docs.select(content.alias("content"), _rank().alias("best")).withColumns(
         {"digest": digest(F.col("content")), "salt": F.spark_partition_id() % salts}
     )

@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.documents import KEY, WHITESPACE, annotate, document_key, keyed, using, whole_text
+from orderlens.llm.documents import KEY, WHITESPACE, document_key, keyed, using, whole_text
+from orderlens.llm.joins import annotate, salted_join
 from orderlens.sources.scratch import materialize
 
 # 128 bits, since 64 would collide among the trillion lines of a large corpus.
@@ -59,14 +60,13 @@ def _dropped_lines(docs: DataFrame, min_documents: int, min_length: int, keep_fi
         .select(*KEY, "position", *(F.xxhash64(F.lit(half), "line").alias(half) for half in LINE_HASH)),
         "lines",
     )
-    # Stored, so that the join below is one that adaptive execution can split at a very common line.
     repeated = materialize(
         lines.groupBy(LINE_HASH)
-        .agg(F.count_distinct("doc").alias("documents"), F.min("doc").alias("first_doc"))
+        .agg(F.count_distinct("doc").alias("documents"), F.min("doc").alias("first_doc"), F.count("*").alias("lines"))
         .where(F.col("documents") >= min_documents),
         "repeated-lines",
     )
-    found = lines.join(repeated, LINE_HASH)
+    found = salted_join(lines, repeated, LINE_HASH, F.col("lines"))
     if keep_first:
         found = found.where("doc != first_doc")
     return found.groupBy(*KEY).agg(F.collect_set("position").alias("positions"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Batches, numbers, run_bounds, whole_groups
+from orderlens.llm.joins import salted_join, shuffle_partitions
 from orderlens.operators.graph import connected_components
 from orderlens.sources.scratch import materialize
 
@@ -27,11 +28,10 @@ Comparer = Callable[[pa.RecordBatch], Callable[[slice, slice], np.ndarray]]
 def tiles(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Repeat each member, a row with ``bucket, node, settled``, for every ``tile`` that it takes part in.
 
-    Settled members of a bucket are known to be linked to each other, and meet only the other members. Every other
+    Settled members of a bucket are known to be connected, and meet only the other members. Every other
     pair of a bucket meets in exactly one tile. ``side`` is 0 in a tile of a single block, and otherwise 1 or 2.
     """
     loose, settled = F.count_if(~F.col("settled")), F.count_if("settled")
-    # Stored, so that the join below is one that adaptive execution can split at a crowded bucket.
     layout = materialize(
         members.groupBy("bucket")
         .agg(loose.alias("n_loose"), settled.alias("n_settled"))
@@ -44,7 +44,7 @@ def tiles(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     own_block = F.when(F.col("settled"), loose_blocks + F.pmod(lot, settled_blocks))
     partners = loose_blocks + F.when(F.col("settled"), 0).otherwise(settled_blocks)
     return (
-        members.join(layout, "bucket")
+        salted_join(members, layout, ["bucket"], F.col("n_loose") + F.col("n_settled"))
         .withColumn("block", own_block.otherwise(F.pmod(lot, loose_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
@@ -64,7 +64,7 @@ def compare_tiles(tiled: DataFrame, comparer: Comparer) -> DataFrame:
 
     node_type = tiled.schema["node"].dataType.simpleString()
     # A tile is much work in few bytes, so its partitions are not left to be merged by size.
-    partitions = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(tiled)
     # Sorted by node too, so that a task that is run again picks the same roots.
     in_order = tiled.repartition(partitions, "bucket", "tile").sortWithinPartitions("bucket", "tile", "side", "node")
     return in_order.mapInArrow(compare, f"node {node_type}, root {node_type}, weight long")
@@ -75,8 +75,8 @@ def with_leader(nodes: DataFrame, links: DataFrame) -> DataFrame:
     pairs = links.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct()
     components = connected_components(materialize(pairs, "links"))
     linked = materialize(nodes.select("node", "first").join(components, "node"), "components")
-    leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
-    led = linked.join(leaders, "component").select("node", "leader")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("nodes"))
+    led = salted_join(linked, materialize(leaders, "leaders"), ["component"], F.col("nodes")).select("node", "leader")
     return nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 

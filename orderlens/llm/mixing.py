@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.documents import KEY, WHITESPACE, annotate, document_key, keyed, spare_name, whole_text
+from orderlens.llm.documents import KEY, WHITESPACE, document_key, keyed, whole_text
+from orderlens.llm.joins import annotate, salted_join, spare_name
 from orderlens.operators.ordered import place, scan, sum_before
 from orderlens.sources.scratch import materialize
 
@@ -83,7 +84,7 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: int, s
     pool_weights = weights.where("weight > 0 AND NOT isnan(weight)").groupBy(_pool().alias("pool"))
     sources = materialize(
         sized.groupBy("pool")
-        .agg(F.sum("words").alias("source_size"))
+        .agg(F.sum("words").alias("source_size"), F.count("*").alias("documents"))
         .join(pool_weights.agg(F.sum("weight").cast("double").alias("weight")), "pool", "left")
         .fillna({"weight": 0.0}),
         "sources",
@@ -94,7 +95,7 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: int, s
     still_wanted = F.col("target") - whole_epochs * F.col("source_size")
     drawn_again = F.col("drawn_before") + F.col("words") / 2 < still_wanted
     return (
-        drawn.join(water_fill(sources, budget, max_epochs), "pool")
+        salted_join(drawn, water_fill(sources, budget, max_epochs), ["pool"], F.col("documents"))
         .withColumn("copies", whole_epochs + drawn_again.cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size"))
         .select(*_row_key(), *PLAN_COLUMNS)

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderlens.llm.batches import Batches, each_text, numbers
-from orderlens.llm.documents import KEY, annotate, document_key, keyed, one_row_each, text_bytes
+from orderlens.llm.documents import KEY, document_key, keyed, one_row_each, text_bytes
+from orderlens.llm.joins import annotate, salted_join
 from orderlens.llm.linking import BLOCK_SIZE, compare_tiles, tiles, with_leader
+from orderlens.operators.frames import stack
 from orderlens.sources.scratch import materialize
 
 BITS = 64
@@ -74,19 +76,27 @@ def covering_masks(radius: int) -> list[int]:
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Links ``node, root`` that connect all distinct fingerprints, in column ``node``, within ``max_distance``."""
+    """Links ``node, root`` that connect all fingerprints within ``max_distance``, from rows ``node, documents``.
+
+    A crowded bucket is mostly near copies of its commonest fingerprint. Those that link with that one are connected
+    through it, and are compared only with the rest.
+    """
 
     def comparer(batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
         prints = numbers(batch, "node").view(np.uint64)
         return lambda left, right: np.bitwise_count(prints[left, None] ^ prints[right]) <= max_distance
 
     masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(max_distance)))
-    members = nodes.select("node", F.explode(masks).alias("mask")).select(
-        F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"),
-        "node",
-        F.lit(False).alias("settled"),
-    )
-    return compare_tiles(tiles(members, block_size).withColumn("weight", F.lit(1)), comparer).drop("weight")
+    bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket")
+    members = nodes.withColumn("mask", F.explode(masks)).select(bucket, "node", "documents")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.max_by("node", "documents").alias("root"))
+    crowded = materialize(buckets.where(F.col("members") > block_size), "crowded")
+    near_root = F.bit_count(F.col("node").bitwiseXOR(F.col("root"))) <= max_distance
+    members = salted_join(members, crowded, ["bucket"], F.col("members"), "left")
+
+    tiled = tiles(members.select("bucket", "node", near_root.eqNullSafe(True).alias("settled")), block_size)
+    compared = compare_tiles(tiled.withColumn("weight", F.lit(1)), comparer)
+    return stack(links.select("node", "root") for links in (members.where(near_root), compared))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
@@ -105,9 +115,11 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
 
     # Copies become one node before any bucket is formed.
     identity = F.struct(*KEY, "doc_id")
-    nodes = materialize(printed.groupBy("node").agg(F.min(identity).alias("first")), "distinct-fingerprints")
+    nodes = printed.groupBy("node").agg(F.min(identity).alias("first"), F.count("*").alias("documents"))
+    nodes = materialize(nodes, "distinct-fingerprints")
     led = materialize(with_leader(nodes, link_fingerprints(nodes, max_distance, block_size)), "groups")
-    return printed.join(led, "node").select(*KEY, "node", "leader", (F.col("leader") == identity).alias("kept"))
+    grouped = salted_join(printed, led, ["node"], F.col("documents"))
+    return grouped.select(*KEY, "node", "leader", (F.col("leader") == identity).alias("kept"))
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:

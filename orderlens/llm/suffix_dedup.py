@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import Batches, numbers, run_bounds, whole_groups
-from orderlens.llm.documents import KEY, annotate, document_key, keyed, text_bytes, using
+from orderlens.llm.documents import KEY, document_key, keyed, text_bytes, using
+from orderlens.llm.joins import annotate
 from orderlens.llm.suffix_anchors import SUFFIXES, anchor_choices, anchored_suffixes
 from orderlens.llm.suffix_buckets import FINDINGS, findings, search_bucket
 from orderlens.operators.frames import stack

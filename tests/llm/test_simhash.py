@@ -55,6 +55,7 @@ def test_crowded_buckets_and_chains_lose_no_link(spark, block_size):
         prints.append(parent ^ sum(1 << bit for bit in draw.sample(range(63), draw.randint(1, 6))))
     prints = sorted(set(prints))
     nodes = spark.createDataFrame([(node, place) for place, node in enumerate(prints)], "node long, first long")
+    nodes = nodes.selectExpr("*", "first % 7 + 1 AS documents")
     found = with_leader(nodes, link_fingerprints(nodes, 4, block_size)).orderBy("first").collect()
     groups = components(len(prints), lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 4)
     assert [row.leader for row in found] == list(map(min, groups))
