@@ -19,7 +19,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
     ``members`` is a stored or materialized table of distinct ``basket, item`` rows. While sets grow, their items
     are kept rarest first: a best seller is then only ever looked up, and never has its baskets expanded. The
-    baskets that hold a set are carried to the next level, which so needs one lookup however long its sets are.
+    baskets that hold a set are carried to the next level, which intersects them in one join (Zaki's Eclat).
     """
     per_item = members.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(per_item.where(F.col("baskets") >= min_baskets), "frequent-items")
@@ -36,9 +36,9 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     members = materialize(_distinct_baskets(members), "distinct-baskets")
     levels = [singles.select(F.array("item").alias("items"), "baskets"), pairs]
     candidates = materialize(_extended(pairs, pairs, 3), "candidates")
-    holders = materialize(_pair_holders(candidates.select("items").distinct(), members), "holders")
+    holders = materialize(_pair_holders(candidates, members), "holders")
     while not candidates.isEmpty():
-        holders, shorter = materialize(_also_holding(holders, candidates, members), "holders"), holders
+        holders, shorter = materialize(_intersected(holders, candidates), "holders"), holders
         discard(shorter, candidates)
         counted = holders.groupBy("items").agg(F.sum("copies").alias("baskets"))
         levels.append(materialize(counted.where(F.col("baskets") >= min_baskets), "sets"))
@@ -60,26 +60,28 @@ def _distinct_baskets(members: DataFrame) -> DataFrame:
 
 
 def _extended(sets: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """Sets with a ``next`` item, which is frequent both with their last item and with the rest of them."""
+    """Sets beside a ``sibling`` that differs in its last item, where the two last items are a frequent pair."""
     items = F.col("items")
     successors = pairs.select(items[0].alias("last"), items[1].alias("next"))
     rest_with_next = F.array_append(F.slice(items, 1, size - 2), F.col("next"))
     return (
         sets.join(successors, items[size - 2] == F.col("last"))
         .join(sets.select(items.alias("frequent")), rest_with_next == F.col("frequent"), "semi")
-        .select("items", "next")
+        .select("items", rest_with_next.alias("sibling"))
     )
 
 
-def _pair_holders(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _pair_holders(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The baskets of just those pairs that a candidate is made of."""
+    pairs = candidates.select(F.explode(F.array("items", "sibling")).alias("pair")).distinct()
     singles = members.select(F.array("item").alias("items"), "basket", "copies")
-    return _also_holding(singles, pairs.selectExpr("slice(items, 1, 1) AS items", "items[1] AS next"), members)
+    return _intersected(singles, pairs.selectExpr("slice(pair, 1, 1) AS items", "slice(pair, 2, 1) AS sibling"))
 
 
-def _also_holding(holders: DataFrame, candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """From rows ``items, basket, copies``, those of the sets that are longer by a candidate's ``next`` item."""
+def _intersected(holders: DataFrame, candidates: DataFrame) -> DataFrame:
+    """From rows ``items, basket, copies``, the baskets that hold both halves of a candidate, under their union."""
     return (
         holders.join(candidates, "items")
-        .join(members.select("basket", F.col("item").alias("next")), ["basket", "next"], "semi")
-        .select(F.array_append("items", F.col("next")).alias("items"), "basket", "copies")
+        .join(holders.select("basket", F.col("items").alias("sibling")), ["basket", "sibling"], "semi")
+        .select(F.array_union("items", "sibling").alias("items"), "basket", "copies")
     )
