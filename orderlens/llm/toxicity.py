@@ -28,8 +28,8 @@ CHUNK_CHARACTERS = 1 << 18
 HASHES_PER_COUNT = 1 << 21
 FILTER_BITS = 20
 LENGTH_UNIT = 1000
-# The G statistic that chance exceeds once in a thousand times.
-MIN_EVIDENCE = 10.83
+# The G statistic that chance exceeds for one n-gram in a hundred thousand.
+MIN_EVIDENCE = 19.5
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,7 +55,7 @@ class ToxicityModel:
             places = np.searchsorted(self.ngrams[:-1], hashes)
             found.append(places[self.ngrams[places] == hashes])
         places, counts = _tally(found)
-        values = self.ratios[places] * (1 + np.log(counts))
+        values = self.ratios[places] * _damped(counts)
         return np.append(places, len(self.ngrams)), np.append(values, log1p(len(text) / LENGTH_UNIT))
 
     @cached_property
@@ -91,8 +91,8 @@ def train_toxicity(
     examples = materialize(texts.join(F.broadcast(sample), "doc_id").select("label", "text"), "examples")
 
     toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    chosen = _informative(_ngram_counts(examples, ngram_sizes), toxic, total, min_ratio).limit(max_features).collect()
-    chosen.sort()
+    counts = materialize(_ngram_counts(examples, ngram_sizes), "ngrams")
+    chosen = sorted(_informative(counts, min_ratio).limit(max_features).collect())
     ngrams, ratios = np.array([row.ngram for row in chosen], np.int64), np.array([row.ratio for row in chosen], float)
     prior = log(toxic / (total - toxic + 0.5)) if toxic else -np.inf
     model = ToxicityModel(ngram_sizes, ngrams, ratios, np.zeros(len(chosen) + 1), prior)
@@ -102,7 +102,7 @@ def train_toxicity(
         fitted = LogisticRegression(regParam=penalty / total, standardization=False, tol=1e-5).fit(vectors)
         model = replace(model, weights=fitted.coefficients.toArray(), intercept=fitted.intercept)
         discard(vectors)
-    discard(examples)
+    discard(examples, counts)
     return model
 
 
@@ -152,7 +152,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _ngram_counts(examples: DataFrame, sizes: range) -> DataFrame:
-    """Per ``ngram``, the numbers of ``toxic`` and ``clean`` examples that hold it."""
+    """Per ``ngram``, the sums of its damped and rounded counts in the ``toxic`` and in the ``clean`` examples."""
 
     def counted(label: int, held: list[np.ndarray]) -> pa.RecordBatch:
         ngrams, counts = _tally(held)
@@ -162,33 +162,26 @@ def _ngram_counts(examples: DataFrame, sizes: range) -> DataFrame:
         held, sizes_held = [[], []], [0, 0]
         for batch in batches:
             for label, text in zip(numbers(batch, "label").astype(int), each_text(batch)):
-                distinct = np.empty(0, np.int64)
                 for hashes in ngram_hashes(text, sizes):
-                    distinct, _ = _tally([distinct, hashes])
-                held[label].append(distinct)
-                sizes_held[label] += len(distinct)
-                if sizes_held[label] >= HASHES_PER_COUNT:
-                    yield counted(label, held[label])
-                    held[label], sizes_held[label] = [], 0
+                    ngrams, counts = _tally([hashes])
+                    held[label].append(np.repeat(ngrams, _damped(counts).round().astype(int)))
+                    sizes_held[label] += len(held[label][-1])
+                    if sizes_held[label] >= HASHES_PER_COUNT:
+                        yield counted(label, held[label])
+                        held[label], sizes_held[label] = [], 0
         yield from (counted(label, rest) for label, rest in enumerate(held) if rest)
 
     partial = examples.mapInArrow(count, "ngram long, toxic long, clean long")
     return partial.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _informative(counts: DataFrame, toxic_examples: int, examples: int, min_ratio: float) -> DataFrame:
+def _informative(counts: DataFrame, min_ratio: float) -> DataFrame:
     """``ngram, ratio`` of the n-grams that a likelihood-ratio test ties to the label, the surest first."""
-    share = toxic_examples / max(examples, 1)
     toxic, clean = F.col("toxic"), F.col("clean")
-    holding, lacking = toxic + clean, examples - toxic - clean
-    cells = [
-        (toxic, holding * share),
-        (clean, holding * (1 - share)),
-        (toxic_examples - toxic, lacking * share),
-        (examples - toxic_examples - clean, lacking * (1 - share)),
-    ]
+    share = counts.agg(F.sum(toxic) / F.sum(toxic + clean)).first()[0] or 0.0
+    cells = [(toxic, (toxic + clean) * share), (clean, (toxic + clean) * (1 - share))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0.0) for seen, due in cells)
-    # One imagined example, split like the classes, draws the ratio of a rare n-gram towards 0.
+    # One imagined occurrence, split like the classes, draws the ratio of a rare n-gram towards 0.
     ratio = F.log(F.try_divide((toxic + share) * (1 - share), (clean + 1 - share) * share))
     telling = counts.where((evidence >= MIN_EVIDENCE) & (F.abs(ratio) >= min_ratio))
     return telling.orderBy(evidence.desc(), "ngram").select("ngram", ratio.alias("ratio"))
@@ -218,5 +211,9 @@ def _tally(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
+
+
 def _filter_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - FILTER_BITS)) & ((1 << FILTER_BITS) - 1)

@@ -46,9 +46,12 @@ def test_odd_rows_are_clean_and_one_insult_in_a_very_long_text_is_not(spark, mod
     assert tally(drop_toxic(docs, model), "Score") == {("Score",): len(documents) - 1}
 
 
-def test_features_are_scaled_by_log_count_ratios(model):
-    share = 30 / 153
-    assert model.ratios.max() == pytest.approx(np.log((30 + share) / (1 - share) / (30 / 123)))
+def test_features_are_damped_counts_scaled_by_log_count_ratios(spark):
+    documents = [(number, "x" if number < 30 else "o", "a") for number in range(120)]
+    model = trained(spark, documents, [(doc_id, int(text == "x")) for doc_id, text, _ in documents])
+    # " x " is all 30 toxic n-grams and none of the 90 clean ones; a quarter of one more is imagined to be toxic.
+    ratio = np.log((30.25 / 30) / (0.75 / 90))
+    assert model.features(b"x X")[1][:-1] == pytest.approx([ratio * (1 + np.log(2))])
 
 
 def test_chunks_neither_lose_nor_repeat_an_ngram(monkeypatch):
