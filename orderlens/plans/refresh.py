@@ -55,7 +55,7 @@ def refresh_monthly_revenue(shop: Tables, feeds: Tables, output_dir: str) -> Dat
             return earlier, draft.replace(name, _unmerged(table, shop, best_versions(table, stack([earlier, offered]))))
 
         earlier, latest = (dict(zip(SOURCES, side)) for side in zip(*concurrently(spark, receive, SOURCES)))
-        stored = _touched_orders(shop, latest[ORDERS], latest[ORDER_ITEMS])
+        stored = _touched_orders(shop, latest[ORDERS], stack([earlier[ORDER_ITEMS], latest[ORDER_ITEMS]]))
         reflected = Tables(lambda table: upsert(table, stored[table], earlier[table]))
         updated = Tables(lambda table: upsert(table, stored[table], latest[table]))
 
