@@ -19,8 +19,11 @@ class StreamJob(NamedTuple):
 
     def run(self, stream: FeedStream) -> DataFrame:
         """Run the job until it ends, and return its table."""
-        self.start(stream)
-        stream.wait()
+        try:
+            self.start(stream)
+            stream.wait()
+        finally:
+            stream.stop()
         return self.read(stream)
 
 

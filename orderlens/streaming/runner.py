@@ -106,12 +106,9 @@ class FeedStream:
             query.processAllAvailable()
 
     def wait(self) -> None:
-        """Wait until a query ends, raising its error if it failed, and stop the others."""
-        try:
-            while not any(query.awaitTermination(1) for query in self.queries):
-                pass
-        finally:
-            self.stop()
+        """Wait until any query ends, and raise its error if it failed."""
+        while not any(query.awaitTermination(1) for query in self.queries):
+            pass
 
     def stop(self) -> None:
         for query in self.queries:
