@@ -16,7 +16,7 @@ from orderlens.llm.joins import spare_name
 
 ALLOW, BLOCK = "allow", "block"
 # Every Python worker holds the trie, at about half a kilobyte a rule.
-MAX_RULES = 5_000_000
+MAX_RULES = 1_000_000
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 # Leads from a host's node to its paths. No label can hold this character.
