@@ -118,7 +118,7 @@ def rank_step(paths: DataFrame, state: DataFrame, damping: float, momentum: floa
     target = 1 - damping + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     to_every_lane = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     return (
-        paths.join(to_every_lane.hint("merge"), ["node", "lane"])
+        paths.join(to_every_lane, ["node", "lane"])
         .groupBy("neighbour")
         .agg(
             own("lanes").alias("lanes"),
