@@ -44,7 +44,7 @@ def find_near_duplicates(
     def results(found: Column) -> dict[str, Column]:
         return {"fingerprint": found["node"], "component_id": found["leader"]["doc_id"], "kept": found["kept"]}
 
-    groups = materialize(_groups(docs, shingle_words, max_distance, block_size), "near-duplicates")
+    groups = _groups(docs, shingle_words, max_distance, block_size).dropDuplicates(list(KEY))
     return annotate(docs, document_key(), groups, results)
 
 
@@ -100,7 +100,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, block_size: int = BLO
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
-    """Per document key: its fingerprint as ``node``, the ``leader`` of its group, and whether it is ``kept``."""
+    """Per row: its key, its fingerprint as ``node``, the ``leader`` of its group, and whether it is ``kept``."""
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"shingles need at least one word, and the distance must be from 0 to {MAX_DISTANCE}")
 
@@ -110,8 +110,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
             yield batch.drop_columns("text").append_column("node", prints)
 
     texts = keyed(docs, doc_id=F.col("doc_id").cast("long"), text=text_bytes())
-    printed = texts.mapInArrow(fingerprints, "doc long, variant long, doc_id long, node long")
-    printed = materialize(printed.distinct(), "fingerprints")
+    printed = materialize(texts.mapInArrow(fingerprints, "doc long, variant long, doc_id long, node long"), "prints")
 
     # Copies become one node before any bucket is formed.
     identity = F.struct(*KEY, "doc_id")
