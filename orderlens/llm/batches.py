@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 Batches = Iterable[pa.RecordBatch]
 Value = TypeVar("Value")
 
+# Larger batches would only wait in memory, on both sides of the way from the JVM to Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 # 2**64 divided by the golden ratio: multiplying by it mixes all bits of a number into the high ones.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

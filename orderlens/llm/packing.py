@@ -14,9 +14,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import Batches, broadcast
+from orderlens.llm.batches import SMALL_BATCHES, Batches, broadcast
 from orderlens.llm.documents import text_bytes
-from orderlens.llm.tokenizer import SMALL_BATCHES, Encoder
+from orderlens.llm.tokenizer import Encoder
 from orderlens.operators.ordered import scan, sum_before
 from orderlens.session import session_settings
 from orderlens.sources.scratch import materialize

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import Batches, numbers, run_bounds, whole_groups
+from orderlens.llm.batches import SMALL_BATCHES, Batches, numbers, run_bounds, whole_groups
 from orderlens.llm.documents import KEY, document_key, keyed, text_bytes, using
 from orderlens.llm.joins import annotate
 from orderlens.llm.suffix_anchors import SUFFIXES, anchor_choices, anchored_suffixes
@@ -62,8 +62,8 @@ def find_repeated_spans(
 
     # Which suffixes a task combines depends on the order of its rows, and a task that is run again must agree.
     texts = texts.sortWithinPartitions(*KEY)
-    splitters = materialize(_sample_splitters(texts, min_length, passes, bucket_size), "splitters")
-    with session_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
+    with session_settings(docs.sparkSession, FREE_SHUFFLE_FILES | SMALL_BATCHES):
+        splitters = materialize(_sample_splitters(texts, min_length, passes, bucket_size), "splitters")
         found = stack(
             materialize(_search_pass(texts, splitters, min_length, number, passes), "repeats")
             for number in range(passes)

@@ -17,8 +17,6 @@ from orderlens.llm.batches import Batches, by_text_size
 from orderlens.llm.documents import WHITESPACE
 
 BATCH_BYTES = 4 << 20
-# Larger batches would only wait, on both sides of the way from the JVM to Python.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 CALL_BYTES = 1 << 17
 MEMORY_BYTES = 64 << 20
 WORDS_PER_TEXT = 64
