@@ -6,12 +6,14 @@ Iterates are written to scratch space, which keeps plans short and lets a job ou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.frames import stack
+from orderlens.operators.salting import salted_join, shuffle_partitions
 from orderlens.sources.scratch import discard, materialize
 
 STEPS_PER_WRITE = 4
@@ -29,34 +31,97 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the member of
     its neighbourhood with the smallest hash. The graph shrinks by a constant factor per step, so even a
-    long chain takes a logarithmic number of steps, each smaller than the one before.
+    long chain takes a logarithmic number of steps, each smaller than the one before. A leaf, a node with
+    one neighbour, goes wherever that neighbour goes, so a star of any size takes a single step.
+
+    All joins are salted, so neither a hub's links nor a large component's nodes meet in one task.
     """
-    merges = []
-    for step in count():
-        merges.append(materialize(_merge_targets(links, step), "merges"))
-        links, contracted = materialize(_contracted(links, merges[-1]), "links"), links
-        if step:
-            discard(contracted)
+    steps = []
+    for number in count():
+        steps.append(Contraction.of(links, seed=number))
+        links = steps[-1].links
         if links.isEmpty():
             break
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        onward = merged.join(labels.toDF("component", "final"), "component", "left")
+    labels, spent = steps[-1].merges, steps[-1].tables
+    for step in reversed(steps[:-1]):
+        sizes = step.merges.groupBy("component").count()
+        finals = materialize(sizes.join(labels.toDF("component", "final"), "component", "left"), "labels")
+        discard(*spent)
+        onward = salted_join(step.merges, finals, ["component"], F.col("count"), spread_by=["node"])
         labels = onward.select("node", F.coalesce("final", "component").alias("component"))
+        spent = (*step.tables, finals)
     return labels
 
 
-def _merge_targets(links: DataFrame, step: int) -> DataFrame:
+@dataclass(frozen=True)
+class Contraction:
+    """One step of ``connected_components``, as two stored tables.
+
+    ``nodes`` has the ``target`` that each node picks, its ``degree`` and whether it is a ``leaf``. A row ``a, b`` of
+    ``moves`` is a link between two targets or, if marked ``leaf``, a leaf and the target of its neighbour.
+    """
+
+    nodes: DataFrame
+    moves: DataFrame
+
+    @classmethod
+    def of(cls, links: DataFrame, seed: int) -> Contraction:
+        nodes = materialize(_targets(links, seed), "targets")
+        return cls(nodes, materialize(_moves(with_ends(links, nodes)), "moves"))
+
+    @property
+    def tables(self) -> tuple[DataFrame, ...]:
+        return self.nodes, self.moves
+
+    @property
+    def links(self) -> DataFrame:
+        """The smaller graph."""
+        return self.moves.where("NOT leaf").select("a", "b")
+
+    @property
+    def merges(self) -> DataFrame:
+        """Each ``node`` with the ``component`` that stands for it in the smaller graph."""
+        inner = self.nodes.where("NOT leaf").select("node", "target")
+        return inner.union(self.moves.where("leaf").select("a", "b")).toDF("node", "component")
+
+
+def with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links with the structs ``of_a`` and ``of_b``: their ends' rows in a stored table with ``node`` and ``degree``."""
+    ends = links.select("a", "b")
+    for end, other in ("ab", "ba"):
+        facts = nodes.select(F.col("node").alias(end), F.struct("*").alias(f"of_{end}"))
+        ends = salted_join(ends, facts, [end], F.col(f"of_{end}.degree"), spread_by=[other])
+    return ends
+
+
+def _targets(links: DataFrame, seed: int) -> DataFrame:
     def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id"))
+        return F.xxhash64(F.lit(seed), end)
+
+    neighbourhoods = both_ways(links).groupBy("node")
+    picked = neighbourhoods.agg(
+        F.min_by("neighbour", lot("neighbour")).alias("pick"),
+        F.count("*").alias("degree"),
+        (F.min("neighbour") == F.max("neighbour")).alias("leaf"),
+    )
+    # The id breaks a tie, since two leaves that link each other must agree.
+    winner = F.least(*(F.struct(lot(end).alias("lot"), F.col(end).alias("id")) for end in ("node", "pick")))
+    return picked.select("node", winner["id"].alias("target"), "degree", "leaf")
 
-    return both_ways(links).groupBy("node").agg(F.min(F.least(lot("node"), lot("neighbour"))).id.alias("component"))
 
+def _moves(ends: DataFrame) -> DataFrame:
+    def move(wanted: Column, a: Column, b: Column, leaf: bool) -> Column:
+        return F.struct(wanted.alias("wanted"), a.alias("a"), b.alias("b"), F.lit(leaf).alias("leaf"))
 
-def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
-    ends = links.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b").where("new_a != new_b")
-    return ends.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+    one, other = F.col("of_a"), F.col("of_b")
+    stays = ~one["leaf"] & ~other["leaf"] & (one["target"] != other["target"])
+    moves = F.array(
+        move(one["leaf"], one["node"], other["target"], leaf=True),
+        move(other["leaf"], other["node"], one["target"], leaf=True),
+        move(stays, F.least(one["target"], other["target"]), F.greatest(one["target"], other["target"]), leaf=False),
+    )
+    return ends.select(F.inline(moves)).where("wanted").drop("wanted").distinct()
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -86,9 +151,8 @@ def laid_out_paths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     paths = stack([edges, nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))])
     hubs = materialize(nodes.where("lanes > 1").select("node", "lanes"), "hubs")
     lane = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), "lanes"))
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_lanes = paths.join(hubs, "node", "left").select(*paths.columns, lane.alias("lane"))
-    return in_lanes.repartition(partitions, "node", "lane").sortWithinPartitions("node", "lane")
+    return in_lanes.repartition(shuffle_partitions(edges), "node", "lane").sortWithinPartitions("node", "lane")
 
 
 def _converge(paths: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> tuple[int, DataFrame]:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from orderlens import build_session, read_shop
+from orderlens.session import session_settings
 from tests.shops import awkward_shop, patterned_shop, worked_example, write_data
 
 
@@ -27,6 +28,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def static_plans(spark):
+    """Plans that neither adaptive execution nor an automatic broadcast can rescue from a hot key."""
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "24",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
