@@ -70,15 +70,12 @@ class Suffixes:
 
     def scatter(self) -> np.ndarray:
         """A hash of each suffix's place in the corpus."""
-        doc, variant, position = (column.astype(np.uint64) for column in self._located(self.anchors))
-        mixed = ((doc * HASH_MULTIPLIER ^ variant) + position) * HASH_MULTIPLIER
-        return (mixed ^ mixed >> np.uint64(32)) * HASH_MULTIPLIER
+        return _scatter(*self._located(self.anchors))
 
     def sort_keys(self, window: int) -> np.ndarray:
         """Byte strings of one length: the leading bytes, then the scatter, which lets splitters part equal ones."""
         leading = padded_rows(np.frombuffer(self.chunk.data, np.uint8), self.anchors, self.ends - self.anchors, window)
-        keys = np.hstack([leading, self.scatter().astype(">u8").view(np.uint8).reshape(-1, WORD)])
-        return keys.view(f"S{keys.shape[1]}").ravel()
+        return _sort_keys(leading, self.scatter())
 
     def _located(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pieces = np.searchsorted(self.chunk.bounds, positions, side="right") - 1
@@ -118,6 +115,33 @@ def anchored_suffixes(batches: Batches, window: int, passes: int) -> Iterator[Su
         yield Suffixes(chunk, starts, anchors, ends, (content >> np.uint64(33)).astype(np.int32) % passes)
 
 
+def unpack_contexts(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of suffixes: the bytes of all contexts, each anchor's place in them, and each suffix's leading bytes."""
+    _, offsets, data = rows["context"].buffers()
+    data = np.frombuffer(data, np.uint8)
+    bounds = np.frombuffer(offsets, np.int32, len(rows) + 1, rows["context"].offset * 4)
+    anchors = bounds[:-1] + numbers(rows, "lead")
+    return data, anchors, padded_rows(data, anchors, bounds[1:] - anchors, window)
+
+
+def row_sort_keys(rows: pa.RecordBatch, window: int) -> np.ndarray:
+    """The keys of ``Suffixes.sort_keys``, made again from the rows, so that they need not be shuffled."""
+    _, _, leading = unpack_contexts(rows, window)
+    doc, variant, start, lead = (numbers(rows, name) for name in ("doc", "variant", "start", "lead"))
+    return _sort_keys(leading, _scatter(doc, variant, start + lead))
+
+
+def _scatter(doc: np.ndarray, variant: np.ndarray, position: np.ndarray) -> np.ndarray:
+    doc, variant, position = (column.astype(np.uint64) for column in (doc, variant, position))
+    mixed = ((doc * HASH_MULTIPLIER ^ variant) + position) * HASH_MULTIPLIER
+    return (mixed ^ mixed >> np.uint64(32)) * HASH_MULTIPLIER
+
+
+def _sort_keys(leading: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+    keys = np.hstack([leading, scatter.astype(">u8").view(np.uint8).reshape(-1, WORD)])
+    return keys.view(f"S{keys.shape[1]}").ravel()
+
+
 def _chunks(batches: Batches, window: int) -> Iterator[Chunk]:
     """Long texts are cut into overlapping pieces, so that each window lies in exactly one."""
     pieces, size = {}, 0

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from orderlens.llm.batches import numbers, run_bounds
-from orderlens.llm.suffix_anchors import anchor_choices
+from orderlens.llm.suffix_anchors import anchor_choices, unpack_contexts
 from orderlens.llm.suffix_sort import common_prefixes, multikey_quicksort, padded_rows, shared_with_previous
 
 # A repeated span, or a ``window`` that is the first of its kind in a bucket but may occur in other buckets.
@@ -31,13 +31,9 @@ class SortedStrings:
         return np.cumsum(self._shared < length)[self._places[members]]
 
 
-def search_bucket(bucket: pa.RecordBatch, fences: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
-    """The findings among rows of suffixes. ``fences`` has a row of bytes for each splitter next to the bucket."""
-    _, offsets, data = bucket["context"].buffers()
-    data = np.frombuffer(data, np.uint8)
-    bounds = np.frombuffer(offsets, np.int32, len(bucket) + 1, bucket["context"].offset * 4)
-    anchors = bounds[:-1] + numbers(bucket, "lead")
-    ahead = padded_rows(data, anchors, bounds[1:] - anchors, window)
+def search_bucket(bucket: pa.RecordBatch, fences: list[np.ndarray], window: int) -> Iterator[pa.RecordBatch]:
+    """The findings among rows of suffixes. ``fences`` has the bytes of each splitter next to the bucket."""
+    data, anchors, ahead = unpack_contexts(bucket, window)
 
     # A suffix matters only if a neighbour or a fence shares all that its first window has ahead of the anchor.
     order = multikey_quicksort(ahead)

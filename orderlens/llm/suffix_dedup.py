@@ -1,21 +1,20 @@
 """Removing repeated passages exactly, with a distributed sparse suffix array.
 
 1. Tasks choose the suffixes that stand for all windows of the minimum length (``suffix_anchors``).
-2. Splitters from a sample range-partition the suffixes by their leading bytes, into buckets of even size.
+2. Splitters from a sample range-partition the suffixes by their leading bytes (``suffix_splitters``).
 3. Each bucket is sorted by multikey quicksort and searched for equal windows (``suffix_buckets``).
 4. A window whose suffix ties with a splitter may recur beyond it. Those are compared across the boundaries.
 
 Every match is a comparison of bytes; hashes only choose and route the suffixes. Together the suffixes carry
 about 3.5 times the text, so they are sorted in passes, each of which frees its shuffle files for the next.
+The texts are read once for each pass and twice besides, however large the corpus is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
-from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,16 +22,12 @@ from pyspark.sql import functions as F
 from orderlens.llm.batches import SMALL_BATCHES, Batches, numbers, run_bounds, whole_groups
 from orderlens.llm.documents import KEY, document_key, keyed, text_bytes, using
 from orderlens.llm.joins import annotate
-from orderlens.llm.suffix_anchors import SUFFIXES, anchor_choices, anchored_suffixes
 from orderlens.llm.suffix_buckets import FINDINGS, findings, search_bucket
+from orderlens.llm.suffix_splitters import bucketed_suffixes, fences_among, sample_splitters
 from orderlens.operators.frames import stack
-from orderlens.operators.ordered import place, scan
 from orderlens.session import session_settings
 from orderlens.sources.scratch import materialize
 
-SAMPLES_PER_BUCKET = 64
-# Bounds the splitters that a pass broadcasts, to 29 MB with 100-byte windows. A larger corpus takes more passes.
-BUCKETS_PER_PASS = 1 << 18
 # Has Spark drop a query's shuffle files when it ends, instead of at some later garbage collection.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -55,19 +50,12 @@ def find_repeated_spans(
     """
     if min(min_length, passes, bucket_size) < 1:
         raise ValueError("min_length, passes and bucket_size must be positive")
-    texts = keyed(docs, text=text_bytes())
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 2 * corpus_bytes / (anchor_choices(min_length) + 1) / bucket_size
-    passes = max(passes, ceil(buckets / BUCKETS_PER_PASS))
-
     # Which suffixes a task combines depends on the order of its rows, and a task that is run again must agree.
-    texts = texts.sortWithinPartitions(*KEY)
+    texts = keyed(docs, text=text_bytes()).sortWithinPartitions(*KEY)
     with session_settings(docs.sparkSession, FREE_SHUFFLE_FILES | SMALL_BATCHES):
-        splitters = materialize(_sample_splitters(texts, min_length, passes, bucket_size), "splitters")
-        found = stack(
-            materialize(_search_pass(texts, splitters, min_length, number, passes), "repeats")
-            for number in range(passes)
-        )
+        splitters = sample_splitters(texts, min_length, passes, bucket_size)
+        sweeps = (bucketed_suffixes(texts, splitters, min_length, sweep, passes) for sweep in range(passes))
+        found = stack(materialize(_search_buckets(bucketed, min_length), "repeats") for bucketed in sweeps)
 
     def results(fact: Column) -> dict[str, Column]:
         removed = F.coalesce(fact["spans"], F.array())
@@ -78,50 +66,16 @@ def find_repeated_spans(
     return annotate(docs, document_key(), _maximal_spans(spans), results)
 
 
-def _sample_splitters(texts: DataFrame, window: int, passes: int, bucket_size: int) -> DataFrame:
-    """Rows ``sweep, key`` that cut the suffixes of each pass into buckets of about ``bucket_size``."""
-    spacing = min(SAMPLES_PER_BUCKET, bucket_size)
-    sampled_up_to = np.uint64((2**64 - 1) * spacing // bucket_size)
-
-    def sample(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for suffixes in anchored_suffixes(batches, window, passes):
-            new, _, _ = suffixes.combined()
-            # Byte-swapped, so that the sample still spreads over all values of the scatter.
-            drawn = new[new.scatter().byteswap() <= sampled_up_to]
-            keys = drawn.sort_keys(window)
-            yield pa.record_batch({"sweep": drawn.passes, "key": pa.array(map(bytes, _as_rows(keys)), pa.binary())})
-
-    samples = materialize(texts.mapInArrow(sample, "sweep int, key binary"), "suffix-sample")
-    return scan(samples, ["key"], ["sweep"], place=place()).where(F.col("place") % spacing == 0).drop("place")
-
-
-def _search_pass(texts: DataFrame, all_splitters: DataFrame, window: int, number: int, passes: int) -> DataFrame:
-    spark = texts.sparkSession
-    own = all_splitters.where(F.col("sweep") == number).select("key")
-    # A random thinning keeps the bound even where the texts hold far more suffixes than their size suggests.
-    keys = own.orderBy(F.xxhash64("key")).limit(2 * BUCKETS_PER_PASS).collect()
-    splitters = spark.sparkContext.broadcast(np.sort(np.array([bytes(row.key) for row in keys], "S")))
-
-    def route(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for suffixes in anchored_suffixes(batches, window, passes):
-            new, rows, known_spans = suffixes[suffixes.passes == number].combined()
-            yield rows.append_column("bucket", pa.array(np.searchsorted(splitters.value, new.sort_keys(window))))
-            anywhere = numbers(known_spans, "doc") % (len(splitters.value) + 1)
-            yield known_spans.append_column("bucket", pa.array(anywhere))
-
+def _search_buckets(bucketed: DataFrame, window: int) -> DataFrame:
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
-            buckets = numbers(batch, "bucket")
-            for first, end in pairwise(run_bounds(buckets)):
-                fences = splitters.value[max(buckets[first] - 1, 0) : buckets[first] + 1]
+            for first, end in pairwise(run_bounds(numbers(batch, "bucket"))):
                 if suffixes := batch[first:end].drop_null():
-                    yield from search_bucket(suffixes, _as_rows(fences), window)
+                    yield from search_bucket(suffixes, fences_among(batch[first:end]), window)
             known_spans = batch.filter(batch["context"].is_null())
             yield findings(*(numbers(known_spans, name) for name in (*KEY, "start", "end")))
 
-    tasks = min(len(keys) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    routed = texts.mapInArrow(route, f"{SUFFIXES}, bucket long").repartitionById(tasks, F.col("bucket").cast("int"))
-    return routed.sortWithinPartitions("bucket").mapInArrow(search, FINDINGS)
+    return bucketed.mapInArrow(search, FINDINGS)
 
 
 def _across_boundaries(found: DataFrame) -> DataFrame:
@@ -152,7 +106,3 @@ def _without(text: Column, spans: Column) -> Column:
     ends = F.array_append(spans["start"], F.octet_length(text))
     pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
     return F.array_join(pieces, "")
-
-
-def _as_rows(strings: np.ndarray) -> np.ndarray:
-    return strings.view(np.uint8).reshape(len(strings), strings.itemsize)

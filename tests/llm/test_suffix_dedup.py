@@ -6,9 +6,12 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from orderlens.llm import queries, suffix_anchors
+from orderlens.llm import queries, suffix_anchors, suffix_splitters
+from orderlens.llm.documents import keyed, text_bytes
 from orderlens.llm.suffix_dedup import find_repeated_spans
 from orderlens.llm.suffix_sort import multikey_quicksort
+from orderlens.llm.suffix_splitters import bucketed_suffixes, sample_splitters
+from orderlens.session import session_settings
 from tests.llm.corpora import frame, odd_documents, prose, rank, stored_documents, tally, with_clutter
 
 
@@ -38,9 +41,13 @@ def test_multikey_quicksort(count):
     assert list(map(bytes, rows[multikey_quicksort(rows)])) == sorted(map(bytes, rows))
 
 
-@pytest.mark.parametrize("length, passes, bucket_size", [(100, 2, 7), (13, 1, 40), (1, 1, 1000)])
-def test_repeats_are_found_across_bucket_and_chunk_boundaries(spark, monkeypatch, length, passes, bucket_size):
+@pytest.mark.parametrize(
+    "length, passes, bucket_size, broadcast",
+    [(100, 2, 7, 1000), (13, 1, 40, 1000), (1, 1, 1000, 1000), (100, 1, 7, 6), (13, 1, 40, 1)],
+)
+def test_repeats_are_found_across_all_boundaries(spark, monkeypatch, length, passes, bucket_size, broadcast):
     monkeypatch.setattr(suffix_anchors, "CHUNK_BYTES", 300)
+    monkeypatch.setattr(suffix_splitters, "MAX_BROADCAST", broadcast)
     draw = random.Random(length)
     passage = prose("common", 60)
 
@@ -54,6 +61,21 @@ def test_repeats_are_found_across_bucket_and_chunk_boundaries(spark, monkeypatch
     assert found == Counter(brute_force(documents, length))
 
 
+def test_buckets_are_the_same_and_small_however_few_splitters_are_broadcast(spark, monkeypatch):
+    documents = [(doc_id, f"{prose(doc_id, 80)} {prose('common', 40)}", "a") for doc_id in range(-50, 50)]
+    texts = keyed(frame(spark, documents), text=text_bytes()).sortWithinPartitions("doc")
+    splitters = sample_splitters(texts, window=100, passes=1, bucket_size=10)
+
+    def bucketed():
+        return Counter(tuple(map(str, row)) for row in bucketed_suffixes(texts, splitters, 100, 0, 1).collect())
+
+    expected = bucketed()
+    monkeypatch.setattr(suffix_splitters, "MAX_BROADCAST", 4)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert splitters.count() > 100 and bucketed() == expected
+    assert max(Counter(row[-1] for row in expected.elements() if "None" not in row).values()) == 10
+
+
 def test_odd_rows_against_brute_force(spark):
     documents = [*odd_documents(), (50, "=" * 400_000, "a")]
     docs = with_clutter(frame(spark, documents), "removed")
