@@ -6,7 +6,7 @@ Unlike random bit samples, the covering masks guarantee that every pair within t
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -17,9 +17,10 @@ from xxhash import xxh64_intdigest
 
 from orderlens.llm.batches import Batches, each_text, numbers
 from orderlens.llm.documents import KEY, document_key, keyed, one_row_each, text_bytes
-from orderlens.llm.joins import annotate, salted_join
+from orderlens.llm.joins import annotate
 from orderlens.llm.linking import BLOCK_SIZE, compare_tiles, tiles, with_leader
 from orderlens.operators.frames import stack
+from orderlens.operators.salting import salted_join
 from orderlens.sources.scratch import materialize
 
 BITS = 64
@@ -63,15 +64,15 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), "big", signed=True)
 
 
-def covering_masks(radius: int) -> list[int]:
+def covering_masks(radius: int, bit_order: Sequence[int] = range(BITS)) -> list[int]:
     """Bit masks, as signed numbers, of which at least one avoids any ``radius`` given bits.
 
     Each bit has a non-zero vector of ``radius + 1`` binary digits. There is a mask for every such vector, made of
     the bits whose vectors have an odd product with it. The vectors of ``radius`` bits cannot span the space, so
-    some vector has an even product with them all.
+    some vector has an even product with them all. That holds in any ``bit_order``, and each gives another family.
     """
     vectors = range(1, 2 ** (radius + 1))
-    odd = [[(vector & vectors[bit % len(vectors)]).bit_count() % 2 for bit in range(BITS)] for vector in vectors]
+    odd = [[(vector & vectors[bit % len(vectors)]).bit_count() % 2 for bit in bit_order] for vector in vectors]
     return np.packbits(np.array(odd, np.uint8), axis=1).view(">i8").ravel().tolist()
 
 
@@ -86,19 +87,39 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, block_size: int = BLO
         prints = numbers(batch, "node").view(np.uint64)
         return lambda left, right: np.bitwise_count(prints[left, None] ^ prints[right]) <= max_distance
 
-    masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(max_distance)))
-    bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket")
-    members = nodes.withColumn("mask", F.explode(masks)).select(bucket, "node", "documents")
+    members = _masked(nodes.select(F.lit(0).alias("bucket"), "node", "documents"), _longs(covering_masks(max_distance)))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.max_by("node", "documents").alias("root"))
     crowded = materialize(buckets.where(F.col("members") > block_size), "crowded")
     near_root = F.bit_count(F.col("node").bitwiseXOR(F.col("root"))) <= max_distance
     members = salted_join(members, crowded, ["bucket"], F.col("members"), "left")
 
-    tiled = tiles(members.select("bucket", "node", near_root.eqNullSafe(True).alias("settled")), block_size)
+    parted = split_crowds(members.withColumn("settled", near_root.eqNullSafe(True)), max_distance, block_size)
+    tiled = tiles(parted.select("bucket", "node", "settled"), block_size)
     compared = compare_tiles(tiled.withColumn("weight", F.lit(1)), comparer)
     return stack(links.select("node", "root") for links in (members.where(near_root), compared))
 
 
+def split_crowds(members: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Cover the largest buckets again, by a second family of masks. ``members`` counts the rows of a ``bucket``.
+
+    Every pair within the distance still shares a bucket, but of a wide cloud of near copies few others do. A bucket
+    is split where that repeats its rows less often than its tiles would, so the links found are the same either way.
+    """
+    masks = covering_masks(max_distance, np.random.default_rng(0).permutation(BITS))
+    is_huge = F.col("members") > block_size * len(masks)
+    return _masked(members, F.when(is_huge, _longs(masks)).otherwise(_longs([0])))
+
+
+def _masked(members: DataFrame, masks: Column) -> DataFrame:
+    """Each row once per mask, in a part of its ``bucket`` with the rows whose ``node`` agrees under that mask."""
+    part = F.xxhash64("bucket", "mask", F.col("node").bitwiseAND(F.col("mask")))
+    return members.withColumn("mask", F.explode(masks)).withColumn("bucket", part).drop("mask")
+
+
+def _longs(values: list[int]) -> Column:
+    return F.array(*(F.lit(value).cast("long") for value in values))
+
+
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
     """Per row: its key, its fingerprint as ``node``, the ``leader`` of its group, and whether it is ``kept``."""
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:

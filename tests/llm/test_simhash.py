@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from orderlens.llm.simhash import (
     find_near_duplicates,
     fingerprint,
     link_fingerprints,
+    split_crowds,
 )
 from tests.llm.corpora import components, frame, odd_documents, prose, rank, stored_documents, tally, with_clutter
 
@@ -32,10 +34,11 @@ def brute_force(documents):
     return list(zip([row[0] for row in documents], prints, leaders))
 
 
+@pytest.mark.parametrize("bit_order", [range(64), random.Random(1).sample(range(64), 64)])
 @pytest.mark.parametrize("radius", range(5))
-def test_some_mask_avoids_any_bits_within_the_radius(radius):
+def test_some_mask_avoids_any_bits_within_the_radius(radius, bit_order):
     differences = np.array([sum(bits) for bits in combinations([1 << bit for bit in range(64)], radius)], np.uint64)
-    for mask in np.array(covering_masks(radius)).view(np.uint64):
+    for mask in np.array(covering_masks(radius, bit_order)).view(np.uint64):
         differences = differences[differences & mask != 0]
     assert len(differences) == 0
 
@@ -53,7 +56,22 @@ def test_crowded_buckets_and_chains_lose_no_link(spark, block_size):
     for _ in range(250):
         parent = draw.choice([prints[0], prints[-1], draw.choice(prints)])
         prints.append(parent ^ sum(1 << bit for bit in draw.sample(range(63), draw.randint(1, 6))))
-    prints = sorted(set(prints))
+    assert_no_link_is_lost(spark, sorted(set(prints)), block_size)
+
+
+def test_a_wide_cloud_in_one_bucket_is_split_without_losing_a_link(spark):
+    draw, mask = random.Random(1), covering_masks(4)[0]
+    free_bits = [1 << bit for bit in range(63) if not mask >> bit & 1]
+    prints = sorted({sum(draw.sample(free_bits, 7)) for _ in range(700)})
+    members = spark.createDataFrame([(0, node, len(prints)) for node in prints], "bucket long, node long, members long")
+    parts = split_crowds(members, 4, block_size=20).groupBy("bucket").agg({"node": "collect_list"}).collect()
+    meetings = Counter(pair for _, nodes in parts for pair in combinations(sorted(nodes), 2))
+    close = {(one, other) for one, other in combinations(prints, 2) if (one ^ other).bit_count() <= 4}
+    assert close and close <= set(meetings) and meetings.total() < comb(len(prints), 2) / 5
+    assert_no_link_is_lost(spark, prints, block_size=20)
+
+
+def assert_no_link_is_lost(spark, prints, block_size):
     nodes = spark.createDataFrame([(node, place) for place, node in enumerate(prints)], "node long, first long")
     nodes = nodes.selectExpr("*", "first % 7 + 1 AS documents")
     found = with_leader(nodes, link_fingerprints(nodes, 4, block_size)).orderBy("first").collect()
