@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.joins import spare_name
+from orderlens.operators.salting import spare_name
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 LAST_ID = 2**63 - 1

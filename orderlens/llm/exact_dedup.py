@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.documents import WHITESPACE, document_key, named, one_row_each, whole_text
-from orderlens.llm.joins import annotate, shuffle_partitions, spare_name
+from orderlens.llm.joins import annotate
+from orderlens.operators.salting import shuffle_partitions, spare_name
 from orderlens.sources.scratch import materialize
 
 Digest = Callable[[Column], Column]

@@ -2,30 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A hot key is cut into pieces so small that this many make one shuffle partition's fair share.
-PIECES_PER_PARTITION = 2
-
-
-def salted_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], size: Column, how: str = "inner") -> DataFrame:
-    """An inner or left join with a stored table of one fact per key, whose ``size`` is its number of rows.
-
-    The rows of a hot key are dealt over salts by the task that reads them, and its fact is repeated for each salt.
-    Only the hot keys are broadcast. By their definition there are fewer than twice as many as shuffle partitions.
-    """
-    salts, salt = spare_name(rows, "salts"), spare_name(rows, "salt")
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
-    piece_size = (facts.agg(F.sum(size)).first()[0] or 0) // pieces + 1
-    facts = facts.withColumn(salts, F.ceil(size / piece_size))
-    hot = facts.where(F.col(salts) > 1).select(*key, salts)
-    rows = rows.join(F.broadcast(hot), [*key], "left")
-    rows = rows.withColumn(salt, F.coalesce(F.spark_partition_id() % F.col(salts), F.lit(0)))
-    facts = facts.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salts) - 1)))
-    return rows.drop(salts).join(facts.drop(salts), [*key, salt], how).drop(salt)
+from orderlens.operators.salting import salted_join, spare_name
 
 
 def annotate(
@@ -48,15 +30,3 @@ def annotate(
     on = list(own.values())
     joined = salted_join(rows, facts, on, F.col(fact)[size], "left") if size else rows.join(facts, on, "left")
     return joined.withColumns(dict(results(F.col(fact)))).drop(fact, *on)
-
-
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A column name like ``name`` that the rows do not use."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.documents import KEY, WHITESPACE, document_key, keyed, whole_text
-from orderlens.llm.joins import annotate, salted_join, spare_name
+from orderlens.llm.joins import annotate
 from orderlens.operators.ordered import place, scan, sum_before
+from orderlens.operators.salting import salted_join, spare_name
 from orderlens.sources.scratch import materialize
 
 PLAN_COLUMNS = ("size", "source_size", "target", "taken", "copies")

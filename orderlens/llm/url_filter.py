@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import broadcast
-from orderlens.llm.joins import spare_name
+from orderlens.operators.salting import spare_name
 
 ALLOW, BLOCK = "allow", "block"
 # Every Python worker holds the trie, at about half a kilobyte a rule.

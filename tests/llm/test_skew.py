@@ -5,23 +5,10 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import queries
 from orderlens.llm.exact_dedup import find_exact_duplicates
-from orderlens.llm.joins import salted_join
-from orderlens.session import session_settings
 
 ROWS = 24_000
 
 
-@pytest.fixture
-def static_plans(spark):
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "24",
-    }
-    with session_settings(spark, settings):
-        yield
-
-
 @pytest.fixture
 def hot_rows(spark):
     return spark.range(0, ROWS, numPartitions=24).selectExpr("id AS doc_id", "string(id * sign(id % 3)) AS text")
@@ -33,10 +20,6 @@ def assert_even(result, size):
     assert max(task[1] for task in tasks) < ROWS / 8
 
 
-def test_a_salted_join_spreads_the_hot_key(static_plans, hot_rows):
-    assert_even(salted_join(hot_rows, hot_rows.groupBy("text").count(), ["text"], F.col("count")), "count")
-
-
 def test_copies_of_one_text_are_marked_by_many_tasks(static_plans, hot_rows):
     assert_even(find_exact_duplicates(hot_rows), "group_size")
 
