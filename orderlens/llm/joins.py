@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.salting import salted_join, spare_name
 
+# With 128 MB for each task, this many tasks read 140 TB.
+MAX_BROADCAST_TASKS = 1 << 20
+
 
 def annotate(
     rows: DataFrame,
@@ -30,3 +33,12 @@ def annotate(
     on = list(own.values())
     joined = salted_join(rows, facts, on, F.col(fact)[size], "left") if size else rows.join(facts, on, "left")
     return joined.withColumns(dict(results(F.col(fact)))).drop(fact, *on)
+
+
+def join_task_facts(rows: DataFrame, facts: DataFrame, task: str) -> DataFrame:
+    """Join rows with a stored table that has one short row for each ``task`` that wrote them.
+
+    Up to ``MAX_BROADCAST_TASKS`` facts are broadcast, so that the rows, which are as large as the corpus, stay where
+    they are. Beyond that they are shuffled, and no key has more rows than one task wrote.
+    """
+    return rows.join(F.broadcast(facts) if facts.count() <= MAX_BROADCAST_TASKS else facts, task)

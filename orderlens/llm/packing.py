@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.batches import SMALL_BATCHES, Batches, broadcast
 from orderlens.llm.documents import text_bytes
+from orderlens.llm.joins import join_task_facts
 from orderlens.llm.tokenizer import Encoder
 from orderlens.operators.ordered import scan, sum_before
 from orderlens.session import session_settings
@@ -63,10 +64,8 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, max_length: int = 4096) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     with session_settings(docs.sparkSession, SMALL_BATCHES):
         pieces = materialize(texts.mapInArrow(cut, PIECES), "pieces")
-    counts = materialize(pieces.groupBy("length", "task").count().withColumn("bucket", -F.col("length")), "buckets")
-    first_ids = materialize(scan(counts, ["bucket", "task"], first_id=sum_before(F.col("count"))), "first-ids")
-    sequence_id = (F.col("first_id") + F.col("number")).alias("sequence_id")
-    numbered_pieces = pieces.join(first_ids, ["length", "task"])
+    numbered_pieces = join_task_facts(pieces, _first_ids(pieces, max_length), "task")
+    sequence_id = (F.col("first_ids")[F.bit_count(F.col("length") - 1)] + F.col("number")).alias("sequence_id")
     return numbered_pieces.select(sequence_id, "doc_id", "start", "length", "doc_tokens", "tokens")
 
 
@@ -83,6 +82,14 @@ def decompose(doc_tokens: np.ndarray, bucket_lengths: np.ndarray) -> tuple[np.nd
     return rows, np.repeat(np.tile(bucket_lengths, len(doc_tokens)), counts.ravel())
 
 
+def _first_ids(pieces: DataFrame, max_length: int) -> DataFrame:
+    """A stored row per ``task``. Element ``n`` of ``first_ids`` is the id of its first sequence of length ``2**n``."""
+    counts = materialize(pieces.groupBy("length", "task").count().withColumn("bucket", -F.col("length")), "buckets")
+    starts = scan(counts, ["bucket", "task"], first_id=sum_before(F.col("count")))
+    by_length = [F.max(F.when(F.col("length") == 2**n, F.col("first_id"))) for n in range(max_length.bit_length())]
+    return materialize(starts.groupBy("task").agg(F.array(*by_length).alias("first_ids")), "first-ids")
+
+
 def _next_numbers(lengths: np.ndarray, numbered: dict[int, int]) -> np.ndarray:
     """Number the pieces of each length, going on from the counts in ``numbered`` and advancing them."""
     numbers = np.empty(len(lengths), np.int64)

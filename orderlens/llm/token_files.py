@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.batches import SMALL_BATCHES, Batches, broadcast
 from orderlens.llm.documents import KEY, keyed, text_bytes
+from orderlens.llm.joins import join_task_facts
 from orderlens.llm.tokenizer import Encoder
 from orderlens.operators.ordered import scan, sum_before
 from orderlens.session import session_settings
@@ -70,7 +71,7 @@ def write_tokens(
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Per written document: ``doc_id``, the number of ids before it as ``start``, ``n_tokens`` and ``tokens``."""
     shards = spark.read.schema(SHARDS).orc(f"{path}/shards").select("shard", "start")
-    located = _documents(spark, path).join(shards, "shard")
+    located = join_task_facts(_documents(spark, path), shards, "shard")
     return located.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "tokens")
 
 

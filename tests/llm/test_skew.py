@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import queries
+from orderlens.llm import joins, queries
 from orderlens.llm.exact_dedup import find_exact_duplicates
 
 ROWS = 24_000
@@ -29,3 +29,16 @@ def test_texts_stay_out_of_the_last_shuffle_unless_they_are_read(spark, small_da
     query(spark, small_data).explain("formatted")
     shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
     assert shuffles and not any("text#" in step for step in shuffles)
+
+
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.token_files])
+def test_token_ids_are_shuffled_only_beyond_the_broadcast_bound(
+    spark, small_data, static_plans, query, capsys, monkeypatch
+):
+    in_place = query(spark, small_data)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TASKS", 0)
+    shuffled = query(spark, small_data)
+    for result in (in_place, shuffled):
+        result.explain()
+        assert ("Exchange hashpartitioning" in capsys.readouterr().out) == (result is shuffled)
+    assert sorted(in_place.collect()) == sorted(shuffled.collect())
