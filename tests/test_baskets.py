@@ -125,6 +125,31 @@ def test_unrelated_sets_from_a_small_catalog_give_few_candidates(spark):
     assert similarity.candidate_pairs(entries, matched=members.limit(0)).count() < 0.05 * 4000 * 3999 / 2
 
 
+def test_small_sets_take_fewer_stored_rows_than_they_have_items(spark, monkeypatch):
+    stored = []
+
+    def counting(table, label):
+        written = materialize(table, label)
+        stored.append(written.count())
+        return written
+
+    monkeypatch.setattr(similarity, "materialize", counting)
+    chance = random.Random(3)
+    members = members_of(spark, {no: chance.sample(range(1000), 6) for no in range(4000)}, "owner")
+    similarity.bucket_entries(members, Fraction(1, 2), min_size=4, miss_rate=0.01)
+    assert max(stored) < 6 * 4000
+
+
+@pytest.mark.parametrize("min_size", [1, 4])
+def test_no_match_is_lost_among_small_sets_of_popular_items(spark, monkeypatch, min_size):
+    monkeypatch.setattr(similarity, "RARE_HOLDERS", 4)
+    sets = random_sets(4, 300, [1, 2, 4, 5, 6, 9, 14], items=40)
+    sets = {no: items for no, items in sets.items() if len(items) >= min_size}
+    similar = [(a, b) for a, b in combinations(sets, 2) if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])]
+    found = similarity.find_similar_sets(members_of(spark, sets, "owner"), Fraction(1, 2), min_size, miss_rate=0.9)
+    assert {row[0] for row in rows(found)} == {owner for pair in similar for owner in pair} != set()
+
+
 def test_customers_with_a_lookalike_get_one(spark, data):
     purchases = """
         SELECT customer_id, list(DISTINCT product_id) AS products
