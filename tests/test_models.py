@@ -12,6 +12,7 @@ from orderlens.models import clusters, forecast, loyalty, pricing, queries, reco
 from orderlens.models.fitting import cutoff_date
 from tests.compare import duckdb_rows, sorted_rows
 from tests.shops import make_shop
+from tests.stages import stages_of
 
 LATEST = "(SELECT max(order_date) FROM shop_orders)"
 
@@ -162,6 +163,23 @@ def test_votes_grow_with_the_width_of_bulk_orders_and_not_with_its_square(spark,
     assert 3000 < narrow < 30_000 and wide == pytest.approx(2 * narrow, rel=0.1)
 
 
+def test_the_votes_of_a_best_seller_are_added_up_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommendations, "VOTES_PER_TASK", 1000)
+    shop = make_shop(
+        spark,
+        tmp_path,
+        customers=[(no, "Ana", "Alton", "North", "2024-01-05") for no in range(1500)],
+        products=[(no, "Mug", "Home", "1.00") for no in range(11)],
+        orders=[(no, no, "2024-02-01", "completed") for no in range(1500)],
+        order_items=[(no, no // 2, no // 2 % 10 if no % 2 else 10, 1, "1.00") for no in range(3000)],
+    )
+    offers, found = recommendations.product_recommendations(shop, holdout_days=0), []
+    stages = stages_of(spark, lambda: found.extend(sorted_rows(offers)))
+    adding = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert 20_000 < adding.shuffleReadRecords() <= 1000 * adding.numTasks()
+    assert len(found) == 5 * 1500 and found[:5] == [(0, no, no) for no in range(1, 6)]
+
+
 def test_forecast_beats_the_recent_mean(spark, data):
     demand = f"""
         SELECT category, order_date, order_date - ({LATEST} - 28), sum(quantity)::BIGINT
