@@ -16,8 +16,8 @@ from orderlens.operators.frames import stack
 from orderlens.streaming.runner import FeedStream
 from orderlens.streaming.state import array_sum, changes_of, current_rows, derived_changes, version_changes
 
-# Few customers order within one slot, so many more than usual can share a state row.
-CUSTOMERS_PER_SLOT_ROW = 1 << 16
+# Few customers order within one slot, so a state row holds a span of slots, and many more customers than usual.
+SLOTS_AND_CUSTOMERS_PER_ROW = (128, 1 << 16)
 
 
 def start_orders_missing_lines(stream: FeedStream, within: timedelta = timedelta(hours=1)) -> None:
@@ -63,11 +63,12 @@ def start_order_bursts(stream: FeedStream, gap_minutes: int = 30) -> None:
     stream.claim(f"bursts with gaps under {gap_minutes} minutes")
     # A stored order is its own first version, and needs nothing but its id.
     versions = stack([stream.versions(ORDERS), stream.stored(ORDERS).select("order_id")])
-    firsts = changes_of(ORDERS, version_changes({ORDERS: versions}, min)).dropna(subset="changed_at")
+    firsts = changes_of(ORDERS, version_changes({ORDERS: versions}, min, emit_stored=False))
     effects = stream.append("new_orders", firsts).withColumns(
         {"slot": F.floor(F.unix_seconds("changed_at") / gap), "orders": F.lit(1)}
     )
-    slots = derived_changes(effects, ["slot", "customer_id"], ["changed_at"], ["orders"], slot, CUSTOMERS_PER_SLOT_ROW)
+    key = ["slot", "customer_id"]
+    slots = derived_changes(effects, key, ["changed_at"], ["orders"], slot, SLOTS_AND_CUSTOMERS_PER_ROW)
     slots = stream.append("order_slots", slots)
     runs = derived_changes(slots, ["customer_id"], ["started_at", "ended_at"], ["orders"], bursts)
     stream.append("order_bursts", runs)

@@ -83,9 +83,9 @@ def start_trending_products(stream: FeedStream, days: int = 7, n: int = 10, shar
         .withColumn("shard", F.pmod(F.xxhash64("product_id"), F.lit(shards)))
         .withColumn("period", F.explode(F.sequence(day - (days - 1), day)))
     )
-    shard_leaders = derived_changes(effects, ["period", "shard"], ["product_id"], figures, leaders, ids_per_row=1)
+    shard_leaders = derived_changes(effects, ["period", "shard"], ["product_id"], figures, leaders, ids_per_row=(1, 1))
     finalists = stream.append("shard_leaders", shard_leaders)
-    ranking = derived_changes(finalists, ["period"], ["product_id"], figures, ranked, ids_per_row=1)
+    ranking = derived_changes(finalists, ["period"], ["product_id"], figures, ranked, ids_per_row=(1,))
     stream.append("trending_products", ranking)
 
 

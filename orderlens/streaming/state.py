@@ -5,7 +5,8 @@ can. They emit *signed rows*: ``sign`` -1 for a row that no longer holds and +1
 over signed rows gives its current value.
 
 A batch looks up only the keys that it touches. Each task first combines its own rows of a key, so a busy key
-reaches its state as a few rows. Neighbouring ids share a state row, which saves most calls into Python.
+reaches its state as a few rows. Neighbouring ids share a state row, which saves most calls into Python. That row
+is compressed. Python handles the rows in it as text, and leaves their parsing to Spark.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ import json
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from operator import add, itemgetter
+from itertools import chain
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from orderlens.model import Table
+from orderlens.model import Table, schema_of
 from orderlens.operators.frames import stack
 from orderlens.operators.search import JSON_OPTIONS
 
@@ -31,38 +34,56 @@ from orderlens.operators.search import JSON_OPTIONS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIGN = "sign"
-IDS_PER_STATE_ROW = 256
-BEFORE_ALL_TIMES = -(2**63)
+IDS_PER_STATE_ROW = 2048
+SIGN_BIT = -(2**63)
 WHOLE_NUMBER = "decimal(34,0)"
+# The parts of a version's line of text: three numbers of 16 digits, then the row as JSON.
+KEY, STAMP, ROW = slice(16), slice(16, 48), slice(48, None)
 
 
-def version_changes(versions: Mapping[Table, DataFrame], pick: Callable = max) -> DataFrame:
+def version_changes(versions: Mapping[Table, DataFrame], pick: Callable = max, emit_stored: bool = True) -> DataFrame:
     """Signed rows for each change of a key's winning version: the latest, or with ``pick=min`` the first.
 
-    A row without ``changed_at`` is a stored one, and older than any other. The result has a struct column per
-    table, of which ``changes_of`` takes one out.
+    A row without ``changed_at`` is a stored one, and older than any other; without ``emit_stored`` it competes but
+    is left out of the result. The result has a struct column per table, of which ``changes_of`` takes one out.
     """
+    stamp = itemgetter(STAMP)
 
-    def entries(table: Table, rows: DataFrame) -> DataFrame:
-        value = F.struct(
-            F.coalesce(F.unix_micros("changed_at"), F.lit(BEFORE_ALL_TIMES)).alias("time"),
-            F.zeroifnull("record_id").alias("record"),
-            _to_json(F.struct(*table.columns, "changed_at").alias(table.name)).alias("row"),
-        )
-        group = _to_json(F.lit(table.name), _neighbourhood(table.key, IDS_PER_STATE_ROW))
-        return rows.select(group, F.col(table.key).cast("string"), F.to_json(value)).toDF("group", "key", "value")
-
-    def winner(known: dict, offered: dict) -> dict:
-        return pick(known or offered, offered, key=itemgetter("time", "record"))
+    def payload(table: Table) -> Column:
+        return F.struct(*table.columns, F.unix_micros("changed_at").alias("changed_at")).alias(table.name)
 
-    fields = [StructField(table.name, rows[[*table.columns, "changed_at"]].schema) for table, rows in versions.items()]
-    states = _keyed_state(stack(entries(*source) for source in versions.items()), winner)
-    return (
-        states.selectExpr(f"stack(2, -1, before, 1, after) AS ({SIGN}, winner)")
-        .where("winner != '{}'")
-        .select(SIGN, F.from_json(F.get_json_object("winner", "$.row"), StructType(fields), JSON_OPTIONS).alias("row"))
-        .select(SIGN, "row.*")
-    )
+    def entries(table: Table, rows: DataFrame) -> DataFrame:
+        numbers = map(_sortable, (F.col(table.key), F.unix_micros("changed_at"), F.zeroifnull("record_id")))
+        row = F.when(F.col("changed_at").isNotNull() | emit_stored, _to_json(payload(table)))
+        group = F.concat_ws(" ", F.lit(table.name), _neighbourhood(table.key, IDS_PER_STATE_ROW))
+        return rows.select(group.alias("group"), F.concat_ws("", *numbers, row).alias("line"))
+
+    def winners(lines: Iterable[str]) -> dict[str, str]:
+        best = {}
+        for line in lines:
+            key = line[KEY]
+            best[key] = pick(best[key], line, key=stamp) if key in best else line
+        return best
+
+    def advance(known: list[str], offered: Iterable[str]) -> tuple[Iterable[str], list[tuple]]:
+        best, changes = winners(known), []
+        for key, line in winners(offered).items():
+            old = best.get(key, "")
+            if not old or pick(old, line, key=stamp) != old:
+                best[key] = line
+                changes += [(sign, row) for sign, row in ((-1, old[ROW]), (1, line[ROW])) if row]
+        return best.values(), changes
+
+    lines = stack(entries(*source) for source in versions.items())
+    changes = _keyed_state(lines, lambda own: winners(own).values(), advance, {SIGN: "int", "row": "string"})
+    schema = StructType([rows.select(payload(table)).schema[0] for table, rows in versions.items()])
+
+    def typed(name: str) -> Column:
+        return F.col(name).withField("changed_at", F.timestamp_micros(f"{name}.changed_at")).alias(name)
+
+    # No filter is pushed through a generator, so each row is parsed once.
+    parsed = changes.select(SIGN, F.inline(F.array(F.from_json("row", schema, JSON_OPTIONS))))
+    return parsed.select(SIGN, *(typed(table.name) for table in versions))
 
 
 def changes_of(table: Table, changes: DataFrame) -> DataFrame:
@@ -76,34 +97,42 @@ def derived_changes(
     by: Sequence[str],
     figures: Sequence[str],
     derive: Callable[[Column], Column],
-    ids_per_row: int = IDS_PER_STATE_ROW,
+    ids_per_row: Sequence[int] = (IDS_PER_STATE_ROW,),
 ) -> DataFrame:
     """Keep totals of signed rows for each ``key``, and emit signed rows for what changes in their results.
 
     A key's totals are an array with a struct for each combination of ``by``, holding the sums of the whole-number
     ``figures`` unless these are all zero. ``derive`` turns that array into an array of distinct result structs.
-    The last key column must be an integer, and a key must have few combinations, such as the days of a calendar.
+    A key must have few combinations, such as the days of a calendar. Its columns must be integers, and
+    ``ids_per_row`` says for each how many neighbouring values share a state row.
     """
-    sums = F.array(*((F.zeroifnull(figure).cast(WHOLE_NUMBER) * F.col(SIGN)) for figure in figures))
+    sums = F.concat_ws(" ", *(F.zeroifnull(figure).cast(WHOLE_NUMBER) * F.col(SIGN) for figure in figures))
     entries = signed.select(
-        _to_json(*key[:-1], _neighbourhood(key[-1], ids_per_row)).alias("group"),
-        _to_json(*key).alias("key"),
-        F.to_json(F.create_map(_to_json(*by), sums)).alias("value"),
+        F.concat_ws(" ", *(_neighbourhood(*span) for span in zip(key, ids_per_row, strict=True))).alias("group"),
+        F.concat_ws("\t", _to_json(*key), _to_json(*by), sums).alias("line"),
     )
+    opening = "{" + ",".join(f'"{figure}":%s' for figure in figures)
 
-    def total(entry: Column) -> Column:
-        described = F.from_json(entry["key"], signed[list(by)].schema, JSON_OPTIONS)
-        for place, figure in enumerate(figures):
-            described = described.withField(figure, entry["value"][place])
-        return described
-
-    def totals(state: str) -> Column:
-        return F.transform(F.map_entries(F.from_json(state, f"map<string, array<{WHOLE_NUMBER}>>")), total)
+    def described(totals: dict[str, str]) -> str:
+        return ",".join(
+            opening % tuple(sums.split()) + ("}" if combination == "{}" else "," + combination[1:])
+            for combination, sums in totals.items()
+        )
 
+    def advance(known: list[str], offered: Iterable[str]) -> tuple[Iterable[str], list[tuple]]:
+        before, after = _totals(known), _totals(chain(known, offered))
+        changes = [
+            (f'{{"key":{name},"before":[{described(before[name])}],"after":[{described(totals)}]}}',)
+            for name, totals in after.items()
+            if totals != before[name]
+        ]
+        return _total_lines(after), changes
+
+    totals = F.array(F.struct(*by, *(F.col(figure).cast(WHOLE_NUMBER).alias(figure) for figure in figures)))
+    schema = signed.select(F.struct(*key).alias("key"), totals.alias("before"), totals.alias("after")).schema
     return (
-        _keyed_state(entries, _add_totals)
-        .withColumn("key", F.from_json("key", signed[list(key)].schema, JSON_OPTIONS))
-        .withColumns({side: totals(side) for side in ("before", "after")})
+        _keyed_state(entries, lambda own: _total_lines(_totals(own)), advance, {"change": "string"})
+        .select(F.inline(F.array(F.from_json("change", schema, JSON_OPTIONS))))
         .withColumns({side: derive(F.col(side)) for side in ("before", "after")})
         .withColumns({"lost": F.array_except("before", "after"), "gained": F.array_except("after", "before")})
         .selectExpr("key", f"stack(2, -1, lost, 1, gained) AS ({SIGN}, rows)")
@@ -122,40 +151,74 @@ def current_rows(signed: DataFrame) -> DataFrame:
     return net.where(F.col(SIGN) > 0).drop(SIGN)
 
 
-def _keyed_state(entries: DataFrame, merge: Callable[[dict, dict], dict]) -> DataFrame:
-    """Merge JSON objects ``value`` into the state of their ``key``. Emit it ``before`` and ``after`` if it changed."""
+def pack(data: bytes) -> bytes:
+    """Compress a value for the shuffle or the state store."""
+    return len(data).to_bytes(8, "big") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), "zstd", asbytes=True)
+
+
+def _keyed_state(
+    entries: DataFrame,
+    condense: Callable[[list[str]], Iterable[str]],
+    advance: Callable[[list[str], Iterable[str]], tuple[Iterable[str], list[tuple]]],
+    types: dict[str, str],
+) -> DataFrame:
+    """Keep lines of text for each ``group``, and offer it every ``line`` that is left after a task's ``condense``.
+
+    ``advance`` gets the known and the offered lines, and returns the lines to keep and rows of these ``types`` to emit.
+    """
+
+    def packed(lines: Iterable[str]) -> bytes:
+        return pack("\n".join([*lines, ""]).encode())
+
+    def unpacked(value: bytes) -> list[str]:
+        return unpack(value).decode().split("\n")[:-1]
 
     def combine(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            groups = defaultdict(dict)
-            for group, key, value in frame.itertuples(index=False, name=None):
-                groups[group][key] = merge(groups[group].get(key, {}), json.loads(value))
-            yield pd.DataFrame(zip(groups, map(json.dumps, groups.values())), columns=["group", "offers"])
+            groups = defaultdict(list)
+            for group, line in zip(frame["group"].tolist(), frame["line"].tolist()):
+                groups[group].append(line)
+            yield pd.DataFrame(zip(groups, map(packed, map(condense, groups.values()))), columns=["group", "offers"])
 
     def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, before = json.loads(state.get[0]) if state.exists else {}, {}
-        for offers in (json.loads(text) for frame in frames for text in frame["offers"]):
-            for key, offered in offers.items():
-                if key not in before:
-                    before[key] = json.dumps(known.setdefault(key, {}))
-                known[key] = merge(known[key], offered)
-        changed = [(key, old, new) for key, old in before.items() if (new := json.dumps(known[key])) != old]
-        if changed:
-            state.update((json.dumps(known),))
-            yield pd.DataFrame(changed, columns=["key", "before", "after"])
-
-    groups = entries.mapInPandas(combine, "group string, offers string").groupBy("group")
-    return groups.applyInPandasWithState(
-        update, "key string, before string, after string", "known string", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _add_totals(known: dict, offered: dict) -> dict:
-    for combination, sums in offered.items():
-        known[combination] = list(map(add, known[combination], sums)) if combination in known else sums
-        if not any(known[combination]):
-            del known[combination]
-    return known
+        known = unpacked(state.get[0]) if state.exists else []
+        offers = (unpacked(value) for frame in frames for value in frame["offers"].tolist())
+        kept, changes = advance(known, chain.from_iterable(offers))
+        if (kept := list(kept)) != known:
+            state.update((packed(kept),))
+        if changes:
+            yield pd.DataFrame(changes, columns=list(types))
+
+    groups = entries.mapInPandas(combine, "group string, offers binary").groupBy("group")
+    schema = schema_of(types)
+    return groups.applyInPandasWithState(update, schema, "lines binary", "append", GroupStateTimeout.NoTimeout)
+
+
+def _totals(lines: Iterable[str]) -> dict[str, dict[str, str]]:
+    """Add up lines of a key, a combination and its figures. Combinations whose sums are all zero are dropped."""
+    keys = defaultdict(dict)
+    for line in lines:
+        key, combination, sums = line.split("\t")
+        totals = keys[key]
+        if combination in totals:
+            sums = " ".join([str(int(a) + int(b)) for a, b in zip(totals.pop(combination).split(), sums.split())])
+        if sums.strip("0 "):
+            totals[combination] = sums
+    return keys
+
+
+def _total_lines(keys: dict[str, dict[str, str]]) -> list[str]:
+    return [f"{key}\t{combination}\t{sums}" for key, totals in keys.items() for combination, sums in totals.items()]
+
+
+def _sortable(number: Column) -> Column:
+    """16 hexadecimal digits that sort like the signed number; dashes, which sort first, for null."""
+    digits = F.lpad(F.hex(number.cast("long").bitwiseXOR(SIGN_BIT)), 16, "0")
+    return F.coalesce(digits, F.lit("-" * 16))
 
 
 def _neighbourhood(key: str, size: int) -> Column:

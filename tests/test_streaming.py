@@ -166,6 +166,14 @@ def test_a_late_order_joins_two_runs_and_an_earlier_version_splits_them_again(sp
     assert job.catch_up() == apart
 
 
+def test_orders_in_neighbouring_slots_share_state_rows(spark, tmp_path):
+    job = Job(spark, tmp_path, "order_bursts", {"orders": [(0, 0, "2024-01-01", "completed")]})
+    job.deliver(ORDERS, [record(no, 20 * no, no, no // 3, "2026-01-31", "completed") for no in range(-300, 300)])
+    job.start()
+    job.assert_equals_batch_answer()
+    assert 0 < max(query.lastProgress.stateOperators[0].numRowsTotal for query in job.stream.queries) < 20
+
+
 def test_a_running_job_lifts_the_flag_when_a_timely_line_arrives_late(spark, tmp_path):
     job = Job(spark, tmp_path, "orders_missing_lines", every="100 milliseconds")
     job.deliver(ORDERS, [record(no, 0, no, 1, "2026-01-31", "cancelled") for no in (1, 2)])
