@@ -64,6 +64,7 @@ def start_cohort_retention(stream: FeedStream) -> None:
 
     stream.claim("cohort retention")
     versions = {table: stream.versions(table, with_stored=True) for table in (CUSTOMERS, ORDERS)}
+    versions[CUSTOMERS] = versions[CUSTOMERS].drop("customer_name", "city", "state")
     changes = stream.append("version_changes", version_changes(versions))
     effects = [
         changes_of(CUSTOMERS, changes).withColumn("cohort_month", month_of("signup_date")),

@@ -46,11 +46,13 @@ def version_changes(versions: Mapping[Table, DataFrame], pick: Callable = max, e
 
     A row without ``changed_at`` is a stored one, and older than any other; without ``emit_stored`` it competes but
     is left out of the result. The result has a struct column per table, of which ``changes_of`` takes one out.
+    Only the columns that the versions have are kept, so a job should drop those that it does not need.
     """
     stamp = itemgetter(STAMP)
 
     def payload(table: Table) -> Column:
-        return F.struct(*table.columns, F.unix_micros("changed_at").alias("changed_at")).alias(table.name)
+        columns = [column for column in table.columns if column in versions[table].columns]
+        return F.struct(*columns, F.unix_micros("changed_at").alias("changed_at")).alias(table.name)
 
     def entries(table: Table, rows: DataFrame) -> DataFrame:
         numbers = map(_sortable, (F.col(table.key), F.unix_micros("changed_at"), F.zeroifnull("record_id")))

@@ -1,5 +1,6 @@
 """Streams must reach the batch answer whatever the arrival order, and survive a stop at any point."""
 
+import random
 from functools import partial
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlens.catalog import all_queries, equivalent_sql
-from orderlens.model import ORDER_ITEMS, ORDERS, TABLES
+from orderlens.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
 from orderlens.session import session_settings
 from orderlens.sources.parquet import SchemaError
 from orderlens.sources.releases import Draft, publish
@@ -174,6 +175,20 @@ def test_orders_in_neighbouring_slots_share_state_rows(spark, tmp_path):
     assert 0 < max(query.lastProgress.stateOperators[0].numRowsTotal for query in job.stream.queries) < 20
 
 
+def test_cohort_state_is_small_however_long_the_names_are(spark, tmp_path):
+    chance = random.Random(1)
+    # The names are random text, made up for the test.
+    stored = {
+        "customers": [(no, chance.randbytes(200).hex(), "Alton", "North", "2024-01-05") for no in range(5000)],
+        "orders": [(no, no, "2024-02-01", "completed") for no in range(1000)],
+    }
+    job = Job(spark, tmp_path, "cohort_retention", stored)
+    job.deliver(CUSTOMERS, [record(1, 0, 7, None, "Alton", "North", "2024-02-01")])
+    job.deliver(ORDERS, [])
+    assert job.catch_up() == [("2024-01", "2024-02", 1000, 5000, 20.0)]
+    assert sum(file.stat().st_size for file in tmp_path.glob("output/**/*") if file.is_file()) < 100 * 5000
+
+
 def test_a_running_job_lifts_the_flag_when_a_timely_line_arrives_late(spark, tmp_path):
     job = Job(spark, tmp_path, "orders_missing_lines", every="100 milliseconds")
     job.deliver(ORDERS, [record(no, 0, no, 1, "2026-01-31", "cancelled") for no in (1, 2)])
