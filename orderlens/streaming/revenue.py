@@ -12,9 +12,12 @@ from orderlens.model import ORDER_ITEMS, ORDERS
 from orderlens.operators.frames import stack
 from orderlens.revenue.statuses import with_status_shares
 from orderlens.sources.parquet import read_shop
+from orderlens.streaming.leaders import leader_changes
 from orderlens.streaming.runner import FeedStream
 from orderlens.streaming.state import SIGN, array_sum, changes_of, current_rows, derived_changes, version_changes
 
+BILLION = 10**9
+
 
 def start_status_breakdown(stream: FeedStream) -> None:
     """Count the stored and incoming orders under their current status, moving an order when that changes."""
@@ -76,15 +79,12 @@ def start_trending_products(stream: FeedStream, days: int = 7, n: int = 10, shar
 
     stream.claim(f"top {n} products over {days} days in {shards} shards")
     changes = stream.append("version_changes", version_changes({ORDER_ITEMS: stream.versions(ORDER_ITEMS)}, min))
-    day = F.unix_date(utc_day("changed_at"))
-    effects = (
-        changes_of(ORDER_ITEMS, changes)
-        .withColumns({"units": F.col("quantity"), "cents": line_amount() * 100, "lines": F.lit(1)})
-        .withColumn("shard", F.pmod(F.xxhash64("product_id"), F.lit(shards)))
-        .withColumn("period", F.explode(F.sequence(day - (days - 1), day)))
+    cents = _in_parts(line_amount() * 100)
+    effects = changes_of(ORDER_ITEMS, changes).withColumns(
+        {"day": F.unix_date(utc_day("changed_at")), "units": F.col("quantity"), "lines": F.lit(1), **cents}
     )
-    shard_leaders = derived_changes(effects, ["period", "shard"], ["product_id"], figures, leaders, ids_per_row=(1, 1))
-    finalists = stream.append("shard_leaders", shard_leaders)
+    shard_leaders = leader_changes(effects, "product_id", ["units", "lines", *cents], days, n, shards)
+    finalists = stream.append("shard_leaders", shard_leaders.withColumn("cents", _from_parts()).drop(*cents))
     ranking = derived_changes(finalists, ["period"], ["product_id"], figures, ranked, ids_per_row=(1,))
     stream.append("trending_products", ranking)
 
@@ -101,3 +101,14 @@ def read_trending_products(stream: FeedStream) -> DataFrame:
         F.col("units").cast("long"),
         (F.col("cents") * CENT).cast("double").alias("amount"),
     )
+
+
+def _in_parts(cents: Column) -> dict[str, Column]:
+    """A line's cents, which can exceed 64 bits, in three parts of nine digits that are summed separately."""
+    billions = F.call_function("div", cents, F.lit(BILLION))
+    high = F.call_function("div", billions, F.lit(BILLION))
+    return {"low": cents % BILLION, "middle": billions % BILLION, "high": high}
+
+
+def _from_parts() -> Column:
+    return (F.col("high").cast("decimal(19,0)") * BILLION + F.col("middle")) * BILLION + F.col("low")

@@ -189,6 +189,20 @@ def test_cohort_state_is_small_however_long_the_names_are(spark, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.glob("output/**/*") if file.is_file()) < 100 * 5000
 
 
+def test_trending_state_takes_a_few_bytes_a_product_and_takes_back_a_leader(spark, tmp_path):
+    job = Job(spark, tmp_path, "trending_products")
+    lines = [record(no, 10, no, 1, no, 1 + no % 3, "1.25") for no in range(20_000)]
+    extremes = [record(-1, 10, -1, 1, 7, 2**30, "9000000000.00"), record(-2, 10, -2, 1, 8, 50, "-1234567890.12")]
+    job.deliver(ORDER_ITEMS, lines + extremes)
+    job.start()
+    job.assert_equals_batch_answer()
+    state = tmp_path.glob("output/_checkpoints/shard_leaders/state/**/1.*")
+    assert 0 < sum(file.stat().st_size for file in state) < 4 * 7 * 20_000
+    job.deliver(ORDER_ITEMS, [record(-3, 5, -1, 1, 9, -4, "1.00")])
+    job.start()
+    job.assert_equals_batch_answer()
+
+
 def test_a_running_job_lifts_the_flag_when_a_timely_line_arrives_late(spark, tmp_path):
     job = Job(spark, tmp_path, "orders_missing_lines", every="100 milliseconds")
     job.deliver(ORDERS, [record(no, 0, no, 1, "2026-01-31", "cancelled") for no in (1, 2)])
